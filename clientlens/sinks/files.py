@@ -1,0 +1,27 @@
+"""Marker files on whatever file system a path names."""
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _open(spark, path)
+    return system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which cannot be seen half written."""
+    system, location = _open(spark, path)
+    system.create(location, True).close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder; none if it does not exist."""
+    system, location = _open(spark, folder)
+    if not system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in system.listStatus(location)]

@@ -1,0 +1,38 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clientlens.settings import SettingError
+
+SHARED_FOLDER_CONF = "spark.checkpoint.dir"
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_CONF, None) or context.getCheckpointDir()
+    if folder is None:
+        if not runs_on_one_machine(spark):
+            raise SettingError(f"set {SHARED_FOLDER_CONF} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="clientlens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_run_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/clientlens-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, cutting their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
