@@ -1,9 +1,7 @@
-"""Finding jobs by name, and the SQL that states what a job returns."""
+"""Every job by its name."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,21 +23,3 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }
-
-
-def stated_sql(job: str) -> str | None:
-    """DuckDB SQL for the job's result under default settings, or None if SQL cannot state it.
-
-    The statements in ``sql/`` are written for clarity and serve as tests; no job runs them. They
-    read the inputs as views, and ``{name}`` stands for the statement ``sql/parts/name.sql``.
-    """
-    folder = resources.files(__package__) / "sql"
-
-    def expanded(text: str) -> str:
-        return re.sub(r"\{(\w+)\}", lambda use: f"({part(use[1])})", text)
-
-    def part(name: str) -> str:
-        return expanded((folder / "parts" / f"{name}.sql").read_text())
-
-    statement = folder / f"{job}.sql"
-    return expanded(statement.read_text()) if statement.is_file() else None
