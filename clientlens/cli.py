@@ -5,14 +5,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from clientlens.errors import JobError, SettingError
 from clientlens.plans.catalog import JOBS
-from clientlens.plans.context import Job, location_setting, log
+from clientlens.plans.context import Job, location_setting
 from clientlens.session import build_session
-from clientlens.settings import CONF_PREFIX, ENV_PREFIX, SettingError, Settings
-from clientlens.sinks.destinations import LoadError
-from clientlens.sources.inputs import InputError
+from clientlens.settings import CONF_PREFIX, ENV_PREFIX, Settings
 from clientlens.sources.schemas import SCHEMAS
 
+log = logging.getLogger("clientlens")
+
 # Secrets have no flags: a command line is visible to every user of the machine.
 FLAG_SETTINGS = [setting for setting in fields(Settings) if not setting.metadata["secret"]]
 
@@ -70,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result = Job(spark, options["data"]).publish(options["save_as"], result)
         if options["show"] > 0:
             result.show(options["show"], truncate=60)
-    except (InputError, LoadError, SettingError) as error:
+    except JobError as error:
         log.error("%s", error)
         return 1
     return 0

@@ -28,5 +28,10 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(F.unix_micros(moment), MICROS_PER_DAY).cast("int"))
 
 
+def utc_month(moment: Column | str) -> Column:
+    """The last day of the instant's calendar month in UTC."""
+    return F.last_day(utc_day(moment))
+
+
 def utc_midnight(day: date) -> Column:
     return F.lit(datetime.combine(day, time(), timezone.utc))

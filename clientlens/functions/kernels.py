@@ -1,8 +1,9 @@
-"""The few numeric routines that run inside tasks, each on a group of known, bounded size."""
+"""The few numeric routines that work on arrays, each of a known and bounded size."""
 
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 # Sent along with the tasks, so that executors need NumPy but not this package.
@@ -28,6 +29,14 @@ def pool_adjacent_violators(cases: np.ndarray, positives: np.ndarray) -> np.ndar
     return np.repeat(firsts, np.diff(firsts, append=len(cases)))
 
 
+def weight_matrix(states: np.ndarray, moves: pd.DataFrame) -> np.ndarray:
+    """Rows of ``origin``, ``destination`` and ``weight`` as a matrix over the sorted states."""
+    matrix = np.zeros((len(states), len(states)))
+    cells = np.searchsorted(states, moves["origin"]), np.searchsorted(states, moves["destination"])
+    matrix[cells] = moves["weight"].astype(float).fillna(0.0)
+    return matrix
+
+
 def transition_chances(weights: np.ndarray) -> np.ndarray:
     """Each row of weights scaled to add up to 1; a state without weights stays where it is."""
     completed = weights + np.diag(~weights.any(axis=1))
@@ -45,3 +54,16 @@ def long_run_average(chances: np.ndarray) -> np.ndarray:
         if np.allclose(power, previous, rtol=SETTLED, atol=0):
             break
     return power
+
+
+def discounted_sum(chances: np.ndarray, rewards: np.ndarray, discount: float) -> np.ndarray:
+    """Per starting state, the discounted rewards expected in all later periods.
+
+    With the first n periods known, the next n are the same from wherever n moves lead. Unlike
+    solving the equations, this lets no error of a very rich state leak into unrelated ones.
+    """
+    future = discount * chances @ rewards
+    while discount > np.finfo(float).eps:
+        future = future + discount * chances @ future
+        chances, discount = transition_chances(chances @ chances), discount**2
+    return future

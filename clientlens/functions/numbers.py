@@ -1,8 +1,8 @@
 """Exact sums and null-safe ratios.
 
 Revenue is added up as whole cents: that is as exact as decimals, so that the order of the rows can
-never flip a comparison, and about twice as fast. A sum beyond 92 quadrillion raises an error in
-ANSI mode, Spark's default. Amounts become doubles only when they are presented.
+never flip a comparison, and it is faster. A sum beyond 92 quadrillion raises an error in ANSI mode,
+Spark's default. Amounts become doubles only when they are presented.
 """
 
 from decimal import Decimal
@@ -16,8 +16,11 @@ def _column(value: Column | str) -> Column:
 
 
 def to_cents(amount: Column | str) -> Column:
-    """A decimal amount with two places as a whole number of cents."""
-    return (_column(amount) * 100).cast("bigint")
+    """A revenue amount as a whole number of cents.
+
+    Exact up to 15 digits, where a double is still far closer than half a cent; revenue has 12.
+    """
+    return F.rint(_column(amount).cast("double") * 100).cast("bigint")
 
 
 def from_cents(cents: Column | str) -> Column:

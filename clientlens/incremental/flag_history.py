@@ -1,24 +1,27 @@
 """The stored growth-flag history, and its restatement when late revenue arrives.
 
 Rows keep their exact total, so a restatement needs the late rows but none of the earlier ones. A
-corrected row also keeps the flags it had before and the name of the restatement that changed it.
+recomputed row also keeps the flags it had before, and the name of the restatement.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.operators.growth import HORIZONS, flag_name, with_growth_flags
-from clientlens.operators.revenue import daily_totals
+from clientlens.operators.growth import HORIZONS, flag_name, growth_flags
+from clientlens.operators.joins import stack
+from clientlens.operators.periods import earliest_date
+from clientlens.operators.revenue import attributable, daily_totals
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
+from clientlens.sources.schemas import CLIENT_DAY
+from clientlens.workspace import checkpointed
 
-KEY = ["client_id", "reporting_date"]
 FLAGS = [flag_name(horizon) for horizon in HORIZONS]
-_FLAG_FIELDS = ", ".join(f"{flag} int" for flag in FLAGS)
-_BEFORE_TYPE = f"struct<cents bigint, {_FLAG_FIELDS}>"
+OLD_FLAGS = [f"old_{flag}" for flag in FLAGS]
 SCHEMA = (
-    f"client_id bigint, reporting_date date, cents bigint, sum_revenue double, {_FLAG_FIELDS}, "
-    f"before {_BEFORE_TYPE}, restatement string"
+    "client_id bigint, reporting_date date, sum_revenue double, cents bigint, "
+    + "".join(f"{flag} int, " for flag in FLAGS + OLD_FLAGS)
+    + "restatement string"
 )
 
 
@@ -29,27 +32,42 @@ def history_table(spark: SparkSession, folder: Folder) -> StoredTable:
 
 def store_history(table: StoredTable, revenue: DataFrame) -> None:
     """Start the table afresh with the flags of these rows."""
-    unchanged = {"before": F.lit(None).cast(_BEFORE_TYPE), "restatement": F.lit(None).cast("string")}
-    table.create(with_growth_flags(daily_totals(revenue)).withColumns(unchanged))
+    never_restated = {flag: F.lit(None).cast("int") for flag in OLD_FLAGS}
+    never_restated["restatement"] = F.lit(None).cast("string")
+    table.create(growth_flags(daily_totals(revenue), carried=["cents"]).withColumns(never_restated))
 
 
 def restate(table: StoredTable, name: str, late: DataFrame) -> None:
-    """Recompute the clients that have late rows, and merge the rows that are new or differ."""
+    """Recompute the clients that have late rows, once per ``name``.
 
-    def corrections() -> DataFrame:
-        added = daily_totals(late)
-        figures = F.struct("cents", *FLAGS)
-        stored = table.read().join(added, "client_id", "left_semi")
-        earlier, extra = F.col("before.cents"), F.col("cents")
+    No flag depends on later dates, so the months before the earliest late row are not rewritten.
+    """
+
+    def contents() -> DataFrame:
+        added = checkpointed(daily_totals(attributable(late)))
+        clients, stored = added.select("client_id").distinct(), table.read()
+        before = stored.join(clients, "client_id", "left_semi").select(
+            *CLIENT_DAY,
+            "cents",
+            *(F.col(flag).alias(old) for flag, old in zip(FLAGS, OLD_FLAGS)),
+            F.lit(True).alias("was_stored"),
+        )
+        # Both sides are totals already, so one shuffle by client can serve the sum and the flags.
         totals = (
-            stored.select(*KEY, figures.alias("before"))
-            .join(added, KEY, "full")
-            .withColumn("cents", F.coalesce(earlier + extra, earlier, extra))
+            stack([before, added])
+            .repartition("client_id")
+            .groupBy(*CLIENT_DAY)
+            .agg(
+                F.sum("cents").alias("cents"),
+                *(F.max(old).alias(old) for old in OLD_FLAGS),
+                F.when(F.max("was_stored"), name).alias("restatement"),
+            )
         )
-        changed = with_growth_flags(totals).where(~figures.eqNullSafe(F.col("before")))
-        return changed.withColumn("restatement", F.lit(name))
+        recomputed = growth_flags(totals, carried=["cents", *OLD_FLAGS, "restatement"])
+        everyone = stored.join(clients, "client_id", "left_anti").unionByName(recomputed)
+        return everyone.where(F.col("reporting_date") >= F.trunc(earliest_date(added), "month"))
 
-    table.upsert(name, corrections, KEY)
+    table.merge(name, contents)
 
 
 def changed_flags(table: StoredTable, name: str) -> DataFrame:
@@ -57,14 +75,14 @@ def changed_flags(table: StoredTable, name: str) -> DataFrame:
     comparisons = [
         F.struct(
             F.lit(horizon).alias("horizon"),
-            F.col("before")[flag].alias("old_flag"),
+            F.col(old).alias("old_flag"),
             F.col(flag).alias("new_flag"),
         )
-        for horizon, flag in zip(HORIZONS, FLAGS)
+        for horizon, old, flag in zip(HORIZONS, OLD_FLAGS, FLAGS)
     ]
     return (
         table.read()
-        .where((F.col("restatement") == name) & F.col("before").isNotNull())
-        .select(*KEY, F.inline(F.array(*comparisons)))
+        .where(F.col("restatement") == name)
+        .select(*CLIENT_DAY, F.inline(F.array(*comparisons)))
         .where(~F.col("old_flag").eqNullSafe(F.col("new_flag")))
     )

@@ -1,59 +1,50 @@
-"""Loading raw revenue into monthly folders, with a quarantine for rows without client or date."""
+"""Loading raw revenue into monthly folders, with a quarantine for rows without client or date.
+
+The folders are ``outcome=.../reporting_month=...``. Those of the outcome ``accepted`` hold the
+usable revenue; the others are the quarantine and name the reason. One pass fills them all.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens.functions.numbers import from_cents, to_cents
-from clientlens.operators.revenue import ACCEPTED, attributable, with_outcome
-from clientlens.session import concurrently
+from clientlens.operators.revenue import OUTCOMES, with_outcome
 from clientlens.sinks import files
 from clientlens.sinks.destinations import Folder
-from clientlens.sinks.stored_table import Layout
 from clientlens.sources.schemas import ddl
 
-ACCEPTED_TABLE = "revenue"
-QUARANTINE_TABLE = "revenue_quarantine"
+TABLE = "revenue"
+PARTITIONS = ["outcome", "reporting_month"]
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _layout() -> Layout:
-    return Layout.by_month("reporting_month", "reporting_date")
-
-
 def load_revenue(revenue: DataFrame, folder: Folder) -> None:
-    """Replace, in both stores, the months that occur in ``revenue``; other months are untouched."""
-    spark, layout = revenue.sparkSession, _layout()
-    stores = {
-        folder.path(ACCEPTED_TABLE): attributable(revenue),
-        folder.path(QUARANTINE_TABLE): with_outcome(revenue).where(F.col("outcome") != ACCEPTED),
-    }
-
-    def months(rows: DataFrame) -> set[str]:
-        return {f"{layout.name}={month or NULL_PARTITION}" for month in layout.partitions_of(rows)}
-
-    def store(path: str) -> None:
-        rows, earlier = stores[path], set(files.names_in(spark, path))
-        layout.write(rows, path)
-        if earlier:
-            # A reloaded month may have no rows left for this store, so the write passed it by.
-            for month in earlier & (months(revenue) - months(rows)):
-                rows.limit(0).write.mode("overwrite").parquet(f"{path}/{month}")
-
-    concurrently(spark, store, stores)
+    """Replace the months that occur in ``revenue``, quarantine included; leave the others be."""
+    spark, path = revenue.sparkSession, folder.path(TABLE)
+    rows = with_outcome(revenue).withColumn("reporting_month", F.last_day("reporting_date"))
+    is_reload = files.exists(spark, path)
+    writer = rows.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    if is_reload:
+        # The write passes by a folder for which a reloaded month has no rows any more.
+        filled = {tuple(row) for row in rows.select(*PARTITIONS).distinct().collect()}
+        reloaded = {(outcome, month) for _, month in filled for outcome in OUTCOMES}
+        for outcome, month in reloaded - filled:
+            partition = f"{path}/outcome={outcome}/reporting_month={month or NULL_PARTITION}"
+            if files.exists(spark, partition):
+                revenue.limit(0).write.mode("overwrite").parquet(partition)
 
 
 def stored_revenue(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The rows of both stores, each with its ``outcome`` and ``reporting_month``."""
-    schema, layout = ddl("client_revenue"), _layout()
-    accepted = layout.read(spark, folder.path(ACCEPTED_TABLE), schema)
-    rejected = layout.read(spark, folder.path(QUARANTINE_TABLE), f"{schema}, outcome string")
-    return accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(rejected)
+    """The accepted and the quarantined rows, each with its ``outcome`` and ``reporting_month``."""
+    schema = f"{ddl('client_revenue')}, outcome string, reporting_month date"
+    return spark.read.schema(schema).parquet(folder.path(TABLE))
 
 
 def load_summary(stored: DataFrame) -> DataFrame:
     """Rows and revenue of ``stored_revenue`` per outcome and month."""
-    return stored.groupBy("outcome", "reporting_month").agg(
+    return stored.groupBy(*PARTITIONS).agg(
         F.count("*").alias("row_count"), from_cents(F.sum(to_cents("revenue"))).alias("revenue")
     )

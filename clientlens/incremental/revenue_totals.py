@@ -9,14 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.functions.dates import utc_day, utc_midnight
+from clientlens.errors import LoadError
+from clientlens.functions.dates import utc_midnight, utc_month
 from clientlens.functions.numbers import from_cents, sum_or_zero, to_cents
 from clientlens.operators.revenue import attributable
-from clientlens.sinks.destinations import Folder, LoadError
+from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
 
 SCHEMA = "client_id bigint, reporting_date date, cents bigint, row_count bigint, delivered bigint"
 
+# A delivery is named by this and the latest loaded_at among its rows, in microseconds.
+DELIVERY_PREFIX = "loaded-until-"
+
 
 def totals_table(spark: SparkSession, folder: Folder) -> StoredTable:
     layout = Layout.by_month("reporting_month", "reporting_date")
@@ -44,21 +48,28 @@ def add_revenue(table: StoredTable, name: str, revenue: DataFrame, delivered: bo
 def catch_up(table: StoredTable, revenue: DataFrame, cutoff: date) -> None:
     """Store the rows loaded before the cutoff, then merge each later UTC month of loads in order.
 
-    What an earlier run has applied is skipped. A delivery counts as complete when it is first seen:
-    if it has grown since, the closing row count fails rather than let the totals fall short.
+    Only rows loaded after those of the last merge are added, so this can run at any time of the
+    month and any number of times. A row that turns up with an older ``loaded_at`` would be missed;
+    the closing row count then fails rather than let the totals fall short.
     """
     rows, loaded_at = attributable(revenue), F.col("loaded_at")
-    is_stock = loaded_at < utc_midnight(cutoff)
-    month = F.when(~is_stock, F.trunc(utc_day(loaded_at), "month")).alias("month")
-    loads = rows.groupBy(month).count().withColumn("next_month", F.add_months("month", 1)).collect()
-
-    add_revenue(table, f"before-{cutoff}", rows.where(is_stock), delivered=False)
-    for load in sorted(load for load in loads if load.month):
-        since, until = utc_midnight(max(load.month, cutoff)), utc_midnight(load.next_month)
-        delivery = rows.where((loaded_at >= since) & (loaded_at < until))
-        add_revenue(table, f"delivery-{load.month:%Y-%m}", delivery)
-
-    expected = sum(load["count"] for load in loads)
+    month = F.when(loaded_at >= utc_midnight(cutoff), utc_month(loaded_at)).alias("month")
+    loads = (
+        rows.groupBy(month)
+        .agg(F.unix_micros(F.max(loaded_at)).alias("until"), F.count("*").alias("rows"))
+        .collect()
+    )
+    merged = [int(name.removeprefix(DELIVERY_PREFIX)) for name in table.applied_changes()]
+    for load in sorted(loads, key=lambda load: load.until):
+        if merged and load.until <= max(merged):
+            continue
+        delivery = rows.where(loaded_at <= F.timestamp_micros(F.lit(load.until)))
+        if merged:
+            delivery = delivery.where(loaded_at > F.timestamp_micros(F.lit(max(merged))))
+        add_revenue(table, f"{DELIVERY_PREFIX}{load.until}", delivery, load.month is not None)
+        merged.append(load.until)
+
+    expected = sum(load.rows for load in loads)
     stored = table.read().agg(sum_or_zero("row_count")).first()[0]
     if stored != expected:
         raise LoadError(f"{table.path} totals {stored} revenue rows, but the input has {expected}")

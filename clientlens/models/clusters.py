@@ -11,7 +11,7 @@ from clientlens.operators.joins import broadcast_if_small, look_up
 from clientlens.operators.periods import in_last_months
 from clientlens.operators.products import holdings
 from clientlens.operators.ranking import numbered
-from clientlens.sinks.workspace import checkpointed
+from clientlens.workspace import checkpointed
 
 MAX_ITERATIONS = 60
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clientlens.functions.numbers import from_cents, ratio
 from clientlens.operators.periods import latest_month
 from clientlens.operators.revenue import attributable, monthly_totals
-from clientlens.sinks.workspace import checkpointed
+from clientlens.workspace import checkpointed
 
 QUARTER = 3
 LEVELS = ("last", "median_3", "mean_3", "mean_6", "mean_12")
@@ -27,7 +27,7 @@ MEDIAN_ACCURACY = 100_000
 
 
 def _client_months(revenue: DataFrame) -> DataFrame:
-    """Per active month: the ``LEVELS``, the ``size``, the ``year`` so far and the next ``quarter``."""
+    """Per active month: the ``LEVELS``, ``size``, the ``year`` so far and the next ``quarter``."""
     history = Window.partitionBy("client_id").orderBy("month")
     cents = F.col("cents")
 

@@ -23,9 +23,11 @@ from clientlens.functions.numbers import profit_from_cents, ratio, sum_or_zero,
 from clientlens.functions.predicates import present
 from clientlens.operators import markov
 from clientlens.operators.joins import broadcast_if_small, look_up, stack
+from clientlens.operators.periods import date_constant, latest_date, on_date
 from clientlens.operators.revenue import attributable
 from clientlens.operators.timeline import FUTURE, HISTORICAL, split_dates
-from clientlens.sinks.workspace import checkpointed
+from clientlens.sources.schemas import CLIENT_DAY
+from clientlens.workspace import checkpointed
 
 DORMANT = 0
 TREE_DEPTH = 5
@@ -37,33 +39,23 @@ def _client_months(
     revenue: DataFrame, business: DataFrame, behavioral: DataFrame, clv: DataFrame, today: Column
 ) -> DataFrame:
     """Each client's active months up to ``today``, and a row in that month for valued clients."""
-    booked = attributable(revenue).select(
-        "client_id",
-        "reporting_date",
-        "product_id",
-        F.coalesce(to_cents("revenue"), F.lit(0)).alias("cents"),
-    )
-    valued = clv.where(F.col("reporting_date") == today).select("client_id", "reporting_date")
-    key = ["client_id", (month_number(today) - month_number("reporting_date")).alias("age")]
-    known = F.col("reporting_date") <= today
-    takings = (
-        booked.where(known)
-        .groupBy(*key)
-        .agg(F.sum("cents").alias("cents"), F.count_distinct("product_id").alias("products"))
-    )
-    labels = (
-        stack([business, behavioral, valued.withColumn("valued", F.lit(True))])
-        .where(known)
-        .groupBy(*key)
-        .agg(*(F.max(name).alias(name) for name in (*SEGMENTS, "valued")))
-    )
+    cents = F.coalesce(to_cents("revenue"), F.lit(0)).alias("cents")
+    booked = attributable(revenue).select(*CLIENT_DAY, "product_id", cents)
+    valued = on_date(clv, today).select(*CLIENT_DAY, F.lit(True).alias("valued"))
+    age = month_number(today) - month_number("reporting_date")
     history = Window.partitionBy("client_id").orderBy(F.desc("age"))
-    carried = {name: F.last(name, ignorenulls=True).over(history) for name in SEGMENTS}
     return (
-        takings.join(labels, ["client_id", "age"], "full")
+        stack([booked, business, behavioral, valued])
+        .where(F.col("reporting_date") <= today)
+        .groupBy("client_id", age.alias("age"))
+        .agg(
+            F.sum("cents").alias("cents"),
+            F.size(F.collect_set("product_id")).alias("products"),
+            *(F.max(name).alias(name) for name in (*SEGMENTS, "valued")),
+        )
         .withColumns(
             {
-                **carried,
+                **{name: F.last(name, ignorenulls=True).over(history) for name in SEGMENTS},
                 "quarter": F.avg("cents").over(history.rangeBetween(-2, 0)),
                 "year": F.avg("cents").over(history.rangeBetween(-11, 0)),
                 "next_cents": F.sum("cents").over(history.rangeBetween(1, 1)),
@@ -93,8 +85,8 @@ def _with_cohorts(months: DataFrame, seed: int) -> DataFrame:
     tree = DecisionTreeRegressor(
         maxDepth=TREE_DEPTH, maxBins=128, minWeightFractionPerNode=MIN_COHORT_SHARE, seed=seed
     )
-    predicted = tree.fit(described.where(present("label"))).transform(described)
-    placed = checkpointed(predicted.select("client_id", "age", "cents", "prediction"))
+    placed = tree.fit(described.where(present("label"))).transform(described)
+    # The tree has at most 2 ** TREE_DEPTH leaves.
     leaves = sorted(row.prediction for row in placed.select("prediction").distinct().collect())
     cohort = F.when(is_active, F.array_position(F.lit(leaves), F.col("prediction")))
     state = cohort.otherwise(DORMANT).cast("int").alias("state")
@@ -135,8 +127,8 @@ def refit_projection(
     Time zero is that of ``clv``, or else the latest revenue date. Every client valued on it or with
     revenue up to it is projected: it keeps its cohort, and its value is the one expected by then.
     """
-    last_booked = attributable(revenue).agg(F.max("reporting_date"))
-    today = F.lit(split_dates(clv).first().time_zero or last_booked.first()[0]).cast("date")
+    zero = split_dates(clv).first().time_zero
+    today = date_constant(zero) if zero else latest_date(attributable(revenue))
     client_months = checkpointed(_client_months(revenue, business, behavioral, clv, today))
     history = Window.partitionBy("client_id").orderBy(F.desc("age"))
     cohorts = checkpointed(

@@ -13,7 +13,7 @@ from clientlens.operators.joins import broadcast_if_small, look_up, stack
 from clientlens.operators.periods import start_of_last_months
 from clientlens.operators.products import baskets, co_holdings, holdings
 from clientlens.operators.ranking import numbered
-from clientlens.sinks.workspace import checkpointed
+from clientlens.workspace import checkpointed
 
 # Added to a product's holders, so that a rare product's few clients do not make a strong link.
 PRIOR_HOLDERS = 10

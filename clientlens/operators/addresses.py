@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clientlens.functions.draws import draw_up_to
 from clientlens.functions.numbers import ratio
 from clientlens.functions.predicates import present
-from clientlens.operators.joins import look_up
 from clientlens.operators.ranking import magnitude_block, running_totals
 from clientlens.operators.timeline import clients_at_time_zero
 
@@ -45,7 +44,7 @@ def client_addresses(master: DataFrame) -> DataFrame:
 def with_address(rows: DataFrame, master: DataFrame) -> DataFrame:
     """Add the dashboard's state and ZIP, null for a client without records."""
     addresses = client_addresses(master).select("client_id", STATE, ZIP)
-    return look_up(rows, addresses, ["client_id"])
+    return rows.join(addresses, "client_id", "left")
 
 
 def with_masked_address(rows: DataFrame, salt: str) -> DataFrame:

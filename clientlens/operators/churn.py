@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clientlens.functions.predicates import present, selected
 from clientlens.operators.joins import look_up
-from clientlens.operators.periods import latest_date
+from clientlens.operators.periods import latest_date, on_date
+from clientlens.sources.schemas import CLIENT_DAY
 
 
 def has_valid_score() -> Column:
@@ -32,46 +33,41 @@ def valid_scores(scored: DataFrame, sample_id: int | None, model_id: int | None)
     return (
         in_sample(scored, sample_id)
         .where(selected("model_id", model_id) & has_valid_score())
-        .select("client_id", "reporting_date", F.col("scores").alias("churn_score"))
+        .select(*CLIENT_DAY, F.col("scores").alias("churn_score"))
     )
 
 
 def current_history(scored: DataFrame, sample_id: int | None, model_id: int | None) -> DataFrame:
     """All rows that the model has for current clients, repeats included."""
     sample = in_sample(scored, sample_id)
-    current = sample.where(F.col("reporting_date") == latest_date(sample)).select("client_id")
+    current = on_date(sample, latest_date(sample)).select("client_id")
     history = sample.where(selected("model_id", model_id))
     return look_up(history, current.distinct(), ["client_id"], "left_semi")
 
 
-def churn_scores(scored: DataFrame, sample_id: int | None, model_id: int | None) -> DataFrame:
-    """The score history of current clients, as delivered."""
+def churn_scores(history: DataFrame) -> DataFrame:
+    """The scores of a ``current_history``, as delivered."""
     score = F.col("scores").cast("double").alias("churn_score")
-    history = current_history(scored, sample_id, model_id)
-    return history.select("client_id", "reporting_date", "model_id", score)
+    return history.select(*CLIENT_DAY, "model_id", score)
 
 
-def churn_flags(scored: DataFrame, sample_id: int | None, model_id: int | None) -> DataFrame:
-    """The flag history of current clients, as delivered."""
-    history = current_history(scored, sample_id, model_id)
-    return history.select("client_id", "reporting_date", F.col("flag").alias("churn_flag"))
+def churn_flags(history: DataFrame) -> DataFrame:
+    """The flags of a ``current_history``, as delivered."""
+    return history.select(*CLIENT_DAY, F.col("flag").alias("churn_flag"))
 
 
-def churn_scores_from_vectors(
-    scored: DataFrame, sample_id: int | None, model_id: int | None
-) -> DataFrame:
-    """The score history for a model that delivers the chances of staying and of leaving.
+def churn_scores_from_vectors(history: DataFrame) -> DataFrame:
+    """The scores of a ``current_history`` whose model delivers the chances of staying and leaving.
 
     ``score_vector`` is an array or an ML vector. Without a finite second entry the score is null.
     """
     chances = F.col("score_vector")
-    if isinstance(scored.schema["score_vector"].dataType, VectorUDT):
+    if isinstance(history.schema["score_vector"].dataType, VectorUDT):
         chances = F.when(chances.isNotNull(), vector_to_array(chances))
     leaving = F.get(chances, 1)
     # Spark orders NaN above infinity, so this one comparison rules out both.
     score = F.when(F.abs(leaving) < float("inf"), leaving).alias("churn_score")
-    history = current_history(scored, sample_id, model_id)
-    return history.select("client_id", "reporting_date", "model_id", score)
+    return history.select(*CLIENT_DAY, "model_id", score)
 
 
 def current_clients(scored: DataFrame, sample_id: int | None, model_id: int | None) -> DataFrame:

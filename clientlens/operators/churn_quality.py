@@ -5,6 +5,7 @@ the cases by score leaves at most 1,000,001 rows per model, however many cases t
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +16,11 @@ from clientlens.functions.numbers import exact_mean, ratio, wide
 from clientlens.functions.predicates import selected
 from clientlens.operators.churn import has_outcome, has_valid_score, in_sample
 from clientlens.operators.ranking import numbered, running_totals
-from clientlens.sinks.workspace import checkpointed
+from clientlens.workspace import checkpointed
 
 MODEL = ("sample_id", "model_id")
-SCORE_BLOCKS = 16
+SCORE_STEP = Decimal("0.000001")
+SCORE_BLOCKS = 32
 DRIFT_BANDS = 10
 
 
@@ -39,7 +41,8 @@ def _summed_outcomes() -> list[Column]:
 
 
 def _score_block() -> Column:
-    return F.floor(F.col("score") * SCORE_BLOCKS).cast("int")
+    """A block number that rises with the score. Blocks are narrow near 0, where most scores lie."""
+    return F.floor(F.sqrt("score") * SCORE_BLOCKS).cast("int")
 
 
 def model_quality(scored: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
@@ -113,28 +116,31 @@ def score_drift(scored: DataFrame) -> DataFrame:
 
 
 def _pooled(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``pool``, the lowest score of the isotonic pool that each point of a group falls in."""
+    """Add ``pool``, the lowest ``position`` of the isotonic pool that a group's point falls in."""
 
     def pool(group: pd.DataFrame) -> pd.DataFrame:
-        ordered = group.sort_values("score")
+        ordered = group.sort_values("position")
         firsts = pool_adjacent_violators(ordered["case_count"], ordered["churner_count"])
-        return ordered.assign(pool=ordered["score"].to_numpy()[firsts])
+        return ordered.assign(pool=ordered["position"].to_numpy()[firsts])
 
-    return points.groupBy(*by).applyInPandas(pool, points.withColumn("pool", F.col("score")).schema)
+    schema = points.withColumn("pool", F.col("position")).schema
+    return points.groupBy(*by).applyInPandas(pool, schema)
 
 
 def calibration(scored: DataFrame) -> DataFrame:
     """Per model, the isotonic regression of outcomes on scores.
 
     Scores pooled within a block are also pooled overall. So blocks are pooled in parallel, and a
-    second pass only has to pool their pools.
+    second pass only has to pool their pools. Scores travel through pandas as whole numbers.
     """
-    points = _tally(scored, MODEL).withColumn("block", _score_block())
-    local = checkpointed(_pooled(points, [*MODEL, "block"]))
-    pools = local.groupBy(*MODEL, F.col("pool").alias("score")).agg(*_summed_outcomes())
+    position = (F.col("score") / SCORE_STEP).cast("int")
+    points = _tally(scored, MODEL).withColumns({"block": _score_block(), "position": position})
+    local = checkpointed(_pooled(points.drop("score"), [*MODEL, "block"]))
+    pools = local.groupBy(*MODEL, F.col("pool").alias("position")).agg(*_summed_outcomes())
     final = Window.partitionBy(*MODEL, "pool")
     rate = ratio(F.sum("churner_count").over(final), F.sum("case_count").over(final))
-    rates = _pooled(pools, MODEL).select(*MODEL, "score", rate.alias("calibrated_probability"))
-    return local.join(rates.withColumnRenamed("score", "pool"), [*MODEL, "pool"]).select(
-        *MODEL, "score", "case_count", "churner_count", "calibrated_probability"
+    rates = _pooled(pools, MODEL).select(*MODEL, "position", rate.alias("calibrated_probability"))
+    score = (F.col("position") * SCORE_STEP).cast("decimal(18,6)").alias("score")
+    return local.join(rates.withColumnRenamed("position", "pool"), [*MODEL, "pool"]).select(
+        *MODEL, score, "case_count", "churner_count", "calibrated_probability"
     )

@@ -10,16 +10,16 @@ from clientlens.functions.draws import DRAW_BITS, draw
 from clientlens.functions.numbers import exact_mean, ratio, wide
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import look_up
-from clientlens.operators.periods import latest_date
+from clientlens.operators.periods import on_date
 from clientlens.operators.ranking import running_totals
-from clientlens.operators.revenue import daily_totals
 from clientlens.operators.timeline import (
-    CLIENT_DAY,
     HISTORICAL,
     clients_at_time_zero,
     daily_valuations,
+    is_typed,
     valuations,
 )
+from clientlens.sources.schemas import CLIENT_DAY
 
 QUANTILE_PERCENTS = (10, 25, 50, 75, 90, 99)
 
@@ -30,34 +30,35 @@ QUANTILE_ACCURACY = 1_000
 LOTTERY_BLOCK_BITS = 14
 
 
-def in_revenue_window(revenue: DataFrame, months: int) -> Column:
-    """Dated from ``months`` before the latest revenue date up to that date, both included."""
-    return F.col("reporting_date").between(latest_date(revenue, months), latest_date(revenue))
+def in_year_up_to(day: Column) -> Column:
+    """Dated from twelve calendar months before the day up to the day itself, both included."""
+    return F.col("reporting_date").between(F.add_months(day, -12), day)
 
 
-def average_revenue(timeline: DataFrame, revenue: DataFrame, months: int = 12) -> DataFrame:
-    """Mean revenue per timeline row in the revenue window; missing revenue is not a zero."""
-    in_window = in_revenue_window(revenue, months)
+def average_revenue(timeline: DataFrame, totals: DataFrame, day: Column) -> DataFrame:
+    """The mean of ``revenue.daily_totals`` over the timeline rows of the year up to the day.
+
+    A timeline row without revenue does not count as a zero.
+    """
+    in_year = in_year_up_to(day)
     return (
-        look_up(timeline.where(in_window), daily_totals(revenue.where(in_window)), CLIENT_DAY)
+        look_up(timeline.where(in_year), totals.where(in_year), CLIENT_DAY)
         .groupBy("clv_cohort")
         .agg(ratio(F.sum("cents"), F.count("cents") * 100).alias("average_revenue"))
         .select("average_revenue", "clv_cohort")
     )
 
 
-def average_clv(timeline: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Mean lifetime value of the timeline rows on the latest revenue date."""
-    latest = timeline.where(in_revenue_window(revenue, 0))
-    return latest.groupBy("clv_cohort").agg(exact_mean("clv").alias("avg_clv"))
+def average_clv(timeline: DataFrame, day: Column) -> DataFrame:
+    """The mean lifetime value of the day's timeline rows."""
+    return on_date(timeline, day).groupBy("clv_cohort").agg(exact_mean("clv").alias("avg_clv"))
 
 
 def value_at_risk(clv: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per historical date, each cohort's value and that value weighted by ``churn.valid_scores``."""
-    history = clv.where(F.col("type_of_observation") == HISTORICAL)
+    """Per historical date, each cohort's value, also weighted by ``churn.valid_scores``."""
     daily_scores = scores.groupBy(*CLIENT_DAY).agg(F.max("churn_score").alias("churn_score"))
     return (
-        daily_valuations(history)
+        daily_valuations(clv.where(is_typed(HISTORICAL)))
         .where(present("clv"))
         .join(daily_scores, CLIENT_DAY, "left")
         .groupBy("reporting_date", "clv_cohort")

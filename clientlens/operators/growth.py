@@ -5,19 +5,20 @@ flag is 1 if it is strictly greater, 0 if not, and null if either sum has no amo
 date on which the client has revenue rows: gaps are not filled and a short span is summed as it is.
 Only ``calendar_growth_flags`` counts true months.
 
-``totals`` are ``revenue.daily_totals``.
+``totals`` are ``revenue.daily_totals``; those without a client or a date get no flags.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_number
 from clientlens.functions.numbers import from_cents, ratio, sum_or_zero, to_cents
-from clientlens.operators.periods import latest_date, latest_month
-from clientlens.operators.revenue import attributable, daily_totals
+from clientlens.operators.periods import latest_date, on_date
+from clientlens.operators.revenue import attributable
 from clientlens.operators.segments import daily_business_segment
+from clientlens.sources.schemas import CLIENT_DAY
 
 HORIZONS = (3, 6, 9, 12)
 
@@ -26,82 +27,100 @@ def flag_name(horizon: int) -> str:
     return f"flag_{horizon}months"
 
 
-def _history() -> WindowSpec:
-    return Window.partitionBy("client_id").orderBy("reporting_date")
+def _with_span_sums(totals: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Add the ``period``'s number and, per horizon N, the cents ``last_N`` and ``previous_N``.
 
+    A span's sum is the difference of two running sums, which takes half the time of sliding frames.
+    Running counts of the amounts tell a span without any from one that adds up to zero.
+    """
+    history = Window.partitionBy("client_id").orderBy("reporting_date")
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        "period": F.row_number().over(history),
+        "sum_0": F.sum(F.coalesce("cents", F.lit(0))).over(so_far),
+        "count_0": F.count("cents").over(so_far),
+    }
+    earlier = {
+        f"{measure}_{back}": F.lag(f"{measure}_0", back, default=0).over(history)
+        for measure in ("sum", "count")
+        for horizon in horizons
+        for back in (horizon, 2 * horizon)
+    }
 
-def _span_sums(horizon: int) -> tuple[Column, Column]:
-    """Cents of the last ``horizon`` periods and of as many before them."""
-    return (
-        F.sum("cents").over(_history().rowsBetween(1 - horizon, 0)),
-        F.sum("cents").over(_history().rowsBetween(1 - 2 * horizon, -horizon)),
-    )
-
+    def span(near: int, far: int) -> Column:
+        has_amounts = F.col(f"count_{near}") > F.col(f"count_{far}")
+        return F.when(has_amounts, F.col(f"sum_{near}") - F.col(f"sum_{far}"))
 
-def _cents_aged(youngest: int, periods: int) -> Column:
-    return F.when(F.col("age").between(youngest, youngest + periods - 1), F.col("cents"))
+    spans = {f"last_{n}": span(0, n) for n in horizons}
+    spans |= {f"previous_{n}": span(n, 2 * n) for n in horizons}
+    return attributable(totals).withColumns(running).withColumns(earlier).withColumns(spans)
 
 
 def rolling_revenue(totals: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """The sums behind the flags, for every client and date."""
     sums = [
-        from_cents(cents).alias(f"sum_{span}{horizon}months")
+        from_cents(f"{span}_{horizon}").alias(f"sum_{span}{horizon}months")
         for horizon in horizons
-        for span, cents in zip(("last", "previous"), _span_sums(horizon))
+        for span in ("last", "previous")
     ]
     total = from_cents("cents").alias("sum_revenue")
-    return totals.select("client_id", "reporting_date", total, *sums)
+    return _with_span_sums(totals, horizons).select(*CLIENT_DAY, total, *sums)
 
 
-def with_growth_flags(
-    totals: DataFrame, horizons: Sequence[int] = HORIZONS, require_full_frames: bool = False
+def growth_flags(
+    totals: DataFrame,
+    horizons: Sequence[int] = HORIZONS,
+    require_full_frames: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``sum_revenue`` and a flag per horizon, all in one pass over each client's history.
+    """The flags of every client and date, followed by any ``carried`` columns of the totals.
 
     With ``require_full_frames`` a flag stays null until the client has 2N periods, so that a new
     client's full span is not compared with a short one.
     """
-    columns = {"sum_revenue": from_cents("cents")}
-    for horizon in horizons:
-        last, previous = _span_sums(horizon)
-        flag = (last > previous).cast("int")
+
+    def flag(horizon: int) -> Column:
+        grew = F.col(f"last_{horizon}") > F.col(f"previous_{horizon}")
         if require_full_frames:
-            flag = F.when(F.row_number().over(_history()) >= 2 * horizon, flag)
-        columns[flag_name(horizon)] = flag
-    return totals.withColumns(columns)
+            grew = F.when(F.col("period") >= 2 * horizon, grew)
+        return grew.cast("int").alias(flag_name(horizon))
 
+    return _with_span_sums(totals, horizons).select(
+        *CLIENT_DAY, from_cents("cents").alias("sum_revenue"), *map(flag, horizons), *carried
+    )
 
-def growth_flags(
-    totals: DataFrame, horizons: Sequence[int] = HORIZONS, require_full_frames: bool = False
-) -> DataFrame:
-    """The flags of every client and date."""
-    return with_growth_flags(totals, horizons, require_full_frames).drop("cents")
+
+def _cents_aged(youngest: int, periods: int) -> Column:
+    return F.when(F.col("age").between(youngest, youngest + periods - 1), F.col("cents"))
 
 
 def newest_growth_flags(totals: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """The flags at each client's own newest date, and in ``periods`` the totals they rest on."""
     newest_first = Window.partitionBy("client_id").orderBy(F.desc("reporting_date"))
-    recent = totals.withColumn("age", F.row_number().over(newest_first))
     flags = [
         (F.sum(_cents_aged(1, n)) > F.sum(_cents_aged(n + 1, n))).cast("int").alias(flag_name(n))
         for n in horizons
     ]
+    period = F.when(F.col("age") <= 2 * max(horizons), F.struct("reporting_date", "cents"))
     return (
-        recent.where(F.col("age") <= 2 * max(horizons))
+        attributable(totals)
+        .withColumn("age", F.row_number().over(newest_first))
         .groupBy("client_id")
         .agg(
             F.max("reporting_date").alias("reporting_date"),
             from_cents(F.sum(_cents_aged(1, 1))).alias("sum_revenue"),
             *flags,
-            F.collect_list(F.struct("reporting_date", "cents")).alias("periods"),
+            F.collect_list(period).alias("periods"),
         )
     )
 
 
-def latest_growth_flags(revenue: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """The flags at the table's latest date; a client without revenue rows that day is absent."""
-    newest = newest_growth_flags(daily_totals(revenue), horizons).drop("periods")
-    return newest.where(F.col("reporting_date") == latest_date(revenue))
+def growth_flags_on(
+    totals: DataFrame, day: Column, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
+    """The flags of one date; a client without revenue rows that day is absent."""
+    newest = newest_growth_flags(totals.where(F.col("reporting_date") <= day), horizons)
+    return on_date(newest, day).drop("periods")
 
 
 def calendar_growth_flags(revenue: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -110,19 +129,22 @@ def calendar_growth_flags(revenue: DataFrame, horizons: Sequence[int] = HORIZONS
     A flag is null if the client's first row is younger than the 2N months that it compares.
     """
     rows = attributable(revenue)
-    age = latest_month(rows) - month_number("reporting_date") + 1
+    latest = latest_date(rows)
+    age = month_number(latest) - month_number("reporting_date") + 1
 
     def flag(n: int) -> Column:
         grew = sum_or_zero(_cents_aged(1, n)) > sum_or_zero(_cents_aged(n + 1, n))
         return F.when(F.max("age") >= 2 * n, grew.cast("int")).alias(flag_name(n))
 
-    clients = (
+    return (
         rows.select("client_id", age.alias("age"), to_cents("revenue").alias("cents"))
         .groupBy("client_id")
-        .agg(from_cents(sum_or_zero(_cents_aged(1, 1))).alias("sum_revenue"), *map(flag, horizons))
+        .agg(
+            F.last_day(latest).alias("reporting_date"),
+            from_cents(sum_or_zero(_cents_aged(1, 1))).alias("sum_revenue"),
+            *map(flag, horizons),
+        )
     )
-    month = F.last_day(latest_date(rows)).alias("reporting_date")
-    return clients.select("client_id", month, "sum_revenue", *map(flag_name, horizons))
 
 
 def growth_share_by_segment(
@@ -141,7 +163,7 @@ def growth_share_by_segment(
 
     return (
         growth_flags(totals, horizons)
-        .join(daily_business_segment(business), ["client_id", "reporting_date"], "left")
+        .join(daily_business_segment(business), CLIENT_DAY, "left")
         .groupBy("reporting_date", "business_segment_id")
         .agg(F.array(*map(tally, horizons)).alias("tallies"))
         .select("reporting_date", "business_segment_id", F.inline("tallies"))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions.predicates import present
-from clientlens.sinks.workspace import checkpointed
+from clientlens.sources.schemas import CLIENT_DAY
+from clientlens.workspace import checkpointed
 
 MAX_BROADCAST_ROWS = 200_000
 GRID_SLICES = 16
@@ -66,7 +67,9 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
         lots = lots.withColumns(
             {"_copies": F.least(left - start, F.lit(size)), "_lot": F.col("_lot") + start}
         )
-    spread = lots.repartition(*rows.columns, "_lot")
+    # With a stated number of tasks, Spark does not merge the lots because they are still small.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = lots.repartition(tasks, *rows.columns, "_lot")
     one_per_copy = F.explode(F.array_repeat(F.lit(0), left.cast("int")))
     return spread.withColumn("_copy", one_per_copy).select(*rows.columns)
 
@@ -79,11 +82,10 @@ def as_of(wanted: DataFrame, *histories: DataFrame) -> DataFrame:
     non-null record (the greatest of its day) and that record's date as ``<value>_as_of``.
     Records are first reduced to one per day, so the calendar bounds a client's window.
     """
-    keys = ["client_id", "reporting_date"]
-    values = [name for history in histories for name in history.columns if name not in keys]
+    values = [name for history in histories for name in history.columns if name not in CLIENT_DAY]
     days = (
-        stack([wanted.select(*keys, F.lit(True).alias("_wanted")), *histories])
-        .groupBy(*keys)
+        stack([wanted.select(*CLIENT_DAY, F.lit(True).alias("_wanted")), *histories])
+        .groupBy(*CLIENT_DAY)
         .agg(*(F.max(name).alias(name) for name in ["_wanted", *values]))
     )
     by_date = Window.partitionBy("client_id").orderBy("reporting_date")

@@ -4,28 +4,31 @@ A chain is a table of ``origin``, ``destination`` and a positive ``weight``. An
 scaled to add up to 1, and a state without weights keeps its clients.
 
 Chains are aggregates with a few dozen states as a rule. Where a limit is sought, the states are
-counted: up to ``MAX_DENSE_STATES`` a task solves a chain as a matrix, and beyond that the same
-limit is reached by squaring the chain with joins.
+counted: up to ``MAX_DENSE_STATES`` a chain is solved as a matrix of at most 2 MB, and beyond that
+the same limit is reached by squaring the chain with joins.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions.kernels import (
     MAX_SQUARINGS,
     SETTLED,
+    discounted_sum,
     long_run_average,
     transition_chances,
+    weight_matrix,
 )
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import broadcast_if_small, full_grid, stack
-from clientlens.sinks.workspace import checkpointed
+from clientlens.workspace import checkpointed
 
-MAX_DENSE_STATES = 1_000
+MAX_DENSE_STATES = 500
 PAIR = ["origin", "destination"]
 
 
@@ -33,6 +36,11 @@ def states_of(chain: DataFrame) -> DataFrame:
     return chain.select(F.explode(F.array(*PAIR)).alias("state"))
 
 
+def _sorted_if_few(states: DataFrame, limit: int) -> np.ndarray | None:
+    found = states.distinct().orderBy("state").take(limit + 1)
+    return np.array([row.state for row in found], dtype=np.int32) if len(found) <= limit else None
+
+
 def _chances(chain: DataFrame, states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Weights as a ``chance``. Every state also gets a move to itself, if only with chance 0."""
     stays = states.select(*by, *(F.col("state").alias(end) for end in PAIR))
@@ -92,29 +100,35 @@ def discounted_futures(
     """
     if not 0 <= discount < 1:
         raise ValueError("the discount factor must be at least 0 and below 1")
-    rewards = checkpointed(rewards)
-    chances = checkpointed(_chances(chain, states_of(chain).union(rewards.select("state"))))
-    arrival = rewards.withColumnRenamed("state", "destination")
-    gain = discount * F.col("chance") * F.coalesce("reward", F.lit(0.0))
-    moves = chances.join(arrival, "destination", "left").withColumn("gain", gain)
+    chain, rewards = checkpointed(chain), checkpointed(rewards)
+    states = states_of(chain).union(rewards.select("state"))
+    known = _sorted_if_few(states, max_dense)
+    if known is None:
+        return _discounted_futures_by_joins(_chances(chain, states), rewards, discount)
+    chances = transition_chances(weight_matrix(known, chain.toPandas()))
+    earned = rewards.toPandas().set_index("state")["reward"].reindex(known, fill_value=0.0)
+    futures = {"state": known, "future": discounted_sum(chances, earned.to_numpy(float), discount)}
+    return chain.sparkSession.createDataFrame(pa.table(futures))
+
+
+def _discounted_futures_by_joins(
+    chances: DataFrame, rewards: DataFrame, discount: float
+) -> DataFrame:
+    """The steps of ``discounted_sum`` on tables."""
 
-    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
-        matrix = pairs.pivot(index="origin", columns="destination", values="chance").fillna(0.0)
-        gains = pairs.groupby("origin")["gain"].sum()
-        future = np.linalg.solve(np.eye(len(matrix)) - discount * matrix.to_numpy(), gains)
-        return pd.DataFrame({"state": matrix.index, "future": future})
-
-    if chances.where(F.col("origin") == F.col("destination")).count() <= max_dense:
-        return moves.groupBy().applyInPandas(solve, "state int, future double")
-
-    futures = moves.groupBy(F.col("origin").alias("state")).agg(F.sum("gain").alias("future"))
-    # With the first n periods known, the next n are the same from wherever n moves lead.
-    remaining = discount
-    while remaining > np.finfo(float).eps:
-        later = chances.join(futures.withColumnRenamed("state", "destination"), "destination")
-        later = later.select("origin", remaining * F.col("chance") * F.col("future"))
-        futures = futures.union(later).groupBy("state").agg(F.sum("future").alias("future"))
-        futures, chances, remaining = checkpointed(futures), _squared(chances), remaining**2
+    def expected_next(amounts: DataFrame) -> DataFrame:
+        arrivals = chances.join(amounts.toDF("destination", "amount"), "destination", "left")
+        gain = discount * F.col("chance") * F.coalesce("amount", F.lit(0.0))
+        return arrivals.select(F.col("origin").alias("state"), gain.alias("future"))
+
+    def summed(gains: DataFrame) -> DataFrame:
+        return checkpointed(gains.groupBy("state").agg(F.sum("future").alias("future")))
+
+    chances = checkpointed(chances)
+    futures = summed(expected_next(rewards.select("state", "reward")))
+    while discount > np.finfo(float).eps:
+        futures = summed(futures.union(expected_next(futures)))
+        chances, discount = _squared(chances), discount**2
     return futures
 
 
@@ -128,21 +142,13 @@ def long_run_shares(
     it only makes its states and its chain known.
     """
     default = checkpointed(default)
-    states = states_of(default).distinct()
-    known = np.array([row.state for row in states.orderBy("state").take(max_dense + 1)])
-    if len(known) > max_dense:
-        return _long_run_shares_by_joins(chains, default, states, by)
-
-    def as_matrix(pairs: pd.DataFrame) -> np.ndarray:
-        matrix = np.zeros((len(known), len(known)))
-        cells = tuple(np.searchsorted(known, pairs[end]) for end in PAIR)
-        matrix[cells] = pairs["weight"].astype(float).fillna(0.0)
-        return matrix
-
-    fallback = as_matrix(default.toPandas())
+    known = _sorted_if_few(states_of(default), max_dense)
+    if known is None:
+        return _long_run_shares_by_joins(chains, default, by)
+    fallback = weight_matrix(known, default.toPandas())
 
     def solve(pairs: pd.DataFrame) -> pd.DataFrame:
-        own = as_matrix(pairs)
+        own = weight_matrix(known, pairs)
         weights = np.where(own.any(axis=1, keepdims=True), own, fallback)
         share = long_run_average(transition_chances(weights)).mean(axis=0)
         return pd.DataFrame({by: pairs[by].iloc[0], "state": known, "share": share})
@@ -151,10 +157,8 @@ def long_run_shares(
     return chains.groupBy(by).applyInPandas(solve, f"{by} {key_type}, state int, share double")
 
 
-def _long_run_shares_by_joins(
-    chains: DataFrame, default: DataFrame, states: DataFrame, by: str
-) -> DataFrame:
-    cells = checkpointed(full_grid(chains.select(by).distinct(), states))
+def _long_run_shares_by_joins(chains: DataFrame, default: DataFrame, by: str) -> DataFrame:
+    cells = checkpointed(full_grid(chains.select(by).distinct(), states_of(default).distinct()))
     own = chains.where(present("weight"))
     silent = cells.withColumnRenamed("state", "origin").join(own, [by, "origin"], "left_anti")
     weights = stack([own, silent.join(default.where(present("weight")), "origin")])

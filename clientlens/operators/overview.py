@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from clientlens.functions.dates import utc_day
 from clientlens.functions.predicates import present
-from clientlens.operators.growth import latest_growth_flags
+from clientlens.operators.growth import growth_flags_on
 from clientlens.operators.periods import latest_date
+from clientlens.operators.revenue import daily_totals
 from clientlens.operators.timeline import valuations
 
 
@@ -24,7 +25,7 @@ def client_overview(
     that the joins reuse its partitioning and nothing multiplies.
     """
     today = latest_date(revenue)
-    clients = latest_growth_flags(revenue, horizons=[12]).drop("reporting_date")
+    clients = growth_flags_on(daily_totals(revenue), today, horizons=[12]).drop("reporting_date")
     histories = {"churn_score": scores, "clv": valuations(clv), "business_segment_id": business}
     for name, history in histories.items():
         known = history.where(present(name) & (F.col("reporting_date") <= today))

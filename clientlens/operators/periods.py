@@ -1,19 +1,28 @@
 """Dates that the data itself sets, such as the latest one.
 
-Each is a scalar subquery: it stays inside the plan, and a filter on it still prunes partitions and
-Parquet row groups. It is null for a table without dates, and such a filter then keeps nothing.
+Finding one runs an aggregate over the date column, so an operator asks once and passes the answer
+on. It comes back as a constant, because a filter on a constant skips whole partitions and Parquet
+row groups. A table without dates gives null, and a filter on null keeps nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_number
 
 
-def latest_date(rows: DataFrame, months_back: int = 0) -> Column:
-    """The greatest ``reporting_date``, or the same day of an earlier month."""
-    latest = F.max("reporting_date")
-    return rows.agg(F.add_months(latest, -months_back) if months_back else latest).scalar()
+def date_constant(day: date | None) -> Column:
+    return F.lit(day).cast("date")
+
+
+def earliest_date(rows: DataFrame) -> Column:
+    return date_constant(rows.agg(F.min("reporting_date")).first()[0])
+
+
+def latest_date(rows: DataFrame) -> Column:
+    return date_constant(rows.agg(F.max("reporting_date")).first()[0])
 
 
 def latest_month(rows: DataFrame) -> Column:
@@ -23,8 +32,12 @@ def latest_month(rows: DataFrame) -> Column:
 
 def start_of_last_months(rows: DataFrame, months: int) -> Column:
     """The first day of the ``months`` calendar months that end with the latest one."""
-    return rows.agg(F.add_months(F.trunc(F.max("reporting_date"), "month"), 1 - months)).scalar()
+    return F.add_months(F.trunc(latest_date(rows), "month"), 1 - months)
 
 
 def in_last_months(rows: DataFrame, months: int) -> DataFrame:
     return rows.where(F.col("reporting_date") >= start_of_last_months(rows, months))
+
+
+def on_date(rows: DataFrame, day: Column) -> DataFrame:
+    return rows.where(F.col("reporting_date") == day)

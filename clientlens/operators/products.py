@@ -16,10 +16,10 @@ from clientlens.functions.dates import month_end, month_number
 from clientlens.functions.numbers import ratio
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import full_grid, stack
-from clientlens.operators.periods import in_last_months
+from clientlens.operators.periods import in_last_months, on_date
 from clientlens.operators.ranking import numbered
-from clientlens.operators.timeline import at_time_zero, clients_at_time_zero
-from clientlens.sinks.workspace import checkpointed
+from clientlens.operators.timeline import daily_valuations, time_zero
+from clientlens.workspace import checkpointed
 
 # 2 ** 14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -36,9 +36,8 @@ def booked_products(revenue: DataFrame) -> DataFrame:
 
 def baskets(held: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each client's ``basket``, per value of the columns ``by``."""
-    distinct = held.select(*by, "client_id", "product_id").distinct()
-    basket = F.sort_array(F.collect_list("product_id")).alias("basket")
-    return distinct.groupBy(*by, "client_id").agg(basket)
+    basket = F.sort_array(F.collect_set("product_id")).alias("basket")
+    return held.groupBy(*by, "client_id").agg(basket)
 
 
 def co_holdings(kinds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -92,8 +91,9 @@ def catalogue(revenue: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def penetration(clv: DataFrame, revenue: DataFrame) -> DataFrame:
     """The share of each value cohort that holds each product at time zero, zeros included."""
-    clients = clients_at_time_zero(clv)
-    held = at_time_zero(holdings(revenue), clv).select("client_id", "product_id").distinct()
+    zero = time_zero(clv)
+    clients = daily_valuations(on_date(clv, zero))
+    held = on_date(holdings(revenue), zero).select("client_id", "product_id").distinct()
     sizes = clients.groupBy("clv_cohort").agg(F.count("*").alias("cohort_clients"))
     return (
         stack([full_grid(sizes, booked_products(revenue)), held.join(clients, "client_id")])

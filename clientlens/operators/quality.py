@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from clientlens.functions.numbers import sum_or_zero
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import look_up, stack
-from clientlens.operators.timeline import CLIENT_DAY, FUTURE, HISTORICAL, split_date
+from clientlens.operators.timeline import FUTURE, HISTORICAL, split_date
+from clientlens.sources.schemas import CLIENT_DAY, SCHEMAS
+
+VALIDATED_TABLES = [table for table in SCHEMAS if table != "segmentation_dict"]
 
 
 def repeated_products(dictionary: DataFrame) -> DataFrame:

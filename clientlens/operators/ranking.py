@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientlens.sinks.workspace import checkpointed
+from clientlens.workspace import checkpointed
 
 BLOCKS_PER_DOUBLING = 256
 

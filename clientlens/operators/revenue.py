@@ -11,33 +11,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_number
-from clientlens.functions.numbers import from_cents, to_cents
+from clientlens.functions.numbers import from_cents, sum_or_zero, to_cents
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import look_up
+from clientlens.sources.schemas import CLIENT_DAY
 
-ACCEPTED = "accepted"
+ACCEPTED, NO_CLIENT, NO_DATE = OUTCOMES = ("accepted", "no_client", "no_date")
 
 
 def attributable(revenue: DataFrame) -> DataFrame:
     """The rows that can be tied to a client and a date."""
-    return revenue.where(present("client_id", "reporting_date"))
+    return revenue.where(present(*CLIENT_DAY))
 
 
 def with_outcome(revenue: DataFrame) -> DataFrame:
     """Add ``outcome``: the first reason why a row is not attributable, else ``accepted``."""
     outcome = (
-        F.when(F.col("client_id").isNull(), "no_client")
-        .when(F.col("reporting_date").isNull(), "no_date")
+        F.when(F.col("client_id").isNull(), NO_CLIENT)
+        .when(F.col("reporting_date").isNull(), NO_DATE)
         .otherwise(ACCEPTED)
     )
     return revenue.withColumn("outcome", outcome)
 
 
-def daily_totals(revenue: DataFrame, keep_unattributable: bool = False) -> DataFrame:
-    """``cents`` per ``client_id`` and ``reporting_date``."""
-    rows = revenue if keep_unattributable else attributable(revenue)
-    cents = F.sum(to_cents("revenue")).alias("cents")
-    return rows.groupBy("client_id", "reporting_date").agg(cents)
+def daily_totals(revenue: DataFrame) -> DataFrame:
+    """``cents`` and ``row_count`` per client and date; null is a value of its own in both."""
+    return revenue.groupBy(*CLIENT_DAY).agg(
+        F.sum(to_cents("revenue")).alias("cents"), F.count("*").alias("row_count")
+    )
+
+
+def count_unattributable(totals: DataFrame) -> int:
+    """How many of the rows behind ``daily_totals`` lack a client or a date."""
+    return totals.where(~present(*CLIENT_DAY)).agg(sum_or_zero("row_count")).first()[0]
 
 
 def monthly_totals(revenue: DataFrame) -> DataFrame:
@@ -45,21 +51,19 @@ def monthly_totals(revenue: DataFrame) -> DataFrame:
     return (
         attributable(revenue)
         .groupBy("client_id", month_number("reporting_date").alias("month"))
-        .agg(F.coalesce(F.sum(to_cents("revenue")), F.lit(0)).alias("cents"))
+        .agg(sum_or_zero(to_cents("revenue")).alias("cents"))
     )
 
 
-def client_revenue(revenue: DataFrame, keep_unattributable: bool = False) -> DataFrame:
-    """``revenue`` per client and date. If kept, a null client or date is a value of its own."""
-    totals = daily_totals(revenue, keep_unattributable)
-    return totals.select("client_id", "reporting_date", from_cents("cents").alias("revenue"))
+def client_revenue(revenue: DataFrame) -> DataFrame:
+    """``daily_totals`` as the dashboard shows them."""
+    return daily_totals(revenue).select(*CLIENT_DAY, from_cents("cents").alias("revenue"))
 
 
 def product_revenue(revenue: DataFrame, margin: Decimal, *carried: str) -> DataFrame:
     """Every row with its product, any ``carried`` columns, and its profit at a fixed margin."""
     return revenue.select(
-        "client_id",
-        "reporting_date",
+        *CLIENT_DAY,
         F.col("product_id").alias("product"),
         *carried,
         F.col("revenue").cast("double"),
@@ -78,8 +82,7 @@ def with_product_name(revenue: DataFrame, dictionary: DataFrame) -> DataFrame:
 def named_revenue(revenue: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every row labelled with its product's name; revenue of unknown products stays."""
     return with_product_name(revenue, dictionary).select(
-        "client_id",
-        "reporting_date",
+        *CLIENT_DAY,
         "product_id",
         "product_name",
         "in_dictionary",

@@ -20,7 +20,8 @@ from clientlens.operators.periods import in_last_months
 from clientlens.operators.ranking import magnitude_block, running_totals
 from clientlens.operators.revenue import attributable, monthly_totals
 from clientlens.operators.segments import daily_business_segment
-from clientlens.sinks.workspace import checkpointed
+from clientlens.sources.schemas import CLIENT_DAY
+from clientlens.workspace import checkpointed
 
 BRIDGE_COLUMNS = (
     "opening_revenue",
@@ -39,15 +40,23 @@ BAND_ACCURACY = 1_000
 def profit_cube(revenue: DataFrame, business: DataFrame, margin: Decimal) -> DataFrame:
     """Revenue, profit and clients by year, product and business segment, with every subtotal.
 
-    ``total_level`` adds 4, 2 and 1 where year, product and segment are totalled over. Rows are
-    reduced to one per client and cell before the cube multiplies them by eight.
+    ``total_level`` adds 4, 2 and 1 where year, product and segment are totalled over. Once summed
+    per date and product, a client's rows are few. One shuffle by client then serves to label them
+    with the day's segment and to reduce them further, before the cube multiplies them by eight.
     """
-    cell = ["reporting_year", "product_id", "business_segment_id"]
+    segment = "business_segment_id"
+    cell = ["reporting_year", "product_id", segment]
+    booked = revenue.groupBy(*CLIENT_DAY, "product_id").agg(
+        F.sum(to_cents("revenue")).alias("cents"), F.lit(True).alias("is_revenue")
+    )
     return (
-        look_up(revenue, daily_business_segment(business), ["client_id", "reporting_date"])
+        stack([booked, daily_business_segment(business)])
+        .repartition("client_id")
+        .withColumn(segment, F.max(segment).over(Window.partitionBy(*CLIENT_DAY)))
+        .where("is_revenue")
         .withColumn("reporting_year", F.year("reporting_date"))
         .groupBy("client_id", *cell)
-        .agg(F.sum(to_cents("revenue")).alias("cents"))
+        .agg(F.sum("cents").alias("cents"))
         .cube(*cell)
         .agg(
             F.grouping_id().cast("int").alias("total_level"),

@@ -12,10 +12,13 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientlens.errors import InputError
 from clientlens.operators.addresses import STATE, ZIP
-from clientlens.operators.joins import repeat_rows, stack
+from clientlens.operators.joins import look_up, repeat_rows, stack
+from clientlens.operators.periods import on_date
 from clientlens.operators.products import booked_products
-from clientlens.operators.timeline import at_time_zero, presented, valuations
+from clientlens.operators.timeline import presented, time_zero, valuations
+from clientlens.sources.schemas import CLIENT_DAY
 
 CLIENT_COLUMNS = (
     "client_id",
@@ -56,7 +59,7 @@ def product_indicators(revenue: DataFrame, limit: int = MAX_INDICATORS) -> dict[
     """``indicator_names`` of every product ever booked. Fails if no table could be that wide."""
     found = booked_products(revenue).orderBy("product_id").take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"more than {limit} products are booked: too many for a column each")
+        raise InputError(f"more than {limit} products are booked: too many for a column each")
     return indicator_names(row.product_id for row in found)
 
 
@@ -73,20 +76,24 @@ def client_snapshot(
     Repeated input rows multiply. They are counted rather than joined, and the combinations are
     copied at the end, so the largest client's rows are made by many tasks and never shuffled.
     """
+    zero = time_zero(clv)
 
     def tallied(rows: DataFrame, name: str) -> DataFrame:
-        return at_time_zero(rows, clv).groupBy(*rows.columns).agg(F.count("*").alias(name))
-
-    products = revenue.select("client_id", "reporting_date", "product_id")
-    combined = add_address(tallied(valuations(clv), "copies"))
-    for records in (behavioral, business, products):
-        combined = (
-            combined.join(tallied(records, "repeats").drop("reporting_date"), "client_id", "left")
-            .withColumn("copies", F.col("copies") * F.coalesce("repeats", F.lit(1)))
-            .drop("repeats")
-        )
-    rows = repeat_rows(presented(combined), F.col("copies"))
-    return _widened(rows, indicators, F.col("product_id").eqNullSafe)
+        return on_date(rows, zero).groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+    records = {
+        "behavioral_rows": behavioral,
+        "business_rows": business,
+        "revenue_rows": revenue.select(*CLIENT_DAY, "product_id"),
+    }
+    profiles, copies = on_date(clv, zero).select("client_id").distinct(), F.col("valuation_rows")
+    for name, rows in records.items():
+        profiles = profiles.join(tallied(rows, name).drop("reporting_date"), "client_id", "left")
+        copies *= F.coalesce(name, F.lit(1))
+    # Only the valuations can stay many for one client once tallied, so they are joined last.
+    valued = tallied(valuations(clv), "valuation_rows")
+    combinations = presented(look_up(valued, add_address(profiles), ["client_id"]))
+    return _widened(repeat_rows(combinations, copies), indicators, F.col("product_id").eqNullSafe)
 
 
 def collapsed_snapshot(
@@ -99,11 +106,11 @@ def collapsed_snapshot(
 ) -> DataFrame:
     """One row per client at time zero, with its greatest values and all the products it held."""
     valued = valuations(clv).withColumn("valued", F.lit(True))
-    products = revenue.select("client_id", "reporting_date", "product_id")
+    products = revenue.select(*CLIENT_DAY, "product_id")
     greatest = ("valued", "clv_cohort", "clv", "behavioral_segment", "business_segment_id")
     clients = (
-        at_time_zero(stack([valued, behavioral, business, products]), clv)
-        .groupBy("client_id", "reporting_date")
+        on_date(stack([valued, behavioral, business, products]), time_zero(clv))
+        .groupBy(*CLIENT_DAY)
         .agg(
             *(F.max(name).alias(name) for name in greatest),
             F.collect_set("product_id").alias("held"),

@@ -12,37 +12,34 @@ from pyspark.sql import functions as F
 from clientlens.functions.numbers import exact_mean, from_cents, sum_or_zero, to_cents
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import as_of, stack
+from clientlens.operators.periods import date_constant, earliest_date, latest_date, on_date
 from clientlens.operators.revenue import attributable
+from clientlens.sources.schemas import CLIENT_DAY
 
 # The values of type_of_observation.
 HISTORICAL = "Historical"
 FUTURE = "Future"
 
-CLIENT_DAY = ["client_id", "reporting_date"]
 
-
-def _date_if_typed(kind: str) -> Column:
-    return F.when(F.col("type_of_observation") == kind, F.col("reporting_date"))
+def is_typed(kind: str) -> Column:
+    return F.col("type_of_observation") == kind
 
 
 def split_dates(clv: DataFrame) -> DataFrame:
     """One row with ``time_zero`` and ``split_date``, each null if no row has its type."""
+    day = F.col("reporting_date")
     return clv.agg(
-        F.max(_date_if_typed(HISTORICAL)).alias("time_zero"),
-        F.min(_date_if_typed(FUTURE)).alias("split_date"),
+        F.max(F.when(is_typed(HISTORICAL), day)).alias("time_zero"),
+        F.min(F.when(is_typed(FUTURE), day)).alias("split_date"),
     )
 
 
 def time_zero(clv: DataFrame) -> Column:
-    return split_dates(clv).select("time_zero").scalar()
+    return latest_date(clv.where(is_typed(HISTORICAL)))
 
 
 def split_date(clv: DataFrame) -> Column:
-    return split_dates(clv).select("split_date").scalar()
-
-
-def at_time_zero(rows: DataFrame, clv: DataFrame) -> DataFrame:
-    return rows.where(F.col("reporting_date") == time_zero(clv))
+    return earliest_date(clv.where(is_typed(FUTURE)))
 
 
 def valuations(clv: DataFrame) -> DataFrame:
@@ -59,43 +56,52 @@ def daily_valuations(clv: DataFrame) -> DataFrame:
 
 def clients_at_time_zero(clv: DataFrame) -> DataFrame:
     """``daily_valuations`` of time zero: one row per client."""
-    return daily_valuations(at_time_zero(clv, clv))
+    return daily_valuations(on_date(clv, time_zero(clv)))
 
 
 def last_known(segments: DataFrame, clv: DataFrame) -> DataFrame:
     """The distinct segments recorded for each client on time zero."""
-    return at_time_zero(segments, clv).drop("reporting_date").distinct()
+    return on_date(segments, time_zero(clv)).drop("reporting_date").distinct()
 
 
 def _with_segments(
-    rows: DataFrame, clv: DataFrame, business: DataFrame, behavioral: DataFrame
+    rows: DataFrame, clv: DataFrame, business: DataFrame, behavioral: DataFrame, only: Column
 ) -> DataFrame:
-    """Each row once per combination of the distinct segments that apply on its date."""
-    split, day = split_date(clv), F.col("reporting_date")
-    placed = rows.where(split.isNotNull()).withColumn(
-        "recorded_on", F.when(day < split, day).otherwise(time_zero(clv))
+    """Each row once per combination of the segments that apply, and whether it is ``projected``.
+
+    The segments are combined first. That leaves the rows a single join, in which Spark can split a
+    client with very many valuations over several tasks.
+    """
+    zero, split = map(date_constant, split_dates(clv).first())
+    day = F.col("reporting_date")
+    needed = only | (day == zero)
+    combinations = (
+        business.where(needed)
+        .distinct()
+        .join(behavioral.where(needed).distinct(), CLIENT_DAY, "full")
+        .withColumnRenamed("reporting_date", "recorded_on")
+    )
+    recorded_on = F.when(day < split, day).otherwise(zero)
+    return (
+        rows.where(only & split.isNotNull())
+        .withColumns({"projected": day >= split, "recorded_on": recorded_on})
+        .join(combinations, ["client_id", "recorded_on"], "left")
+        .drop("recorded_on")
     )
-    for segments in (business, behavioral):
-        recorded = segments.withColumnRenamed("reporting_date", "recorded_on").distinct()
-        placed = placed.join(recorded, ["client_id", "recorded_on"], "left")
-    return placed.drop("recorded_on")
 
 
 def clv_timeline(
-    clv: DataFrame, business: DataFrame, behavioral: DataFrame, dates: Column | None = None
+    clv: DataFrame, business: DataFrame, behavioral: DataFrame, only: Column | None = None
 ) -> DataFrame:
     """Distinct valuations with the segments of their own date or, if projected, of time zero.
 
-    Empty without a split date. ``clv`` stays an exact decimal; see ``presented``. ``dates``, a
+    Empty without a split date. ``clv`` stays an exact decimal; see ``presented``. ``only``, a
     condition on ``reporting_date``, asks for a part of the timeline and narrows all three scans.
     Repeats are removed before the joins, so that they are never multiplied.
     """
-    rows = valuations(clv)
-    if dates is not None:
-        needed = dates | (F.col("reporting_date") == time_zero(clv))
-        rows = rows.where(dates)
-        business, behavioral = business.where(needed), behavioral.where(needed)
-    return _with_segments(rows.distinct(), clv, business, behavioral)
+    wanted = F.lit(True) if only is None else only
+    rows = valuations(clv).distinct()
+    return _with_segments(rows, clv, business, behavioral, wanted).drop("projected")
 
 
 def presented(rows: DataFrame) -> DataFrame:
@@ -105,17 +111,14 @@ def presented(rows: DataFrame) -> DataFrame:
 
 def trend_by_segment(clv: DataFrame, business: DataFrame, behavioral: DataFrame) -> DataFrame:
     """Clients and their value per date and pair of segments; a client counts once in each pair."""
-    group = ["reporting_date", "business_segment_id", "behavioral_segment"]
-    projected = (F.col("reporting_date") >= split_date(clv)).alias("projected")
     return (
-        _with_segments(daily_valuations(clv), clv, business, behavioral)
-        .groupBy(*group)
+        _with_segments(daily_valuations(clv), clv, business, behavioral, only=F.lit(True))
+        .groupBy("reporting_date", "business_segment_id", "behavioral_segment", "projected")
         .agg(
             F.count("*").alias("client_count"),
             F.sum("clv").cast("double").alias("total_clv"),
             exact_mean("clv").alias("avg_clv"),
         )
-        .select(*group, projected, "client_count", "total_clv", "avg_clv")
     )
 
 
@@ -133,13 +136,12 @@ def segments_as_of(clv: DataFrame, business: DataFrame, behavioral: DataFrame) -
 
 def outlook(clv: DataFrame) -> DataFrame:
     """Each client's value at time zero against the end and the peak of its projection."""
-    day, value = F.col("reporting_date"), F.col("clv")
-    later = F.col("days_ahead") > 0
-    highest_then_earliest = F.struct(value, -F.col("days_ahead"), day)
+    day, value, zero = F.col("reporting_date"), F.col("clv"), time_zero(clv)
+    later = day > zero
+    highest_then_earliest = F.struct(value, -F.unix_date(day), day)
     clients = (
         valuations(clv)
-        .where(present("clv") & (day >= time_zero(clv)))
-        .withColumn("days_ahead", F.date_diff(day, time_zero(clv)))
+        .where(present("clv") & (day >= zero))
         .groupBy("client_id")
         .agg(
             F.max(F.when(~later, value)).alias("now"),

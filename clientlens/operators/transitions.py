@@ -10,8 +10,15 @@ from clientlens.functions.numbers import exact_mean, profit_from_cents, ratio, s
 from clientlens.functions.predicates import present
 from clientlens.operators import markov
 from clientlens.operators.joins import broadcast_if_small, look_up, stack
-from clientlens.operators.timeline import HISTORICAL, at_time_zero, clients_at_time_zero, valuations
-from clientlens.sinks.workspace import checkpointed
+from clientlens.operators.periods import on_date
+from clientlens.operators.timeline import (
+    HISTORICAL,
+    clients_at_time_zero,
+    is_typed,
+    time_zero,
+    valuations,
+)
+from clientlens.workspace import checkpointed
 
 FROM = "clv_cohort_from"
 TO = "clv_cohort_to"
@@ -19,20 +26,20 @@ TO = "clv_cohort_to"
 NEGLIGIBLE_SHARE = 1e-9
 
 
-def transition_matrix(transitions: DataFrame) -> DataFrame:
+def mean_transitions(transitions: DataFrame) -> DataFrame:
     """The mean probability of each move without a campaign; the means are not rescaled."""
     return transitions.groupBy(FROM, TO).agg(exact_mean("probability_before").alias("probability"))
 
 
 def _modelled_chain(transitions: DataFrame) -> DataFrame:
-    matrix = transition_matrix(transitions.where(present(FROM, TO)))
+    matrix = mean_transitions(transitions.where(present(FROM, TO)))
     return matrix.where(F.col("probability") > 0).toDF(*markov.PAIR, "weight")
 
 
 def observed_moves(clv: DataFrame, transitions: DataFrame) -> DataFrame:
     """The moves that clients made between adjacent historical months, beside the modelled ones."""
     monthly = (
-        clv.where((F.col("type_of_observation") == HISTORICAL) & present("micro_segment_id"))
+        clv.where(is_typed(HISTORICAL) & present("micro_segment_id"))
         .groupBy("client_id", month_number("reporting_date").alias("month"))
         .agg(F.max("micro_segment_id").alias(FROM))
     )
@@ -44,7 +51,7 @@ def observed_moves(clv: DataFrame, transitions: DataFrame) -> DataFrame:
         .groupBy(FROM, TO)
         .agg(F.count("*").alias("moves"))
     )
-    modelled = transition_matrix(transitions.where(present(FROM, TO)))
+    modelled = mean_transitions(transitions.where(present(FROM, TO)))
     from_origin = F.sum("moves").over(Window.partitionBy(FROM))
     return (
         moves.join(modelled, [FROM, TO], "full")
@@ -118,7 +125,7 @@ def discounted_profit(
     """Each client's profit at time zero plus the discounted profit expected from its cohort on."""
     booked = revenue.select("client_id", "reporting_date", to_cents("revenue").alias("cents"))
     clients = checkpointed(
-        at_time_zero(stack([valuations(clv), booked]), clv)
+        on_date(stack([valuations(clv), booked]), time_zero(clv))
         .groupBy("client_id")
         .agg(F.max("clv_cohort").alias("state"), sum_or_zero("cents").alias("cents"))
         .where(present("state"))

@@ -16,7 +16,7 @@ def churn_data_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current clients' score history under the model that delivers probability vectors."""
     job = Job(spark, data_dir)
     choice = (job.settings.sample_id, job.settings.vector_model_id)
-    return churn.churn_scores_from_vectors(job["scored_data"], *choice)
+    return churn.churn_scores_from_vectors(churn.current_history(job["scored_data"], *choice))
 
 
 def churn_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:

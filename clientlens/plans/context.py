@@ -1,23 +1,22 @@
 """What every job starts from: its settings, its inputs and where it writes."""
 
 import logging
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clientlens.operators.churn import valid_scores
-from clientlens.operators.quality import repeated_products
+from clientlens.operators.churn import current_history, valid_scores
+from clientlens.operators.revenue import daily_totals
 from clientlens.operators.segments import behavioral_segments
+from clientlens.session import concurrently
 from clientlens.settings import Settings, configured
 from clientlens.sinks.destinations import Database, Destination, Folder
-from clientlens.sinks.workspace import new_run_folder
 from clientlens.sources.inputs import Inputs
 from clientlens.sources.schemas import SCHEMAS
+from clientlens.workspace import new_run_folder
 
-log = logging.getLogger("clientlens")
-
-IDS_PER_WARNING = 100
+log = logging.getLogger(__name__)
 
 
 def location_setting(table: str) -> str:
@@ -26,9 +25,10 @@ def location_setting(table: str) -> str:
 
 
 class Job:
-    """One run of a job. ``job["client_revenue"]`` reads an input."""
+    """One run of a job. ``job["client_revenue"]`` reads an input and checks its schema."""
 
     def __init__(self, spark: SparkSession, data_dir: str | None) -> None:
+        self.spark = spark
         self.settings = Settings.of(spark)
         locations = {table: configured(spark, location_setting(table)) for table in SCHEMAS}
         self.inputs = Inputs(spark, data_dir, {t: path for t, path in locations.items() if path})
@@ -39,6 +39,10 @@ class Job:
     def stream(self, table: str) -> DataFrame:
         return self.inputs.stream(table, self.settings.files_per_batch)
 
+    def revenue_totals(self) -> DataFrame:
+        """The revenue per client and date."""
+        return daily_totals(self["client_revenue"])
+
     def timeline_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Valuations, business segments, and the behavioral segments of the chosen run."""
         behavioral = behavioral_segments(self["segmentation_score"], self.settings.seg_score_id)
@@ -48,40 +52,43 @@ class Job:
         """The usable scores of the chosen sample and model."""
         return valid_scores(self["scored_data"], self.settings.sample_id, self.settings.model_id)
 
+    def churn_history(self) -> DataFrame:
+        """The rows that the chosen sample and model have for current clients."""
+        return current_history(self["scored_data"], self.settings.sample_id, self.settings.model_id)
+
     @cached_property
     def folder(self) -> Folder:
         """The configured output folder, or else a new one in the cluster's shared folder."""
-        return Folder(self.settings.output or new_run_folder(self.inputs.spark))
+        return Folder(self.settings.output or new_run_folder(self.spark))
 
     @cached_property
     def database(self) -> Database | None:
-        settings = self.settings
-        if settings.database_url is None:
+        if self.settings.database_url is None:
             return None
-        account = (settings.database_user, settings.database_password)
-        return Database(settings.database_url, *account, settings.database_connections)
+        return Database(
+            url=self.settings.database_url,
+            user=self.settings.database_user,
+            password=self.settings.database_password,
+            schema=self.settings.database_schema,
+            connections=self.settings.database_connections,
+        )
 
-    @property
+    @cached_property
     def destination(self) -> Destination:
         """Where dashboard tables go: the database if one is configured, else the folder."""
         return self.database or self.folder
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
-        """Check the inputs read so far, replace the table, and return what it then holds."""
-        self.inputs.check(self.inputs.tables_read)
-        stored = self.destination.overwrite(table, rows)
-        log.info("replaced %s in %s", table, self.destination)
-        return stored
-
-    def report_unattributable_revenue(self) -> None:
-        lacking = F.col("client_id").isNull() | F.col("reporting_date").isNull()
-        rows = self["client_revenue"].where(lacking).count()
-        level = logging.WARNING if rows else logging.INFO
-        log.log(level, "%d client_revenue rows lack a client or a date and get no growth flags", rows)
-
-    def report_repeated_products(self) -> None:
-        repeated = repeated_products(self["product_dict"])
-        ids = [row.product_id for row in repeated.orderBy("product_id").take(IDS_PER_WARNING)]
-        if ids:
-            total = repeated.count() if len(ids) == IDS_PER_WARNING else len(ids)
-            log.warning("product_dict lists %d ids more than once: %s", total, ids)
+        """Replace the table at the destination, and return what it then holds."""
+        return self.publish_all({table: rows})[table]
+
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``publish`` several tables at the same time."""
+        destination = self.destination
+
+        def replace(table: str) -> DataFrame:
+            stored = destination.overwrite(table, tables[table])
+            log.info("replaced %s in %s", table, destination)
+            return stored
+
+        return dict(zip(tables, concurrently(self.spark, replace, tables)))

@@ -1,16 +1,21 @@
 """The tables that the dashboard reads, one at a time or all together."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clientlens.operators import churn, cohorts, growth, revenue, snapshot, timeline, transitions
+from clientlens.operators import churn, cohorts, growth, quality, revenue, snapshot, timeline
 from clientlens.operators.addresses import with_address, with_masked_address
 from clientlens.operators.joins import stack
-from clientlens.operators.quality import column_profile, table_size
-from clientlens.plans.context import Job, log
-from clientlens.session import concurrently
+from clientlens.operators.periods import latest_date
+from clientlens.operators.transitions import mean_transitions
+from clientlens.plans.context import Job
+from clientlens.workspace import persisted
+
+log = logging.getLogger(__name__)
 
 # The names under which the dashboard looks for its tables.
 GROWTH_FLAGS = "LandingPageData_Grow_Flags"
@@ -25,6 +30,8 @@ COHORT_CLV = "AvgCLVData"
 CLIENT_REVENUE = "Rev_Data"
 TRIGGER_COPIES = {"TriggerData": "trigger_data", "Trigger_Details": "trigger_details"}
 
+IDS_PER_WARNING = 100
+
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all inputs, replace the nine dashboard tables, and return the size of each.
@@ -32,69 +39,62 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Every table is replaced whole, so after a stop it is enough to run the job again.
     """
     job = Job(spark, data_dir)
-    job.inputs.check()
-    job.report_unattributable_revenue()
-    job.report_repeated_products()
-
-    settings, destination, booked = job.settings, job.destination, job["client_revenue"]
-    scoring = (job["scored_data"], settings.sample_id, settings.model_id)
+    job.inputs.open_all()
+    _report_repeated_products(job["product_dict"])
     wide_snapshot, _ = _snapshot(job, snapshot.client_snapshot, _real_address(job))
-    valued = timeline.clv_timeline(*job.timeline_inputs()).persist()
-    tables = {
-        GROWTH_FLAGS: growth.latest_growth_flags(booked),
-        TRANSITION_MATRIX: transitions.transition_matrix(job["campaign_transition"]),
-        CHURN_SCORES: churn.churn_scores(*scoring),
-        CHURN_FLAGS: churn.churn_flags(*scoring),
-        PRODUCT_REVENUE: revenue.product_revenue(booked, settings.margin),
-        TIMELINE: timeline.presented(valued),
-        SNAPSHOT: wide_snapshot,
-        COHORT_REVENUE: cohorts.average_revenue(valued, booked),
-        COHORT_CLV: cohorts.average_clv(valued, booked),
-    }
-
-    def replace(name: str) -> DataFrame:
-        stored = destination.overwrite(name, tables[name])
-        log.info("replaced %s in %s", name, destination)
-        return table_size(name, stored)
-
-    try:
-        return stack(concurrently(spark, replace, tables))
-    finally:
-        valued.unpersist()
+
+    # Each of these three feeds several tables and is computed once.
+    totals = job.revenue_totals()
+    history = job.churn_history().drop("score_vector")
+    valued = timeline.clv_timeline(*job.timeline_inputs())
+    with persisted(totals, history, valued):
+        _report_unattributable_revenue(totals)
+        latest = latest_date(totals)
+        tables = {
+            GROWTH_FLAGS: growth.growth_flags_on(totals, latest),
+            TRANSITION_MATRIX: mean_transitions(job["campaign_transition"]),
+            CHURN_SCORES: churn.churn_scores(history),
+            CHURN_FLAGS: churn.churn_flags(history),
+            PRODUCT_REVENUE: revenue.product_revenue(job["client_revenue"], job.settings.margin),
+            TIMELINE: timeline.presented(valued),
+            SNAPSHOT: wide_snapshot,
+            COHORT_REVENUE: cohorts.average_revenue(valued, totals, latest),
+            COHORT_CLV: cohorts.average_clv(valued, latest),
+        }
+        stored = job.publish_all(tables)
+    return stack(quality.table_size(name, rows) for name, rows in stored.items())
 
 
 def growth_flags_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish whether each client active on the latest date grew over 3, 6, 9 and 12 periods."""
     job = Job(spark, data_dir)
-    stored = job.publish(GROWTH_FLAGS, growth.latest_growth_flags(job["client_revenue"]))
-    job.report_unattributable_revenue()
-    return stored
+    totals, latest = job.revenue_totals(), latest_date(job["client_revenue"])
+    _report_unattributable_revenue(totals)
+    return job.publish(GROWTH_FLAGS, growth.growth_flags_on(totals, latest))
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the chance of each move between value cohorts, averaged over the campaigns."""
     job = Job(spark, data_dir)
-    return job.publish(TRANSITION_MATRIX, transitions.transition_matrix(job["campaign_transition"]))
+    return job.publish(TRANSITION_MATRIX, mean_transitions(job["campaign_transition"]))
 
 
 def churn_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every churn score that the chosen model has given to current clients."""
     job = Job(spark, data_dir)
-    scores = churn.churn_scores(job["scored_data"], job.settings.sample_id, job.settings.model_id)
-    return job.publish(CHURN_SCORES, scores)
+    return job.publish(CHURN_SCORES, churn.churn_scores(job.churn_history()))
 
 
 def churn_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every churn flag that the chosen model has recorded for current clients."""
     job = Job(spark, data_dir)
-    flags = churn.churn_flags(job["scored_data"], job.settings.sample_id, job.settings.model_id)
-    return job.publish(CHURN_FLAGS, flags)
+    return job.publish(CHURN_FLAGS, churn.churn_flags(job.churn_history()))
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each revenue row with its product and profit."""
     job = Job(spark, data_dir)
-    job.report_repeated_products()
+    _report_repeated_products(job["product_dict"])
     rows = revenue.product_revenue(job["client_revenue"], job.settings.margin)
     return job.publish(PRODUCT_REVENUE, rows)
 
@@ -102,8 +102,7 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def rev_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish revenue per client and date, including what lacks either, so that it all adds up."""
     job = Job(spark, data_dir)
-    totals = revenue.client_revenue(job["client_revenue"], keep_unattributable=True)
-    return job.publish(CLIENT_REVENUE, totals)
+    return job.publish(CLIENT_REVENUE, revenue.client_revenue(job["client_revenue"]))
 
 
 def clv_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +114,17 @@ def clv_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_revenue_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each value cohort's mean revenue per client and date over the last year."""
     job = Job(spark, data_dir)
-    booked = job["client_revenue"]
-    valued = timeline.clv_timeline(*job.timeline_inputs(), cohorts.in_revenue_window(booked, 12))
-    return job.publish(COHORT_REVENUE, cohorts.average_revenue(valued, booked, 12))
+    totals, latest = job.revenue_totals(), latest_date(job["client_revenue"])
+    valued = timeline.clv_timeline(*job.timeline_inputs(), only=cohorts.in_year_up_to(latest))
+    return job.publish(COHORT_REVENUE, cohorts.average_revenue(valued, totals, latest))
 
 
 def avg_clv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each value cohort's mean lifetime value on the latest revenue date."""
     job = Job(spark, data_dir)
-    booked = job["client_revenue"]
-    valued = timeline.clv_timeline(*job.timeline_inputs(), cohorts.in_revenue_window(booked, 0))
-    return job.publish(COHORT_CLV, cohorts.average_clv(valued, booked))
+    latest = latest_date(job["client_revenue"])
+    valued = timeline.clv_timeline(*job.timeline_inputs(), only=F.col("reporting_date") == latest)
+    return job.publish(COHORT_CLV, cohorts.average_clv(valued, latest))
 
 
 def client_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,13 +152,9 @@ def client_snapshot_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
 def trigger_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish unchanged copies of the two trigger tables, and profile their columns."""
     job = Job(spark, data_dir)
-    destination = job.destination
     sources = {name: job.inputs.as_delivered(table) for name, table in TRIGGER_COPIES.items()}
-
-    def copy(name: str) -> DataFrame:
-        return column_profile(name, destination.overwrite(name, sources[name]))
-
-    return stack(concurrently(spark, copy, sources))
+    copies = job.publish_all(sources)
+    return stack(quality.column_profile(name, rows) for name, rows in copies.items())
 
 
 def _real_address(job: Job) -> Callable[[DataFrame], DataFrame]:
@@ -172,3 +167,17 @@ def _snapshot(
     booked = job["client_revenue"]
     indicators = snapshot.product_indicators(booked)
     return build(*job.timeline_inputs(), booked, add_address, indicators), indicators
+
+
+def _report_unattributable_revenue(totals: DataFrame) -> None:
+    rows = revenue.count_unattributable(totals)
+    level = logging.WARNING if rows else logging.INFO
+    log.log(level, "%d client_revenue rows lack a client or a date and get no growth flags", rows)
+
+
+def _report_repeated_products(dictionary: DataFrame) -> None:
+    repeated = quality.repeated_products(dictionary)
+    ids = [row.product_id for row in repeated.orderBy("product_id").take(IDS_PER_WARNING)]
+    if ids:
+        total = repeated.count() if len(ids) == IDS_PER_WARNING else len(ids)
+        log.warning("product_dict lists %d ids more than once: %s", total, ids)

@@ -1,11 +1,15 @@
 """Jobs that fit a model, and the reports on how well the models do on held-out months."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens.models import churn, clusters, forecast, lifetime_value, offers
 from clientlens.operators.joins import stack
-from clientlens.plans.context import Job, log
+from clientlens.plans.context import Job
+
+log = logging.getLogger(__name__)
 
 
 def churn_model_from_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,7 @@ def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a client sketch per month and product; estimate monthly and yearly clients from them."""
+    """Store a client sketch per month and product, and estimate monthly and yearly clients."""
     job = Job(spark, data_dir)
-    job.inputs.check(["client_revenue"])
     sketches = products.client_sketches(job["client_revenue"])
     return products.active_clients(job.folder.overwrite("client_sketches", sketches))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clientlens.operators import growth, revenue_reports
-from clientlens.operators.revenue import client_revenue, daily_totals, named_revenue
+from clientlens.operators.revenue import attributable, client_revenue, named_revenue
 from clientlens.plans.context import Job
 
 
 def client_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per client and date, without the rows that lack either."""
-    return client_revenue(Job(spark, data_dir)["client_revenue"])
+    return client_revenue(attributable(Job(spark, data_dir)["client_revenue"]))
 
 
 def revenue_with_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,18 +20,17 @@ def revenue_with_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums of each client's last and previous 3, 6, 9 and 12 periods, at every date."""
-    return growth.rolling_revenue(daily_totals(Job(spark, data_dir)["client_revenue"]))
+    return growth.rolling_revenue(Job(spark, data_dir).revenue_totals())
 
 
 def growth_flags_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth flags of every client at every date."""
-    return growth.growth_flags(daily_totals(Job(spark, data_dir)["client_revenue"]))
+    return growth.growth_flags(Job(spark, data_dir).revenue_totals())
 
 
 def growth_flags_full_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth flags that wait until both compared spans are complete."""
-    totals = daily_totals(Job(spark, data_dir)["client_revenue"])
-    return growth.growth_flags(totals, require_full_frames=True)
+    return growth.growth_flags(Job(spark, data_dir).revenue_totals(), require_full_frames=True)
 
 
 def growth_flags_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +41,7 @@ def growth_flags_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each business segment that is growing, per date and horizon."""
     job = Job(spark, data_dir)
-    totals = daily_totals(job["client_revenue"])
-    return growth.growth_share_by_segment(totals, job["client_business_segment"])
+    return growth.growth_share_by_segment(job.revenue_totals(), job["client_business_segment"])
 
 
 def profit_by_year_product_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs. Each processes the files that are new since its last run and returns its table."""
+"""Streaming jobs. Each processes the files new since its last run and returns its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 

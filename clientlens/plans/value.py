@@ -17,14 +17,14 @@ def clv_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline before the split date, with the segments recorded at the time."""
     job = Job(spark, data_dir)
     dates = F.col("reporting_date") < timeline.split_date(job["clv_projection"])
-    return timeline.presented(timeline.clv_timeline(*job.timeline_inputs(), dates))
+    return timeline.presented(timeline.clv_timeline(*job.timeline_inputs(), only=dates))
 
 
 def clv_future(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline from the split date on, with the segments of time zero."""
     job = Job(spark, data_dir)
     dates = F.col("reporting_date") >= timeline.split_date(job["clv_projection"])
-    return timeline.presented(timeline.clv_timeline(*job.timeline_inputs(), dates))
+    return timeline.presented(timeline.clv_timeline(*job.timeline_inputs(), only=dates))
 
 
 def clv_data_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:

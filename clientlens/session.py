@@ -10,26 +10,37 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_CONF = {
+# Fixed when the session starts.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Applied unless the cluster or the command that submits the job has its own value.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Sums of money must fail on overflow, not wrap.
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot key in a chain of joins too, although that costs the next join a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keep one sketch per month and product in memory instead of sorting the input rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with ``SESSION_CONF``, overridden by ``conf``."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map={**SESSION_CONF, **(conf or {})}).getOrCreate()
+    """Get or create a session with the settings above, overridden by ``conf``.
+
+    They only tune: every job gives the same results in a session without them.
+    """
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_CONF, **(conf or {})})
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(

@@ -13,14 +13,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from clientlens.errors import SettingError
+
 CONF_PREFIX = "spark.clientlens."
 ENV_PREFIX = "CLIENTLENS_"
 
 
-class SettingError(ValueError):
-    """A setting is missing or has a value that cannot be used."""
-
-
 def configured(spark: SparkSession, name: str) -> str | None:
     """The text given for a setting, or None if it is not set."""
     return spark.conf.get(CONF_PREFIX + name, None) or os.getenv(ENV_PREFIX + name.upper()) or None
@@ -46,6 +44,24 @@ def fraction(text: str) -> Decimal:
     raise ValueError("must be a number from 0 to 1")
 
 
+def fraction_below_one(text: str) -> Decimal:
+    if fraction(text) == 1:
+        raise ValueError("must be below 1")
+    return Decimal(text)
+
+
+def year_and_month(text: str) -> date:
+    """The first day of a month given as ``YYYY-MM``."""
+    return date.fromisoformat(f"{text}-01")
+
+
+def sql_name(text: str) -> str:
+    """A name that can go into a SQL statement as it is."""
+    if not (text.isascii() and text.isidentifier()):
+        raise ValueError("must consist of letters, digits and underscores")
+    return text
+
+
 def _setting(default: Any, parse: Callable[[str], Any], about: str, secret: bool = False) -> Any:
     metadata = {"parse": parse, "about": about, "secret": secret}
     return field(default=default, repr=not secret, metadata=metadata)
@@ -60,12 +76,15 @@ class Settings:
     vector_model_id: int | None = _setting(3, id_or_all, "churn model that delivers vectors")
     seg_score_id: int | None = _setting(1, id_or_all, "segmentation run, or 'all'")
     margin: Decimal = _setting(Decimal("0.3"), fraction, "share of revenue that is profit")
-    discount: Decimal = _setting(Decimal("0.99"), fraction, "monthly discount factor, below 1")
+    discount: Decimal = _setting(Decimal("0.99"), fraction_below_one, "monthly discount factor")
     control_share: Decimal = _setting(Decimal("0.1"), fraction, "size of the control group")
     seed: int = _setting(17, int, "seed of random draws and model fits")
     delivery_cutoff: date = _setting(
         date(2024, 1, 1), date.fromisoformat, "UTC day from which revenue is merged, not loaded"
     )
+    reload_month: date | None = _setting(
+        None, year_and_month, "load only this reporting month (YYYY-MM) into the revenue folders"
+    )
     train_until: date = _setting(
         date(2023, 5, 31), date.fromisoformat, "last date that the churn model learns from"
     )
@@ -76,6 +95,7 @@ class Settings:
     table_buckets: int = _setting(8, positive_int, "folders of a stored table keyed by client")
     files_per_batch: int = _setting(10_000, positive_int, "most files in one micro-batch")
     database_connections: int = _setting(8, positive_int, "parallel connections per table")
+    database_schema: str | None = _setting(None, sql_name, "schema of the published tables")
     database_url: str | None = _setting(None, str, "JDBC URL to publish to", secret=True)
     database_user: str | None = _setting(None, str, "database account", secret=True)
     database_password: str | None = _setting(None, str, "database password", secret=True)

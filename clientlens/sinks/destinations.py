@@ -1,16 +1,22 @@
 """Places that hold whole tables by name: a folder of Parquet tables or a relational database."""
 
-import tempfile
+import logging
+import re
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.settings import ENV_PREFIX, SettingError
-from clientlens.sinks.workspace import runs_on_one_machine
+from clientlens.errors import LoadError, SettingError
+from clientlens.settings import ENV_PREFIX
+from clientlens.workspace import persisted
+
+log = logging.getLogger(__name__)
 
 ROWS_PER_TRANSFER = 10_000
+LOAD_ATTEMPTS = 3
 
 # Columns by whose ranges a database table is read in parallel, in order of preference.
 SPLIT_COLUMNS = ("reporting_date", "client_id", "trigger_id")
@@ -20,6 +26,9 @@ class Destination(Protocol):
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table, creating it if absent, and return what it holds afterwards."""
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """What the table holds now."""
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -34,6 +43,9 @@ class Folder:
         rows.write.mode("overwrite").parquet(self.path(table))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.parquet(self.path(table))
+
 
 @dataclass(frozen=True)
 class Database:
@@ -42,22 +54,26 @@ class Database:
     url: str = field(repr=False)
     user: str | None = field(default=None, repr=False)
     password: str | None = field(default=None, repr=False)
+    schema: str | None = None
     connections: int = 8
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table and fail unless it then holds as many rows as were sent.
 
-        Each task commits on its own, so one that is lost just after its commit is run again and
-        inserts its rows twice. Counting finds that, and running the job again repairs it.
+        Each task commits on its own, so one whose executor is lost just after its commit runs again
+        and inserts its rows twice. Counting finds that, and the table is then loaded afresh.
         """
-        writer = rows.write.format("jdbc").options(**self._options(table))
-        writer.options(batchsize=ROWS_PER_TRANSFER, numPartitions=self.connections)
-        writer.mode("overwrite").save()
-        stored = self.read(rows.sparkSession, table)
-        sent, found = rows.count(), stored.count()
-        if sent != found:
-            raise LoadError(f"{table} holds {found} rows after {sent} were sent")
-        return stored
+        with persisted(rows):
+            # Counting first also computes the rows on all executors, not in the few that write.
+            sent = rows.count()
+            for _ in range(LOAD_ATTEMPTS):
+                self._write(table, rows)
+                stored = self.read(rows.sparkSession, table)
+                found = stored.count()
+                if found == sent:
+                    return stored
+                log.warning("%s holds %d rows after %d were sent", table, found, sent)
+        raise LoadError(f"{table} holds {found} rows instead of {sent} after {LOAD_ATTEMPTS} loads")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self._options(table))
@@ -70,18 +86,23 @@ class Database:
                     return reader.load(partitionColumn=column, numPartitions=self.connections)
         return whole
 
-    def _options(self, table: str) -> dict[str, str]:
-        options = {"url": self.url, "dbtable": table, "user": self.user, "password": self.password}
-        return {name: value for name, value in options.items() if value is not None}
+    def _write(self, table: str, rows: DataFrame) -> None:
+        writer = rows.write.format("jdbc").mode("overwrite").options(**self._options(table))
+        writer.save(batchsize=ROWS_PER_TRANSFER, numPartitions=self.connections)
 
+    def _options(self, table: str) -> dict[str, str]:
+        name = f"{self.schema}.{table}" if self.schema else table
+        options = {"url": self.url, "dbtable": name, "user": self.user, "password": self.password}
+        return {option: value for option, value in options.items() if value is not None}
 
-class LoadError(RuntimeError):
-    """A stored table does not hold what was loaded into it."""
 
+def embedded_database(spark: SparkSession, folder: Folder, connections: int) -> Database:
+    """A Derby database in the folder, run inside this process, for trying a load without a server.
 
-def embedded_database(spark: SparkSession, connections: int) -> Database:
-    """A new Derby database inside this process, for trying a load without a server."""
-    if not runs_on_one_machine(spark):
+    Executors in other processes could not reach it, so it needs a local session.
+    """
+    location = urlparse(folder.path("database"))
+    in_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if not in_one_process or location.scheme not in ("", "file"):
         raise SettingError(f"set {ENV_PREFIX}DATABASE_URL to a database that all executors reach")
-    folder = tempfile.mkdtemp(prefix="clientlens-database-")
-    return Database(f"jdbc:derby:{folder}/dashboard;create=true", connections=connections)
+    return Database(f"jdbc:derby:{location.path};create=true", connections=connections)

@@ -17,8 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientlens.errors import SettingError
 from clientlens.sinks import files
-from clientlens.sinks.workspace import checkpointed
+from clientlens.workspace import checkpointed
+
+# Noted last of all by the first write, so that a table without it is started afresh.
+CREATED = "created"
 
 
 @dataclass(frozen=True)
@@ -47,11 +51,9 @@ class Layout:
         Rebalancing gives a small partition one file and shares a large one among many tasks.
         """
         placed = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
-        writer = placed.write.mode("overwrite").partitionBy(self.name)
-        writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(path)
-
-    def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        return spark.read.schema(f"{schema}, {self.name} {self.kind}").parquet(path)
+        scope = "static" if replace_all else "dynamic"
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", scope)
+        writer.partitionBy(self.name).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -65,24 +67,32 @@ class StoredTable:
         """The stored rows, or only the partitions that the given rows would fall in."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.layout.read(self.spark, self.path, self.schema)
+        partition = self.layout.name
+        reader = self.spark.read.schema(f"{self.schema}, {partition} {self.layout.kind}")
+        rows = reader.parquet(self.path)
         if partitions_of is not None:
-            wanted = self.layout.partitions_of(partitions_of)
-            rows = rows.where(F.col(self.layout.name).isin(wanted))
-        return rows.drop(self.layout.name)
+            rows = rows.where(F.col(partition).isin(self.layout.partitions_of(partitions_of)))
+        return rows.drop(partition)
 
     def exists(self) -> bool:
         """Whether a first write has been completed."""
-        layouts = files.names_in(self.spark, f"{self.path}/_applied")
-        if set(layouts) - {self.layout.name}:
-            raise ValueError(f"{self.path} is laid out by {layouts[0]}, not {self.layout.name}")
-        return files.exists(self.spark, self._mark("created"))
+        for layout in files.names_in(self.spark, f"{self.path}/_applied"):
+            if layout != self.layout.name:
+                raise SettingError(f"{self.path} is laid out by {layout}, not {self.layout.name}")
+        return self._has(CREATED)
+
+    def applied_changes(self) -> list[str]:
+        """The names of the changes in the table, after completing one that was cut short."""
+        if not self.exists():
+            return []
+        self._publish_staged()
+        return [name for name in files.names_in(self.spark, self._applied) if name != CREATED]
 
     def create(self, rows: DataFrame, change: str = "start") -> None:
         """Start the table afresh from these rows, forgetting all earlier changes."""
         self.layout.write(rows, self.path, replace_all=True)
-        files.touch(self.spark, self._mark(change))
-        files.touch(self.spark, self._mark("created"))
+        self._note(change)
+        self._note(CREATED)
 
     def merge(self, change: str, contents: Callable[[], DataFrame]) -> None:
         """Unless the change is already applied, replace the partitions that ``contents`` fall in.
@@ -94,35 +104,53 @@ class StoredTable:
             self.create(contents(), change)
             return
         self._publish_staged()
-        if not files.exists(self.spark, self._mark(change)):
-            contents().write.mode("overwrite").parquet(self._staging)
-            files.touch(self.spark, f"{self._staging}/_change/{change}")
+        if not self._has(change):
+            contents().write.mode("overwrite").parquet(self._staged)
+            files.touch(self.spark, f"{self._staged}/_change/{change}")
             self._publish_staged()
 
-    def upsert(self, change: str, rows: Callable[[], DataFrame], keys: Sequence[str]) -> None:
-        """``merge`` rows that replace the stored ones of their key, nulls counting as equal."""
+    def upsert(
+        self,
+        change: str,
+        arrivals: Callable[[], DataFrame],
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, arrived: arrived,
+    ) -> None:
+        """``merge`` by key, nulls counting as equal. The key must decide the partition.
+
+        ``combine`` makes the new rows of the keys that have arrivals from their stored rows and
+        those arrivals; by default the arrivals simply replace them. Other keys stay as they are.
+        """
 
         def contents() -> DataFrame:
             if not self.exists():
-                return rows()
-            fresh = checkpointed(rows())
-            replaced = fresh.select(F.struct(*keys).alias("_key"))
-            stored = self.read(partitions_of=fresh)
-            kept = stored.join(replaced, F.struct(*keys) == F.col("_key"), "left_anti")
-            return kept.unionByName(fresh)
+                return combine(self.read(), arrivals())
+            arrived = checkpointed(arrivals())
+            stored = self.read(partitions_of=arrived)
+            touched = arrived.select(F.struct(*keys).alias("_key")).distinct()
+            same_key = F.struct(*keys) == F.col("_key")
+            updated = combine(stored.join(touched, same_key, "left_semi"), arrived)
+            return stored.join(touched, same_key, "left_anti").unionByName(updated)
 
         self.merge(change, contents)
 
     @property
-    def _staging(self) -> str:
+    def _staged(self) -> str:
         return f"{self.path}/_staged/rows"
 
-    def _mark(self, change: str) -> str:
-        return f"{self.path}/_applied/{self.layout.name}/{change}"
+    @property
+    def _applied(self) -> str:
+        return f"{self.path}/_applied/{self.layout.name}"
+
+    def _has(self, change: str) -> bool:
+        return files.exists(self.spark, f"{self._applied}/{change}")
+
+    def _note(self, change: str) -> None:
+        files.touch(self.spark, f"{self._applied}/{change}")
 
     def _publish_staged(self) -> None:
-        for change in files.names_in(self.spark, f"{self._staging}/_change"):
-            if not files.exists(self.spark, self._mark(change)):
-                staged = self.spark.read.schema(self.schema).parquet(self._staging)
+        for change in files.names_in(self.spark, f"{self._staged}/_change"):
+            if not self._has(change):
+                staged = self.spark.read.schema(self.schema).parquet(self._staged)
                 self.layout.write(staged, self.path)
-                files.touch(self.spark, self._mark(change))
+                self._note(change)

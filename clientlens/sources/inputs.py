@@ -6,18 +6,20 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from clientlens.errors import InputError
 from clientlens.session import concurrently
 from clientlens.sources.schemas import SCHEMAS, ddl
 
-
-class InputError(ValueError):
-    """An input is missing or does not have its declared columns and types."""
+# Spark's error condition for a folder that exists but holds no files.
+NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
 
 class Inputs:
     """The input tables, by name: ``inputs["client_revenue"]``.
 
     A table is the file or folder ``<data_dir>/<name>.parquet``, unless ``locations`` names another.
+    Spark reads a declared column that the files lack as nulls, so a table's files are held against
+    its declared schema before it is handed out. Extra columns are allowed.
     """
 
     def __init__(
@@ -26,7 +28,7 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self.locations = dict(locations or {})
-        self.tables_read: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def location(self, table: str) -> str:
         if table in self.locations:
@@ -36,46 +38,53 @@ class Inputs:
         return f"{str(self.data_dir).rstrip('/')}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        """The table with its declared schema. Its files are listed once, so a run sees one state."""
-        if table not in self.tables_read:
-            reader = self.spark.read.schema(ddl(table))
-            self.tables_read[table] = reader.parquet(self.location(table)).select(*SCHEMAS[table])
-        return self.tables_read[table]
+        """The table with its declared schema. Its files are listed once: a run sees one state."""
+        if table not in self._opened:
+            self._check_schema(table)
+            rows = self.spark.read.schema(ddl(table)).parquet(self.location(table))
+            self._opened[table] = rows.select(*SCHEMAS[table])
+        return self._opened[table]
+
+    def open_all(self, tables: Iterable[str] = SCHEMAS) -> None:
+        """Open the tables, or raise one error that lists what is wrong with any of them."""
+
+        def problem(table: str) -> str | None:
+            try:
+                self[table]
+            except InputError as error:
+                return str(error)
+            return None
+
+        problems = [found for found in concurrently(self.spark, problem, tables) if found]
+        if problems:
+            raise InputError("; ".join(problems))
 
     def as_delivered(self, table: str) -> DataFrame:
         """The table with whatever columns its files have."""
-        return self.spark.read.parquet(self.location(table))
+        try:
+            return self.spark.read.parquet(self.location(table))
+        except AnalysisException as error:
+            reason = error.getCondition()
+            raise InputError(f"{table}: cannot read {self.location(table)} ({reason})") from error
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table's present and future files, as a stream."""
+        """The table's present and future files, as a stream. Its folder may still be empty."""
+        try:
+            self._check_schema(table)
+        except InputError as error:
+            if NO_FILES not in str(error):
+                raise
         # A file stream refuses a single file, but takes a pattern that matches a file or a folder.
         pattern = re.sub(r"([^/]+)$", r"{\1}", self.location(table))
         reader = self.spark.readStream.schema(ddl(table))
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
-    def create_views(self) -> None:
-        """Make every input available to ``spark.sql`` under its name."""
-        for table in SCHEMAS:
-            self[table].createOrReplaceTempView(table)
-
-    def check(self, tables: Iterable[str] = SCHEMAS) -> None:
-        """Raise one error that lists every missing input, missing column and wrong type.
-
-        Spark reads a declared column that the files lack as nulls, so jobs check before they
-        replace a table. Extra columns are allowed.
-        """
-        found = concurrently(self.spark, self._problems, tables)
-        problems = [problem for of_table in found for problem in of_table]
-        if problems:
-            raise InputError("; ".join(problems))
-
-    def _problems(self, table: str) -> list[str]:
-        try:
-            delivered = {name.lower(): kind for name, kind in self.as_delivered(table).dtypes}
-        except AnalysisException as error:
-            return [f"{table}: cannot read {self.location(table)} ({error.getCondition()})"]
-        return [
+    def _check_schema(self, table: str) -> None:
+        delivered = {name.lower(): kind for name, kind in self.as_delivered(table).dtypes}
+        problems = [
             f"{table}.{column}: expected {kind}, found {delivered.get(column, 'no such column')}"
             for column, kind in SCHEMAS[table].items()
             if delivered.get(column) != kind
         ]
+        if problems:
+            raise InputError("; ".join(problems))

@@ -75,6 +75,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# The columns by which most of the tables are matched.
+CLIENT_DAY = ["client_id", "reporting_date"]
+
 
 def ddl(table: str) -> str:
     """The table's schema in the form that Spark's readers take."""

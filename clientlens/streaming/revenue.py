@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clientlens.functions.numbers import to_cents
 from clientlens.operators.growth import HORIZONS, flag_name, newest_growth_flags
+from clientlens.operators.joins import stack
 from clientlens.operators.revenue import (
     ACCEPTED,
     attributable,
+    daily_totals,
     product_revenue,
     with_outcome,
     with_product_name,
 )
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
+from clientlens.sources.schemas import CLIENT_DAY
 from clientlens.streaming.runner import each_batch
 
 PRODUCT_REVENUE_TABLE = "live_product_revenue"
@@ -63,6 +65,11 @@ def flags_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTabl
     return StoredTable(spark, path, FLAGS_SCHEMA, Layout.by_client(buckets))
 
 
+def _updated_flags(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    rows = stack([stored.select("client_id", F.inline("periods")), totals])
+    return newest_growth_flags(rows.groupBy(*CLIENT_DAY).agg(F.sum("cents").alias("cents")))
+
+
 def maintain_growth_flags(revenue: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Keep one row per client with the flags at its newest date.
 
@@ -71,15 +78,6 @@ def maintain_growth_flags(revenue: DataFrame, table: StoredTable) -> DataStreamW
     """
 
     def merge(batch: DataFrame, name: str) -> None:
-        def updated() -> DataFrame:
-            clients = batch.select("client_id").distinct()
-            stored = table.read(partitions_of=batch).join(clients, "client_id", "left_semi")
-            rows = stored.select("client_id", F.inline("periods")).unionByName(batch)
-            cents = F.sum("cents").alias("cents")
-            return newest_growth_flags(rows.groupBy("client_id", "reporting_date").agg(cents))
-
-        table.upsert(name, updated, ["client_id"])
-
-    cents = to_cents("revenue").alias("cents")
-    amounts = attributable(revenue).select("client_id", "reporting_date", cents)
-    return each_batch(amounts, table, merge)
+        table.upsert(name, lambda: daily_totals(batch), ["client_id"], _updated_flags)
+
+    return each_batch(attributable(revenue).select(*CLIENT_DAY, "revenue"), table, merge)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clientlens.functions.dates import utc_day
+from clientlens.functions.dates import utc_month
 from clientlens.sinks.stored_table import StoredTable
 
 
@@ -28,10 +28,6 @@ def drain(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def utc_month(moment: Column | str) -> Column:
-    return F.last_day(utc_day(moment))
-
-
 @dataclass(frozen=True)
 class Journal:
     """All rows that a stream has delivered, in folders by the ``month`` in which they happened.

@@ -21,11 +21,16 @@ def scores_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTab
     return StoredTable(spark, folder.path("live_churn_scores"), SCHEMA, Layout.by_client(buckets))
 
 
-def _two_newest(scores: DataFrame) -> DataFrame:
+def _daily(scores: DataFrame) -> DataFrame:
+    return scores.groupBy(*KEY, "reporting_date").agg(F.max("score").alias("score"))
+
+
+def _two_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    both_dates = F.stack(F.lit(2), "reporting_date", "score", "previous_date", "previous_score")
+    known = stored.select(*KEY, both_dates.alias("reporting_date", "score"))
     newest_first = Window.partitionBy(*KEY).orderBy(F.desc("reporting_date"))
     return (
-        scores.groupBy(*KEY, "reporting_date")
-        .agg(F.max("score").alias("score"))
+        _daily(arrived.unionByName(known.where(present("reporting_date"))))
         .withColumns(
             {
                 "previous_date": F.lead("reporting_date").over(newest_first),
@@ -42,14 +47,7 @@ def maintain_scores(scored: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Keep the greatest valid score of the two newest dates per sample, model and client."""
 
     def merge(batch: DataFrame, name: str) -> None:
-        def updated() -> DataFrame:
-            touched = batch.select(*KEY).distinct()
-            stored = table.read(partitions_of=batch).join(touched, KEY, "left_semi")
-            dates = F.stack(F.lit(2), "reporting_date", "score", "previous_date", "previous_score")
-            known = stored.select(*KEY, dates.alias("reporting_date", "score"))
-            return _two_newest(batch.unionByName(known.where(present("reporting_date"))))
-
-        table.upsert(name, updated, KEY)
+        table.upsert(name, lambda: _daily(batch), KEY, _two_newest)
 
     score = F.col("scores").alias("score")
     valid = scored.where(has_valid_score()).select(*KEY, "reporting_date", score)

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clientlens.functions.dates import MICROS_PER_HOUR, utc_day
+from clientlens.functions.dates import MICROS_PER_HOUR, utc_day, utc_month
 from clientlens.functions.predicates import present
 from clientlens.operators import triggers
 from clientlens.operators.joins import look_up, stack
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
-from clientlens.sinks.workspace import checkpointed
-from clientlens.streaming.runner import Journal, each_batch, utc_month
+from clientlens.streaming.runner import Journal, each_batch
+from clientlens.workspace import checkpointed
 
 COUNTS_SCHEMA = (
     "trigger_day date, trigger_type string, trigger_count bigint, client_count bigint, "

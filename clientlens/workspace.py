@@ -1,25 +1,23 @@
-"""Working space that every executor can reach and that outlives any one of them."""
+"""Keeping intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientlens.settings import SettingError
+from clientlens.errors import SettingError
 
 SHARED_FOLDER_CONF = "spark.checkpoint.dir"
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_CONF, None) or context.getCheckpointDir()
     if folder is None:
-        if not runs_on_one_machine(spark):
+        if not context.master.startswith("local"):
             raise SettingError(f"set {SHARED_FOLDER_CONF} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clientlens-")
     if context.getCheckpointDir() is None:
@@ -36,3 +34,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def persisted(*tables: DataFrame) -> Iterator[None]:
+    """Cache tables for the length of a block. Lost parts are recomputed from their lineage."""
+    for table in tables:
+        table.persist()
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clientlens.sources.schemas import SCHEMAS
 
@@ -63,6 +64,6 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The frame has the statement's columns, types and rows."""
     expected = run_sql(statement, data_dir)
-    found = frame.limit(0).toArrow().schema
-    assert (found.names, found.types) == (expected.schema.names, expected.schema.types)
+    found, wanted = frame.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    assert found == wanted, f"found {found}, expected {wanted}"
     assert_rows(frame, _tuples(expected))
