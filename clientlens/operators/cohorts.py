@@ -6,12 +6,21 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientlens.functions.dates import month_end, month_number
 from clientlens.functions.draws import DRAW_BITS, draw
-from clientlens.functions.numbers import exact_mean, ratio, wide
+from clientlens.functions.numbers import (
+    exact_mean,
+    profit_from_cents,
+    ratio,
+    sum_or_zero,
+    to_cents,
+    wide,
+)
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import look_up
-from clientlens.operators.periods import on_date
+from clientlens.operators.periods import latest_date, latest_month, on_date
 from clientlens.operators.ranking import running_totals
+from clientlens.operators.revenue import attributable
 from clientlens.operators.timeline import (
     HISTORICAL,
     clients_at_time_zero,
@@ -71,6 +80,40 @@ def value_at_risk(clv: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def valuation_backtest(
+    clv: DataFrame, revenue: DataFrame, margin: Decimal, months: int = 12
+) -> DataFrame:
+    """Each cohort's mean value on a past date beside the profit that its clients then brought.
+
+    The date is the latest historical one with ``months`` of revenue after it. ``retention`` is the
+    share of the clients that have revenue rows in the last of those months.
+    """
+    booked, day = attributable(revenue), F.col("reporting_date")
+    old_enough = day <= month_end(latest_month(booked) - months)
+    valued_on = latest_date(clv.where(is_typed(HISTORICAL) & old_enough))
+    last_month = month_number(valued_on) + months
+    outcomes = (
+        booked.where((day > F.last_day(valued_on)) & (day <= month_end(last_month)))
+        .groupBy("client_id")
+        .agg(
+            F.sum(to_cents("revenue")).alias("cents"),
+            (month_number(F.max(day)) == last_month).alias("stayed"),
+        )
+    )
+    clients, profit = F.count("*"), profit_from_cents(sum_or_zero("cents"), margin)
+    return (
+        daily_valuations(on_date(clv, valued_on))
+        .join(outcomes, "client_id", "left")
+        .groupBy("clv_cohort", day.alias("valued_on"))
+        .agg(
+            clients.alias("client_count"),
+            exact_mean("clv").alias("avg_clv"),
+            ratio(profit, clients).alias("avg_realized_profit"),
+            ratio(F.count_if("stayed"), clients).alias("retention"),
+        )
+    )
+
+
 def clv_quantiles(clv: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
     """Estimated quantiles of lifetime value per date and cohort, from mergeable summaries."""
     fractions = [percent / 100 for percent in percents]

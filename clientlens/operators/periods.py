@@ -5,9 +5,10 @@ on. It comes back as a constant, because a filter on a constant skips whole part
 row groups. A table without dates gives null, and a filter on null keeps nothing.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_number
@@ -41,3 +42,22 @@ def in_last_months(rows: DataFrame, months: int) -> DataFrame:
 
 def on_date(rows: DataFrame, day: Column) -> DataFrame:
     return rows.where(F.col("reporting_date") == day)
+
+
+def with_empty_months(
+    series: DataFrame, by: str, figures: Sequence[str], until: Column | None = None
+) -> DataFrame:
+    """Fill the gaps of monthly series, which have one row per ``by`` and ``month`` (a number).
+
+    Each series runs from its first month to ``until``, or else to its own last. An added row is a
+    copy of the one before it, with zero for the ``figures``.
+    """
+    before_next = F.lead("month").over(Window.partitionBy(by).orderBy("month")) - 1
+    last = F.coalesce(before_next, F.col("month") if until is None else until)
+    is_own = (F.col("_shown") == F.col("month")).cast("int")
+    return (
+        series.withColumn("_last", last)
+        .withColumn("_shown", F.explode(F.sequence("month", "_last")))
+        .withColumns({"month": F.col("_shown"), **{name: F.col(name) * is_own for name in figures}})
+        .select(*series.columns)
+    )

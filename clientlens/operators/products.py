@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_end, month_number
 from clientlens.functions.numbers import ratio
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import full_grid, stack
-from clientlens.operators.periods import in_last_months, on_date
+from clientlens.operators.periods import in_last_months, latest_month, on_date, with_empty_months
 from clientlens.operators.ranking import numbered
 from clientlens.operators.timeline import daily_valuations, time_zero
 from clientlens.workspace import checkpointed
@@ -103,6 +103,34 @@ def penetration(clv: DataFrame, revenue: DataFrame) -> DataFrame:
     )
 
 
+def flows(revenue: DataFrame) -> DataFrame:
+    """Per product and month from its first, the holders and those gained and lost since the last.
+
+    ``attrition`` is the share of last month's holders that were lost.
+    """
+    held = holdings(revenue)
+    month = F.col("month")
+    last_held = F.lag(month).over(Window.partitionBy("client_id", "product_id").orderBy(month))
+    counts = (
+        held.select("client_id", "product_id", month_number("reporting_date").alias("month"))
+        .distinct()
+        .withColumn("is_new", ~last_held.eqNullSafe(month - 1))
+        .groupBy("product_id", month)
+        .agg(F.count("*").alias("holders"), F.count_if("is_new").alias("gained"))
+    )
+    series = with_empty_months(counts, "product_id", ["holders", "gained"], latest_month(held))
+    before = F.lag("holders", default=0).over(Window.partitionBy("product_id").orderBy(month))
+    lost = before + F.col("gained") - F.col("holders")
+    return series.select(
+        month_end(month).alias("reporting_month"),
+        "product_id",
+        "holders",
+        "gained",
+        lost.alias("lost"),
+        ratio(lost, before).alias("attrition"),
+    )
+
+
 def affinity(revenue: DataFrame) -> DataFrame:
     """Per month, the confidence and lift of each ordered pair of products held together."""
     month = "reporting_month"

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from clientlens.functions.dates import month_end, month_number
 from clientlens.functions.numbers import from_cents, ratio
 from clientlens.functions.predicates import present
-from clientlens.operators.churn import in_sample, valid_scores
+from clientlens.operators.churn import has_outcome, in_sample, valid_scores
+from clientlens.operators.growth import HORIZONS, flag_name, growth_flags
 from clientlens.operators.joins import stack
-from clientlens.operators.periods import latest_date, latest_month
+from clientlens.operators.periods import latest_date, latest_month, on_date, with_empty_months
 from clientlens.operators.revenue import attributable, monthly_totals
 from clientlens.operators.timeline import valuations
+from clientlens.sources.schemas import CLIENT_DAY
 
 
 def retention_curve(revenue: DataFrame) -> DataFrame:
@@ -19,21 +21,17 @@ def retention_curve(revenue: DataFrame) -> DataFrame:
         monthly_totals(revenue)
         .withColumn("first", F.min("month").over(Window.partitionBy("client_id")))
         .groupBy("first", "month")
-        .agg(F.count("*").alias("clients"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("active_clients"), F.sum("cents").alias("cents"))
     )
-    # A month with active clients also stands in for the empty ones that follow it.
-    curve = Window.partitionBy("first").orderBy("month")
-    until = F.coalesce(F.lead("month").over(curve) - 1, latest_month(attributable(revenue)))
-    filled = active.withColumns({"intake": F.first("clients").over(curve), "until": until})
-    filled = filled.withColumn("shown", F.explode(F.sequence("month", "until")))
-    is_own = (F.col("shown") == F.col("month")).cast("int")
-    return filled.select(
+    until = latest_month(attributable(revenue))
+    intake = F.first("active_clients").over(Window.partitionBy("first").orderBy("month"))
+    return with_empty_months(active, "first", ["active_clients", "cents"], until).select(
         month_end("first").alias("first_month"),
-        (F.col("shown") - F.col("first")).alias("months_since"),
-        "intake",
-        (F.col("clients") * is_own).alias("active_clients"),
-        ratio(F.col("clients") * is_own, "intake").alias("retention"),
-        from_cents(F.col("cents") * is_own).alias("revenue"),
+        (F.col("month") - F.col("first")).alias("months_since"),
+        intake.alias("intake"),
+        "active_clients",
+        ratio("active_clients", intake).alias("retention"),
+        from_cents("cents").alias("revenue"),
     )
 
 
@@ -67,6 +65,31 @@ def survival_by_segment(
     )
 
 
+def churn_by_growth(totals: DataFrame, scored: DataFrame, sample_id: int | None) -> DataFrame:
+    """How often clients lapsed after each value of each growth flag.
+
+    A case is a client and date of ``revenue.daily_totals`` whose outcome the sample records.
+    """
+    outcomes = (
+        in_sample(scored, sample_id)
+        .where(has_outcome())
+        .groupBy(*CLIENT_DAY)
+        .agg(F.max("flag").alias("churned"))
+    )
+    flags = F.map_from_arrays(F.lit(list(HORIZONS)), F.array(*map(flag_name, HORIZONS)))
+    horizon = Window.partitionBy("horizon")
+    overall = ratio(F.sum("churner_count").over(horizon), F.sum("case_count").over(horizon))
+    return (
+        growth_flags(totals)
+        .join(outcomes, CLIENT_DAY)
+        .select(F.explode(flags).alias("horizon", "growth_flag"), "churned")
+        .groupBy("horizon", "growth_flag")
+        .agg(F.count("*").alias("case_count"), F.sum("churned").alias("churner_count"))
+        .withColumn("churn_rate", ratio("churner_count", "case_count"))
+        .withColumn("lift", ratio("churn_rate", overall))
+    )
+
+
 def retention_targets(
     scored: DataFrame,
     clv: DataFrame,
@@ -85,7 +108,7 @@ def retention_targets(
     )
     amounts = [F.col(name).cast("double") for name in ("churn_score", "clv", "expected_loss")]
     return (
-        facts.where(F.col("reporting_date") == latest_date(in_sample(scored, sample_id)))
+        on_date(facts, latest_date(in_sample(scored, sample_id)))
         .groupBy("client_id")
         .agg(*(F.max(name).alias(name) for name in ("churn_score", "clv", "business_segment_id")))
         .withColumn("expected_loss", F.col("churn_score") * F.col("clv"))

@@ -17,6 +17,9 @@ LATE_AFTER_HOURS = 24
 EPISODE_GAP_HOURS = 48
 RESPONSE_HOURS = 72
 
+# The statuses of a follow-up entry, in the order of the advisers' process.
+STATUSES = ("assigned", "contacted", "accepted", "declined", "expired")
+
 
 def worklist(triggers: DataFrame, details: DataFrame, scores: DataFrame) -> DataFrame:
     """Every trigger with its latest follow-up and the last of ``churn.valid_scores`` before it."""
@@ -40,6 +43,27 @@ def worklist(triggers: DataFrame, details: DataFrame, scores: DataFrame) -> Data
     )
 
 
+def funnel(triggers: DataFrame, details: DataFrame) -> DataFrame:
+    """Per trigger type, the triggers that were followed up at all and that reached each status.
+
+    Statuses are matched whatever their case and padding.
+    """
+    status = F.lower(F.trim("status"))
+    reached = details.groupBy("trigger_id").agg(
+        F.lit(True).alias("followed_up"),
+        *(F.bool_or(status == step).alias(step) for step in STATUSES),
+    )
+    return (
+        look_up(triggers.select("trigger_id", "trigger_type").distinct(), reached, ["trigger_id"])
+        .groupBy("trigger_type")
+        .agg(
+            F.count("*").alias("trigger_count"),
+            *(F.count_if(step).alias(step) for step in ("followed_up", *STATUSES)),
+        )
+        .withColumn("acceptance_rate", ratio("accepted", "trigger_count"))
+    )
+
+
 def revenue_impact(triggers: DataFrame, revenue: DataFrame, months: int = 3) -> DataFrame:
     """Per trigger type, clients' revenue in the months before and after the month it fired in.
 

@@ -1,4 +1,4 @@
-"""Every job by its name."""
+"""Every job by its name. A job is any function of ``(spark, data_dir)`` in these modules."""
 
 import inspect
 from collections.abc import Callable
@@ -11,15 +11,19 @@ from clientlens.plans import (
     dashboard,
     learning,
     loads,
+    monitoring,
     products,
     revenue,
     streams,
     value,
 )
 
+AREAS = (dashboard, monitoring, loads, revenue, churn, value, clients, products, learning, streams)
+
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (dashboard, loads, revenue, churn, value, clients, products, learning, streams)
+    for module in AREAS
     for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+    if inspect.isfunction(function)
+    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }

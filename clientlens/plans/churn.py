@@ -41,6 +41,13 @@ def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_quality.calibration(Job(spark, data_dir)["scored_data"])
 
 
+def churn_rate_by_growth_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the landing page's growth flags warn of churn, and how strongly."""
+    job = Job(spark, data_dir)
+    tables = (job.revenue_totals(), job["scored_data"])
+    return retention.churn_by_growth(*tables, job.settings.sample_id)
+
+
 def value_at_risk_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's lifetime value, and the part that churn threatens, over time."""
     job = Job(spark, data_dir)

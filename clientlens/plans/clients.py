@@ -59,6 +59,12 @@ def trigger_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return triggers.worklist(job["trigger_data"], job["trigger_details"], job.valid_scores())
 
 
+def trigger_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far advisers take each type of trigger, from assignment to acceptance."""
+    job = Job(spark, data_dir)
+    return triggers.funnel(job["trigger_data"], job["trigger_details"])
+
+
 def trigger_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue in the quarter before and after each type of trigger."""
     job = Job(spark, data_dir)

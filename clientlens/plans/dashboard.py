@@ -38,7 +38,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every table is replaced whole, so after a stop it is enough to run the job again.
     """
-    job = Job(spark, data_dir)
+    stored = refresh_tables(Job(spark, data_dir))
+    return stack(quality.table_size(name, rows) for name, rows in stored.items())
+
+
+def refresh_tables(job: Job) -> dict[str, DataFrame]:
+    """The work of ``dashboard_refresh``; returns the nine tables as stored."""
     job.inputs.open_all()
     _report_repeated_products(job["product_dict"])
     wide_snapshot, _ = _snapshot(job, snapshot.client_snapshot, _real_address(job))
@@ -61,8 +66,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             COHORT_REVENUE: cohorts.average_revenue(valued, totals, latest),
             COHORT_CLV: cohorts.average_clv(valued, latest),
         }
-        stored = job.publish_all(tables)
-    return stack(quality.table_size(name, rows) for name, rows in stored.items())
+        return job.publish_all(tables)
 
 
 def growth_flags_latest(spark: SparkSession, data_dir: str) -> DataFrame:

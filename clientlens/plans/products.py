@@ -18,6 +18,11 @@ def product_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.penetration(job["clv_projection"], job["client_revenue"])
 
 
+def product_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holders that each product gains and loses, month by month."""
+    return products.flows(Job(spark, data_dir)["client_revenue"])
+
+
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly confidence and lift of products held together."""
     return products.affinity(Job(spark, data_dir)["client_revenue"])

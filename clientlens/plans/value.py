@@ -50,6 +50,13 @@ def clv_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.outlook(Job(spark, data_dir)["clv_projection"])
 
 
+def clv_backtest_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cohorts valued highest a year ago went on to bring the most profit."""
+    job = Job(spark, data_dir)
+    tables = (job["clv_projection"], job["client_revenue"])
+    return cohorts.valuation_backtest(*tables, job.settings.margin)
+
+
 def revenue_timeline_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the timeline and the revenue cover each other, month by month."""
     job = Job(spark, data_dir)
