@@ -1,13 +1,16 @@
 """Lifetime value learned afresh, in the shape of the ``clv_projection`` input.
 
-The method is that of Haenlein, Kaplan and Beeser, "A Model to Determine Customer Lifetime Value in
-a Retail Banking Context" (2007):
+The method follows Haenlein, Kaplan and Beeser, "A Model to Determine Customer Lifetime Value in a
+Retail Banking Context" (2007):
 
-1. A regression tree predicts next month's profit from revenue, products and segments. Its leaves
-   are the value cohorts, numbered from 1 by rising profit; a month without revenue is cohort 0.
-2. The moves between cohorts in adjacent months form a Markov chain.
+1. A regression tree predicts next month's revenue from revenue, products and segments. Its leaves
+   are the value cohorts, numbered from 1 by rising prediction.
+2. The moves of clients from month to month form a Markov chain.
 3. A client's value is its own profit plus the discounted profit expected along that chain.
 
+The chain's state is the cohort in a month with revenue. In a silent month it is minus the last
+cohort, so that a small client cannot come back from a pause as an average one. After
+``LAPSE_MONTHS`` of silence the client is ``LOST`` and worth nothing; a later return starts anew.
 Nothing dated after time zero is used.
 """
 
@@ -24,34 +27,35 @@ from clientlens.functions.predicates import present
 from clientlens.operators import markov
 from clientlens.operators.joins import broadcast_if_small, look_up, stack
 from clientlens.operators.periods import date_constant, latest_date, on_date
+from clientlens.operators.retention import LAPSE_MONTHS
 from clientlens.operators.revenue import attributable
 from clientlens.operators.timeline import FUTURE, HISTORICAL, split_dates
 from clientlens.sources.schemas import CLIENT_DAY
 from clientlens.workspace import checkpointed
 
-DORMANT = 0
+LOST = 0
 TREE_DEPTH = 5
+TREE_BINS = 128
 MIN_COHORT_SHARE = 0.005
 SEGMENTS = ("business_segment_id", "behavioral_segment")
 
 
-def _client_months(
-    revenue: DataFrame, business: DataFrame, behavioral: DataFrame, clv: DataFrame, today: Column
+def _active_months(
+    revenue: DataFrame, business: DataFrame, behavioral: DataFrame, today: Column
 ) -> DataFrame:
-    """Each client's active months up to ``today``, and a row in that month for valued clients."""
+    """What is known of each client in each month with revenue; ``age`` counts back from today."""
     cents = F.coalesce(to_cents("revenue"), F.lit(0)).alias("cents")
     booked = attributable(revenue).select(*CLIENT_DAY, "product_id", cents)
-    valued = on_date(clv, today).select(*CLIENT_DAY, F.lit(True).alias("valued"))
     age = month_number(today) - month_number("reporting_date")
     history = Window.partitionBy("client_id").orderBy(F.desc("age"))
     return (
-        stack([booked, business, behavioral, valued])
+        stack([booked, business, behavioral])
         .where(F.col("reporting_date") <= today)
         .groupBy("client_id", age.alias("age"))
         .agg(
             F.sum("cents").alias("cents"),
             F.size(F.collect_set("product_id")).alias("products"),
-            *(F.max(name).alias(name) for name in (*SEGMENTS, "valued")),
+            *(F.max(name).alias(name) for name in SEGMENTS),
         )
         .withColumns(
             {
@@ -61,19 +65,18 @@ def _client_months(
                 "next_cents": F.sum("cents").over(history.rangeBetween(1, 1)),
             }
         )
-        .where(present("cents") | F.col("valued"))
+        .where(present("cents"))
     )
 
 
-def _with_cohorts(months: DataFrame, seed: int) -> DataFrame:
-    """``client_id``, ``age``, ``cents`` and the cohort, as ``state``, of each client month."""
+def _learn_cohorts(months: DataFrame, seed: int) -> DataFrame:
+    """Add each month's cohort as ``state``."""
     # On a logarithmic scale the tree does not spend all its leaves on the largest clients.
     target = F.asinh(F.coalesce("next_cents", F.lit(0)) / 100)
-    is_active = present("cents")
-    months = months.withColumn("label", F.when(is_active & (F.col("age") > 0), target))
+    months = months.withColumn("label", F.when(F.col("age") > 0, target))
     lessons = months.where(present("label"))
     if lessons.isEmpty():
-        return months.select("client_id", "age", "cents", is_active.cast("int").alias("state"))
+        return months.withColumn("state", F.lit(1))
 
     # A segment enters as its mean target, which orders any number of codes for the tree.
     for segment in SEGMENTS:
@@ -83,25 +86,34 @@ def _with_cohorts(months: DataFrame, seed: int) -> DataFrame:
     features = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in inputs))
     described = months.withColumn("features", array_to_vector(features))
     tree = DecisionTreeRegressor(
-        maxDepth=TREE_DEPTH, maxBins=128, minWeightFractionPerNode=MIN_COHORT_SHARE, seed=seed
+        maxDepth=TREE_DEPTH, maxBins=TREE_BINS, minWeightFractionPerNode=MIN_COHORT_SHARE, seed=seed
     )
     placed = tree.fit(described.where(present("label"))).transform(described)
     # The tree has at most 2 ** TREE_DEPTH leaves.
     leaves = sorted(row.prediction for row in placed.select("prediction").distinct().collect())
-    cohort = F.when(is_active, F.array_position(F.lit(leaves), F.col("prediction")))
-    state = cohort.otherwise(DORMANT).cast("int").alias("state")
-    return placed.select("client_id", "age", "cents", state)
+    cohort = F.array_position(F.lit(leaves), F.col("prediction")).cast("int")
+    return placed.withColumn("state", cohort)
+
+
+def _with_sequels(cohorts: DataFrame) -> DataFrame:
+    """Each active month with the number of ``silent`` ones after it and the ``next_state``."""
+    history = Window.partitionBy("client_id").orderBy(F.desc("age"))
+    silent = F.col("age") - F.lead("age", default=-1).over(history) - 1
+    following = F.lead("state").over(history)
+    return cohorts.select(
+        "client_id", "age", "cents", "state", silent.alias("silent"), following.alias("next_state")
+    )
 
 
 def _observed_chain(cohorts: DataFrame) -> DataFrame:
     """Moves between adjacent months; the silent months after a row are counted, not spelled out."""
     state, following, silent = F.col("state"), F.col("next_state"), F.col("silent")
-    dormant = F.lit(DORMANT)
     moves = [
         (state, following, (silent == 0).cast("int")),
-        (state, dormant, (silent > 0).cast("int")),
-        (dormant, dormant, silent - 1),
-        (dormant, following, (silent > 0).cast("int")),
+        (state, -state, (silent > 0).cast("int")),
+        (-state, -state, F.least(silent, F.lit(LAPSE_MONTHS - 1)) - 1),
+        (-state, following, silent.between(1, LAPSE_MONTHS - 1).cast("int")),
+        (-state, F.lit(LOST), (silent >= LAPSE_MONTHS).cast("int")),
     ]
     listed = F.stack(F.lit(len(moves)), *(part for move in moves for part in move))
     return (
@@ -112,6 +124,18 @@ def _observed_chain(cohorts: DataFrame) -> DataFrame:
     )
 
 
+def _standing(cohorts: DataFrame, valued: DataFrame) -> DataFrame:
+    """Each client's ``state`` today. One that is valued but never brought revenue is lost."""
+    silent, state = F.col("silent"), F.col("state")
+    today = F.when(silent == 0, state).when(silent < LAPSE_MONTHS, -state).alias("state")
+    last_months = cohorts.where(F.col("next_state").isNull()).select("client_id", today)
+    return (
+        stack([last_months, valued.select("client_id")])
+        .groupBy("client_id")
+        .agg(F.coalesce(F.max(state), F.lit(LOST)).alias("state"))
+    )
+
+
 def refit_projection(
     revenue: DataFrame,
     business: DataFrame,
@@ -129,40 +153,31 @@ def refit_projection(
     """
     zero = split_dates(clv).first().time_zero
     today = date_constant(zero) if zero else latest_date(attributable(revenue))
-    client_months = checkpointed(_client_months(revenue, business, behavioral, clv, today))
-    history = Window.partitionBy("client_id").orderBy(F.desc("age"))
-    cohorts = checkpointed(
-        _with_cohorts(client_months, seed).withColumns(
-            {
-                "next_state": F.lead("state").over(history),
-                "silent": F.col("age") - F.lead("age", 1, -1).over(history) - 1,
-            }
-        )
-    )
+    active = checkpointed(_active_months(revenue, business, behavioral, today))
+    cohorts = checkpointed(_with_sequels(_learn_cohorts(active, seed)))
+    standing = _standing(cohorts, on_date(clv, today))
+    is_silent = F.col("state") <= LOST
 
     chain = checkpointed(_observed_chain(cohorts))
     mean_profit = ratio(profit_from_cents(sum_or_zero("cents"), margin), F.count("*"))
-    rewards = checkpointed(cohorts.groupBy("state").agg(mean_profit.alias("reward")))
+    all_states = stack([cohorts, standing.where(is_silent)]).groupBy("state")
+    rewards = checkpointed(all_states.agg(mean_profit.alias("reward")))
     futures = broadcast_if_small(markov.discounted_futures(chain, rewards, float(discount)))
     worth = (sum_or_zero("reward") + sum_or_zero("future")).alias("amount")
     values = stack([rewards, futures]).groupBy("state").agg(worth)
     outlook = broadcast_if_small(markov.expected(chain, values, months))
 
-    own_profit = profit_from_cents(F.coalesce("cents", F.lit(0)), margin)
+    own_profit = profit_from_cents("cents", margin)
     past = look_up(cohorts, futures, ["state"]).withColumn("amount", own_profit + F.col("future"))
-    is_current = F.col("age") == 0
-    standing = cohorts.where(F.col("next_state").isNull()).withColumn(
-        "state", F.when(is_current, F.col("state")).otherwise(DORMANT)
-    )
     ahead = (
         look_up(standing, outlook, ["state"])
-        .where((F.col("step") > 0) | ~is_current)
+        .where((F.col("step") > 0) | is_silent)
         .withColumn("age", -F.col("step"))
     )
     return stack([past, ahead]).select(
         "client_id",
         month_end(month_number(today) - F.col("age")).alias("reporting_date"),
-        F.col("state").alias("micro_segment_id"),
+        F.abs("state").alias("micro_segment_id"),
         F.col("amount").cast("decimal(18,2)").alias("current_clv"),
         F.when(F.col("age") < 0, FUTURE).otherwise(HISTORICAL).alias("type_of_observation"),
     )

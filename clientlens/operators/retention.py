@@ -14,6 +14,9 @@ from clientlens.operators.revenue import attributable, monthly_totals
 from clientlens.operators.timeline import valuations
 from clientlens.sources.schemas import CLIENT_DAY
 
+# A client has left once it has brought no revenue for this many months.
+LAPSE_MONTHS = 3
+
 
 def retention_curve(revenue: DataFrame) -> DataFrame:
     """For each monthly intake, its active clients and their revenue in every month since."""
@@ -36,7 +39,7 @@ def retention_curve(revenue: DataFrame) -> DataFrame:
 
 
 def survival_by_segment(
-    revenue: DataFrame, business: DataFrame, silent_months: int = 3
+    revenue: DataFrame, business: DataFrame, silent_months: int = LAPSE_MONTHS
 ) -> DataFrame:
     """Kaplan-Meier curves of tenure per first business segment.
 
