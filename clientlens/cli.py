@@ -9,7 +9,7 @@ from clientlens.errors import JobError, SettingError
 from clientlens.plans.catalog import JOBS
 from clientlens.plans.context import Job, location_setting
 from clientlens.session import build_session
-from clientlens.settings import CONF_PREFIX, ENV_PREFIX, Settings
+from clientlens.settings import CONF_PREFIX, ENV_PREFIX, Settings, sql_name
 from clientlens.sources.schemas import SCHEMAS
 
 log = logging.getLogger("clientlens")
@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--data", metavar="DIR", help="folder with the inputs as NAME.parquet")
-    parser.add_argument("--save-as", metavar="TABLE", help="publish the result as this table")
+    parser.add_argument("--save-as", type=sql_name, metavar="TABLE", help="publish the result")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     group = parser.add_argument_group("settings")
     for setting in FLAG_SETTINGS:

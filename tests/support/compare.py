@@ -20,9 +20,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    rounded = [float(f"{value:.9g}") for value in row if isinstance(value, float)]
-    return [[value is None for value in row], exact, rounded]
+    """Doubles are compared last and coarsely, so that their noise does not change the order."""
+    exact = [(value is None, 0 if isinstance(value, float) else value) for value in row]
+    return [exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]]
 
 
 def _same(found: object, expected: object) -> bool:
