@@ -1,4 +1,4 @@
-"""Marker files on whatever file system a path names."""
+"""Looking at folders and leaving marker files, on whatever file system a path names."""
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _open(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which cannot be seen half written."""
     system, location = _open(spark, path)

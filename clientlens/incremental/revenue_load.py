@@ -7,9 +7,9 @@ usable revenue; the others are the quarantine and name the reason. One pass fill
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientlens import files
 from clientlens.functions.numbers import from_cents, to_cents
 from clientlens.operators.revenue import OUTCOMES, with_outcome
-from clientlens.sinks import files
 from clientlens.sinks.destinations import Folder
 from clientlens.sources.schemas import ddl
 

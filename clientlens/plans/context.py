@@ -59,7 +59,11 @@ class Job:
     @cached_property
     def folder(self) -> Folder:
         """The configured output folder, or else a new one in the cluster's shared folder."""
-        return Folder(self.settings.output or new_run_folder(self.spark))
+        if self.settings.output:
+            return Folder(self.settings.output)
+        root = new_run_folder(self.spark)
+        log.info("no output folder is set, so this run starts afresh in %s", root)
+        return Folder(root)
 
     @cached_property
     def database(self) -> Database | None:
@@ -71,6 +75,7 @@ class Job:
             password=self.settings.database_password,
             schema=self.settings.database_schema,
             connections=self.settings.database_connections,
+            options=dict(self.settings.database_options),
         )
 
     @cached_property

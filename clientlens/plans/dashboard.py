@@ -46,7 +46,8 @@ def refresh_tables(job: Job) -> dict[str, DataFrame]:
     """The work of ``dashboard_refresh``; returns the nine tables as stored."""
     job.inputs.open_all()
     _report_repeated_products(job["product_dict"])
-    wide_snapshot, _ = _snapshot(job, snapshot.client_snapshot, _real_address(job))
+    address = _masked_address(job) if job.settings.mask_addresses else _real_address(job)
+    wide_snapshot, _ = _snapshot(job, snapshot.client_snapshot, address)
 
     # Each of these three feeds several tables and is computed once.
     totals = job.revenue_totals()
@@ -141,8 +142,7 @@ def client_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_snapshot_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the snapshot with stand-ins for state and ZIP; real addresses are not even read."""
     job = Job(spark, data_dir)
-    masked = partial(with_masked_address, salt=job.settings.mask_salt)
-    rows, indicators = _snapshot(job, snapshot.client_snapshot, masked)
+    rows, indicators = _snapshot(job, snapshot.client_snapshot, _masked_address(job))
     return snapshot.with_indicated_product(job.publish(SNAPSHOT, rows), indicators)
 
 
@@ -165,6 +165,10 @@ def _real_address(job: Job) -> Callable[[DataFrame], DataFrame]:
     return partial(with_address, master=job["client_master"])
 
 
+def _masked_address(job: Job) -> Callable[[DataFrame], DataFrame]:
+    return partial(with_masked_address, salt=job.settings.mask_salt)
+
+
 def _snapshot(
     job: Job, build: Callable[..., DataFrame], add_address: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, dict[str, str]]:

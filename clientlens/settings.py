@@ -55,6 +55,20 @@ def year_and_month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def yes_or_no(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError("must be true or false")
+    return text.lower() == "true"
+
+
+def option_list(text: str) -> tuple[tuple[str, str], ...]:
+    """The pairs of ``name=value;name=value``."""
+    options = [option.partition("=") for option in text.split(";")]
+    if not all(name and value for name, _, value in options):
+        raise ValueError("must look like name=value;name=value")
+    return tuple((name.strip(), value) for name, _, value in options)
+
+
 def sql_name(text: str) -> str:
     """A name that can go into a SQL statement as it is."""
     if not (text.isascii() and text.isidentifier()):
@@ -77,6 +91,7 @@ class Settings:
     seg_score_id: int | None = _setting(1, id_or_all, "segmentation run, or 'all'")
     margin: Decimal = _setting(Decimal("0.3"), fraction, "share of revenue that is profit")
     discount: Decimal = _setting(Decimal("0.99"), fraction_below_one, "monthly discount factor")
+    mask_addresses: bool = _setting(False, yes_or_no, "let the refresh publish stand-in addresses")
     control_share: Decimal = _setting(Decimal("0.1"), fraction, "size of the control group")
     seed: int = _setting(17, int, "seed of random draws and model fits")
     delivery_cutoff: date = _setting(
@@ -99,6 +114,9 @@ class Settings:
     database_url: str | None = _setting(None, str, "JDBC URL to publish to", secret=True)
     database_user: str | None = _setting(None, str, "database account", secret=True)
     database_password: str | None = _setting(None, str, "database password", secret=True)
+    database_options: tuple[tuple[str, str], ...] = _setting(
+        (), option_list, "more JDBC options, such as truncate=true;batchsize=5000", secret=True
+    )
     mask_salt: str = _setting("clientlens", str, "salt of the stand-in addresses", secret=True)
 
     @classmethod

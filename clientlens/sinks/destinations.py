@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import urlparse
@@ -49,13 +50,17 @@ class Folder:
 
 @dataclass(frozen=True)
 class Database:
-    """Tables behind a JDBC URL, written and read over at most ``connections`` connections each."""
+    """Tables behind a JDBC URL, written and read over at most ``connections`` connections each.
+
+    ``options`` are any further options of Spark's JDBC source.
+    """
 
     url: str = field(repr=False)
     user: str | None = field(default=None, repr=False)
     password: str | None = field(default=None, repr=False)
     schema: str | None = None
     connections: int = 8
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table and fail unless it then holds as many rows as were sent.
@@ -77,23 +82,30 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self._options(table))
-        whole = reader.option("fetchsize", ROWS_PER_TRANSFER).load()
+        whole = reader.load()
         for column in SPLIT_COLUMNS:
             if column in whole.columns:
                 low, high = whole.agg(F.min(column), F.max(column)).first()
                 if low != high:
                     reader.options(lowerBound=str(low), upperBound=str(high))
-                    return reader.load(partitionColumn=column, numPartitions=self.connections)
+                    return reader.load(partitionColumn=column)
         return whole
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.format("jdbc").mode("overwrite").options(**self._options(table))
-        writer.save(batchsize=ROWS_PER_TRANSFER, numPartitions=self.connections)
+        rows.write.format("jdbc").mode("overwrite").options(**self._options(table)).save()
 
     def _options(self, table: str) -> dict[str, str]:
-        name = f"{self.schema}.{table}" if self.schema else table
-        options = {"url": self.url, "dbtable": name, "user": self.user, "password": self.password}
-        return {option: value for option, value in options.items() if value is not None}
+        options = {
+            "url": self.url,
+            "user": self.user,
+            "password": self.password,
+            "dbtable": f"{self.schema}.{table}" if self.schema else table,
+            "numPartitions": self.connections,
+            "batchsize": ROWS_PER_TRANSFER,
+            "fetchsize": ROWS_PER_TRANSFER,
+            **self.options,
+        }
+        return {name: str(value) for name, value in options.items() if value is not None}
 
 
 def embedded_database(spark: SparkSession, folder: Folder, connections: int) -> Database:

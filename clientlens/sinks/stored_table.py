@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientlens import files
 from clientlens.errors import SettingError
-from clientlens.sinks import files
 from clientlens.workspace import checkpointed
 
 # Noted last of all by the first write, so that a table without it is started afresh.

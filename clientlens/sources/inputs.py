@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from clientlens import files
 from clientlens.errors import InputError
 from clientlens.session import concurrently
 from clientlens.sources.schemas import SCHEMAS, ddl
@@ -74,10 +75,18 @@ class Inputs:
         except InputError as error:
             if NO_FILES not in str(error):
                 raise
-        # A file stream refuses a single file, but takes a pattern that matches a file or a folder.
-        pattern = re.sub(r"([^/]+)$", r"{\1}", self.location(table))
+        path = self.location(table)
+        if files.is_file(self.spark, path):
+            # A file stream refuses a single file, but takes a pattern that matches only that one.
+            path = re.sub(r"([^/]+)$", r"{\1}", path)
         reader = self.spark.readStream.schema(ddl(table))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    def create_views(self) -> None:
+        """Make every input available to ``spark.sql`` under its name."""
+        self.open_all()
+        for table in SCHEMAS:
+            self[table].createOrReplaceTempView(table)
 
     def _check_schema(self, table: str) -> None:
         delivered = {name.lower(): kind for name, kind in self.as_delivered(table).dtypes}

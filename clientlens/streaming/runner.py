@@ -1,14 +1,13 @@
 """Connecting a stream to a stored table, and running it."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clientlens.functions.dates import utc_month
 from clientlens.sinks.stored_table import StoredTable
+from clientlens.streaming.journal import Journal
+from clientlens.workspace import persisted
 
 
 def each_batch(
@@ -19,6 +18,24 @@ def each_batch(
     return writer.foreachBatch(lambda batch, number: merge(batch, f"batch-{number}"))
 
 
+def each_journaled_batch(
+    stream: DataFrame,
+    happened_at: Column,
+    table: StoredTable,
+    merge: Callable[[DataFrame, str, Journal], None],
+) -> DataStreamWriter:
+    """``each_batch`` of the rows that have a time, with a journal that already holds the batch."""
+    journal = Journal(table.spark, f"{table.path}_journal", stream.schema, happened_at)
+
+    def record_and_merge(batch: DataFrame, name: str) -> None:
+        with persisted(batch):
+            if not batch.isEmpty():
+                journal.record(batch, name)
+                merge(batch, name, journal)
+
+    return each_batch(stream.where(happened_at.isNotNull()), table, record_and_merge)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process all files that have arrived since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()
@@ -26,23 +43,3 @@ def drain(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@dataclass(frozen=True)
-class Journal:
-    """All rows that a stream has delivered, in folders by the ``month`` in which they happened.
-
-    Exact distinct counts cannot be updated from the counts alone. They are recomputed from the
-    journal, for the keys that a batch touches and from the months that it can reach.
-    """
-
-    path: str
-    happened_at: Column
-
-    def record(self, batch: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """Add a batch, replacing an earlier attempt; return its rows and those of all batches."""
-        rows = batch.withColumns({"month": utc_month(self.happened_at), "batch": F.lit(name)})
-        writer = rows.hint("rebalance", "month").write.partitionBy("month", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        everything = batch.sparkSession.read.schema(rows.schema).parquet(self.path)
-        return everything.where(F.col("batch") == name), everything

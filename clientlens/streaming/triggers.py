@@ -1,5 +1,7 @@
 """The trigger feed as it arrives: daily counts, episodes and responses."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,8 @@ from clientlens.operators import triggers
 from clientlens.operators.joins import look_up, stack
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
-from clientlens.streaming.runner import Journal, each_batch
+from clientlens.streaming.journal import Journal
+from clientlens.streaming.runner import each_journaled_batch
 from clientlens.workspace import checkpointed
 
 COUNTS_SCHEMA = (
@@ -45,25 +48,25 @@ def _hours_from(moment: Column | str, hours: int) -> Column:
     return F.timestamp_micros(F.unix_micros(moment) + hours * MICROS_PER_HOUR)
 
 
-def _dates_in(rows: DataFrame, *dates: Column) -> list:
+def _dates_in(rows: DataFrame, *dates: Column) -> list[date]:
     """The distinct values of date expressions; the calendar bounds their number."""
     return [row[0] for row in rows.select(F.explode(F.array(*dates))).distinct().collect()]
 
 
 def maintain_counts(feed: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Recount the days that each batch has rows for, however old."""
-    journal = Journal(f"{table.path}_journal", F.col("triggered_at"))
+    day = utc_day("triggered_at")
 
-    def merge(batch: DataFrame, name: str) -> None:
+    def merge(batch: DataFrame, name: str, journal: Journal) -> None:
         def recounted() -> DataFrame:
-            arrived, known = journal.record(batch, name)
-            day = utc_day("triggered_at")
-            in_months = known.where(F.col("month").isin(_dates_in(arrived, F.col("month"))))
-            return triggers.daily_counts(in_months.where(day.isin(_dates_in(arrived, day))))
+            days = _dates_in(batch, day)
+            months = {touched.replace(day=1) for touched in days}
+            known = journal.read(lambda month: month.replace(day=1) in months)
+            return triggers.daily_counts(known.where(day.isin(days)))
 
         table.upsert(name, recounted, ["trigger_day", "trigger_type"])
 
-    return each_batch(feed.where(present("triggered_at")), table, merge)
+    return each_journaled_batch(feed, F.col("triggered_at"), table, merge)
 
 
 def maintain_episodes(feed: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -71,21 +74,13 @@ def maintain_episodes(feed: DataFrame, table: StoredTable) -> DataStreamWriter:
 
     All stored episodes from there on are replaced, so two that a late row unites both disappear.
     """
-    journal = Journal(f"{table.path}_journal", F.col("triggered_at"))
 
-    def merge(batch: DataFrame, name: str) -> None:
+    def merge(batch: DataFrame, name: str, journal: Journal) -> None:
         def contents() -> DataFrame:
-            arrived, known = journal.record(batch, name)
-            stored = table.read(partitions_of=arrived)
-            earliest = arrived.groupBy("client_id").agg(F.min("triggered_at").alias("earliest"))
-            in_reach = _hours_from("ended_at", triggers.EPISODE_GAP_HOURS) >= F.col("earliest")
-            since = F.least("earliest", F.when(in_reach, F.col("started_at")))
-            redo = checkpointed(
-                earliest.join(stored, "client_id", "left")
-                .groupBy("client_id")
-                .agg(F.min(since).alias("since"))
-            )
-            recent = known.where(F.col("month") >= redo.agg(utc_month(F.min("since"))).first()[0])
+            stored = table.read(partitions_of=batch)
+            redo = checkpointed(_redo_since(batch, stored))
+            first_month = redo.agg(utc_month(F.min("since"))).first()[0]
+            recent = journal.read(lambda month: month >= first_month)
             rows = look_up(recent, redo, ["client_id"], "inner")
             redone = triggers.episodes(rows.where(F.col("triggered_at") >= F.col("since")))
             untouched = F.col("since").isNull() | (F.col("started_at") < F.col("since"))
@@ -94,8 +89,16 @@ def maintain_episodes(feed: DataFrame, table: StoredTable) -> DataStreamWriter:
 
         table.merge(name, contents)
 
-    usable = feed.where(present("client_id", "triggered_at")).drop("published_at")
-    return each_batch(usable, table, merge)
+    usable = feed.where(present("client_id")).drop("published_at")
+    return each_journaled_batch(usable, F.col("triggered_at"), table, merge)
+
+
+def _redo_since(batch: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Per client of the batch, ``since``: its earliest new row or the episode which that joins."""
+    earliest = batch.groupBy("client_id").agg(F.min("triggered_at").alias("earliest"))
+    in_reach = _hours_from("ended_at", triggers.EPISODE_GAP_HOURS) >= F.col("earliest")
+    since = F.min(F.least("earliest", F.when(in_reach, F.col("started_at")))).alias("since")
+    return earliest.join(episodes, "client_id", "left").groupBy("client_id").agg(since)
 
 
 def maintain_responses(feed: DataFrame, details: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -104,25 +107,26 @@ def maintain_responses(feed: DataFrame, details: DataFrame, table: StoredTable)
     A new row can affect firings up to one deadline before it, and these need the follow-ups up to
     one deadline after them.
     """
-    moment, hours = F.coalesce("triggered_at", "recorded_at"), triggers.RESPONSE_HOURS
-    journal = Journal(f"{table.path}_journal", moment)
+    moment = F.coalesce("triggered_at", "recorded_at")
+    reach = _hours_from(moment, -triggers.RESPONSE_HOURS)
 
-    def merge(batch: DataFrame, name: str) -> None:
+    def merge(batch: DataFrame, name: str, journal: Journal) -> None:
         def rematched() -> DataFrame:
-            arrived, known = journal.record(batch, name)
-            months = _dates_in(arrived, F.col("month"), utc_month(_hours_from(moment, -hours)))
-            touched = arrived.select("trigger_id").distinct()
-            rows = look_up(known, touched, ["trigger_id"], "left_semi")
-            in_months = F.col("month").isin(months)
-            in_next_months = F.last_day(F.add_months("month", -1)).isin(months)
-            return triggers.responses(rows.where(in_months), rows.where(in_months | in_next_months))
+            months = _dates_in(batch, utc_month(moment), utc_month(reach))
+            touched = batch.select("trigger_id").distinct()
+            fired = journal.read(lambda month: month in months)
+            entries = journal.read(lambda month: month in months or _month_before(month) in months)
+            return triggers.responses(
+                look_up(fired, touched, ["trigger_id"], "left_semi"),
+                look_up(entries, touched, ["trigger_id"], "left_semi"),
+            )
 
         table.upsert(name, rematched, ["trigger_id", "triggered_at"])
 
-    both = stack(
-        [
-            feed.select("trigger_id", "triggered_at"),
-            details.select("trigger_id", "recorded_at", "status"),
-        ]
-    )
-    return each_batch(both.where(moment.isNotNull()), table, merge)
+    firings = feed.select("trigger_id", "triggered_at")
+    follow_ups = details.select("trigger_id", "recorded_at", "status")
+    return each_journaled_batch(stack([firings, follow_ups]), moment, table, merge)
+
+
+def _month_before(month_end: date) -> date:
+    return month_end.replace(day=1) - timedelta(days=1)

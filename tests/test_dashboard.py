@@ -6,8 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from clientlens.errors import InputError, LoadError, SettingError
+from clientlens.operators.addresses import STATE, ZIP, with_masked_address
 from clientlens.plans import dashboard, monitoring
+from clientlens.plans.context import Job
 from clientlens.plans.statements import stated_sql
+from clientlens.settings import Settings
 from clientlens.sinks.destinations import LOAD_ATTEMPTS, Database, Folder, embedded_database
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.stops import stop_at
@@ -64,11 +67,16 @@ def test_the_refresh_fills_a_database_and_reports_without_secrets(
         database_password="made-up-password",
         database_schema="reporting",
         database_connections=2,
+        database_options="batchsize=100;fetchsize=100",
+        mask_addresses=True,
     )
     with caplog.at_level(logging.INFO, "clientlens"):
         sizes = dashboard.dashboard_refresh(spark, awkward_dir)
     assert_matches_sql(sizes, stated_sql("dashboard_refresh"), awkward_dir)
     assert broken_rules(spark, awkward_dir) == set()
+    snapshot = Job(spark, awkward_dir).database.read(spark, dashboard.SNAPSHOT)
+    addresses = snapshot.select("client_id", STATE, ZIP).distinct()
+    assert_rows(addresses, rows_of(with_masked_address(addresses, Settings().mask_salt)))
 
     lacking = sum(None in row[:2] for row in awkward["client_revenue"])
     assert f"{lacking} client_revenue rows lack a client or a date" in caplog.text

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
+from clientlens import files
 from clientlens.errors import LoadError, SettingError
 from clientlens.incremental import flag_history, revenue_load, segment_periods
 from clientlens.plans import loads
 from clientlens.plans.statements import stated_sql
-from clientlens.sinks import files
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.sources.inputs import Inputs

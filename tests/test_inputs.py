@@ -5,9 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from clientlens.errors import InputError
+from clientlens.plans.catalog import JOBS
 from clientlens.plans.context import Job
+from clientlens.plans.statements import stated_sql
 from clientlens.sources.inputs import Inputs
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 
 
 def test_one_error_lists_every_problem(spark, tmp_path):
@@ -35,3 +37,16 @@ def test_a_stream_may_start_on_an_empty_folder_but_not_on_a_missing_one(spark, t
     assert inputs.stream("trigger_data", 1).isStreaming
     with pytest.raises(InputError, match="trigger_details"):
         inputs.stream("trigger_details", 1)
+
+
+def test_inputs_can_be_queried_as_views(spark, awkward, awkward_dir):
+    Inputs(spark, awkward_dir).create_views()
+    assert_rows(spark.sql("SELECT count(*) FROM scored_data"), [(len(awkward["scored_data"]),)])
+
+
+def test_an_input_may_be_partitioned_by_date(spark, awkward_dir, tmp_path, configure):
+    scores = Inputs(spark, awkward_dir)["scored_data"]
+    scores.write.partitionBy("reporting_date").parquet(str(tmp_path / "scores"))
+    configure(scored_data_location=tmp_path / "scores")
+    for name in ("current_clients", "stream_latest_churn_score"):
+        assert_matches_sql(JOBS[name](spark, None), stated_sql(name), awkward_dir)

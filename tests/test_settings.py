@@ -31,6 +31,8 @@ def test_the_spark_configuration_comes_before_the_environment(spark, configure,
         ("margin", "NaN"),
         ("discount", "1"),
         ("table_buckets", "0"),
+        ("mask_addresses", "perhaps"),
+        ("database_options", "truncate"),
         ("delivery_cutoff", "yesterday"),
     ],
 )
