@@ -155,7 +155,7 @@ def refit_projection(
     today = date_constant(zero) if zero else latest_date(attributable(revenue))
     active = checkpointed(_active_months(revenue, business, behavioral, today))
     cohorts = checkpointed(_with_sequels(_learn_cohorts(active, seed)))
-    standing = _standing(cohorts, on_date(clv, today))
+    standing = checkpointed(_standing(cohorts, on_date(clv, today)))
     is_silent = F.col("state") <= LOST
 
     chain = checkpointed(_observed_chain(cohorts))

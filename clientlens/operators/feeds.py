@@ -11,6 +11,7 @@ from clientlens.functions.predicates import present
 from clientlens.operators.joins import look_up, stack
 from clientlens.operators.periods import with_empty_months
 from clientlens.operators.revenue import attributable
+from clientlens.workspace import checkpointed
 
 MONTHLY_FEEDS = (
     "client_revenue",
@@ -84,7 +85,7 @@ def code_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
     All other jobs match codes exactly, so each variant shows on the dashboard as a product or
     segment of its own. ``usual_code`` is the spelling with the most rows, the least on a tie.
     """
-    spellings = (
+    spellings = checkpointed(
         stack(
             tables[name].select(
                 F.lit(name).alias("table_name"),

@@ -23,6 +23,9 @@ from clientlens.operators.segments import daily_business_segment
 from clientlens.sources.schemas import CLIENT_DAY
 from clientlens.workspace import checkpointed
 
+# What total_level adds for each column of the cube that a row totals over.
+CUBE_LEVELS = {"reporting_year": 4, "product_id": 2, "business_segment_id": 1}
+
 BRIDGE_COLUMNS = (
     "opening_revenue",
     "new_revenue",
@@ -37,15 +40,12 @@ BRIDGE_COLUMNS = (
 BAND_ACCURACY = 1_000
 
 
-def profit_cube(revenue: DataFrame, business: DataFrame, margin: Decimal) -> DataFrame:
-    """Revenue, profit and clients by year, product and business segment, with every subtotal.
+def _client_cells(revenue: DataFrame, business: DataFrame) -> DataFrame:
+    """``cents`` per client, year, product and segment, partitioned by client.
 
-    ``total_level`` adds 4, 2 and 1 where year, product and segment are totalled over. Once summed
-    per date and product, a client's rows are few. One shuffle by client then serves to label them
-    with the day's segment and to reduce them further, before the cube multiplies them by eight.
+    Once summed per date and product, even the largest client's rows are few enough for one task.
     """
     segment = "business_segment_id"
-    cell = ["reporting_year", "product_id", segment]
     booked = revenue.groupBy(*CLIENT_DAY, "product_id").agg(
         F.sum(to_cents("revenue")).alias("cents"), F.lit(True).alias("is_revenue")
     )
@@ -55,16 +55,33 @@ def profit_cube(revenue: DataFrame, business: DataFrame, margin: Decimal) -> Dat
         .withColumn(segment, F.max(segment).over(Window.partitionBy(*CLIENT_DAY)))
         .where("is_revenue")
         .withColumn("reporting_year", F.year("reporting_date"))
-        .groupBy("client_id", *cell)
+        .groupBy("client_id", *CUBE_LEVELS)
+        .agg(F.sum("cents").alias("cents"))
+    )
+
+
+def profit_cube(revenue: DataFrame, business: DataFrame, margin: Decimal) -> DataFrame:
+    """Revenue, profit and clients by year, product and business segment, with every subtotal.
+
+    Each client's own subtotals are made where its rows already lie, which turns distinct counts
+    into plain ones. ``DataFrame.cube`` would shuffle all those subtotals once more.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_LEVELS.values()))))
+    cell = [
+        F.when(F.col("total_level").bitwiseAND(level) == 0, F.col(name)).alias(name)
+        for name, level in CUBE_LEVELS.items()
+    ]
+    return (
+        _client_cells(revenue, business)
+        .withColumn("total_level", levels)
+        .groupBy("client_id", "total_level", *cell)
         .agg(F.sum("cents").alias("cents"))
-        .cube(*cell)
+        .groupBy("total_level", *CUBE_LEVELS)
         .agg(
-            F.grouping_id().cast("int").alias("total_level"),
             from_cents(F.sum("cents")).alias("revenue"),
             profit_from_cents(F.sum("cents"), margin).alias("profit"),
-            F.count_distinct("client_id").alias("client_count"),
+            F.count("client_id").alias("client_count"),
         )
-        .select("total_level", *cell, "revenue", "profit", "client_count")
     )
 
 

@@ -11,8 +11,11 @@ from clientlens.session import build_session
 from clientlens.settings import CONF_PREFIX
 from tests.support.tables import awkward_rows, write_inputs
 
+QUICK_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=400m", "-XX:+UseParallelGC")
+
 TEST_CONF = {
-    "spark.master": "local[4]",
+    "spark.master": "local[*]",
+    "spark.driver.memory": "3g",
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC and with summer time, so that any use of the session's time zone shows.
@@ -20,12 +23,10 @@ TEST_CONF = {
     # Hot keys must be split in a session that has not been tuned for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     # On a few hundred rows, compiling and describing a plan takes longer than running it.
+    "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
-    "spark.ui.retainedJobs": "10",
-    "spark.ui.retainedStages": "10",
 }
 
 

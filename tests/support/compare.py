@@ -37,13 +37,22 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_tuples(chosen.toArrow()), key=_sort_key)
 
 
+def _assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
+    for row, wanted in zip(sorted(found, key=_sort_key), sorted(expected, key=_sort_key)):
+        same = len(row) == len(wanted) and all(map(_same, row, wanted))
+        assert same, f"found {row}, expected {wanted}"
+    assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The frame holds exactly these rows, each as often as listed, in any order."""
-    found, wanted = rows_of(frame), sorted(expected, key=_sort_key)
-    for found_row, wanted_row in zip(found, wanted):
-        same = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
-        assert same, f"found {found_row}, expected {wanted_row}"
-    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+    _assert_same_rows(_tuples(frame.toArrow()), list(expected))
+
+
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
+    columns, wanted = (from_arrow_schema(rows.schema).simpleString() for rows in (found, expected))
+    assert columns == wanted, f"found {columns}, expected {wanted}"
+    _assert_same_rows(_tuples(found), _tuples(expected))
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -63,7 +72,4 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The frame has the statement's columns, types and rows."""
-    expected = run_sql(statement, data_dir)
-    found, wanted = frame.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
-    assert found == wanted, f"found {found}, expected {wanted}"
-    assert_rows(frame, _tuples(expected))
+    assert_same_table(frame.toArrow(), run_sql(statement, data_dir))

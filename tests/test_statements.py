@@ -1,27 +1,45 @@
-"""Every job against the SQL that states its result."""
+"""Every job against the SQL that states its result, and every job on empty inputs."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clientlens.plans.catalog import JOBS
 from clientlens.plans.statements import stated_sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_same_table, run_sql
 
 STATED = [name for name in JOBS if stated_sql(name)]
+UNSTATED = [name for name in JOBS if name not in STATED]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The jobs of this module's selected tests, run side by side because each mostly waits."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, inputs): pool.submit(run, name, request.getfixturevalue(inputs))
+        for name, inputs in ((case["name"], case["inputs"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("inputs", ["awkward_dir", "small_dir"])
+
+@pytest.mark.parametrize("inputs", ["awkward_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_statement_says(spark, request, name, inputs):
-    data_dir = request.getfixturevalue(inputs)
-    assert_matches_sql(JOBS[name](spark, data_dir), stated_sql(name), data_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_inputs(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, stated_sql(name), empty_dir)
-    elif name == "next_product_hit_rate":
-        assert {(row.client_count, row.hit_rate) for row in result.collect()} == {(0, None)}
+def test_job_returns_what_its_statement_says(runs, request, name, inputs):
+    expected = run_sql(stated_sql(name), request.getfixturevalue(inputs))
+    assert_same_table(runs[name, inputs].result(), expected)
+
+
+@pytest.mark.parametrize("inputs", ["empty_dir"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_job_without_a_statement_copes_with_empty_inputs(runs, name, inputs):
+    rows = runs[name, inputs].result().to_pylist()
+    if name == "next_product_hit_rate":
+        assert [(row["client_count"], row["hit_rate"]) for row in rows] == [(0, None)] * 2
     else:
-        assert result.collect() == []
+        assert rows == []
