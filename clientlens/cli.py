@@ -5,6 +5,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.sql import SparkSession
+
 from clientlens.errors import JobError, SettingError
 from clientlens.plans.catalog import JOBS
 from clientlens.plans.context import Job, location_setting
@@ -31,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = [f"  {name:<33}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()]
     parser = argparse.ArgumentParser(
         prog="clientlens",
+        usage="%(prog)s JOB [--data DIR] [--output DIR] [options]",
         description="Run one client analytics job.",
         epilog="\n".join(["environment:", *secrets, "", "jobs:", *jobs]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -39,6 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", metavar="DIR", help="folder with the inputs as NAME.parquet")
     parser.add_argument("--save-as", type=sql_name, metavar="TABLE", help="publish the result")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    parser.add_argument(
+        "--fail-if", metavar="CONDITION", help="end with status 1 if a result row meets this SQL"
+    )
     group = parser.add_argument_group("settings")
     for setting in FLAG_SETTINGS:
         about = f"{setting.metadata['about']} (default: {setting.default})"
@@ -49,12 +55,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = JOBS[options.job](spark, options.data)
+    if options.save_as:
+        result = Job(spark, options.data).publish(options.save_as, result)
+    if options.show > 0:
+        result.show(options.show, truncate=60)
+    if options.fail_if and not result.where(options.fail_if).isEmpty():
+        raise JobError(f"{options.job} has rows where {options.fail_if}")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     parser = _parser()
-    options = vars(parser.parse_args(arguments))
-    names = [*(setting.name for setting in FLAG_SETTINGS), *map(location_setting, SCHEMAS)]
-    given = {name: options[name] for name in names if options[name] is not None}
+    options = parser.parse_args(arguments)
+    names = {*(setting.name for setting in FLAG_SETTINGS), *map(location_setting, SCHEMAS)}
+    given = {name: text for name, text in vars(options).items() if name in names and text}
     try:
         Settings.parse(given.get)
     except SettingError as error:
@@ -62,15 +78,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(f"clientlens {options['job']}")
+    spark = build_session(f"clientlens {options.job}")
     for name, text in given.items():
         spark.conf.set(CONF_PREFIX + name, text)
     try:
-        result = JOBS[options["job"]](spark, options["data"])
-        if options["save_as"]:
-            result = Job(spark, options["data"]).publish(options["save_as"], result)
-        if options["show"] > 0:
-            result.show(options["show"], truncate=60)
+        _run(spark, options)
     except JobError as error:
         log.error("%s", error)
         return 1

@@ -2,7 +2,7 @@
 
 
 class JobError(Exception):
-    """The common base of the errors below."""
+    """A job could not do its work, or found what it was told to fail on."""
 
 
 class SettingError(JobError):

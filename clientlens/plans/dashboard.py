@@ -13,23 +13,24 @@ from clientlens.operators.joins import stack
 from clientlens.operators.periods import latest_date
 from clientlens.operators.transitions import mean_transitions
 from clientlens.plans.context import Job
+from clientlens.sinks.table_names import (
+    CHURN_FLAGS,
+    CHURN_SCORES,
+    CLIENT_REVENUE,
+    COHORT_CLV,
+    COHORT_REVENUE,
+    COLLAPSED_SNAPSHOT,
+    GROWTH_FLAGS,
+    PRODUCT_REVENUE,
+    SNAPSHOT,
+    TIMELINE,
+    TRANSITION_MATRIX,
+    TRIGGER_COPIES,
+)
 from clientlens.workspace import persisted
 
 log = logging.getLogger(__name__)
 
-# The names under which the dashboard looks for its tables.
-GROWTH_FLAGS = "LandingPageData_Grow_Flags"
-TRANSITION_MATRIX = "TransitionMatrix"
-CHURN_SCORES = "Churn_Data"
-CHURN_FLAGS = "ChurnFlag"
-PRODUCT_REVENUE = "Prod_Rev"
-TIMELINE = "CLV_Data"
-SNAPSHOT = "Client_Time0"
-COHORT_REVENUE = "Avg_Rev_Cohort"
-COHORT_CLV = "AvgCLVData"
-CLIENT_REVENUE = "Rev_Data"
-TRIGGER_COPIES = {"TriggerData": "trigger_data", "Trigger_Details": "trigger_details"}
-
 IDS_PER_WARNING = 100
 
 
@@ -150,7 +151,7 @@ def client_snapshot_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the snapshot with one row per client, marking all the products it held."""
     job = Job(spark, data_dir)
     rows, indicators = _snapshot(job, snapshot.collapsed_snapshot, _real_address(job))
-    return snapshot.with_indicated_products(job.publish(f"{SNAPSHOT}_Collapsed", rows), indicators)
+    return snapshot.with_indicated_products(job.publish(COLLAPSED_SNAPSHOT, rows), indicators)
 
 
 def trigger_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:

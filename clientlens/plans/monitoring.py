@@ -1,11 +1,23 @@
 """Checks to run before and after a refresh: on the inputs, and on what was published."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from clientlens.errors import LoadError
 from clientlens.operators import audit, feeds, quality
 from clientlens.operators.joins import stack
 from clientlens.plans import dashboard
 from clientlens.plans.context import Job
+from clientlens.sinks.table_names import (
+    CHURN_FLAGS,
+    CHURN_SCORES,
+    GROWTH_FLAGS,
+    PRODUCT_REVENUE,
+    REFRESHED,
+    SNAPSHOT,
+    TIMELINE,
+)
 
 
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,24 +45,28 @@ def revenue_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the published dashboard tables against each other and against the revenue input.
 
-    Without a configured destination, a trial refresh is written to the shared folder and checked.
+    Fails if one of them cannot be read at all. Without a configured destination, a trial refresh is
+    written to the shared folder and checked.
     """
     job = Job(spark, data_dir)
-    if not (job.settings.output or job.database):
-        dashboard.refresh_tables(job)
-
-    def published(table: str) -> DataFrame:
-        return job.destination.read(spark, table)
-
-    product_revenue, snapshot = published(dashboard.PRODUCT_REVENUE), published(dashboard.SNAPSHOT)
-    growth_flags, timeline = published(dashboard.GROWTH_FLAGS), published(dashboard.TIMELINE)
-    churn_flags, churn_scores = published(dashboard.CHURN_FLAGS), published(dashboard.CHURN_SCORES)
+    has_destination = job.settings.output or job.database
+    tables = _published_tables(job) if has_destination else dashboard.refresh_tables(job)
     return stack(
         [
-            audit.product_revenue_equals_input(product_revenue, job["client_revenue"]),
-            audit.growth_flags_cover_latest_revenue(growth_flags, product_revenue),
-            audit.churn_flags_pair_with_scores(churn_flags, churn_scores),
-            audit.snapshot_agrees_with_timeline(snapshot, timeline),
-            audit.snapshot_marks_one_product(snapshot),
+            audit.product_revenue_equals_input(tables[PRODUCT_REVENUE], job["client_revenue"]),
+            audit.growth_flags_cover_latest_revenue(tables[GROWTH_FLAGS], tables[PRODUCT_REVENUE]),
+            audit.churn_flags_pair_with_scores(tables[CHURN_FLAGS], tables[CHURN_SCORES]),
+            audit.snapshot_agrees_with_timeline(tables[SNAPSHOT], tables[TIMELINE]),
+            audit.snapshot_marks_one_product(tables[SNAPSHOT]),
         ]
     )
+
+
+def _published_tables(job: Job) -> dict[str, DataFrame]:
+    tables = {}
+    for name in REFRESHED:
+        try:
+            tables[name] = job.destination.read(job.spark, name)
+        except (AnalysisException, Py4JJavaError) as error:
+            raise LoadError(f"cannot read {name} in {job.destination}") from error
+    return tables

@@ -30,6 +30,11 @@ def test_a_report_is_shown_and_can_be_saved(spark, awkward_dir, tmp_path, capsys
     assert spark.read.parquet(f"{tmp_path}/Dates").count() == 1
 
 
+@pytest.mark.parametrize(("condition", "status"), [("time_zero IS NULL", 0), ("true", 1)])
+def test_a_finding_can_fail_the_run(awkward_dir, condition, status):
+    assert main(["clv_split_dates", "--data", awkward_dir, "--fail-if", condition]) == status
+
+
 def test_a_missing_input_ends_with_a_message_and_status_1(tmp_path, caplog):
     assert main(["rev_data", "--data", str(tmp_path)]) == 1
     assert "client_revenue: cannot read" in caplog.text

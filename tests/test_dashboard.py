@@ -11,19 +11,20 @@ from clientlens.plans import dashboard, monitoring
 from clientlens.plans.context import Job
 from clientlens.plans.statements import stated_sql
 from clientlens.settings import Settings
+from clientlens.sinks import table_names
 from clientlens.sinks.destinations import LOAD_ATTEMPTS, Database, Folder, embedded_database
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.stops import stop_at
 
 STATEMENTS = {
-    dashboard.GROWTH_FLAGS: "growth_flags_latest",
-    dashboard.TRANSITION_MATRIX: "transition_matrix",
-    dashboard.CHURN_SCORES: "churn_data",
-    dashboard.CHURN_FLAGS: "churn_flag",
-    dashboard.PRODUCT_REVENUE: "product_revenue",
-    dashboard.TIMELINE: "clv_data",
-    dashboard.COHORT_REVENUE: "avg_revenue_by_cohort",
-    dashboard.COHORT_CLV: "avg_clv_by_cohort",
+    table_names.GROWTH_FLAGS: "growth_flags_latest",
+    table_names.TRANSITION_MATRIX: "transition_matrix",
+    table_names.CHURN_SCORES: "churn_data",
+    table_names.CHURN_FLAGS: "churn_flag",
+    table_names.PRODUCT_REVENUE: "product_revenue",
+    table_names.TIMELINE: "clv_data",
+    table_names.COHORT_REVENUE: "avg_revenue_by_cohort",
+    table_names.COHORT_CLV: "avg_clv_by_cohort",
 }
 
 
@@ -39,9 +40,20 @@ def test_nothing_is_written_if_any_input_is_unusable(spark, awkward_dir, output,
     assert not output.exists()
 
 
+@pytest.mark.parametrize("setting", ["output", "database_url"])
+def test_the_audit_names_a_table_that_was_never_completed(
+    spark, awkward_dir, tmp_path, configure, setting
+):
+    (tmp_path / table_names.GROWTH_FLAGS / "_temporary").mkdir(parents=True)
+    places = {"output": tmp_path, "database_url": f"jdbc:derby:{tmp_path}/db;create=true"}
+    configure(**{setting: places[setting]})
+    with pytest.raises(LoadError, match=f"cannot read {table_names.GROWTH_FLAGS}"):
+        monitoring.dashboard_audit(spark, awkward_dir)
+
+
 def test_a_rerun_repairs_a_refresh_that_stopped(spark, small_dir, awkward_dir, output):
     dashboard.dashboard_refresh(spark, small_dir)
-    stale = (dashboard.PRODUCT_REVENUE, dashboard.CHURN_FLAGS, dashboard.TIMELINE)
+    stale = (table_names.PRODUCT_REVENUE, table_names.CHURN_FLAGS, table_names.TIMELINE)
     with stop_at(Folder, "overwrite", lambda folder, table, rows: table in stale):
         dashboard.dashboard_refresh(spark, awkward_dir)
     assert broken_rules(spark, awkward_dir) == {
@@ -74,7 +86,7 @@ def test_the_refresh_fills_a_database_and_reports_without_secrets(
         sizes = dashboard.dashboard_refresh(spark, awkward_dir)
     assert_matches_sql(sizes, stated_sql("dashboard_refresh"), awkward_dir)
     assert broken_rules(spark, awkward_dir) == set()
-    snapshot = Job(spark, awkward_dir).database.read(spark, dashboard.SNAPSHOT)
+    snapshot = Job(spark, awkward_dir).database.read(spark, table_names.SNAPSHOT)
     addresses = snapshot.select("client_id", STATE, ZIP).distinct()
     assert_rows(addresses, rows_of(with_masked_address(addresses, Settings().mask_salt)))
 
@@ -88,7 +100,7 @@ def test_the_refresh_fills_a_database_and_reports_without_secrets(
 def test_trigger_tables_come_back_unchanged(spark, small_dir, tmp_path, place):
     folder = Folder(str(tmp_path))
     destination = folder if place == "folder" else embedded_database(spark, folder, connections=2)
-    for name, table in dashboard.TRIGGER_COPIES.items():
+    for name, table in table_names.TRIGGER_COPIES.items():
         source = spark.read.parquet(f"{small_dir}/{table}.parquet")
         destination.overwrite(name, source.limit(5))
         assert_rows(destination.overwrite(name, source), rows_of(source))

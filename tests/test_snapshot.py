@@ -12,6 +12,7 @@ from clientlens.operators.addresses import HIGHEST_IDS, STATE, ZIP, with_masked_
 from clientlens.operators.snapshot import CLIENT_COLUMNS, indicator_names, product_indicators
 from clientlens.plans import dashboard
 from clientlens.plans.statements import stated_sql
+from clientlens.sinks import table_names
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import frame, month, write_inputs
 
@@ -47,14 +48,14 @@ def test_the_written_tables_have_an_indicator_for_every_product(spark, tmp_path,
     indicators = ["Product_A", "Product_B", "Product_C"]
 
     dashboard.client_snapshot(spark, data_dir)
-    written = spark.read.parquet(str(output / dashboard.SNAPSHOT))
+    written = spark.read.parquet(str(output / table_names.SNAPSHOT))
     assert written.columns == [*CLIENT_COLUMNS, *indicators]
     assert {kind for name, kind in written.dtypes if name in indicators} == {"int"}
     expected = [(1, 0, 0, 1), (1, 0, 1, 0), (1, 0, 1, 0), (1, 0, 0, 0), (2, 0, 0, 0)]
     assert_rows(written.select("client_id", *indicators), expected)
 
     dashboard.client_snapshot_collapsed(spark, data_dir)
-    collapsed = spark.read.parquet(str(output / f"{dashboard.SNAPSHOT}_Collapsed"))
+    collapsed = spark.read.parquet(str(output / table_names.COLLAPSED_SNAPSHOT))
     assert_rows(collapsed.select("client_id", *indicators), [(1, 0, 1, 1), (2, 0, 0, 0)])
 
 
