@@ -1,10 +1,11 @@
 """Calendar arithmetic that does not depend on the session's time zone."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -16,7 +17,7 @@ def month_number(day: Column | str) -> Column:
 
 def month_end(number: Column | str) -> Column:
     """The last day of the month with this ``month_number``."""
-    return F.last_day(F.add_months(F.lit(date(1970, 1, 1)), number))
+    return F.last_day(F.add_months(F.lit(EPOCH), number))
 
 
 def time_slot(micros: Column, width: int) -> Column:
@@ -33,5 +34,6 @@ def utc_month(moment: Column | str) -> Column:
     return F.last_day(utc_day(moment))
 
 
-def utc_midnight(day: date) -> Column:
-    return F.lit(datetime.combine(day, time(), timezone.utc))
+def last_instant_before(day: date) -> int:
+    """The microsecond before the day begins in UTC, counted from 1970."""
+    return (day - EPOCH).days * MICROS_PER_DAY - 1

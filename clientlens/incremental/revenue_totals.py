@@ -1,7 +1,7 @@
 """Stored revenue totals per client and date, kept current by monthly deliveries.
 
 The table has one folder per reporting month. A delivery rewrites only the months that it has rows
-for, and never looks at the revenue rows of earlier deliveries.
+for, and never sums the revenue rows of earlier deliveries again.
 """
 
 from datetime import date
@@ -9,18 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.errors import LoadError
-from clientlens.functions.dates import utc_midnight, utc_month
-from clientlens.functions.numbers import from_cents, sum_or_zero, to_cents
+from clientlens.functions.dates import last_instant_before, utc_month
+from clientlens.functions.numbers import from_cents, to_cents
+from clientlens.incremental import deliveries
 from clientlens.operators.revenue import attributable
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
+from clientlens.sources.schemas import CLIENT_DAY
 
 SCHEMA = "client_id bigint, reporting_date date, cents bigint, row_count bigint, delivered bigint"
 
-# A delivery is named by this and the latest loaded_at among its rows, in microseconds.
-DELIVERY_PREFIX = "loaded-until-"
-
 
 def totals_table(spark: SparkSession, folder: Folder) -> StoredTable:
     layout = Layout.by_month("reporting_month", "reporting_date")
@@ -30,8 +28,7 @@ def totals_table(spark: SparkSession, folder: Folder) -> StoredTable:
 def add_revenue(table: StoredTable, name: str, revenue: DataFrame, delivered: bool = True) -> None:
     """Add rows to the totals, once per ``name``. The starting stock is not ``delivered``."""
     rows = attributable(revenue).select(
-        "client_id",
-        "reporting_date",
+        *CLIENT_DAY,
         to_cents("revenue").alias("cents"),
         F.lit(1).alias("row_count"),
         F.lit(int(delivered)).alias("delivered"),
@@ -40,7 +37,7 @@ def add_revenue(table: StoredTable, name: str, revenue: DataFrame, delivered: bo
     def contents() -> DataFrame:
         both = table.read(partitions_of=rows).unionByName(rows)
         sums = (F.sum(column).alias(column) for column in ("cents", "row_count", "delivered"))
-        return both.groupBy("client_id", "reporting_date").agg(*sums)
+        return both.groupBy(*CLIENT_DAY).agg(*sums)
 
     table.merge(name, contents)
 
@@ -48,31 +45,18 @@ def add_revenue(table: StoredTable, name: str, revenue: DataFrame, delivered: bo
 def catch_up(table: StoredTable, revenue: DataFrame, cutoff: date) -> None:
     """Store the rows loaded before the cutoff, then merge each later UTC month of loads in order.
 
-    Only rows loaded after those of the last merge are added, so this can run at any time of the
-    month and any number of times. A row that turns up with an older ``loaded_at`` would be missed;
-    the closing row count then fails rather than let the totals fall short.
+    What is merged already is skipped, so this can run at any time and any number of times.
     """
-    rows, loaded_at = attributable(revenue), F.col("loaded_at")
-    month = F.when(loaded_at >= utc_midnight(cutoff), utc_month(loaded_at)).alias("month")
-    loads = (
-        rows.groupBy(month)
-        .agg(F.unix_micros(F.max(loaded_at)).alias("until"), F.count("*").alias("rows"))
-        .collect()
-    )
-    merged = [int(name.removeprefix(DELIVERY_PREFIX)) for name in table.applied_changes()]
+    rows = attributable(revenue)
+    month = F.when(~deliveries.loaded_by(last_instant_before(cutoff)), utc_month("loaded_at"))
+    loads = rows.groupBy(month.alias("month")).agg(*deliveries.extent()).collect()
     for load in sorted(loads, key=lambda load: load.until):
-        if merged and load.until <= max(merged):
-            continue
-        delivery = rows.where(loaded_at <= F.timestamp_micros(F.lit(load.until)))
-        if merged:
-            delivery = delivery.where(loaded_at > F.timestamp_micros(F.lit(max(merged))))
-        add_revenue(table, f"{DELIVERY_PREFIX}{load.until}", delivery, load.month is not None)
-        merged.append(load.until)
-
-    expected = sum(load.rows for load in loads)
-    stored = table.read().agg(sum_or_zero("row_count")).first()[0]
-    if stored != expected:
-        raise LoadError(f"{table.path} totals {stored} revenue rows, but the input has {expected}")
+        merged = deliveries.merged_until(table)
+        if merged is None or merged < load.until:
+            fresh = rows.where(deliveries.loaded_by(load.until) & ~deliveries.loaded_by(merged))
+            name = deliveries.delivery_name(load.until)
+            add_revenue(table, name, fresh, delivered=load.month is not None)
+    deliveries.require_rows(table, sum(load.rows for load in loads))
 
 
 def current_totals(table: StoredTable) -> DataFrame:
@@ -83,6 +67,4 @@ def current_totals(table: StoredTable) -> DataFrame:
         .otherwise("updated")
     )
     revenue = from_cents("cents").alias("revenue")
-    return table.read().select(
-        "client_id", "reporting_date", revenue, "row_count", status.alias("status")
-    )
+    return table.read().select(*CLIENT_DAY, revenue, "row_count", status.alias("status"))

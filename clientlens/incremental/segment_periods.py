@@ -4,10 +4,13 @@ A period unites consecutive dates with the same segment, also across missing mon
 until the next one starts; a client's last period is open.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientlens.operators.joins import stack
+from clientlens.operators.periods import date_constant
 from clientlens.operators.segments import daily_business_segment
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
@@ -63,3 +66,29 @@ def extend_periods(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def merge_snapshot(table: StoredTable, name: str, snapshot: DataFrame) -> None:
     table.merge(name, lambda: extend_periods(table.read(partitions_of=snapshot), snapshot))
+
+
+def _snapshot_names(business: DataFrame) -> dict[str, date]:
+    """A name for the input up to each of its dates, which changes if a row arrives late."""
+    names, rows_so_far = {}, 0
+    for day, rows in sorted(business.groupBy("reporting_date").count().collect()):
+        rows_so_far += rows
+        names[f"until-{day}-rows-{rows_so_far}"] = day
+    return names
+
+
+def catch_up(table: StoredTable, business: DataFrame) -> None:
+    """Merge the dates that are newer than the stored periods.
+
+    Periods cannot be split afterwards. So if a merged date has gained rows, or nothing is stored
+    yet, the table is first built from all but the newest date.
+    """
+    day, snapshots = F.col("reporting_date"), _snapshot_names(business)
+    merged_until = snapshots.get(max(table.applied_changes(), default=None))
+    if merged_until:
+        is_new = day > merged_until
+    else:
+        is_new = day == date_constant(max(snapshots.values(), default=None))
+        table.create(build_periods(business.where(~is_new)))
+    if snapshots:
+        merge_snapshot(table, max(snapshots), business.where(is_new))

@@ -124,11 +124,33 @@ def test_reloading_a_month_clears_its_quarantine_and_touches_no_other(
     assert len(others) == 4 and others.items() <= data_files(output).items()
 
 
-def test_the_restated_history_equals_a_full_recomputation(spark, small_dir, output):
-    loads.growth_flags_restatement(spark, small_dir)
+def test_each_restatement_builds_on_the_last(spark, awkward, tmp_path, output):
+    rows = awkward["client_revenue"]
+    data_dir = write_inputs(tmp_path, {"client_revenue": [r for r in rows if r[-1] < hour(744)]})
+    loads.growth_flags_restatement(spark, data_dir)
+    deliver(tmp_path, "client_revenue", [row for row in rows if row[-1] >= hour(744)])
+    since_february = stated_sql("growth_flags_restatement").replace("2024-01-01", "2024-02-01")
+    for _ in range(2):
+        changes = loads.growth_flags_restatement(spark, data_dir)
+        assert_matches_sql(changes, since_february, data_dir)
+
     stored = flag_history.history_table(spark, Folder(str(output))).read()
     history = stored.select("client_id", "reporting_date", "sum_revenue", *flag_history.FLAGS)
-    assert_matches_sql(history, stated_sql("growth_flags_history"), small_dir)
+    assert_matches_sql(history, stated_sql("growth_flags_history"), data_dir)
+
+
+def test_periods_are_rebuilt_only_for_late_rows(spark, tmp_path, output, monkeypatch):
+    feed, statement = "client_business_segment", stated_sql("business_segment_periods")
+    data_dir = write_inputs(tmp_path, {feed: [(1, month(1), "A"), (1, month(3), "A")]})
+    loads.business_segment_periods(spark, data_dir)
+
+    deliver(tmp_path, feed, [(1, month(4), "A"), (1, month(5), "B"), (2, month(5), "A")])
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "create", lambda *_: pytest.fail("rebuilt without late rows"))
+        assert_matches_sql(loads.business_segment_periods(spark, data_dir), statement, data_dir)
+
+    deliver(tmp_path, feed, [(1, month(2), "B")])
+    assert_matches_sql(loads.business_segment_periods(spark, data_dir), statement, data_dir)
 
 
 def test_a_snapshot_extends_closes_and_opens_periods_once(spark, tmp_path):
