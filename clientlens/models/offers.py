@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clientlens.functions.numbers import ratio, sum_or_zero
 from clientlens.operators.joins import broadcast_if_small, look_up, stack
 from clientlens.operators.periods import start_of_last_months
-from clientlens.operators.products import baskets, co_holdings, holdings
+from clientlens.operators.products import basket_kinds, baskets, co_holdings, holdings
 from clientlens.operators.ranking import numbered
 from clientlens.workspace import checkpointed
 
@@ -32,7 +32,7 @@ def split_holdings(revenue: DataFrame, months: int = 6) -> tuple[DataFrame, Data
 def next_offers(held: DataFrame, per_client: int = 3, personal: bool = True) -> DataFrame:
     """The best products that each client has never held; if not ``personal``, the most popular."""
     clients = checkpointed(baskets(held))
-    kinds = checkpointed(clients.groupBy("basket").agg(F.count("*").alias("clients")))
+    kinds = basket_kinds(clients)
     contents = kinds.withColumn("product_a", F.explode("basket"))
     holders = contents.groupBy(F.col("product_a").alias("product_id")).agg(
         F.sum("clients").alias("holders")

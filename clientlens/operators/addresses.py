@@ -1,4 +1,4 @@
-"""Client addresses: one per client, stand-ins for them, and client value by state."""
+"""Client addresses: one per client, stand-ins for them, what they give away, and value by state."""
 
 import hashlib
 
@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.functions.draws import draw_up_to
-from clientlens.functions.numbers import ratio
+from clientlens.functions.numbers import ratio, sum_or_zero
 from clientlens.functions.predicates import present
+from clientlens.operators.joins import stack
+from clientlens.operators.periods import on_date
 from clientlens.operators.ranking import magnitude_block, running_totals
-from clientlens.operators.timeline import clients_at_time_zero
+from clientlens.operators.segments import daily_business_segment
+from clientlens.operators.timeline import clients_at_time_zero, time_zero
+from clientlens.workspace import checkpointed
 
 STATE = "permanent_address_state_id"
 ZIP = "permanent_address_zip_id"
@@ -17,6 +21,13 @@ ZIP = "permanent_address_zip_id"
 # The highest state and ZIP ids; both start at 1.
 HIGHEST_IDS = {STATE: 50, ZIP: 42999}
 
+# What an outsider might know about a client whom they look for in the snapshot.
+KNOWN_FACTS = {
+    "state": [STATE],
+    "state_segment": [STATE, "business_segment_id"],
+    "state_segment_zip": [STATE, "business_segment_id", ZIP],
+}
+
 
 def client_addresses(master: DataFrame) -> DataFrame:
     """Per client, the dashboard's address beside the most recent complete record.
@@ -59,6 +70,28 @@ def with_masked_address(rows: DataFrame, salt: str) -> DataFrame:
     )
 
 
+def anonymity(clv: DataFrame, business: DataFrame, master: DataFrame, crowd: int = 5) -> DataFrame:
+    """Per set of ``KNOWN_FACTS``, how well the clients of time zero hide among their like.
+
+    A client is exposed if fewer than ``crowd`` clients, itself included, share those facts.
+    """
+    zero = time_zero(clv)
+    valued = on_date(clv, zero).select("client_id").distinct()
+    segments = daily_business_segment(on_date(business, zero))
+    clients = checkpointed(with_address(valued, master).join(segments, "client_id", "left"))
+    groups = stack(
+        clients.groupBy(*facts).count().select(F.lit(name).alias("known_facts"), "count")
+        for name, facts in KNOWN_FACTS.items()
+    )
+    size = F.col("count")
+    return groups.groupBy("known_facts").agg(
+        F.sum(size).alias("client_count"),
+        F.min(size).alias("smallest_group"),
+        F.count_if(size == 1).alias("unique_clients"),
+        sum_or_zero(F.when(size < crowd, size)).alias("exposed_clients"),
+    )
+
+
 def value_by_state(clv: DataFrame, master: DataFrame) -> DataFrame:
     """Clients at time zero and their total and exact median lifetime value, per state.
 

@@ -47,6 +47,14 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(computed) if computed.count() <= max_rows else computed
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by key to all shuffle partitions, before work that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave a small table in a single one.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def full_grid(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Each row under each label, for a report that also lists its empty cells.
 
@@ -67,9 +75,7 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
         lots = lots.withColumns(
             {"_copies": F.least(left - start, F.lit(size)), "_lot": F.col("_lot") + start}
         )
-    # With a stated number of tasks, Spark does not merge the lots because they are still small.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = lots.repartition(tasks, *rows.columns, "_lot")
+    spread = spread_out(lots, *rows.columns, "_lot")
     one_per_copy = F.explode(F.array_repeat(F.lit(0), left.cast("int")))
     return spread.withColumn("_copy", one_per_copy).select(*rows.columns)
 

@@ -4,7 +4,7 @@ A chain is a table of ``origin``, ``destination`` and a positive ``weight``. An
 scaled to add up to 1, and a state without weights keeps its clients.
 
 Chains are aggregates with a few dozen states as a rule. Where a limit is sought, the states are
-counted: up to ``MAX_DENSE_STATES`` a chain is solved as a matrix of at most 2 MB, and beyond that
+counted: up to ``MAX_DENSE_STATES`` a chain is solved as a matrix of at most 32 MB, and beyond that
 the same limit is reached by squaring the chain with joins.
 """
 
@@ -25,10 +25,10 @@ from clientlens.functions.kernels import (
     weight_matrix,
 )
 from clientlens.functions.predicates import present
-from clientlens.operators.joins import broadcast_if_small, full_grid, stack
+from clientlens.operators.joins import broadcast_if_small, full_grid, spread_out, stack
 from clientlens.workspace import checkpointed
 
-MAX_DENSE_STATES = 500
+MAX_DENSE_STATES = 2_000
 PAIR = ["origin", "destination"]
 
 
@@ -153,8 +153,8 @@ def long_run_shares(
         share = long_run_average(transition_chances(weights)).mean(axis=0)
         return pd.DataFrame({by: pairs[by].iloc[0], "state": known, "share": share})
 
-    key_type = dict(chains.dtypes)[by]
-    return chains.groupBy(by).applyInPandas(solve, f"{by} {key_type}, state int, share double")
+    schema = f"{by} {dict(chains.dtypes)[by]}, state int, share double"
+    return spread_out(chains, by).groupBy(by).applyInPandas(solve, schema)
 
 
 def _long_run_shares_by_joins(chains: DataFrame, default: DataFrame, by: str) -> DataFrame:

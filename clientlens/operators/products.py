@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clientlens.functions.dates import month_end, month_number
 from clientlens.functions.numbers import ratio
 from clientlens.functions.predicates import present
-from clientlens.operators.joins import full_grid, stack
+from clientlens.operators.joins import full_grid, spread_out, stack
 from clientlens.operators.periods import in_last_months, latest_month, on_date, with_empty_months
 from clientlens.operators.ranking import numbered
 from clientlens.operators.timeline import daily_valuations, time_zero
@@ -40,12 +40,18 @@ def baskets(held: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return held.groupBy(*by, "client_id").agg(basket)
 
 
+def basket_kinds(clients: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct basket of ``baskets`` once, with its number of ``clients``."""
+    kinds = clients.groupBy(*by, "basket").agg(F.count("*").alias("clients"))
+    return checkpointed(spread_out(kinds, *by, "basket"))
+
+
 def co_holdings(kinds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ordered pair of products held together: ``both_clients``, ``holders_a``, ``holders_b``.
 
-    ``kinds`` has each distinct ``basket`` once, with its number of ``clients``. Baskets that end in
-    the same products are merged further before anything is counted, so the work grows with the
-    variety of baskets and not with the clients, and one huge basket is shared among many tasks.
+    ``kinds`` are ``basket_kinds``. Baskets that end in the same products are merged further before
+    anything is counted, so the work grows with the variety of baskets and not with the clients, and
+    one huge basket is shared among many tasks.
     """
     size = F.size("basket")
     tails = (
@@ -135,9 +141,7 @@ def affinity(revenue: DataFrame) -> DataFrame:
     """Per month, the confidence and lift of each ordered pair of products held together."""
     month = "reporting_month"
     held = holdings(revenue).withColumn(month, F.last_day("reporting_date"))
-    kinds = checkpointed(
-        baskets(held, [month]).groupBy(month, "basket").agg(F.count("*").alias("clients"))
-    )
+    kinds = basket_kinds(baskets(held, [month]), [month])
     everyone = kinds.groupBy(month).agg(F.sum("clients").alias("everyone"))
     confidence = ratio("both_clients", "holders_a")
     pairs = co_holdings(kinds, [month]).join(everyone, month)

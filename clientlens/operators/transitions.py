@@ -1,8 +1,8 @@
-"""Moves between value cohorts: as modelled per campaign, as observed, and where they lead."""
+"""Moves between value cohorts: as modelled, as observed, and where they lead."""
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_number
@@ -23,8 +23,6 @@ from clientlens.workspace import checkpointed
 FROM = "clv_cohort_from"
 TO = "clv_cohort_to"
 
-NEGLIGIBLE_SHARE = 1e-9
-
 
 def mean_transitions(transitions: DataFrame) -> DataFrame:
     """The mean probability of each move without a campaign; the means are not rescaled."""
@@ -66,26 +64,6 @@ def observed_moves(clv: DataFrame, transitions: DataFrame) -> DataFrame:
     )
 
 
-def campaign_uplift(transitions: DataFrame, clv: DataFrame) -> DataFrame:
-    """The lifetime value that each campaign adds in one period, given the cohorts of time zero."""
-    cohorts = broadcast_if_small(
-        clients_at_time_zero(clv)
-        .where(present("clv_cohort", "clv"))
-        .groupBy("clv_cohort")
-        .agg(F.count("*").alias("clients"), exact_mean("clv").alias("mean_clv"))
-    )
-    shift = exact_mean(F.col("probability_after") - F.col("probability_before"))
-    gain = F.col("clients") * F.col("shift") * F.col("mean_clv")
-    return (
-        transitions.groupBy("campaign_id", FROM, TO)
-        .agg(shift.alias("shift"))
-        .join(cohorts.select(F.col("clv_cohort").alias(FROM), "clients"), FROM, "left")
-        .join(cohorts.select(F.col("clv_cohort").alias(TO), "mean_clv"), TO, "left")
-        .groupBy("campaign_id")
-        .agg(F.count(gain).alias("pair_count"), sum_or_zero(gain).alias("uplift"))
-    )
-
-
 def cohort_forecast(transitions: DataFrame, clv: DataFrame, steps: int = 12) -> DataFrame:
     """The expected size of each cohort at time zero and in each of the next periods."""
     sizes = (
@@ -99,26 +77,6 @@ def cohort_forecast(transitions: DataFrame, clv: DataFrame, steps: int = 12) ->
     )
 
 
-def campaign_steady_state(transitions: DataFrame) -> DataFrame:
-    """The mix of cohorts that each campaign leads to if it runs for ever.
-
-    Clients of a cohort that a campaign skips move as they do without any campaign.
-    """
-
-    def weight(probability: str) -> Column:
-        return exact_mean(F.when(F.col(probability) > 0, F.col(probability))).alias("weight")
-
-    moves = transitions.where(present(FROM, TO))
-    moves = moves.withColumnsRenamed(dict(zip((FROM, TO), markov.PAIR)))
-    shares = markov.long_run_shares(
-        chains=moves.groupBy("campaign_id", *markov.PAIR).agg(weight("probability_after")),
-        default=moves.groupBy(*markov.PAIR).agg(weight("probability_before")),
-        by="campaign_id",
-    )
-    share = F.when(F.col("share") < NEGLIGIBLE_SHARE, 0.0).otherwise(F.col("share"))
-    return shares.select("campaign_id", F.col("state").alias("clv_cohort"), share.alias("share"))
-
-
 def discounted_profit(
     transitions: DataFrame, clv: DataFrame, revenue: DataFrame, margin: Decimal, discount: Decimal
 ) -> DataFrame:

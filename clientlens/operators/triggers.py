@@ -11,7 +11,7 @@ from clientlens.functions.numbers import ratio, sum_or_zero
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import as_of, look_up, stack
 from clientlens.operators.periods import latest_month
-from clientlens.operators.revenue import monthly_totals
+from clientlens.operators.revenue import attributable, monthly_totals
 
 LATE_AFTER_HOURS = 24
 EPISODE_GAP_HOURS = 48
@@ -64,24 +64,27 @@ def funnel(triggers: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def _cases(triggers: DataFrame) -> DataFrame:
+    """The distinct clients, trigger types and months (as the number ``fired``) that go together."""
+    fired = month_number(utc_day("triggered_at")).alias("fired")
+    usable = triggers.where(present("client_id", "trigger_type", "triggered_at"))
+    return usable.select("client_id", "trigger_type", fired).distinct()
+
+
 def revenue_impact(triggers: DataFrame, revenue: DataFrame, months: int = 3) -> DataFrame:
     """Per trigger type, clients' revenue in the months before and after the month it fired in.
 
     Triggers too recent to have all their later months are left out.
     """
-    case = ["client_id", "trigger_type", "fired"]
     offsets = [offset for offset in range(-months, months + 1) if offset]
     is_before = F.col("offset") < 0
     return (
-        triggers.where(present("client_id", "trigger_type", "triggered_at"))
-        .withColumn("fired", month_number(utc_day("triggered_at")))
+        _cases(triggers)
         .where(F.col("fired") <= latest_month(revenue) - months)
-        .select(*case)
-        .distinct()
         .withColumn("offset", F.explode(F.lit(offsets)))
         .withColumn("month", F.col("fired") + F.col("offset"))
         .join(monthly_totals(revenue), ["client_id", "month"], "left")
-        .groupBy(*case)
+        .groupBy("client_id", "trigger_type", "fired")
         .agg(
             sum_or_zero(F.when(is_before, F.col("cents"))).alias("before"),
             sum_or_zero(F.when(~is_before, F.col("cents"))).alias("after"),
@@ -96,6 +99,42 @@ def revenue_impact(triggers: DataFrame, revenue: DataFrame, months: int = 3) ->
     )
 
 
+def effect_vs_controls(triggers: DataFrame, revenue: DataFrame, months: int = 3) -> DataFrame:
+    """Per trigger type, how revenue changed around it beyond the change of comparable clients.
+
+    A plain before and after also holds the season and the drift of large and small clients. So a
+    client with revenue in the trigger's month is matched with all those that had no trigger then
+    and a similar revenue before. Only the means of these groups are compared, never two clients.
+    """
+    history = Window.partitionBy("client_id").orderBy("month")
+    before = F.coalesce(F.sum("cents").over(history.rangeBetween(-months, -1)), F.lit(0))
+    after = F.coalesce(F.sum("cents").over(history.rangeBetween(1, months)), F.lit(0))
+    # Amounts with as many binary digits differ by less than a factor of two.
+    size = F.signum("before") * F.length(F.bin(F.abs("before")))
+    is_control = F.col("trigger_type").isNull()
+    usual = F.max(F.when(is_control, ratio("change", "clients")))
+    matched = sum_or_zero(F.when(present("usual"), F.col("clients")))
+    matched_change = F.sum(F.when(present("usual"), F.col("change")))
+    return (
+        monthly_totals(revenue)
+        .withColumns({"fired": F.col("month"), "before": before, "after": after})
+        .where(F.col("fired") <= latest_month(attributable(revenue)) - months)
+        .join(_cases(triggers), ["client_id", "fired"], "left")
+        .groupBy("fired", size.alias("size"), "trigger_type")
+        .agg(F.count("*").alias("clients"), F.sum(F.col("after") - F.col("before")).alias("change"))
+        .withColumn("usual", usual.over(Window.partitionBy("fired", "size")))
+        .where(~is_control)
+        .groupBy("trigger_type")
+        .agg(
+            F.sum("clients").alias("case_count"),
+            matched.alias("matched_cases"),
+            ratio(matched_change, matched * 100).alias("avg_change"),
+            ratio(F.sum(F.col("usual") * F.col("clients")), matched * 100).alias("control_change"),
+        )
+        .withColumn("effect", F.col("avg_change") - F.col("control_change"))
+    )
+
+
 def daily_counts(triggers: DataFrame) -> DataFrame:
     """Triggers, clients and late triggers per day and type; late means that no row came in time."""
     delay = F.unix_micros("published_at") - F.unix_micros("triggered_at")

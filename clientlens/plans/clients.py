@@ -69,3 +69,9 @@ def trigger_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue in the quarter before and after each type of trigger."""
     job = Job(spark, data_dir)
     return triggers.revenue_impact(job["trigger_data"], job["client_revenue"])
+
+
+def trigger_effect_vs_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in revenue after each type of trigger, less that of similar clients without."""
+    job = Job(spark, data_dir)
+    return triggers.effect_vs_controls(job["trigger_data"], job["client_revenue"])

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clientlens.errors import LoadError
-from clientlens.operators import audit, feeds, quality
+from clientlens.operators import addresses, audit, feeds, quality
 from clientlens.operators.joins import stack
 from clientlens.plans import dashboard
 from clientlens.plans.context import Job
@@ -42,6 +42,13 @@ def revenue_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.arrival_lag(Job(spark, data_dir)["client_revenue"])
 
 
+def snapshot_anonymity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients their real address would single out, to decide whether to mask it."""
+    job = Job(spark, data_dir)
+    tables = (job["clv_projection"], job["client_business_segment"], job["client_master"])
+    return addresses.anonymity(*tables)
+
+
 def dashboard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the published dashboard tables against each other and against the revenue input.
 

@@ -1,20 +1,4 @@
-WITH cohorts AS (
-    SELECT clv_cohort, count(*) AS clients, sum(clv)::DOUBLE / count(*) AS mean_clv
-    FROM valued_clients
-    WHERE clv_cohort IS NOT NULL AND clv IS NOT NULL
-    GROUP BY ALL
-),
-gains AS (
-    SELECT
-        campaign_id,
-        origin.clients * avg(probability_after - probability_before) * target.mean_clv AS gain
-    FROM campaign_transition
-    JOIN cohorts AS origin ON origin.clv_cohort = clv_cohort_from
-    JOIN cohorts AS target ON target.clv_cohort = clv_cohort_to
-    WHERE probability_before IS NOT NULL AND probability_after IS NOT NULL
-    GROUP BY campaign_id, clv_cohort_from, clv_cohort_to, origin.clients, target.mean_clv
-)
-SELECT campaign_id, count(gain) AS pair_count, coalesce(sum(gain), 0) AS uplift
+SELECT campaign_id, count(gain) AS pair_count, coalesce(sum(clients * gain), 0) AS uplift
 FROM (SELECT DISTINCT campaign_id FROM campaign_transition)
-LEFT JOIN gains USING (campaign_id)
+LEFT JOIN campaign_gains USING (campaign_id)
 GROUP BY campaign_id

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.operators import cohorts, timeline, transitions
+from clientlens.operators import campaigns, cohorts, timeline, transitions
 from clientlens.operators.segments import behavioral_segments
 from clientlens.plans.context import Job
 
@@ -91,12 +91,18 @@ def cohort_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_value_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime value that one period of each campaign adds."""
     job = Job(spark, data_dir)
-    return transitions.campaign_uplift(job["campaign_transition"], job["clv_projection"])
+    return campaigns.uplift(job["campaign_transition"], job["clv_projection"])
+
+
+def best_campaigns_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three campaigns that would add the most value for the clients of each cohort."""
+    job = Job(spark, data_dir)
+    return campaigns.best_by_cohort(job["campaign_transition"], job["clv_projection"])
 
 
 def campaign_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort shares that each campaign settles at in the long run."""
-    return transitions.campaign_steady_state(Job(spark, data_dir)["campaign_transition"])
+    return campaigns.steady_state(Job(spark, data_dir)["campaign_transition"])
 
 
 def client_discounted_profit(spark: SparkSession, data_dir: str) -> DataFrame:

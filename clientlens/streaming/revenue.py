@@ -66,7 +66,8 @@ def flags_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTabl
 
 
 def _updated_flags(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    rows = stack([stored.select("client_id", F.inline("periods")), totals])
+    # Both sides are totals already, so one shuffle by client can serve the sum and the flags.
+    rows = stack([stored.select("client_id", F.inline("periods")), totals]).repartition("client_id")
     return newest_growth_flags(rows.groupBy(*CLIENT_DAY).agg(F.sum("cents").alias("cents")))
 
 

@@ -24,14 +24,18 @@ def each_journaled_batch(
     table: StoredTable,
     merge: Callable[[DataFrame, str, Journal], None],
 ) -> DataStreamWriter:
-    """``each_batch`` of the rows that have a time, with a journal that already holds the batch."""
+    """``each_batch`` with a journal that already holds the batch.
+
+    Rows without a time are left out, and so are a batch's exact repeats.
+    """
     journal = Journal(table.spark, f"{table.path}_journal", stream.schema, happened_at)
 
     def record_and_merge(batch: DataFrame, name: str) -> None:
-        with persisted(batch):
-            if not batch.isEmpty():
-                journal.record(batch, name)
-                merge(batch, name, journal)
+        rows = batch.distinct()
+        with persisted(rows):
+            if not rows.isEmpty():
+                journal.record(rows, name)
+                merge(rows, name, journal)
 
     return each_batch(stream.where(happened_at.isNotNull()), table, record_and_merge)
 

@@ -29,8 +29,9 @@ def _two_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     both_dates = F.stack(F.lit(2), "reporting_date", "score", "previous_date", "previous_score")
     known = stored.select(*KEY, both_dates.alias("reporting_date", "score"))
     newest_first = Window.partitionBy(*KEY).orderBy(F.desc("reporting_date"))
+    scores = arrived.unionByName(known.where(present("reporting_date")))
     return (
-        _daily(arrived.unionByName(known.where(present("reporting_date"))))
+        _daily(scores.repartition(*KEY))
         .withColumns(
             {
                 "previous_date": F.lead("reporting_date").over(newest_first),
