@@ -1,7 +1,7 @@
 """Running totals and positions over groups that are too large for one task.
 
 A window sorts its whole group in one task. Here the group is cut into blocks that follow the order,
-each block gets a window of its own, and only the blocks' totals are added up in one place.
+each block is sorted on its own, and only the blocks' totals are added up in one place.
 """
 
 from collections.abc import Mapping, Sequence
@@ -66,9 +66,18 @@ def magnitude_block(amount: Column) -> Column:
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``rows_before`` (the position from 0) and ``rows_total`` under any order without ties.
 
-    The blocks are sampled ranges of the order. They are checkpointed, since sampling them a second
-    time could cut them differently.
+    The blocks are sampled ranges of the order, one per shuffle partition, each numbered as it is
+    sorted. They are checkpointed, since sampling them a second time could cut them differently.
     """
-    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    counted = running_totals(checkpointed(ranges), {"rows": F.lit(1)}, order, F.col("_range"))
-    return counted.drop("_range")
+    ranges = checkpointed(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    extents = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    shifts, total = [0] * (1 + max((number for number, _, _ in extents), default=0)), 0
+    for number, first_id, size in sorted(extents):
+        shifts[number], total = total - first_id, total + size
+    position = F.col("_id") + F.get(F.lit(shifts), "_range")
+    counts = {"rows_before": position, "rows_total": F.lit(total).cast("bigint")}
+    return ranges.withColumns(counts).drop("_range", "_id")

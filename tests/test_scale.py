@@ -1,6 +1,7 @@
 """What the plans must look like for the jobs to work on very large and very uneven tables."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from tests.support.tables import deliver, month, write_inputs
 
 HOT_CLIENT = 0
 
+# Keeps the hot client's valuations distinct, so that no aggregation can shrink them.
+CLV_STEP = 7919
+
 
 def plan_of(rows, capsys):
     """The physical plan as it was finally run."""
@@ -28,13 +32,13 @@ def skewed_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("skewed")
     for start in range(0, 24_000, 6_000):
         owners = [(n, n if n % 3 else HOT_CLIENT) for n in range(start, start + 6_000)]
+        valuations = [(owner, month(1), 1, n * CLV_STEP, "Historical") for n, owner in owners]
         tables = {
             "client_revenue": [(owner, month(1), f"P{owner % 3}", n) for n, owner in owners],
             "product_dict": [(f"P{n}", "Loan") for n in range(3)],
             "client_business_segment": [(owner, month(1), "SME") for _, owner in owners],
             "segmentation_score": [(1, owner, month(1), 0) for _, owner in owners],
-            "clv_projection": [(owner, month(1), 1, n * 7919, "Historical") for n, owner in owners]
-            + [(1, month(2), 1, 0, "Future")],
+            "clv_projection": [*valuations, (1, month(2), 1, 0, "Future")],
             "scored_data": [(1, 2, owner, month(1), n / 10**5) for n, owner in owners],
         }
         for table, rows in tables.items():
@@ -53,7 +57,15 @@ def as_if_large(set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
 
 
+def snapshot_of(job, valuations, booked):
+    _, business, behavioral = job.timeline_inputs()
+    masked = partial(with_masked_address, salt="salt")
+    segments = (business.distinct(), behavioral.distinct())
+    return snapshot.client_snapshot(valuations, *segments, booked, masked, indicators={})
+
+
 HOT_JOINS = {
+    "snapshot": lambda job: snapshot_of(job, job["clv_projection"], job["client_revenue"].limit(3)),
     "timeline": lambda job: timeline.clv_timeline(*job.timeline_inputs()),
     "churn history": lambda job: churn.churn_scores(job.churn_history()),
     "product names": lambda job: revenue.named_revenue(job["client_revenue"], job["product_dict"]),
@@ -68,15 +80,8 @@ def test_a_hot_key_is_split_over_several_tasks(spark, skewed_dir, as_if_large, c
 def test_the_largest_clients_snapshot_rows_are_made_by_many_tasks(spark, skewed_dir, set_conf):
     set_conf("spark.sql.shuffle.partitions", 8)
     job = Job(spark, skewed_dir)
-    clv, business, behavioral = job.timeline_inputs()
-    rows = snapshot.client_snapshot(
-        clv.where(F.col("current_clv") < 30 * 7919),
-        business.distinct(),
-        behavioral.distinct(),
-        job["client_revenue"],
-        lambda clients: with_masked_address(clients, "salt"),
-        indicators={},
-    )
+    thirty_valuations = job["clv_projection"].where(F.col("current_clv") < 30 * CLV_STEP)
+    rows = snapshot_of(job, thirty_valuations, job["client_revenue"])
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 10 * 8_000 + 20
     assert max(sizes) < sum(sizes) / 4
@@ -88,6 +93,12 @@ def test_all_growth_flags_take_one_sort_and_no_join(spark, awkward_dir, capsys):
     assert plan.rindex("partial_sum") > plan.rindex("Exchange")
 
 
+def test_the_profit_cube_shuffles_no_subtotals_of_clients(spark, awkward_dir, capsys):
+    plan = plan_of(JOBS["profit_by_year_product_segment"](spark, awkward_dir), capsys)
+    after_subtotals = plan[: plan.index("Generate")]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", after_subtotals) == ["total_level"]
+
+
 def test_a_part_of_the_timeline_narrows_all_three_scans(spark, small_dir, set_conf, capsys):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(JOBS["clv_future"](spark, small_dir), capsys)
