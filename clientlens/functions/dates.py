@@ -26,6 +26,7 @@ def time_slot(micros: Column, width: int) -> Column:
 
 
 def utc_day(moment: Column | str) -> Column:
+    """The instant's date in UTC."""
     return F.date_from_unix_date(time_slot(F.unix_micros(moment), MICROS_PER_DAY).cast("int"))
 
 

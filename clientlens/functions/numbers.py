@@ -24,6 +24,7 @@ def to_cents(amount: Column | str) -> Column:
 
 
 def from_cents(cents: Column | str) -> Column:
+    """The double nearest to the amount."""
     return _column(cents) / 100
 
 

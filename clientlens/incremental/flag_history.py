@@ -31,6 +31,7 @@ SCHEMA = (
 
 
 def history_table(spark: SparkSession, folder: Folder) -> StoredTable:
+    """One row per client and date, in folders by month."""
     layout = Layout.by_month("reporting_month", "reporting_date")
     return StoredTable(spark, folder.path("growth_flag_history"), SCHEMA, layout)
 

@@ -21,6 +21,7 @@ SCHEMA = "client_id bigint, reporting_date date, cents bigint, row_count bigint,
 
 
 def totals_table(spark: SparkSession, folder: Folder) -> StoredTable:
+    """One row per client and date; ``delivered`` counts the rows that came after the stock."""
     layout = Layout.by_month("reporting_month", "reporting_date")
     return StoredTable(spark, folder.path("revenue_totals"), SCHEMA, layout)
 

@@ -23,6 +23,7 @@ SCHEMA = (
 
 
 def periods_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTable:
+    """One row per client and period; ``last_seen`` is the period's newest recorded date."""
     path = folder.path("business_segment_periods")
     return StoredTable(spark, path, SCHEMA, Layout.by_client(buckets))
 
@@ -65,6 +66,7 @@ def extend_periods(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def merge_snapshot(table: StoredTable, name: str, snapshot: DataFrame) -> None:
+    """``extend_periods`` in the stored table, once per ``name``."""
     table.merge(name, lambda: extend_periods(table.read(partitions_of=snapshot), snapshot))
 
 

@@ -42,6 +42,7 @@ def _balance(rule: str, left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 
 def product_revenue_equals_input(product_revenue: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Every date and product has as many rows and as much revenue as in the input."""
     booked = revenue.withColumnRenamed("product_id", "product")
     keys = ["reporting_date", "product"]
     return _balance("product_revenue_equals_input", product_revenue, booked, keys)
@@ -55,6 +56,7 @@ def growth_flags_cover_latest_revenue(flags: DataFrame, product_revenue: DataFra
 
 
 def churn_flags_pair_with_scores(flags: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every client and date has as many flags as scores."""
     return _balance("churn_flags_pair_with_scores", flags, scores, CLIENT_DAY)
 
 
@@ -66,6 +68,7 @@ def snapshot_agrees_with_timeline(snapshot: DataFrame, timeline: DataFrame) -> D
 
 
 def snapshot_marks_one_product(snapshot: DataFrame) -> DataFrame:
+    """No snapshot row has more than one indicator set."""
     indicators = [name for name in snapshot.columns if name.startswith(INDICATOR_PREFIX)]
     marks = F.size(F.array_remove(F.array(F.lit(0), *indicators), 0))
     return _verdict("snapshot_marks_one_product", snapshot, marks > 1)

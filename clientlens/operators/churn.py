@@ -21,6 +21,7 @@ def has_valid_score() -> Column:
 
 
 def has_outcome() -> Column:
+    """It is known whether the client lapsed after the scoring date."""
     return F.col("flag").isin(0, 1)
 
 

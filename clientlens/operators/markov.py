@@ -33,6 +33,7 @@ PAIR = ["origin", "destination"]
 
 
 def states_of(chain: DataFrame) -> DataFrame:
+    """Both ends of every move as ``state``, repeats included."""
     return chain.select(F.explode(F.array(*PAIR)).alias("state"))
 
 

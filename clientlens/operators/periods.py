@@ -37,6 +37,7 @@ def start_of_last_months(rows: DataFrame, months: int) -> Column:
 
 
 def in_last_months(rows: DataFrame, months: int) -> DataFrame:
+    """The rows of the ``months`` calendar months that end with their latest one."""
     return rows.where(F.col("reporting_date") >= start_of_last_months(rows, months))
 
 

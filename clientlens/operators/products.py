@@ -31,6 +31,7 @@ def holdings(revenue: DataFrame) -> DataFrame:
 
 
 def booked_products(revenue: DataFrame) -> DataFrame:
+    """The distinct products of any revenue row, also of one without client or date."""
     return revenue.where(present("product_id")).select("product_id").distinct()
 
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,16 @@ from clientlens.sources.schemas import SCHEMAS, ddl
 # Spark's error condition for a folder that exists but holds no files.
 NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
+# By default a stream ignores a new file that is stamped a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class Inputs:
     """The input tables, by name: ``inputs["client_revenue"]``.
 
     A table is the file or folder ``<data_dir>/<name>.parquet``, unless ``locations`` names another.
-    Spark reads a declared column that the files lack as nulls, so a table's files are held against
-    its declared schema before it is handed out. Extra columns are allowed.
+    Spark reads a declared column that the files lack as nulls, so one of a table's files is held
+    against its declared schema before it is handed out. Extra columns are allowed.
     """
 
     def __init__(
@@ -41,17 +45,15 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         """The table with its declared schema. Its files are listed once: a run sees one state."""
         if table not in self._opened:
-            self._check_schema(table)
-            rows = self.spark.read.schema(ddl(table)).parquet(self.location(table))
-            self._opened[table] = rows.select(*SCHEMAS[table])
+            self._open(table, every_file=False)
         return self._opened[table]
 
     def open_all(self, tables: Iterable[str] = SCHEMAS) -> None:
-        """Open the tables, or raise one error that lists what is wrong with any of them."""
+        """Open the tables after checking every file, or raise one error that lists all faults."""
 
         def problem(table: str) -> str | None:
             try:
-                self[table]
+                self._open(table, every_file=True)
             except InputError as error:
                 return str(error)
             return None
@@ -60,18 +62,20 @@ class Inputs:
         if problems:
             raise InputError("; ".join(problems))
 
-    def as_delivered(self, table: str) -> DataFrame:
-        """The table with whatever columns its files have."""
+    def as_delivered(self, table: str, every_file: bool = True) -> DataFrame:
+        """The table with whatever columns its files have, going by all of them or by just one."""
         try:
-            return self.spark.read.parquet(self.location(table))
+            return self.spark.read.parquet(self.location(table), mergeSchema=every_file)
         except AnalysisException as error:
-            reason = error.getCondition()
-            raise InputError(f"{table}: cannot read {self.location(table)} ({reason})") from error
+            reason, cause = error.getCondition(), error
+        except Py4JJavaError as error:
+            reason, cause = error.java_exception.getMessage().splitlines()[0], error
+        raise InputError(f"{table}: cannot read {self.location(table)} ({reason})") from cause
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's present and future files, as a stream. Its folder may still be empty."""
         try:
-            self._check_schema(table)
+            self._check_schema(table, every_file=False)
         except InputError as error:
             if NO_FILES not in str(error):
                 raise
@@ -79,7 +83,7 @@ class Inputs:
         if files.is_file(self.spark, path):
             # A file stream refuses a single file, but takes a pattern that matches only that one.
             path = re.sub(r"([^/]+)$", r"{\1}", path)
-        reader = self.spark.readStream.schema(ddl(table))
+        reader = self.spark.readStream.schema(ddl(table)).option("maxFileAge", ANY_FILE_AGE)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def create_views(self) -> None:
@@ -88,8 +92,14 @@ class Inputs:
         for table in SCHEMAS:
             self[table].createOrReplaceTempView(table)
 
-    def _check_schema(self, table: str) -> None:
-        delivered = {name.lower(): kind for name, kind in self.as_delivered(table).dtypes}
+    def _open(self, table: str, every_file: bool) -> None:
+        self._check_schema(table, every_file)
+        rows = self.spark.read.schema(ddl(table)).parquet(self.location(table))
+        self._opened[table] = rows.select(*SCHEMAS[table])
+
+    def _check_schema(self, table: str, every_file: bool) -> None:
+        columns = self.as_delivered(table, every_file).dtypes
+        delivered = {name.lower(): kind for name, kind in columns}
         problems = [
             f"{table}.{column}: expected {kind}, found {delivered.get(column, 'no such column')}"
             for column, kind in SCHEMAS[table].items()

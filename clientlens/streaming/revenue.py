@@ -19,7 +19,7 @@ from clientlens.operators.revenue import (
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.sources.schemas import CLIENT_DAY
-from clientlens.streaming.runner import each_batch
+from clientlens.streaming.runner import each_batch, resumable
 
 PRODUCT_REVENUE_TABLE = "live_product_revenue"
 PRODUCT_REVENUE_SCHEMA = (
@@ -44,8 +44,7 @@ def append_product_revenue(
     labelled = with_outcome(with_product_name(revenue, dictionary))
     rows = product_revenue(labelled, margin, "product_name", "outcome")
     path = folder.path(PRODUCT_REVENUE_TABLE)
-    writer = rows.writeStream.format("parquet").partitionBy("outcome")
-    return writer.options(path=path, checkpointLocation=f"{path}_checkpoint")
+    return resumable(rows, path).format("parquet").partitionBy("outcome").option("path", path)
 
 
 def _appended(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -53,14 +52,17 @@ def _appended(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def accepted_revenue(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The committed rows that have a client and a date."""
     return _appended(spark, folder).where(F.col("outcome") == ACCEPTED).drop("outcome")
 
 
 def quarantined_revenue(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The other committed rows, with the reason as ``outcome``."""
     return _appended(spark, folder).where(F.col("outcome") != ACCEPTED)
 
 
 def flags_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTable:
+    """One row per client: its newest flags, and the ``periods`` needed to update them."""
     path = folder.path("live_growth_flags")
     return StoredTable(spark, path, FLAGS_SCHEMA, Layout.by_client(buckets))
 

@@ -5,16 +5,29 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from clientlens import files
+from clientlens.errors import SettingError
 from clientlens.sinks.stored_table import StoredTable
 from clientlens.streaming.journal import Journal
 from clientlens.workspace import persisted
 
 
+def resumable(stream: DataFrame, table_path: str) -> DataStreamWriter:
+    """A writer whose checkpoint lies beside the table that it fills.
+
+    A new checkpoint counts batches from zero, and an older table would skip them as already taken.
+    """
+    spark, checkpoint = stream.sparkSession, f"{table_path}_checkpoint"
+    if files.exists(spark, table_path) and not files.exists(spark, checkpoint):
+        raise SettingError(f"{checkpoint} is missing: restore it or choose a new output folder")
+    return stream.writeStream.option("checkpointLocation", checkpoint)
+
+
 def each_batch(
     stream: DataFrame, table: StoredTable, merge: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """Call ``merge`` with each micro-batch and its name, which is the same on a replay."""
-    writer = stream.writeStream.option("checkpointLocation", f"{table.path}_checkpoint")
+    writer = resumable(stream, table.path)
     return writer.foreachBatch(lambda batch, number: merge(batch, f"batch-{number}"))
 
 

@@ -18,6 +18,7 @@ SCHEMA = (
 
 
 def scores_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTable:
+    """One row per sample, model and client, with the scores of its two newest dates."""
     return StoredTable(spark, folder.path("live_churn_scores"), SCHEMA, Layout.by_client(buckets))
 
 

@@ -30,16 +30,19 @@ RESPONSES_SCHEMA = (
 
 
 def counts_table(spark: SparkSession, folder: Folder) -> StoredTable:
+    """One row per day and trigger type."""
     layout = Layout.by_month("trigger_month", "trigger_day")
     return StoredTable(spark, folder.path("live_trigger_counts"), COUNTS_SCHEMA, layout)
 
 
 def episodes_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTable:
+    """One row per client and episode."""
     layout = Layout.by_client(buckets)
     return StoredTable(spark, folder.path("live_trigger_episodes"), EPISODES_SCHEMA, layout)
 
 
 def responses_table(spark: SparkSession, folder: Folder) -> StoredTable:
+    """One row per trigger and firing time."""
     layout = Layout.by_month("trigger_month", utc_day("triggered_at"))
     return StoredTable(spark, folder.path("live_trigger_responses"), RESPONSES_SCHEMA, layout)
 

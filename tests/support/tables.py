@@ -57,11 +57,13 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Sequence] = ()) -> Dat
     return spark.createDataFrame(arrow_table(table, rows))
 
 
-def deliver(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
+def deliver(folder: Path, table: str, rows: Iterable[Sequence]) -> Path:
     """Add one file to an input."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"{len(list(path.iterdir())):04}.parquet")
+    file = path / f"{len(list(path.iterdir())):04}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    return file
 
 
 def write_inputs(folder: Path, rows: Mapping[str, Iterable[Sequence]]) -> str:

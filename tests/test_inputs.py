@@ -10,6 +10,7 @@ from clientlens.plans.context import Job
 from clientlens.plans.statements import stated_sql
 from clientlens.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.tables import deliver
 
 
 def test_one_error_lists_every_problem(spark, tmp_path):
@@ -21,6 +22,18 @@ def test_one_error_lists_every_problem(spark, tmp_path):
     assert "client_master: cannot read" in str(raised.value)
 
 
+@pytest.mark.parametrize("fault", ["wrong type", "cut short"])
+def test_one_bad_file_among_good_ones_is_found(spark, tmp_path, fault):
+    _, second, _ = (deliver(tmp_path, "product_dict", [("A", "Loan")]) for _ in range(3))
+    if fault == "wrong type":
+        pq.write_table(pa.table({"product_id": [1], "product_name": ["Loan"]}), second)
+    else:
+        # The damage is made up for the test.
+        second.write_bytes(second.read_bytes()[:100])
+    with pytest.raises(InputError, match="product_dict: cannot read"):
+        Inputs(spark, str(tmp_path)).open_all(["product_dict"])
+
+
 def test_an_input_may_lie_elsewhere_and_have_extra_columns(spark, tmp_path, configure):
     delivered = pa.table({"extra": [1], "PRODUCT_NAME": ["Loan"], "product_id": ["A"]})
     pq.write_table(delivered, tmp_path / "catalogue")

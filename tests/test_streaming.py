@@ -1,9 +1,12 @@
 """The streams, fed in pieces, out of order and with stops in between."""
 
+import os
 import random
+import shutil
 
 import pytest
 
+from clientlens.errors import SettingError
 from clientlens.plans import streams
 from clientlens.plans.catalog import JOBS
 from clientlens.plans.statements import stated_sql
@@ -46,6 +49,22 @@ def test_batches_order_and_stops_make_no_difference(spark, awkward, tmp_path, ou
     assert_matches_sql(JOBS[name](spark, data_dir), stated_sql(name), data_dir)
 
 
+def test_a_file_that_turns_up_with_an_old_time_stamp_is_not_ignored(spark, tmp_path, output):
+    data_dir = write_inputs(tmp_path, {"client_revenue": [(1, month(2), "A", 10)]})
+    streams.stream_product_revenue(spark, data_dir)
+    late_file = deliver(tmp_path, "client_revenue", [(2, month(1), "A", 10)])
+    os.utime(late_file, (hour(0).timestamp(), hour(0).timestamp()))
+    assert_rows(streams.stream_product_revenue(spark, data_dir).select("client_id"), [(1,), (2,)])
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, awkward_dir, tmp_path, output, configure):
+    streams.stream_latest_churn_score(spark, awkward_dir)
+    shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("*_checkpoint"))
+    configure(output=tmp_path / "copy")
+    with pytest.raises(SettingError, match="_checkpoint is missing"):
+        streams.stream_latest_churn_score(spark, awkward_dir)
+
+
 def test_revenue_without_client_or_date_goes_to_quarantine(spark, tmp_path, output):
     rows = [(1, month(1), "A", 10), (None, None, "A", 20), (1, None, "A", 30)]
     data_dir = write_inputs(tmp_path, {"client_revenue": rows})
