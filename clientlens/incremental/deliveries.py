@@ -1,43 +1,69 @@
-"""Knowing which revenue rows a stored table already holds.
+"""Finding the revenue rows that a stored table does not hold yet.
 
-Each change is named after the latest ``loaded_at`` that it covers, in microseconds. The rows loaded
-after the greatest such name are the ones still to be merged.
+Each change is named after how far it takes the table: the latest ``loaded_at`` in microseconds, and
+the number of input rows up to then. Later rows are still to be merged. Rows lie in order of
+arrival, so looking for them skips the older files, and counting all rows reads no column.
 """
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.errors import LoadError
-from clientlens.functions.numbers import sum_or_zero
+from clientlens.functions.dates import last_instant_before, utc_month
 from clientlens.sinks.stored_table import StoredTable
 
-PREFIX = "loaded-until-"
 
+@dataclass(frozen=True, order=True)
+class Progress:
+    rows: int = 0
+    until: int | None = None
 
-def delivery_name(until: int) -> str:
-    return f"{PREFIX}{until}"
+    @classmethod
+    def of(cls, table: StoredTable) -> "Progress":
+        reached = (cls(*map(int, name.split("-rows-until-"))) for name in table.applied_changes())
+        return max(reached, default=cls())
 
+    @property
+    def name(self) -> str:
+        return f"{self.rows}-rows-until-{self.until}"
 
-def merged_until(table: StoredTable) -> int | None:
-    """The instant up to which loads are in the table; None if it does not exist yet."""
-    return max((int(name.removeprefix(PREFIX)) for name in table.applied_changes()), default=None)
 
+@dataclass(frozen=True)
+class Delivery:
+    """Rows to merge under a name. The stock is what was loaded before the cutoff."""
 
-def loaded_by(until: int | None) -> Column:
-    """The row was loaded at or before the instant; with None, no row was."""
-    return F.lit(False) if until is None else F.col("loaded_at") <= F.timestamp_micros(F.lit(until))
+    name: str
+    rows: DataFrame
+    is_stock: bool
 
 
-def extent() -> list[Column]:
-    """The aggregates that describe a delivery: the instant ``until`` and its ``rows``."""
-    return [F.unix_micros(F.max("loaded_at")).alias("until"), F.count("*").alias("rows")]
+def _loaded_by(until: int | None) -> Column:
+    return F.lit(False) if until is None else F.col("loaded_at") <= F.timestamp_micros(F.lit(until))
 
 
-def require_rows(table: StoredTable, expected: int) -> None:
-    """Fail unless the table's ``row_count`` adds up to the input's.
+def pending(table: StoredTable, revenue: DataFrame, cutoff: date, monthly: bool) -> list[Delivery]:
+    """What is not merged yet, in order: any stock, then the rest as a whole or by UTC month.
 
-    Otherwise a row that turns up with a ``loaded_at`` before the last merge would go unnoticed.
+    Fails if the input has gained or lost rows in the part that is merged already.
     """
-    stored = table.read().agg(sum_or_zero("row_count")).first()[0]
-    if stored != expected:
-        raise LoadError(f"{table.path} totals {stored} revenue rows, but the input has {expected}")
+    done, is_stock = Progress.of(table), _loaded_by(last_instant_before(cutoff))
+    month = F.when(~is_stock & F.lit(monthly), utc_month("loaded_at"))
+    loads = (
+        revenue.where(~_loaded_by(done.until))
+        .groupBy(is_stock.alias("is_stock"), month)
+        .agg(F.unix_micros(F.max("loaded_at")).alias("until"), F.count("*").alias("rows"))
+        .collect()
+    )
+    older = revenue.count() - sum(load.rows for load in loads)
+    if older != done.rows:
+        raise LoadError(f"{table.path} rests on {done.rows} revenue rows, which are now {older}")
+
+    deliveries = []
+    for load in sorted(loads, key=lambda load: load.until):
+        rows = revenue.where(_loaded_by(load.until) & ~_loaded_by(done.until))
+        done = Progress(done.rows + load.rows, load.until)
+        deliveries.append(Delivery(done.name, rows, load.is_stock))
+    return deliveries

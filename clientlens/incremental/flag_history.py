@@ -9,8 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.functions.dates import last_instant_before
-from clientlens.incremental import deliveries
+from clientlens.incremental.deliveries import Progress, pending
 from clientlens.operators.growth import HORIZONS, flag_name, growth_flags
 from clientlens.operators.joins import stack
 from clientlens.operators.periods import earliest_date
@@ -20,11 +19,10 @@ from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.sources.schemas import CLIENT_DAY
 from clientlens.workspace import checkpointed
 
-TOTALS = ["cents", "row_count"]
 FLAGS = [flag_name(horizon) for horizon in HORIZONS]
 OLD_FLAGS = [f"old_{flag}" for flag in FLAGS]
 SCHEMA = (
-    "client_id bigint, reporting_date date, sum_revenue double, cents bigint, row_count bigint, "
+    "client_id bigint, reporting_date date, sum_revenue double, cents bigint, "
     + "".join(f"{flag} int, " for flag in FLAGS + OLD_FLAGS)
     + "restatement string"
 )
@@ -40,7 +38,7 @@ def store_history(table: StoredTable, name: str, revenue: DataFrame) -> None:
     """Start the table afresh with the flags of these rows."""
     never_restated = {flag: F.lit(None).cast("int") for flag in OLD_FLAGS}
     never_restated["restatement"] = F.lit(None).cast("string")
-    flags = growth_flags(daily_totals(revenue), carried=TOTALS)
+    flags = growth_flags(daily_totals(revenue), carried=["cents"])
     table.create(flags.withColumns(never_restated), name)
 
 
@@ -55,7 +53,7 @@ def restate(table: StoredTable, name: str, late: DataFrame) -> None:
         clients, stored = added.select("client_id").distinct(), table.read()
         before = stored.join(clients, "client_id", "left_semi").select(
             *CLIENT_DAY,
-            *TOTALS,
+            "cents",
             *(F.col(flag).alias(old) for flag, old in zip(FLAGS, OLD_FLAGS)),
             F.lit(True).alias("was_stored"),
         )
@@ -65,12 +63,12 @@ def restate(table: StoredTable, name: str, late: DataFrame) -> None:
             .repartition("client_id")
             .groupBy(*CLIENT_DAY)
             .agg(
-                *(F.sum(total).alias(total) for total in TOTALS),
+                F.sum("cents").alias("cents"),
                 *(F.max(old).alias(old) for old in OLD_FLAGS),
                 F.when(F.max("was_stored"), name).alias("restatement"),
             )
         )
-        recomputed = growth_flags(totals, carried=[*TOTALS, *OLD_FLAGS, "restatement"])
+        recomputed = growth_flags(totals, carried=["cents", *OLD_FLAGS, "restatement"])
         everyone = stored.join(clients, "client_id", "left_anti").unionByName(recomputed)
         return everyone.where(F.col("reporting_date") >= F.trunc(earliest_date(added), "month"))
 
@@ -79,21 +77,13 @@ def restate(table: StoredTable, name: str, late: DataFrame) -> None:
 
 def catch_up(table: StoredTable, revenue: DataFrame, cutoff: date) -> None:
     """Restate the history by all rows loaded since it was stored; a new one ends at the cutoff."""
-    rows, merged = attributable(revenue), deliveries.merged_until(table)
-    if merged is None:
-        merged = last_instant_before(cutoff)
-        stock = rows.where(deliveries.loaded_by(merged))
-        store_history(table, deliveries.delivery_name(merged), stock)
-    loads = rows.agg(*deliveries.extent()).first()
-    if loads.rows and merged < loads.until:
-        late = rows.where(~deliveries.loaded_by(merged))
-        restate(table, deliveries.delivery_name(loads.until), late)
-    deliveries.require_rows(table, loads.rows)
+    for delivery in pending(table, revenue, cutoff, monthly=False):
+        take = restate if table.exists() else store_history
+        take(table, delivery.name, delivery.rows)
 
 
 def changed_flags(table: StoredTable) -> DataFrame:
     """One row per flag that the latest restatement altered on a date already stored."""
-    name = deliveries.delivery_name(deliveries.merged_until(table))
     comparisons = [
         F.struct(
             F.lit(horizon).alias("horizon"),
@@ -104,7 +94,7 @@ def changed_flags(table: StoredTable) -> DataFrame:
     ]
     return (
         table.read()
-        .where(F.col("restatement") == name)
+        .where(F.col("restatement") == Progress.of(table).name)
         .select(*CLIENT_DAY, F.inline(F.array(*comparisons)))
         .where(~F.col("old_flag").eqNullSafe(F.col("new_flag")))
     )

@@ -1,7 +1,7 @@
 """Stored revenue totals per client and date, kept current by monthly deliveries.
 
 The table has one folder per reporting month. A delivery rewrites only the months that it has rows
-for, and never sums the revenue rows of earlier deliveries again.
+for, and never reads the revenue rows of earlier deliveries.
 """
 
 from datetime import date
@@ -9,9 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.functions.dates import last_instant_before, utc_month
 from clientlens.functions.numbers import from_cents, to_cents
-from clientlens.incremental import deliveries
+from clientlens.incremental.deliveries import Delivery, pending
 from clientlens.operators.revenue import attributable
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
@@ -26,13 +25,13 @@ def totals_table(spark: SparkSession, folder: Folder) -> StoredTable:
     return StoredTable(spark, folder.path("revenue_totals"), SCHEMA, layout)
 
 
-def add_revenue(table: StoredTable, name: str, revenue: DataFrame, delivered: bool = True) -> None:
-    """Add rows to the totals, once per ``name``. The starting stock is not ``delivered``."""
-    rows = attributable(revenue).select(
+def add_delivery(table: StoredTable, delivery: Delivery) -> None:
+    """Add a delivery to the totals, unless one of its name is in them already."""
+    rows = attributable(delivery.rows).select(
         *CLIENT_DAY,
         to_cents("revenue").alias("cents"),
         F.lit(1).alias("row_count"),
-        F.lit(int(delivered)).alias("delivered"),
+        F.lit(0 if delivery.is_stock else 1).alias("delivered"),
     )
 
     def contents() -> DataFrame:
@@ -40,7 +39,7 @@ def add_revenue(table: StoredTable, name: str, revenue: DataFrame, delivered: bo
         sums = (F.sum(column).alias(column) for column in ("cents", "row_count", "delivered"))
         return both.groupBy(*CLIENT_DAY).agg(*sums)
 
-    table.merge(name, contents)
+    table.merge(delivery.name, contents)
 
 
 def catch_up(table: StoredTable, revenue: DataFrame, cutoff: date) -> None:
@@ -48,16 +47,8 @@ def catch_up(table: StoredTable, revenue: DataFrame, cutoff: date) -> None:
 
     What is merged already is skipped, so this can run at any time and any number of times.
     """
-    rows = attributable(revenue)
-    month = F.when(~deliveries.loaded_by(last_instant_before(cutoff)), utc_month("loaded_at"))
-    loads = rows.groupBy(month.alias("month")).agg(*deliveries.extent()).collect()
-    for load in sorted(loads, key=lambda load: load.until):
-        merged = deliveries.merged_until(table)
-        if merged is None or merged < load.until:
-            fresh = rows.where(deliveries.loaded_by(load.until) & ~deliveries.loaded_by(merged))
-            name = deliveries.delivery_name(load.until)
-            add_revenue(table, name, fresh, delivered=load.month is not None)
-    deliveries.require_rows(table, sum(load.rows for load in loads))
+    for delivery in pending(table, revenue, cutoff, monthly=True):
+        add_delivery(table, delivery)
 
 
 def current_totals(table: StoredTable) -> DataFrame:

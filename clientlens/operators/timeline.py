@@ -6,6 +6,8 @@ date is the earliest typed ``Future``. After that, a row is placed by its date a
 ``behavioral`` is ``segments.behavioral_segments``.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from clientlens.operators.periods import date_constant, earliest_date, latest_da
 from clientlens.operators.revenue import attributable
 from clientlens.sources.schemas import CLIENT_DAY
 
+log = logging.getLogger(__name__)
+
 # The values of type_of_observation.
 HISTORICAL = "Historical"
 FUTURE = "Future"
@@ -72,7 +76,10 @@ def _with_segments(
     The segments are combined first. That leaves the rows a single join, in which Spark can split a
     client with very many valuations over several tasks.
     """
-    zero, split = map(date_constant, split_dates(clv).first())
+    dates = split_dates(clv).first()
+    if dates.split_date is None:
+        log.warning("no valuation is typed %r, so the timeline is empty", FUTURE)
+    zero, split = date_constant(dates.time_zero), date_constant(dates.split_date)
     day = F.col("reporting_date")
     needed = only | (day == zero)
     combinations = (

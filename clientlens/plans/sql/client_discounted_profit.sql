@@ -1,4 +1,4 @@
--- Sums the first 3,000 periods; what follows is discounted below one part in ten trillion.
+-- Sums the first 4,000 periods; what follows is discounted below the precision of a double.
 WITH RECURSIVE clients AS (
     SELECT client_id, clv_cohort, (coalesce(total, 0) * 0.3)::DOUBLE AS current_profit
     FROM valued_clients
@@ -14,7 +14,7 @@ expected (step, cohort, profit) AS (
     SELECT step + 1, origin, 0.99 * sum(chance * profit)
     FROM expected
     JOIN moves ON target = cohort
-    WHERE step < 3000
+    WHERE step < 4000
     GROUP BY step, origin
 ),
 futures AS (

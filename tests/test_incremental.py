@@ -89,7 +89,7 @@ def test_a_backdated_load_is_noticed(spark, tmp_path, output):
     data_dir = write_inputs(tmp_path, {"client_revenue": [(1, month(1), "A", 5, hour(2))]})
     loads.revenue_totals_upsert(spark, data_dir)
     deliver(tmp_path, "client_revenue", [(1, month(1), "A", 5, hour(1))])
-    with pytest.raises(LoadError, match="totals 1 revenue rows, but the input has 2"):
+    with pytest.raises(LoadError, match="rests on 1 revenue rows, which are now 2"):
         loads.revenue_totals_upsert(spark, data_dir)
 
 

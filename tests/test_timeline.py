@@ -42,8 +42,9 @@ def test_several_segments_give_a_row_per_distinct_combination(spark):
     assert_rows(found, [(n, b, c) for n in (1, 2) for b in ("A", None) for c in (7, 8)])
 
 
-def test_without_a_projection_there_is_no_timeline(spark):
+def test_without_a_projection_there_is_no_timeline(spark, caplog):
     assert_rows(segments_by_month(spark, [HISTORICAL, "future"], [(1, "A")]), [])
+    assert "the timeline is empty" in caplog.text
 
 
 def test_without_history_the_projection_has_no_segments(spark):
