@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clientlens.operators import churn, joins, revenue, snapshot, timeline
 from clientlens.operators.addresses import with_masked_address
+from clientlens.plans import dashboard
 from clientlens.plans.catalog import JOBS
 from clientlens.plans.context import Job
 from tests.support.tables import deliver, month, write_inputs
@@ -87,6 +88,18 @@ def test_the_largest_clients_snapshot_rows_are_made_by_many_tasks(spark, skewed_
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_the_dashboard_tables_need_no_python_no_nested_loop_and_no_broadcast(
+    spark, awkward_dir, set_conf, monkeypatch, capsys
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(Job, "publish_all", lambda job, tables: tables)
+    for rows in dashboard.refresh_tables(Job(spark, awkward_dir)).values():
+        rows.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 9
+    assert not re.search("Python|Pandas|ExistingRDD|Cartesian|Broadcast|SinglePartition", plans)
+
+
 def test_all_growth_flags_take_one_sort_and_no_join(spark, awkward_dir, capsys):
     plan = plan_of(JOBS["growth_flags_history"](spark, awkward_dir), capsys)
     assert (plan.count("Exchange"), plan.count("Sort "), plan.count("Join")) == (2, 1, 0)
