@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clientlens.functions.dates import month_end
 from clientlens.functions.numbers import from_cents, ratio
 from clientlens.operators.periods import latest_month
 from clientlens.operators.revenue import attributable, monthly_totals
@@ -71,22 +72,33 @@ def _fit(examples: DataFrame) -> np.ndarray:
     return weights
 
 
-def backtest(revenue: DataFrame) -> DataFrame:
-    """Forecast the latest quarter from what was known before it, for the clients active then.
-
-    The ``baseline`` to beat is a quarter of the client's revenue over the preceding year.
-    """
-    cutoff = latest_month(attributable(revenue)) - QUARTER
+def _forecast_at(revenue: DataFrame, months_ago: int) -> DataFrame:
+    """The ``_client_months`` of one month, ``predicted`` by weights learned up to that month."""
+    cutoff = latest_month(attributable(revenue)) - months_ago
     is_example = (F.col("age") >= QUARTER) & (F.col("size") > 0)
     is_due = F.col("age") == 0
     aged = _client_months(revenue).withColumn("age", cutoff - F.col("month"))
     months = checkpointed(aged.where(is_example | is_due))
     weights = _fit(months.where(is_example))
-    return months.where(is_due).select(
+    return months.where(is_due).withColumn("predicted", from_cents(F.rint(_weighted(weights))))
+
+
+def coming_quarter(revenue: DataFrame) -> DataFrame:
+    """The revenue predicted for the next three months, for the clients active in the latest one."""
+    quarter_end = month_end(F.col("month") + QUARTER).alias("quarter_end")
+    return _forecast_at(revenue, months_ago=0).select("client_id", quarter_end, "predicted")
+
+
+def backtest(revenue: DataFrame) -> DataFrame:
+    """Forecast the latest quarter from what was known before it, for the clients active then.
+
+    The ``baseline`` to beat is a quarter of the client's revenue over the preceding year.
+    """
+    return _forecast_at(revenue, months_ago=QUARTER).select(
         "client_id",
         from_cents("quarter").alias("actual"),
         (from_cents("year") / 4).alias("baseline"),
-        from_cents(F.rint(_weighted(weights))).alias("predicted"),
+        "predicted",
     )
 
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from clientlens.functions.dates import MICROS_PER_HOUR, month_number, time_slot, utc_day
 from clientlens.functions.numbers import ratio, sum_or_zero
 from clientlens.functions.predicates import present
-from clientlens.operators.joins import as_of, look_up, stack
+from clientlens.operators.joins import as_of, look_up
 from clientlens.operators.periods import latest_month
 from clientlens.operators.revenue import attributable, monthly_totals
 
 LATE_AFTER_HOURS = 24
 EPISODE_GAP_HOURS = 48
-RESPONSE_HOURS = 72
 
 # The statuses of a follow-up entry, in the order of the advisers' process.
 STATUSES = ("assigned", "contacted", "accepted", "declined", "expired")
@@ -179,32 +178,3 @@ def episodes(triggers: DataFrame) -> DataFrame:
             F.count_distinct("trigger_type").alias("type_count"),
         )
     )
-
-
-def responses(triggers: DataFrame, details: DataFrame) -> DataFrame:
-    """Per trigger and firing time, the distinct follow-ups within ``RESPONSE_HOURS``.
-
-    Firings are not paired with follow-ups. Both are laid on one time line, cut into slots as long
-    as the deadline, and the count is the difference of two running counts. A follow-up also appears
-    in the slot before its own, where firings can still reach it.
-    """
-    deadline = RESPONSE_HOURS * MICROS_PER_HOUR
-    fired = triggers.where(present("triggered_at")).select("trigger_id", "triggered_at").distinct()
-    entries = details.where(present("recorded_at")).select("trigger_id", "recorded_at", "status")
-    slots_back = F.when(present("triggered_at"), F.lit([0])).otherwise(F.lit([0, 1]))
-    line = (
-        stack([fired, entries.distinct()])
-        .withColumn("moment", F.unix_micros(F.coalesce("triggered_at", "recorded_at")))
-        .withColumn("back", F.explode(slots_back))
-        .withColumn("slot", time_slot(F.col("moment"), deadline) - F.col("back"))
-    )
-    backwards = Window.partitionBy("trigger_id", "slot").orderBy(F.desc("moment"))
-    from_now = backwards.rangeBetween(Window.unboundedPreceding, 0)
-    overdue = backwards.rangeBetween(Window.unboundedPreceding, -deadline - 1)
-    in_time = F.count("recorded_at").over(from_now) - F.count("recorded_at").over(overdue)
-    return line.select(
-        "trigger_id",
-        "triggered_at",
-        in_time.alias("response_count"),
-        F.when(in_time > 0, F.min("recorded_at").over(from_now)).alias("first_response_at"),
-    ).where(present("triggered_at"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clientlens.models import churn, clusters, forecast, lifetime_value, offers
 from clientlens.operators.joins import stack
+from clientlens.operators.products import holdings
 from clientlens.plans.context import Job
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,11 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def revenue_forecast_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active client's revenue in the coming quarter, by the method of ``revenue_forecast``."""
+    return forecast.coming_quarter(Job(spark, data_dir)["client_revenue"])
+
+
 def behavioral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six new behavioral segments of clients with a similar product mix."""
     job = Job(spark, data_dir)
@@ -47,6 +53,11 @@ def next_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.next_offers(past)
 
 
+def current_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three offers to make to each client now, learned from all holdings so far."""
+    return offers.next_offers(holdings(Job(spark, data_dir)["client_revenue"]))
+
+
 def next_product_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clients took up a learned offer in the last six months, against bestsellers."""
     past, later = offers.split_holdings(Job(spark, data_dir)["client_revenue"])

@@ -10,6 +10,7 @@ from clientlens.functions.dates import MICROS_PER_HOUR, utc_day, utc_month
 from clientlens.functions.predicates import present
 from clientlens.operators import triggers
 from clientlens.operators.joins import look_up, stack
+from clientlens.operators.responses import RESPONSE_HOURS, responses
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.streaming.journal import Journal
@@ -111,7 +112,7 @@ def maintain_responses(feed: DataFrame, details: DataFrame, table: StoredTable)
     one deadline after them.
     """
     moment = F.coalesce("triggered_at", "recorded_at")
-    reach = _hours_from(moment, -triggers.RESPONSE_HOURS)
+    reach = _hours_from(moment, -RESPONSE_HOURS)
 
     def merge(batch: DataFrame, name: str, journal: Journal) -> None:
         def rematched() -> DataFrame:
@@ -119,7 +120,7 @@ def maintain_responses(feed: DataFrame, details: DataFrame, table: StoredTable)
             touched = batch.select("trigger_id").distinct()
             fired = journal.read(lambda month: month in months)
             entries = journal.read(lambda month: month in months or _month_before(month) in months)
-            return triggers.responses(
+            return responses(
                 look_up(fired, touched, ["trigger_id"], "left_semi"),
                 look_up(entries, touched, ["trigger_id"], "left_semi"),
             )

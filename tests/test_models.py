@@ -30,6 +30,11 @@ def with_other_revenue_after(day, tables, folder):
     return write_inputs(folder, {**tables, "client_revenue": revenue})
 
 
+def without_revenue_after(day, tables, folder):
+    revenue = [row for row in tables["client_revenue"] if not row[1] or row[1] <= day]
+    return write_inputs(folder, {"client_revenue": revenue})
+
+
 def test_the_churn_model_ranks_and_is_calibrated_on_held_out_dates(spark, medium_dir, output):
     predictions = learning.churn_model_from_revenue(spark, medium_dir)
     cases = """
@@ -92,6 +97,10 @@ def test_the_forecast_sees_nothing_after_its_cutoff(spark, awkward, awkward_dir,
     altered = learning.revenue_forecast(spark, altered_dir)
     assert_rows(altered.select("client_id", "predicted"), predicted)
 
+    back_then = without_revenue_after(month(11), awkward, tmp_path / "earlier")
+    ahead = [(client, month(14), value) for client, value in predicted]
+    assert_rows(learning.revenue_forecast_ahead(spark, back_then), ahead)
+
 
 @pytest.mark.parametrize("inputs", ["awkward_dir", "medium_dir"])
 def test_clusters_are_tight_and_report_true_distances(spark, request, inputs):
@@ -148,6 +157,9 @@ def test_offers_are_new_to_the_client_and_blind_to_the_last_months(
     altered_dir = with_other_revenue_after(month(8), awkward, tmp_path)
     assert_rows(learning.next_product_offers(spark, altered_dir), offers)
 
+    back_then = without_revenue_after(month(8), awkward, tmp_path / "earlier")
+    assert_rows(learning.current_product_offers(spark, back_then), offers)
+
 
 def test_offers_hit_more_clients_than_the_bestsellers(spark, medium_dir):
     past, later = holdings_by_client(medium_dir)
