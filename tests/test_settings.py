@@ -7,9 +7,23 @@ from types import SimpleNamespace
 import pytest
 
 from clientlens.errors import SettingError
+from clientlens.plans.catalog import JOBS
+from clientlens.plans.statements import stated_sql
 from clientlens.session import concurrently
 from clientlens.settings import Settings
 from clientlens.workspace import checkpointed, persisted, shared_folder
+from tests.support.compare import assert_matches_sql
+
+# Per setting: another value, and how the default and that value read in the statements.
+OTHER_SETTINGS = {
+    "sample_id": (2, "sample_id = 1", "sample_id = 2"),
+    "model_id": (1, "model_id = 2", "model_id = 1"),
+    "vector_model_id": (1, "model_id = 3", "model_id = 1"),
+    "seg_score_id": (2, "seg_score_id = 1", "seg_score_id = 2"),
+    "margin": ("0.125", "* 0.3", "* 0.125"),
+    "discount": ("0.5", "0.99 *", "0.5 *"),
+    "delivery_cutoff": ("2023-12-30", "2024-01-01", "2023-12-30"),
+}
 
 
 def test_the_spark_configuration_comes_before_the_environment(spark, configure, monkeypatch):
@@ -41,6 +55,20 @@ def test_a_value_of_the_wrong_kind_is_refused(name, text):
         Settings.parse({name: text}.get)
 
 
+def test_other_settings_reach_every_job_that_depends_on_them(spark, awkward_dir, configure):
+    configure(**{name: value for name, (value, _, _) in OTHER_SETTINGS.items()})
+
+    def check(name):
+        statement = stated_sql(name)
+        for _, default, other in OTHER_SETTINGS.values():
+            statement = statement.replace(default, other)
+        if statement != stated_sql(name):
+            assert_matches_sql(JOBS[name](spark, awkward_dir), statement, awkward_dir)
+        return statement != stated_sql(name)
+
+    assert sum(concurrently(spark, check, filter(stated_sql, JOBS))) >= 30
+
+
 def test_secrets_are_not_printed():
     # Made up for the test.
     secrets = dict.fromkeys(["database_url", "database_password", "mask_salt"], "made-up-secret")
