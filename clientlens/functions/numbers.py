@@ -29,8 +29,12 @@ def from_cents(cents: Column | str) -> Column:
 
 
 def profit_from_cents(cents: Column | str, margin: Decimal) -> Column:
-    """The profit on revenue given in cents, multiplied exactly and presented as a double."""
-    return (_column(cents) * F.lit(margin / 100)).cast("double")
+    """The profit on revenue given in cents, as the double nearest to it.
+
+    A double cannot hold a margin such as 0.3, but it can multiply by 3 exactly and divide by 10.
+    """
+    numerator, denominator = (margin / 100).as_integer_ratio()
+    return _column(cents) * float(numerator) / float(denominator)
 
 
 def wide(whole_number: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_number
-from clientlens.functions.numbers import from_cents, sum_or_zero, to_cents
+from clientlens.functions.numbers import from_cents, profit_from_cents, sum_or_zero, to_cents
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import look_up
 from clientlens.sources.schemas import CLIENT_DAY
@@ -67,7 +67,7 @@ def product_revenue(revenue: DataFrame, margin: Decimal, *carried: str) -> DataF
         F.col("product_id").alias("product"),
         *carried,
         F.col("revenue").cast("double"),
-        (F.col("revenue") * F.lit(margin)).cast("double").alias("profit"),
+        profit_from_cents(to_cents("revenue"), margin).alias("profit"),
     )
 
 

@@ -17,12 +17,14 @@ from tests.support.tables import hour
 repeatable = settings(derandomize=True, database=None, deadline=None)
 
 
-def test_cents_are_exact_for_small_and_for_the_largest_amounts(spark):
+def test_cents_and_profit_are_exact_for_small_and_for_the_largest_amounts(spark):
     small = F.col("id")
     cents = F.explode(F.array(small, -small, small * 9_999_991, 10**12 - 1 - small))
     amount = (F.col("cents") * Decimal("0.01")).cast("decimal(12,2)")
     amounts = spark.range(100_000).select(cents.alias("cents"))
     assert amounts.where(numbers.to_cents(amount) != F.col("cents")).isEmpty()
+    profit = (amount * Decimal("0.3")).cast("double")
+    assert amounts.where(numbers.profit_from_cents("cents", Decimal("0.3")) != profit).isEmpty()
 
 
 def test_months_are_numbered_across_years_and_before_1970(spark):
