@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clientlens.errors import LoadError, SettingError
 from clientlens.settings import ENV_PREFIX
-from clientlens.workspace import persisted
+from clientlens.workspace import new_run_folder, persisted
 
 log = logging.getLogger(__name__)
 
@@ -108,13 +108,14 @@ class Database:
         return {name: str(value) for name, value in options.items() if value is not None}
 
 
-def embedded_database(spark: SparkSession, folder: Folder, connections: int) -> Database:
-    """A Derby database in the folder, run inside this process, for trying a load without a server.
+def embedded_database(spark: SparkSession, connections: int) -> Database:
+    """A Derby database inside this process, for trying a load without a server.
 
-    Executors in other processes could not reach it, so it needs a local session.
+    Executors in other processes could not reach it, so it needs a local session. It is new each
+    time, because Derby cannot reopen a database whose creation was cut short.
     """
-    location = urlparse(folder.path("database"))
-    in_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-    if not in_one_process or location.scheme not in ("", "file"):
-        raise SettingError(f"set {ENV_PREFIX}DATABASE_URL to a database that all executors reach")
-    return Database(f"jdbc:derby:{location.path};create=true", connections=connections)
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        location = urlparse(new_run_folder(spark))
+        if location.scheme in ("", "file"):
+            return Database(f"jdbc:derby:{location.path};create=true", connections=connections)
+    raise SettingError(f"set {ENV_PREFIX}DATABASE_URL to a database that all executors reach")

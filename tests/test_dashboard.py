@@ -7,7 +7,7 @@ import pytest
 
 from clientlens.errors import InputError, LoadError, SettingError
 from clientlens.operators.addresses import STATE, ZIP, with_masked_address
-from clientlens.plans import dashboard, monitoring
+from clientlens.plans import dashboard, loads, monitoring
 from clientlens.plans.context import Job
 from clientlens.plans.statements import stated_sql
 from clientlens.settings import Settings
@@ -99,25 +99,32 @@ def test_the_refresh_fills_a_database_and_reports_without_secrets(
 @pytest.mark.parametrize("place", ["folder", "database"])
 def test_trigger_tables_come_back_unchanged(spark, small_dir, tmp_path, place):
     folder = Folder(str(tmp_path))
-    destination = folder if place == "folder" else embedded_database(spark, folder, connections=2)
+    destination = folder if place == "folder" else embedded_database(spark, connections=2)
     for name, table in table_names.TRIGGER_COPIES.items():
         source = spark.read.parquet(f"{small_dir}/{table}.parquet")
         destination.overwrite(name, source.limit(5))
         assert_rows(destination.overwrite(name, source), rows_of(source))
 
 
+def test_a_second_load_replaces_the_first(spark, small_dir, awkward_dir, tmp_path, configure):
+    configure(database_url=f"jdbc:derby:{tmp_path}/db;create=true")
+    loads.product_revenue_database_load(spark, small_dir)
+    totals = loads.product_revenue_database_load(spark, awkward_dir)
+    assert_matches_sql(totals, stated_sql("product_revenue_database_load"), awkward_dir)
+
+
 @pytest.mark.parametrize("spoilt_loads", [1, LOAD_ATTEMPTS])
 def test_rows_that_a_repeated_task_inserted_twice_never_stay(
     spark, tmp_path, monkeypatch, spoilt_loads
 ):
-    write, loads = Database._write, []
+    write, tries = Database._write, []
 
     def write_some_twice(database, table, rows):
-        loads.append(table)
-        write(database, table, rows.union(rows.limit(2)) if len(loads) <= spoilt_loads else rows)
+        tries.append(table)
+        write(database, table, rows.union(rows.limit(2)) if len(tries) <= spoilt_loads else rows)
 
     monkeypatch.setattr(Database, "_write", write_some_twice)
-    database = embedded_database(spark, Folder(str(tmp_path)), connections=2)
+    database = embedded_database(spark, connections=2)
     if spoilt_loads < LOAD_ATTEMPTS:
         assert_rows(database.overwrite("numbers", spark.range(3)), [(0,), (1,), (2,)])
     else:
@@ -129,4 +136,4 @@ def test_rows_that_a_repeated_task_inserted_twice_never_stay(
 def test_executors_in_other_processes_need_a_real_database(master):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master))
     with pytest.raises(SettingError, match="CLIENTLENS_DATABASE_URL"):
-        embedded_database(cluster, Folder("/shared"), connections=1)
+        embedded_database(cluster, connections=1)
