@@ -7,8 +7,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from clientlens.errors import LoadError, SettingError
 from clientlens.settings import ENV_PREFIX
@@ -22,6 +21,9 @@ LOAD_ATTEMPTS = 3
 # Columns by whose ranges a database table is read in parallel, in order of preference.
 SPLIT_COLUMNS = ("reporting_date", "client_id", "trigger_id")
 
+# Databases that quote names with backticks instead of the standard double quotes.
+BACKTICK_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
+
 
 class Destination(Protocol):
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
@@ -81,25 +83,34 @@ class Database:
         raise LoadError(f"{table} holds {found} rows instead of {sent} after {LOAD_ATTEMPTS} loads")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.read.format("jdbc").options(**self._options(table))
+        reader = spark.read.format("jdbc").options(**self._options(), dbtable=self._name(table))
         whole = reader.load()
         for column in SPLIT_COLUMNS:
             if column in whole.columns:
-                low, high = whole.agg(F.min(column), F.max(column)).first()
+                low, high = self._bounds(spark, table, column)
                 if low != high:
                     reader.options(lowerBound=str(low), upperBound=str(high))
                     return reader.load(partitionColumn=column)
         return whole
 
+    def _bounds(self, spark: SparkSession, table: str, column: str) -> Row:
+        """Asked of the database, since Spark would fetch the whole column over one connection."""
+        quoted = f"`{column}`" if self.url.startswith(BACKTICK_URLS) else f'"{column}"'
+        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {self._name(table)}"
+        return spark.read.format("jdbc").options(**self._options()).load(query=query).first()
+
     def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.format("jdbc").mode("overwrite").options(**self._options(table)).save()
+        writer = rows.write.format("jdbc").options(**self._options(), dbtable=self._name(table))
+        writer.mode("overwrite").save()
+
+    def _name(self, table: str) -> str:
+        return f"{self.schema}.{table}" if self.schema else table
 
-    def _options(self, table: str) -> dict[str, str]:
+    def _options(self) -> dict[str, str]:
         options = {
             "url": self.url,
             "user": self.user,
             "password": self.password,
-            "dbtable": f"{self.schema}.{table}" if self.schema else table,
             "numPartitions": self.connections,
             "batchsize": ROWS_PER_TRANSFER,
             "fetchsize": ROWS_PER_TRANSFER,

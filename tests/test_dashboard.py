@@ -15,6 +15,7 @@ from clientlens.sinks import table_names
 from clientlens.sinks.destinations import LOAD_ATTEMPTS, Database, Folder, embedded_database
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.stops import stop_at
+from tests.support.tables import month
 
 STATEMENTS = {
     table_names.GROWTH_FLAGS: "growth_flags_latest",
@@ -113,6 +114,14 @@ def test_a_second_load_replaces_the_first(spark, small_dir, awkward_dir, tmp_pat
     assert_matches_sql(totals, stated_sql("product_revenue_database_load"), awkward_dir)
 
 
+def test_a_table_is_read_back_over_several_connections_nulls_included(spark):
+    rows = [(client, month(1)) for client in (None, *range(30))]
+    table = spark.createDataFrame(rows, "client_id bigint, reporting_date date")
+    stored = embedded_database(spark, connections=3).overwrite("clients", table)
+    assert stored.rdd.getNumPartitions() == 3
+    assert_rows(stored, rows)
+
+
 @pytest.mark.parametrize("spoilt_loads", [1, LOAD_ATTEMPTS])
 def test_rows_that_a_repeated_task_inserted_twice_never_stay(
     spark, tmp_path, monkeypatch, spoilt_loads
