@@ -6,10 +6,11 @@ Where a client has several values on one date and a report needs one, the greate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientlens.functions.dates import month_number
+from clientlens.functions.dates import month_end, month_number
 from clientlens.functions.numbers import from_cents, ratio, sum_or_zero, to_cents
 from clientlens.functions.predicates import present, selected
 from clientlens.operators.joins import broadcast_if_small
+from clientlens.operators.periods import earliest_date
 
 
 def daily_business_segment(business: DataFrame) -> DataFrame:
@@ -29,17 +30,20 @@ def behavioral_segments(scores: DataFrame, seg_score_id: int | None) -> DataFram
 
 
 def _run_dates(scores: DataFrame) -> DataFrame:
-    """``run_date``, the latest date of each run."""
-    latest = scores.groupBy("seg_score_id").agg(F.max("reporting_date").alias("run_date"))
+    """The latest ``reporting_date`` of each run."""
+    latest = scores.groupBy("seg_score_id").agg(F.max("reporting_date").alias("reporting_date"))
     return broadcast_if_small(latest)
 
 
 def segment_migration(scores: DataFrame, months: int = 12) -> DataFrame:
     """Moves between a run's clusters over its last ``months``; null marks arriving and leaving."""
     clustered = scores.where(present("cluster_id"))
+    run_dates = _run_dates(clustered)
+    too_old = month_end(month_number(earliest_date(run_dates)) - months - 1)
     age = month_number("run_date") - month_number("reporting_date")
     moves = (
-        clustered.join(_run_dates(clustered), "seg_score_id")
+        clustered.where(F.col("reporting_date") > too_old)
+        .join(run_dates.withColumnRenamed("reporting_date", "run_date"), "seg_score_id")
         .where(age.isin(0, months))
         .groupBy("seg_score_id", "client_id")
         .agg(
@@ -55,9 +59,9 @@ def segment_migration(scores: DataFrame, months: int = 12) -> DataFrame:
 
 def segment_profile(scores: DataFrame, dictionary: DataFrame, revenue: DataFrame) -> DataFrame:
     """Size, revenue and product depth of each cluster on its run's latest date."""
-    run_dates = _run_dates(scores).withColumnRenamed("run_date", "reporting_date")
+    run_dates = _run_dates(scores)
     # Follows from the joins, but unlike them it reaches the scans.
-    recent = F.col("reporting_date") >= run_dates.agg(F.min("reporting_date")).first()[0]
+    recent = F.col("reporting_date") >= earliest_date(run_dates)
     members = (
         scores.where(recent)
         .join(run_dates, ["seg_score_id", "reporting_date"], "left_semi")

@@ -26,13 +26,15 @@ SQL_DEFAULTS = {
     # Keep one sketch per month and product in memory instead of sorting the input rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark hides a database's URL and password in logged plans, but not the account's name.
+    "spark.sql.redaction.options.regex": "(?i)url|user",
 }
 
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the settings above, overridden by ``conf``.
 
-    They only tune: every job gives the same results in a session without them.
+    Every job gives the same results in a session without them.
     """
     builder = SparkSession.builder.appName(name).config(map={**STARTUP_CONF, **(conf or {})})
     spark = builder.getOrCreate()
