@@ -1,4 +1,4 @@
-"""Looking at folders and leaving marker files, on whatever file system a path names."""
+"""Looking at folders, and writing and renaming files, on whatever file system a path names."""
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +8,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _open(spark, path)
     return system.exists(location)
@@ -24,6 +30,24 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = _open(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    system, location = _open(spark, path)
+    _, target = _open(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder; none if it does not exist."""
     system, location = _open(spark, folder)

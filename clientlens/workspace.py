@@ -1,27 +1,24 @@
 """Keeping intermediate results in ways that survive the loss of an executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientlens.errors import SettingError
+from clientlens.settings import configured
 
 SHARED_FOLDER_CONF = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_CONF, None) or context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``, else one under the output or the warehouse."""
+    folder = spark.conf.get(SHARED_FOLDER_CONF, None)
     if folder is None:
-        if not context.master.startswith("local"):
-            raise SettingError(f"set {SHARED_FOLDER_CONF} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="clientlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        parent = configured(spark, "output") or spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{parent.rstrip('/')}/clientlens-work"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
