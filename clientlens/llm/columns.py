@@ -42,6 +42,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(*named: Column) -> Column:
+    """The named columns, through a generator so that the optimizer copies them into no later use."""
+    return F.inline(F.array(F.struct(*named)))
+
+
 def indices(count: Column) -> Column:
     """The integers from 0 to below ``count``."""
     return F.slice(F.sequence(F.lit(0), count), 1, count)
