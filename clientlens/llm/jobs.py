@@ -1,9 +1,24 @@
 """Each corpus operator as a job on the tables of a folder, with its production parameters."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.llm import decontamination, language_id, mixing, toxicity
+from clientlens.llm import (
+    decontamination,
+    fingerprints,
+    identifiers,
+    language_id,
+    licenses,
+    mixing,
+    near_duplicates,
+    sanitisation,
+    suffix_tree,
+    toxicity,
+    warc,
+)
+from clientlens.workspace import new_run_folder
 
 # The training mix: sources weigh this in turn, and share 150% of the corpus in two epochs at most.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -28,6 +43,13 @@ def _with_fold(scores: DataFrame, folds: int) -> DataFrame:
     return scores.select("doc_id", held_out(folds), *scores.columns[1:])
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a suffix tree of those that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = suffix_tree.fit_suffix_tree(docs.where(~held_out(LANGUAGE_MODEL_FOLDS)))
+    return _with_fold(suffix_tree.score_texts(docs, model), LANGUAGE_MODEL_FOLDS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -35,6 +57,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.allot_words(docs, weights, MIX_SHARE, MIX_EPOCHS)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each document, from which a later version's changes can be recovered."""
+    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -50,6 +82,53 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_fold(language_id.identify_language(docs, filters), CLASSIFIER_FOLDS)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or terms that give it away."""
+    found = sanitisation.personal_data_spans(read_table(spark, data_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(listed(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the web pages in a new shared folder, and list what the archives then hold."""
+    folder = f"{new_run_folder(spark)}/archives"
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
+    captures = warc.assemble_captures(warc.read_records(spark, folder, response_payloads=False))
+
+    def page_id(metadata: str) -> Column:
+        noted = F.filter(f"{metadata}.fields", lambda field: field["name"] == "page-id")
+        return F.get(noted, 0).value.cast("bigint")
+
+    def of_full_payload(name: str) -> Column:
+        return F.coalesce(f"original.{name}", f"response.{name}").alias(name)
+
+    return captures.select(
+        page_id("metadata").alias("page_id"),
+        of_full_payload("payload_bytes"),
+        of_full_payload("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+        "url",
+        F.substring_index("request.http_head", "\r\n", 1).alias("request_line"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and where."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     overlap = decontamination.benchmark_overlap(
