@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.llm.tasks import per_text
-from clientlens.llm.vectors import list_sums, number_distinct
+from clientlens.llm.tasks import block_slices, per_text
+from clientlens.llm.vectors import list_sums, number_distinct, owners
 from clientlens.llm.words import Subwords
 from clientlens.operators.joins import look_up
 from clientlens.workspace import checkpointed
@@ -27,6 +27,9 @@ from clientlens.workspace import checkpointed
 ORDERS = (3, 4, 5, 6)
 THRESHOLD = 0.5
 
+_LEAST_PACE = 0.01
+_LEAST_SQUARES = 1e-8
+
 
 @dataclass(frozen=True)
 class Training:
@@ -38,10 +41,8 @@ class Training:
     max_bytes_per_class: int = 16 << 20
     steps: int = 400
     texts_per_class_and_step: int = 16
-    learning_rate: float = 0.5
-    # Pulls embeddings towards zero, so that subwords which say nothing add no noise.
-    shrinkage: float = 1e-6
-    damping: float = 1e-4
+    embedding_rate: float = 10.0
+    softmax_rate: float = 0.5
     seed: int = 0
 
 
@@ -61,6 +62,12 @@ class _Bags:
         sums = list_sums(per_word[self.subwords.tokens], self.subwords.bounds)
         return sums / np.maximum(self.sizes, 1)
 
+    def texts_using(self) -> np.ndarray:
+        """For each entry of ``buckets``, the number of texts that have its word."""
+        tokens, n_words = self.subwords.tokens, len(self.subwords.word_hashes)
+        _, firsts = number_distinct(owners(np.diff(self.subwords.bounds)) * n_words + tokens)
+        return np.bincount(tokens[firsts]).astype(np.float32)[self.words]
+
     def spread(self, per_text_value: np.ndarray) -> np.ndarray:
         """The transpose of ``means``: hand a value of each text back to its features."""
         shares = np.repeat(per_text_value / np.maximum(self.sizes, 1), np.diff(self.subwords.bounds))
@@ -97,6 +104,22 @@ class Scorer:
         return pa.array(np.where(bags.sizes > 0, _softmax(logits + self.bias)[:, 1], 0.0))
 
 
+def _paces(clean: pa.Array, toxic: pa.Array, buckets: int) -> np.ndarray:
+    """How fast each bucket learns: by how clearly one class uses it more than the other.
+
+    That is the log ratio of the two shares, less two standard errors. At one pace for all, the few
+    telling subwords of a text drown in the noise of the common ones.
+    """
+    users = np.zeros((2, buckets), np.float32)
+    for counts, texts in zip(users, (clean, toxic)):
+        for rows in block_slices(texts):
+            bags = _Bags(texts[rows], buckets)
+            np.add.at(counts, bags.buckets, bags.texts_using())
+    shares = (users + 0.5) / np.maximum(users.sum(axis=1, keepdims=True), 1)
+    error = np.sqrt((1 / (users + 0.5)).sum(axis=0))
+    return np.maximum(np.abs(np.log(shares[1] / shares[0])) - 2 * error, 0) + _LEAST_PACE
+
+
 def train(clean: pa.Array, toxic: pa.Array, training: Training = Training()) -> ToxicityModel:
     """Minimise cross-entropy by Adagrad, on batches that hold both classes equally."""
     random = np.random.default_rng(training.seed)
@@ -108,7 +131,8 @@ def train(clean: pa.Array, toxic: pa.Array, training: Training = Training()) ->
 
     bias, size = np.zeros(2), training.texts_per_class_and_step
     truth = np.repeat(np.eye(2), size, axis=0)
-    squares = np.full(training.buckets, training.damping**2, np.float32)
+    squares = np.full(training.buckets, _LEAST_SQUARES, np.float32)
+    rates = training.embedding_rate * _paces(clean, toxic, training.buckets)
     output_squares = bias_squares = 1.0
     for _ in range(training.steps):
         drawn = [texts.take(random.integers(len(texts), size=size)) for texts in (clean, toxic)]
@@ -124,14 +148,11 @@ def train(clean: pa.Array, toxic: pa.Array, training: Training = Training()) ->
         gradients, output_gradient = blame @ output.T, vectors.T @ blame
 
         squares[used] += np.einsum("ij,ij->i", gradients, gradients)
-        rates = training.learning_rate / np.sqrt(squares[used])
-        vectors -= rates[:, None] * gradients
-        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) + 1e-12
-        embeddings[used] = vectors * np.maximum(1 - rates * training.shrinkage / norms, 0)[:, None]
+        embeddings[used] = vectors - (rates[used] / np.sqrt(squares[used]))[:, None] * gradients
         output_squares += np.square(output_gradient).sum()
-        output -= training.learning_rate / np.sqrt(output_squares) * output_gradient
+        output -= training.softmax_rate / np.sqrt(output_squares) * output_gradient
         bias_squares += np.square(errors.sum(axis=0)).sum()
-        bias -= training.learning_rate / np.sqrt(bias_squares) * errors.sum(axis=0)
+        bias -= training.softmax_rate / np.sqrt(bias_squares) * errors.sum(axis=0)
     return ToxicityModel(embeddings, output, bias)
 
 
