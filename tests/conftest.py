@@ -31,8 +31,9 @@ TEST_CONF = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("clientlens tests", TEST_CONF)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("clientlens tests", TEST_CONF | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -40,6 +41,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
