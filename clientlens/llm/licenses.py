@@ -111,7 +111,8 @@ class _Template:
         missing = [word for n, word in enumerate(self.words) if n not in kept]
         added = [near[n] for n in range(start, end) if n not in found]
         similarity = 2 * len(kept) / (size + end - start)
-        is_denied = first + start > 0 and words[first + start - 1] in ("not", "never")
+        lead_in = words[max(0, first + start - shared[0].a - 1) : first + start]
+        is_denied = "not" in lead_in or "never" in lead_in
         if is_denied or self.required.intersection(missing) or DECISIVE_WORDS.intersection(added):
             return None
         if min(similarity, len(kept) / size) < MIN_SIMILARITY:
