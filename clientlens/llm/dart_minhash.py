@@ -66,7 +66,8 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
     strip_texts = owners(np.diff(shingles.bounds))[shingle]
 
     total_weights = list_sums(shingles.weights, shingles.bounds)
-    layers_at_once = np.ceil(size * (math.log(size) + 2) / 2 / total_weights).astype(np.int64)
+    darts_at_once = min(size * (math.log(size) + 2) / 2, 2 ** (64 - _RANK_BITS - _LABEL_BITS))
+    layers_at_once = np.ceil(darts_at_once / total_weights).astype(np.int64)
     unfilled = np.iinfo(np.uint64).max
     earliest = np.full((len(total_weights), size), unfilled)
     layers_done = np.zeros_like(layers_at_once)
