@@ -61,7 +61,7 @@ def _read_fields(stream: BinaryIO) -> dict[str, list[str]]:
     values = [""]
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t":
-            values[-1] += " " + line.strip()
+            values[-1] = f"{values[-1]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             values = fields.setdefault(name.lower(), [])
