@@ -56,13 +56,15 @@ _SUMS = ("n_unknown", "base_cost", "cost")
 
 @dataclass(frozen=True)
 class Growth:
-    """Which contexts are candidates, and the test that they must pass (in natural logarithms)."""
+    """Which contexts are candidates, and the divergence per occurrence that retains one, in nats.
+
+    Its likelihood ratio must also exceed ``1 / min_share``, since that many are tested on a level.
+    """
 
     max_depth: int = 3
     min_share: float = 1e-5
     min_count: int = 4
     min_divergence: float = 0.005
-    min_total_divergence: float = 5.0
 
 
 @dataclass(frozen=True)
@@ -248,7 +250,7 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
     n_distinct = n_frequent + (shards.agg(F.sum("n_rare")).first()[0] or 0)
 
     weights = np.zeros(len(tree.keys))
-    required = np.maximum(growth.min_total_divergence, growth.min_divergence * tree.counts)
+    required = np.maximum(-math.log(growth.min_share), growth.min_divergence * tree.counts)
     for depth in range(1, growth.max_depth + 1):
         gains = _divergences(shards, shared, weights, depth, _smoothed_total(tree, n_distinct))
         retained = (tree.depths == depth) & (gains.max(axis=1) > required)
