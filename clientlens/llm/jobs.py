@@ -120,7 +120,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "response.record_type",
         page_id("original.metadata").alias("refers_to"),
         "url",
-        F.substring_index("request.http_head", "\r\n", 1).alias("request_line"),
+        F.substring_index("request.http_head", " ", 1).alias("request_method"),
     )
 
 
