@@ -1,18 +1,16 @@
-"""The few numeric routines that work on arrays, each of a known and bounded size."""
+"""The few numeric routines that tasks run on one small group at a time."""
 
 import sys
+from collections import Counter
+from collections.abc import Iterable
+from decimal import Decimal
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 
 # Sent along with the tasks, so that executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each squaring doubles the periods covered; this many outlast the least chance a double can hold.
-MAX_SQUARINGS = 1_100
-SETTLED = 1e-12
-
 
 def pool_adjacent_violators(cases: np.ndarray, positives: np.ndarray) -> np.ndarray:
     """For ordered points, the index of the first point in each one's isotonic pool.
@@ -29,41 +27,48 @@ def pool_adjacent_violators(cases: np.ndarray, positives: np.ndarray) -> np.ndar
     return np.repeat(firsts, np.diff(firsts, append=len(cases)))
 
 
-def weight_matrix(states: np.ndarray, moves: pd.DataFrame) -> np.ndarray:
-    """Rows of ``origin``, ``destination`` and ``weight`` as a matrix over the sorted states."""
-    matrix = np.zeros((len(states), len(states)))
-    cells = np.searchsorted(states, moves["origin"]), np.searchsorted(states, moves["destination"])
-    matrix[cells] = moves["weight"].astype(float).fillna(0.0)
-    return matrix
-
-
-def transition_chances(weights: np.ndarray) -> np.ndarray:
-    """Each row of weights scaled to add up to 1; a state without weights stays where it is."""
-    completed = weights + np.diag(~weights.any(axis=1))
-    return completed / completed.sum(axis=1, keepdims=True)
-
-
-def long_run_average(chances: np.ndarray) -> np.ndarray:
-    """The limit of the average of a transition matrix's powers.
-
-    A chain that waits half of the time has the same limit but cannot cycle, so its powers settle.
-    """
-    power = (chances + np.eye(len(chances))) / 2
-    for _ in range(MAX_SQUARINGS):
-        previous, power = power, transition_chances(power @ power)
-        if np.allclose(power, previous, rtol=SETTLED, atol=0):
-            break
-    return power
-
-
-def discounted_sum(chances: np.ndarray, rewards: np.ndarray, discount: float) -> np.ndarray:
-    """Per starting state, the discounted rewards expected in all later periods.
+def long_run_shares(moves: Iterable[tuple[int, int, float]]) -> dict[int, float]:
+    """The limit of each state's average share from an even start; moves have a weight of 0 or more.
 
-    With the first n periods known, the next n are the same from wherever n moves lead. Unlike
-    solving the equations, this lets no error of a very rich state leak into unrelated ones.
+    States are eliminated one by one, the least connected first, and whatever passed through one is
+    sent straight on (Grassmann, Taksar and Heyman, 1985). That leaves one state of each closed class.
+    It is exact for cycles and slow leaks alike, keeps a sparse chain sparse, and never subtracts.
+    Decimals are used for their range: a product of many small chances must not become zero.
     """
-    future = discount * chances @ rewards
-    while discount > np.finfo(float).eps:
-        future = future + discount * chances @ future
-        chances, discount = transition_chances(chances @ chances), discount**2
-    return future
+    onward: dict[int, Counter] = {}
+    for origin, destination, weight in moves:
+        onward.setdefault(destination, Counter())
+        onward.setdefault(origin, Counter())[destination] += Decimal(weight)
+    sources: dict[int, set[int]] = {state: set() for state in onward}
+    for state, weights in onward.items():
+        total = weights.total()
+        onward[state] = Counter({to: w / total for to, w in weights.items() if w and to != state})
+        for destination in onward[state]:
+            sources[destination].add(state)
+
+    mass = dict.fromkeys(onward, Decimal(1) / max(len(onward), 1))
+    inflows = {}
+    for state in sorted(onward, key=lambda state: (len(onward[state]) * len(sources[state]), state)):
+        if not (leaving := onward[state].total()):
+            continue
+        exits = onward.pop(state)
+        inflows[state] = {source: onward[source].pop(state) / leaving for source in sources[state]}
+        for destination, chance in exits.items():
+            mass[destination] += mass[state] * chance / leaving
+            sources[destination].remove(state)
+            for source, visits in inflows[state].items():
+                if source != destination:
+                    onward[source][destination] += visits * chance
+                    sources[destination].add(source)
+
+    # Backwards from the states that are left: how often each is visited, and in which class.
+    visited, classes = dict.fromkeys(onward, Decimal(1)), {state: state for state in onward}
+    for state, inflow in reversed(inflows.items()):
+        if recurrent := [source for source in inflow if source in classes]:
+            visited[state] = sum(visited[source] * inflow[source] for source in recurrent)
+            classes[state] = classes[recurrent[0]]
+    totals = Counter()
+    for state, root in classes.items():
+        totals[root] += visited[state]
+    shares = {state: float(mass[root] * visited[state] / totals[root]) for state, root in classes.items()}
+    return dict.fromkeys(mass, 0.0) | shares

@@ -11,7 +11,6 @@ from clientlens.sources.schemas import CLIENT_DAY
 from clientlens.workspace import checkpointed
 
 MAX_BROADCAST_ROWS = 200_000
-GRID_SLICES = 16
 
 # Copies of a row are dealt out in ever smaller lots; a task makes only lots of the last size.
 COPY_LOTS = (1_000_000, 1_000)
@@ -47,12 +46,16 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(computed) if computed.count() <= max_rows else computed
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by key to all shuffle partitions, before work that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would leave a small table in a single one.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def full_grid(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -61,8 +64,9 @@ def full_grid(rows: DataFrame, labels: DataFrame) -> DataFrame:
     The labels are dealt into slices and each row visits every slice, so that neither side has to
     fit in one task. The work is proportional to the report's own size.
     """
-    sliced = labels.withColumn("_slice", F.pmod(F.hash(*labels.columns), F.lit(GRID_SLICES)))
-    visits = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(GRID_SLICES - 1))))
+    slices = shuffle_partitions(rows)
+    sliced = labels.withColumn("_slice", F.pmod(F.hash(*labels.columns), F.lit(slices)))
+    visits = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     return visits.join(sliced, "_slice").drop("_slice")
 
 

@@ -2,33 +2,19 @@
 
 A chain is a table of ``origin``, ``destination`` and a positive ``weight``. An origin's weights are
 scaled to add up to 1, and a state without weights keeps its clients.
-
-Chains are aggregates with a few dozen states as a rule. Where a limit is sought, the states are
-counted: up to ``MAX_DENSE_STATES`` a chain is solved as a matrix of at most 32 MB, and beyond that
-the same limit is reached by squaring the chain with joins.
 """
 
-from collections.abc import Sequence
+import sys
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientlens.functions.kernels import (
-    MAX_SQUARINGS,
-    SETTLED,
-    discounted_sum,
-    long_run_average,
-    transition_chances,
-    weight_matrix,
-)
+from clientlens.functions import kernels
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import broadcast_if_small, full_grid, spread_out, stack
 from clientlens.workspace import checkpointed
 
-MAX_DENSE_STATES = 2_000
 PAIR = ["origin", "destination"]
 
 
@@ -37,29 +23,13 @@ def states_of(chain: DataFrame) -> DataFrame:
     return chain.select(F.explode(F.array(*PAIR)).alias("state"))
 
 
-def _sorted_if_few(states: DataFrame, limit: int) -> np.ndarray | None:
-    found = states.distinct().orderBy("state").take(limit + 1)
-    return np.array([row.state for row in found], dtype=np.int32) if len(found) <= limit else None
-
-
-def _chances(chain: DataFrame, states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _chances(chain: DataFrame, states: DataFrame) -> DataFrame:
     """Weights as a ``chance``. Every state also gets a move to itself, if only with chance 0."""
-    stays = states.select(*by, *(F.col("state").alias(end) for end in PAIR))
-    pairs = stack([chain, stays]).groupBy(*by, *PAIR).agg(F.sum("weight").alias("weight"))
-    total = F.sum("weight").over(Window.partitionBy(*by, "origin"))
+    stays = states.select(*(F.col("state").alias(end) for end in PAIR))
+    pairs = stack([chain, stays]).groupBy(*PAIR).agg(F.sum("weight").alias("weight"))
+    total = F.sum("weight").over(Window.partitionBy("origin"))
     chance = F.coalesce(F.try_divide(F.coalesce("weight", F.lit(0.0)), total), F.lit(1.0))
-    return pairs.select(*by, *PAIR, chance.alias("chance"))
-
-
-def _squared(chances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The chances over twice as many periods, rescaled so that errors do not compound."""
-    there = chances.withColumnRenamed("destination", "via")
-    onward = chances.withColumnsRenamed({"origin": "via", "chance": "onward"})
-    weight = F.sum(F.col("chance") * F.col("onward")).alias("weight")
-    paths = there.join(onward, [*by, "via"]).groupBy(*by, *PAIR).agg(weight)
-    total = F.sum("weight").over(Window.partitionBy(*by, "origin"))
-    chance = (F.col("weight") / total).alias("chance")
-    return checkpointed(paths.where(F.col("weight") > 0).select(*by, *PAIR, chance))
+    return pairs.select(*PAIR, chance.alias("chance"))
 
 
 def _walk(chain: DataFrame, amounts: DataFrame, steps: int, source: str, target: str) -> DataFrame:
@@ -92,87 +62,52 @@ def expected(chain: DataFrame, amounts: DataFrame, steps: int) -> DataFrame:
     return _walk(chain, amounts, steps, "destination", "origin")
 
 
-def discounted_futures(
-    chain: DataFrame, rewards: DataFrame, discount: float, max_dense: int = MAX_DENSE_STATES
-) -> DataFrame:
+def discounted_futures(chain: DataFrame, rewards: DataFrame, discount: float) -> DataFrame:
     """Per ``state``, the ``future``: the discounted ``reward`` expected in all later periods.
 
-    A state that ``rewards`` does not list earns nothing.
+    A state that ``rewards`` does not list earns nothing. With the first n periods known, the next n
+    are the same from wherever n moves lead. So each join doubles the periods, until what is left
+    of the discount is too small for a double to show.
     """
     if not 0 <= discount < 1:
         raise ValueError("the discount factor must be at least 0 and below 1")
     chain, rewards = checkpointed(chain), checkpointed(rewards)
-    states = states_of(chain).union(rewards.select("state"))
-    known = _sorted_if_few(states, max_dense)
-    if known is None:
-        return _discounted_futures_by_joins(_chances(chain, states), rewards, discount)
-    chances = transition_chances(weight_matrix(known, chain.toPandas()))
-    earned = rewards.toPandas().set_index("state")["reward"].reindex(known, fill_value=0.0)
-    futures = {"state": known, "future": discounted_sum(chances, earned.to_numpy(float), discount)}
-    return chain.sparkSession.createDataFrame(pa.table(futures))
-
-
-def _discounted_futures_by_joins(
-    chances: DataFrame, rewards: DataFrame, discount: float
-) -> DataFrame:
-    """The steps of ``discounted_sum`` on tables."""
-
-    def expected_next(amounts: DataFrame) -> DataFrame:
-        arrivals = chances.join(amounts.toDF("destination", "amount"), "destination", "left")
-        gain = discount * F.col("chance") * F.coalesce("amount", F.lit(0.0))
-        return arrivals.select(F.col("origin").alias("state"), gain.alias("future"))
-
-    def summed(gains: DataFrame) -> DataFrame:
-        return checkpointed(gains.groupBy("state").agg(F.sum("future").alias("future")))
-
-    chances = checkpointed(chances)
-    futures = summed(expected_next(rewards.select("state", "reward")))
-    while discount > np.finfo(float).eps:
-        futures = summed(futures.union(expected_next(futures)))
-        chances, discount = _squared(chances), discount**2
-    return futures
-
-
-def long_run_shares(
-    chains: DataFrame, default: DataFrame, by: str, max_dense: int = MAX_DENSE_STATES
-) -> DataFrame:
+    chances = _chances(chain, states_of(chain).union(rewards.select("state")))
+    step = checkpointed(chances.select(*PAIR, (F.col("chance") * discount).alias("value")))
+
+    def followed_by(first: DataFrame, then: DataFrame) -> DataFrame:
+        paths = first.toDF("origin", "via", "there").join(then.toDF("via", "destination", "on"), "via")
+        return paths.select(*PAIR, (F.col("there") * F.col("on")).alias("value"))
+
+    # Rows with a destination are discounted chances. The one without is what the origin has earned.
+    earned = rewards.select(F.col("state").alias("origin"), F.col("reward").alias("value"))
+    known, is_earned = stack([step, earned]), F.col("destination").isNull()
+    while discount > sys.float_info.epsilon:
+        doubled = followed_by(known, known).union(known.where(is_earned))
+        known = checkpointed(doubled.groupBy(*PAIR).agg(F.sum("value").alias("value")))
+        discount **= 2
+    futures = stack([followed_by(step, known.where(is_earned)), step.select("origin")])
+    total = F.coalesce(F.sum("value"), F.lit(0.0)).alias("future")
+    return futures.groupBy(F.col("origin").alias("state")).agg(total)
+
+
+def long_run_shares(chains: DataFrame, default: DataFrame, by: str) -> DataFrame:
     """Per chain ``by`` and ``state``, the long-run average ``share`` from an even start.
 
     An origin without weights in its chain takes those of the ``default`` chain. The states are the
     default chain's, which must include those of all chains. A pair with a null weight is no move;
-    it only makes its states and its chain known.
+    it only makes its states and its chain known. Each chain is solved by a task, from its own rows.
     """
-    default = checkpointed(default)
-    known = _sorted_if_few(states_of(default), max_dense)
-    if known is None:
-        return _long_run_shares_by_joins(chains, default, by)
-    fallback = weight_matrix(known, default.toPandas())
-
-    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
-        own = weight_matrix(known, pairs)
-        weights = np.where(own.any(axis=1, keepdims=True), own, fallback)
-        share = long_run_average(transition_chances(weights)).mean(axis=0)
-        return pd.DataFrame({by: pairs[by].iloc[0], "state": known, "share": share})
+    chains, default = checkpointed(chains), checkpointed(default)
+    origins = states_of(default).distinct().toDF("origin")
+    cells, own = full_grid(chains.select(by).distinct(), origins), chains.where(present("weight"))
+    fallback = stack([default, origins.withColumn("destination", F.col("origin"))])
+    moves = stack([own, cells.join(own, [by, "origin"], "left_anti").join(fallback, "origin")])
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        weights = rows["weight"].astype(float).fillna(0.0)
+        shares = kernels.long_run_shares(zip(rows["origin"], rows["destination"], weights))
+        return pd.DataFrame({by: rows[by].iloc[0], "state": shares.keys(), "share": shares.values()})
 
     schema = f"{by} {dict(chains.dtypes)[by]}, state int, share double"
-    return spread_out(chains, by).groupBy(by).applyInPandas(solve, schema)
-
-
-def _long_run_shares_by_joins(chains: DataFrame, default: DataFrame, by: str) -> DataFrame:
-    cells = checkpointed(full_grid(chains.select(by).distinct(), states_of(default).distinct()))
-    own = chains.where(present("weight"))
-    silent = cells.withColumnRenamed("state", "origin").join(own, [by, "origin"], "left_anti")
-    weights = stack([own, silent.join(default.where(present("weight")), "origin")])
-    # As in ``long_run_average``, the chain waits half of the time so that its powers settle.
-    waiting = (F.col("chance") + (F.col("origin") == F.col("destination")).cast("int")) / 2
-    power = checkpointed(_chances(weights, cells, [by]).withColumn("chance", waiting))
-    for _ in range(MAX_SQUARINGS):
-        previous, power = power.withColumnRenamed("chance", "previous"), _squared(power, [by])
-        change = F.abs(F.col("chance") - F.coalesce("previous", F.lit(0.0)))
-        moving = power.join(previous, [by, *PAIR], "left").where(change > SETTLED * F.col("chance"))
-        if moving.isEmpty():
-            break
-    arrivals = power.select(by, F.col("destination").alias("state"), "chance")
-    mass = stack([arrivals, cells]).groupBy(by, "state").agg(F.sum("chance").alias("mass"))
-    share = F.coalesce("mass", F.lit(0.0)) / F.sum("mass").over(Window.partitionBy(by))
-    return mass.select(by, "state", share.alias("share"))
+    return spread_out(moves, by).groupBy(by).applyInPandas(solve, schema)

@@ -59,21 +59,28 @@ def test_pooling_agrees_with_the_max_min_formula(points):
 
 @repeatable
 @given(st.lists(st.sampled_from([0, 0, 1, 3]), min_size=16, max_size=16))
-def test_the_discounted_sum_solves_the_value_equations(weights):
-    chances = kernels.transition_chances(np.reshape(weights, (4, 4)).astype(float))
-    rewards = np.array([5.0, -2.0, 0.0, 100.0])
-    future = kernels.discounted_sum(chances, rewards, 0.99)
-    assert future == pytest.approx(0.99 * chances @ (rewards + future), rel=1e-12, abs=1e-9)
+def test_long_run_shares_equal_the_average_of_the_powers(weights):
+    matrix = np.reshape(weights, (4, 4)).astype(float)
+    shares = kernels.long_run_shares((*move, weight) for move, weight in np.ndenumerate(matrix))
+    power, average = matrix + np.diag(~matrix.any(axis=1)), np.full(4, 0.25)
+    for _ in range(60):
+        power /= power.sum(axis=1, keepdims=True)
+        average, power = (average + average @ power) / 2, power @ power
+    assert shares == pytest.approx(dict(enumerate(average)), abs=1e-12)
 
 
 @pytest.mark.parametrize(
-    ("weights", "limit"),
+    ("moves", "shares"),
     [
-        pytest.param([[0, 1], [1, 0]], [[0.5, 0.5], [0.5, 0.5]], id="cycle"),
-        pytest.param([[0, 0], [0, 0]], [[1, 0], [0, 1]], id="nobody moves"),
-        pytest.param([[1, 1e-15], [0, 1]], [[0, 1], [0, 1]], id="slow leak"),
+        pytest.param([(0, 1, 1), (1, 0, 1)], [0.5, 0.5], id="cycle"),
+        pytest.param([(0, 1, 0)], [0.5, 0.5], id="nobody moves"),
+        pytest.param([(0, 0, 1), (0, 1, 1e-15)], [0, 1], id="slow leak"),
     ],
 )
-def test_the_long_run_average_exists_for_any_chain(weights, limit):
-    chances = kernels.transition_chances(np.array(weights, dtype=float))
-    assert kernels.long_run_average(chances) == pytest.approx(np.array(limit))
+def test_long_run_shares_exist_for_any_chain(moves, shares):
+    assert kernels.long_run_shares(moves) == pytest.approx(dict(enumerate(shares)))
+
+
+def test_a_ladder_of_thousands_of_states_is_climbed_in_the_end():
+    moves = [move for n in range(5000) for move in [(n, n + 1, 0.0001), (n, max(n - 1, 0), 1)]]
+    assert kernels.long_run_shares(moves)[5000] == pytest.approx(1)

@@ -1,17 +1,15 @@
-"""Markov chains, solved as matrices and by joins."""
+"""Markov chains: where they lead and what they earn."""
 
 from collections import defaultdict
 from statistics import mean
 
 import numpy as np
-import pytest
 
 from clientlens.operators import markov
 from clientlens.plans.value import campaign_steady_state
 from tests.support.compare import assert_rows
 
 CHAIN = "origin int, destination int, weight double"
-both_ways = pytest.mark.parametrize("max_dense", [10, 0], ids=["matrix", "joins"])
 
 
 def test_amounts_spread_forwards_and_are_expected_backwards(spark):
@@ -22,22 +20,29 @@ def test_amounts_spread_forwards_and_are_expected_backwards(spark):
     assert_rows(markov.expected(chain, amounts, 2), staying + [(2, step, 0.0) for step in range(3)])
 
 
-@both_ways
-def test_discounted_futures(spark, max_dense):
+def test_discounted_futures(spark):
     chain = spark.createDataFrame([(1, 2, 0.2), (2, 1, 9.0), (4, 3, 1.0), (4, 5, 1.0)], CHAIN)
     rewards = spark.createDataFrame([(1, 3.0), (3, 10.0)], "state int, reward double")
-    futures = markov.discounted_futures(chain, rewards, 0.5, max_dense)
+    futures = markov.discounted_futures(chain, rewards, 0.5)
     assert_rows(futures, [(1, 1.0), (2, 2.0), (3, 10.0), (4, 5.0), (5, 0.0)])
 
 
-@both_ways
-def test_long_run_shares_with_a_cycle_and_with_skipped_origins(spark, max_dense):
+def test_discounted_futures_solve_the_value_equations(spark):
+    weights = np.random.default_rng(1).choice([0.0, 0.0, 1.0, 3.0], (9, 9))
+    chances, earned = weights / weights.sum(axis=1, keepdims=True), np.arange(9.0) ** 3 - 20
+    moves = [(*move, float(weight)) for move, weight in np.ndenumerate(weights) if weight]
+    rewards = spark.createDataFrame(enumerate(earned.tolist()), "state int, reward double")
+    futures = markov.discounted_futures(spark.createDataFrame(moves, CHAIN), rewards, 0.99)
+    assert_rows(futures, enumerate(np.linalg.solve(np.eye(9) - 0.99 * chances, earned) - earned))
+
+
+def test_long_run_shares_with_a_cycle_and_with_skipped_origins(spark):
     default = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, None)], CHAIN)
     own = [(7, 1, 2, None), (8, 1, 1, 1.0), (8, 1, 2, 1.0)]
     chains = spark.createDataFrame(own, f"campaign bigint, {CHAIN}")
     expected = [(7, state, 1 / 3) for state in (1, 2, 3)]
     expected += [(8, 1, 4 / 9), (8, 2, 2 / 9), (8, 3, 1 / 3)]
-    assert_rows(markov.long_run_shares(chains, default, "campaign", max_dense), expected)
+    assert_rows(markov.long_run_shares(chains, default, "campaign"), expected)
 
 
 def test_steady_states_equal_the_average_over_very_many_periods(spark, awkward, awkward_dir):
