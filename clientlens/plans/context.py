@@ -1,8 +1,8 @@
 """What every job starts from: its settings, its inputs and where it writes."""
 
 import logging
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from clientlens.operators.churn import current_history, valid_scores
 from clientlens.operators.revenue import daily_totals
 from clientlens.operators.segments import behavioral_segments
 from clientlens.session import concurrently
-from clientlens.settings import Settings, configured
+from clientlens.settings import Settings, configured, mapped_name
 from clientlens.sinks.destinations import Database, Destination, Folder
 from clientlens.sources.inputs import Inputs
 from clientlens.sources.schemas import SCHEMAS
@@ -31,7 +31,13 @@ class Job:
         self.spark = spark
         self.settings = Settings.of(spark)
         locations = {table: configured(spark, location_setting(table)) for table in SCHEMAS}
-        self.inputs = Inputs(spark, data_dir, {t: path for t, path in locations.items() if path})
+        self.inputs = Inputs(
+            spark,
+            data_dir,
+            {table: path for table, path in locations.items() if path},
+            self.settings.input_columns,
+            self.settings.cast_inputs,
+        )
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.inputs[table]
@@ -87,13 +93,24 @@ class Job:
         """Replace the table at the destination, and return what it then holds."""
         return self.publish_all({table: rows})[table]
 
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``publish`` several tables at the same time."""
+    def publish_all(
+        self, tables: Mapping[str, DataFrame], *alongside: Callable[[], object]
+    ) -> dict[str, DataFrame]:
+        """``publish`` several tables at the same time, and do any other work alongside."""
         destination = self.destination
 
         def replace(table: str) -> DataFrame:
-            stored = destination.overwrite(table, tables[table])
+            rows, mapping = tables[table], self.settings.output_columns
+            names = [mapped_name(mapping, table, column) for column in rows.columns]
+            stored = destination.overwrite(table, rows.toDF(*names) if mapping else rows)
             log.info("replaced %s in %s", table, destination)
-            return stored
+            return stored.toDF(*rows.columns) if mapping else stored
+
+        work = [*(partial(replace, table) for table in tables), *alongside]
+        return dict(zip(tables, concurrently(self.spark, lambda task: task(), work)))
 
-        return dict(zip(tables, concurrently(self.spark, replace, tables)))
+    def published(self, table: str) -> DataFrame:
+        """What the destination holds, under the column names that the jobs use."""
+        mapping, rows = self.settings.output_columns, self.destination.read(self.spark, table)
+        columns = {name.rpartition(".")[2] for name, _ in mapping}
+        return rows.withColumnsRenamed({mapped_name(mapping, table, own): own for own in columns})

@@ -5,7 +5,7 @@ environment variable ``CLIENTLENS_NAME``, else from its default below.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, fields
 from datetime import date
 from decimal import Decimal, InvalidOperation
@@ -17,6 +17,7 @@ from clientlens.errors import SettingError
 
 CONF_PREFIX = "spark.clientlens."
 ENV_PREFIX = "CLIENTLENS_"
+DEFAULT_SALT = "clientlens"
 
 
 def configured(spark: SparkSession, name: str) -> str | None:
@@ -69,6 +70,12 @@ def option_list(text: str) -> tuple[tuple[str, str], ...]:
     return tuple((name.strip(), value) for name, _, value in options)
 
 
+def mapped_name(mapping: Iterable[tuple[str, str]], table: str, column: str) -> str:
+    """The name given for ``table.column``, else for ``column`` in any table, else its own."""
+    names = dict(mapping)
+    return names.get(f"{table}.{column}", names.get(column, column))
+
+
 def sql_name(text: str) -> str:
     """A name that can go into a SQL statement as it is."""
     if not (text.isascii() and text.isidentifier()):
@@ -106,6 +113,16 @@ class Settings:
     score_from: date = _setting(
         date(2023, 8, 31), date.fromisoformat, "first date that the churn model scores"
     )
+    expected_month: date | None = _setting(
+        None, year_and_month, "month (YYYY-MM) that all feeds should have reached, if not the newest"
+    )
+    input_columns: tuple[tuple[str, str], ...] = _setting(
+        (), option_list, "names in the inputs, as column=Name;table.column=Name; - if there is none"
+    )
+    cast_inputs: bool = _setting(False, yes_or_no, "convert input columns to their declared types")
+    output_columns: tuple[tuple[str, str], ...] = _setting(
+        (), option_list, "names to publish under, as column=Name;Table.column=Name"
+    )
     output: str | None = _setting(None, str, "folder for written tables and stream checkpoints")
     table_buckets: int = _setting(8, positive_int, "folders of a stored table keyed by client")
     files_per_batch: int = _setting(10_000, positive_int, "most files in one micro-batch")
@@ -117,7 +134,7 @@ class Settings:
     database_options: tuple[tuple[str, str], ...] = _setting(
         (), option_list, "more JDBC options, such as truncate=true;batchsize=5000", secret=True
     )
-    mask_salt: str = _setting("clientlens", str, "salt of the stand-in addresses", secret=True)
+    mask_salt: str = _setting(DEFAULT_SALT, str, "salt of the stand-in addresses", secret=True)
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Settings":

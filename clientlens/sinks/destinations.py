@@ -2,13 +2,16 @@
 
 import logging
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from clientlens import files
 from clientlens.errors import LoadError, SettingError
 from clientlens.settings import ENV_PREFIX
 from clientlens.workspace import new_run_folder, persisted
@@ -18,12 +21,24 @@ log = logging.getLogger(__name__)
 ROWS_PER_TRANSFER = 10_000
 LOAD_ATTEMPTS = 3
 
-# Columns by whose ranges a database table is read in parallel, in order of preference.
-SPLIT_COLUMNS = ("reporting_date", "client_id", "trigger_id")
+# The types of column by whose ranges a database table can be read in parallel, the best first.
+SPLIT_TYPES = ("date", "bigint")
 
 # Databases that quote names with backticks instead of the standard double quotes.
 BACKTICK_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
 
+STAGING_SUFFIX = "_Staging"
+
+# How to rename a table, for the databases that do not take the usual statement.
+USUAL_RENAME = "ALTER TABLE {old} RENAME TO {bare}"
+RENAMES = {
+    "derby": "RENAME TABLE {old} TO {bare}",
+    "db2": "RENAME TABLE {old} TO {bare}",
+    "mysql": "RENAME TABLE {old} TO {new}",
+    "mariadb": "RENAME TABLE {old} TO {new}",
+    "sqlserver": "EXEC sp_rename '{old}', '{bare}'",
+}
+
 
 class Destination(Protocol):
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
@@ -42,8 +57,21 @@ class Folder:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    @contextmanager
+    def replacing(self, spark: SparkSession, table: str) -> Iterator[str]:
+        """A new path to write the table to, which takes its place once the block has succeeded.
+
+        The former table is kept under ``_replaced``, to go back to.
+        """
+        run = uuid.uuid4().hex
+        yield self.path(f"_staging/{run}")
+        if files.exists(spark, self.path(table)):
+            files.rename(spark, self.path(table), self.path(f"_replaced/{table}/{run}"))
+        files.rename(spark, self.path(f"_staging/{run}"), self.path(table))
+
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(self.path(table))
+        with self.replacing(rows.sparkSession, table) as staging:
+            rows.write.parquet(staging)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -65,43 +93,76 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the table and fail unless it then holds as many rows as were sent.
+        """Load a staging table, and put it in the table's place if it holds all rows just once.
 
         Each task commits on its own, so one whose executor is lost just after its commit runs again
-        and inserts its rows twice. Counting finds that, and the table is then loaded afresh.
+        and inserts its rows twice. Counting finds that, and the staging table is then loaded afresh.
         """
-        with persisted(rows):
-            # Counting first also computes the rows on all executors, not in the few that write.
+        spark, staging = rows.sparkSession, table + STAGING_SUFFIX
+        # Cached, the result of a shuffle is computed by all executors, not by the few that write.
+        is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+        with persisted(rows) if is_shuffled else nullcontext():
             sent = rows.count()
             for _ in range(LOAD_ATTEMPTS):
-                self._write(table, rows)
-                stored = self.read(rows.sparkSession, table)
-                found = stored.count()
+                self._write(staging, rows)
+                (found,) = self._ask(spark, staging, "COUNT(*) AS row_total")
                 if found == sent:
-                    return stored
-                log.warning("%s holds %d rows after %d were sent", table, found, sent)
-        raise LoadError(f"{table} holds {found} rows instead of {sent} after {LOAD_ATTEMPTS} loads")
+                    self._swap(spark, staging, table)
+                    return self.read(spark, table)
+                log.warning("%s holds %d rows after %d were sent", staging, found, sent)
+        raise LoadError(f"{staging} holds {found} rows instead of {sent} after {LOAD_ATTEMPTS} loads")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self._options(), dbtable=self._name(table))
         whole = reader.load()
-        for column in SPLIT_COLUMNS:
-            if column in whole.columns:
-                low, high = self._bounds(spark, table, column)
-                if low != high:
-                    reader.options(lowerBound=str(low), upperBound=str(high))
-                    return reader.load(partitionColumn=column)
+        for column in (name for best in SPLIT_TYPES for name, kind in whole.dtypes if kind == best):
+            quoted = self._quoted(column)
+            low, high = self._ask(spark, table, f"MIN({quoted}) AS lowest, MAX({quoted}) AS highest")
+            if low != high:
+                reader.options(lowerBound=str(low), upperBound=str(high))
+                return reader.load(partitionColumn=column)
         return whole
 
-    def _bounds(self, spark: SparkSession, table: str, column: str) -> Row:
-        """Asked of the database, since Spark would fetch the whole column over one connection."""
-        quoted = f"`{column}`" if self.url.startswith(BACKTICK_URLS) else f'"{column}"'
-        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {self._name(table)}"
+    def _quoted(self, column: str) -> str:
+        return f"`{column}`" if self.url.startswith(BACKTICK_URLS) else f'"{column}"'
+
+    def _ask(self, spark: SparkSession, table: str, aggregates: str) -> Row:
+        """Worked out by the database, since Spark would fetch every row over one connection."""
+        query = f"SELECT {aggregates} FROM {self._name(table)}"
         return spark.read.format("jdbc").options(**self._options()).load(query=query).first()
 
+    def _swap(self, spark: SparkSession, staging: str, table: str) -> None:
+        """Replace the table in one transaction, where the database allows that for such statements.
+
+        With the option ``truncate`` its rows are replaced instead, which keeps indexes and grants.
+        """
+        old, new, options = self._name(staging), self._name(table), self._options()
+        sql = spark._jvm.org.apache.spark.sql
+        source = sql.execution.datasources.jdbc
+        target = source.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap({**options, "dbtable": new}))
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(target).apply(-1)
+        rename = RENAMES.get(self.url.split(":")[1], USUAL_RENAME).format(old=old, new=new, bare=table)
+        try:
+            if not source.JdbcUtils.tableExists(connection, target):
+                statements = [rename]
+            elif target.isTruncate():
+                copy = f"INSERT INTO {new} SELECT * FROM {old}"
+                statements = [f"DELETE FROM {new}", copy, f"DROP TABLE {old}"]
+            else:
+                statements = [f"DROP TABLE {new}", rename]
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+        finally:
+            connection.close()
+
     def _write(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.format("jdbc").options(**self._options(), dbtable=self._name(table))
-        writer.mode("overwrite").save()
+        writer.mode("overwrite").option("truncate", False).save()
 
     def _name(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table

@@ -5,11 +5,16 @@ from collections.abc import Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clientlens import files
 from clientlens.errors import InputError
+from clientlens.functions.dates import utc_day
 from clientlens.session import concurrently
+from clientlens.settings import mapped_name
 from clientlens.sources.schemas import SCHEMAS, ddl
 
 # Spark's error condition for a folder that exists but holds no files.
@@ -18,6 +23,18 @@ NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 # By default a stream ignores a new file that is stamped a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# In place of a column's name: the input has no such column, and it is read as nulls.
+ABSENT = "-"
+
+
+def _converted(value: Column, delivered: str, declared: str) -> Column:
+    """The value in its declared type. One that does not fit fails the job; NaN becomes null."""
+    if delivered == "vector":
+        return F.when(value.isNotNull(), vector_to_array(value))
+    if (delivered, declared) == ("timestamp", "date"):
+        return utc_day(value)
+    return value if delivered == declared else value.cast(declared)
+
 
 class Inputs:
     """The input tables, by name: ``inputs["client_revenue"]``.
@@ -25,14 +42,24 @@ class Inputs:
     A table is the file or folder ``<data_dir>/<name>.parquet``, unless ``locations`` names another.
     Spark reads a declared column that the files lack as nulls, so one of a table's files is held
     against its declared schema before it is handed out. Extra columns are allowed.
+
+    ``columns`` gives the names that declared columns have in the files; see ``mapped_name``. Other
+    types than the declared ones are refused unless ``cast`` is set, but an ML vector does for an array.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str | None, locations: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str | None,
+        locations: Mapping[str, str] | None = None,
+        columns: Iterable[tuple[str, str]] = (),
+        cast: bool = False,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.locations = dict(locations or {})
+        self.columns = tuple(columns)
+        self.cast = cast
         self._opened: dict[str, DataFrame] = {}
 
     def location(self, table: str) -> str:
@@ -75,16 +102,17 @@ class Inputs:
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's present and future files, as a stream. Its folder may still be empty."""
         try:
-            self._check_schema(table, every_file=False)
+            schema, declared = self._check_schema(table, every_file=False)
         except InputError as error:
             if NO_FILES not in str(error):
                 raise
+            schema, declared = ddl(table), SCHEMAS[table]
         path = self.location(table)
         if files.is_file(self.spark, path):
             # A file stream refuses a single file, but takes a pattern that matches only that one.
             path = re.sub(r"([^/]+)$", r"{\1}", path)
-        reader = self.spark.readStream.schema(ddl(table)).option("maxFileAge", ANY_FILE_AGE)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path).select(*declared)
 
     def create_views(self) -> None:
         """Make every input available to ``spark.sql`` under its name."""
@@ -93,17 +121,26 @@ class Inputs:
             self[table].createOrReplaceTempView(table)
 
     def _open(self, table: str, every_file: bool) -> None:
-        self._check_schema(table, every_file)
-        rows = self.spark.read.schema(ddl(table)).parquet(self.location(table))
-        self._opened[table] = rows.select(*SCHEMAS[table])
-
-    def _check_schema(self, table: str, every_file: bool) -> None:
-        columns = self.as_delivered(table, every_file).dtypes
-        delivered = {name.lower(): kind for name, kind in columns}
-        problems = [
-            f"{table}.{column}: expected {kind}, found {delivered.get(column, 'no such column')}"
-            for column, kind in SCHEMAS[table].items()
-            if delivered.get(column) != kind
-        ]
+        schema, declared = self._check_schema(table, every_file)
+        rows = self.spark.read.schema(schema).parquet(self.location(table))
+        self._opened[table] = rows.select(*declared)
+
+    def _check_schema(self, table: str, every_file: bool) -> tuple[StructType, list[Column | str]]:
+        """The columns to read from the files, and the declared columns in terms of those."""
+        fields = {field.name.lower(): field for field in self.as_delivered(table, every_file).schema}
+        read, declared, problems = {}, [], []
+        for column, kind in SCHEMAS[table].items():
+            name = mapped_name(self.columns, table, column)
+            field = fields.get(name.lower())
+            found = field.dataType.simpleString() if field else "no such column"
+            fits = found == kind or (found, kind) == ("vector", "array<double>")
+            if name == ABSENT:
+                declared.append(F.lit(None).cast(kind).alias(column))
+            elif fits or (field and self.cast):
+                read[field.name] = field
+                declared.append(_converted(F.col(f"`{name}`"), found, kind).alias(column))
+            else:
+                problems.append(f"{table}.{name}: expected {kind}, found {found}")
         if problems:
             raise InputError("; ".join(problems))
+        return StructType(list(read.values())), declared

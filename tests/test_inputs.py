@@ -3,6 +3,8 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from clientlens.errors import InputError
 from clientlens.plans.catalog import JOBS
@@ -10,7 +12,7 @@ from clientlens.plans.context import Job
 from clientlens.plans.statements import stated_sql
 from clientlens.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.tables import deliver
+from tests.support.tables import deliver, frame, hour, month, write_inputs
 
 
 def test_one_error_lists_every_problem(spark, tmp_path):
@@ -44,6 +46,39 @@ def test_an_input_may_lie_elsewhere_and_have_extra_columns(spark, tmp_path, conf
         job["client_master"]
 
 
+def test_inputs_may_have_other_names_and_types_if_the_settings_say_so(spark, tmp_path, configure):
+    write_inputs(tmp_path, {})
+    delivered = {
+        "ClientID": pa.array([1, 1, 1], pa.int32()),
+        "ReportingDate": [hour(-1), hour(-24), hour(-2)],
+        "ProductID": [7, 7, 8],
+        "Revenue": [0.1, 0.2, float("nan")],
+    }
+    pq.write_table(pa.table(delivered), tmp_path / "bookings")
+    configure(
+        client_revenue_location=tmp_path / "bookings",
+        input_columns="client_revenue.client_id=ClientID;client_revenue.product_id=ProductID;"
+        "client_revenue.reporting_date=ReportingDate;loaded_at=-",
+    )
+    with pytest.raises(InputError, match="client_revenue.ReportingDate: expected date, found timestamp"):
+        JOBS["rev_data"](spark, str(tmp_path))
+    configure(cast_inputs=True)
+    for name in ("rev_data", "stream_growth_flags", "revenue_totals_upsert"):
+        found = JOBS[name](spark, str(tmp_path))
+        assert_rows(found.select(found.columns[:3]), [(1, month(12), 0.3)])
+    assert ("Prod_Rev", 3, 1) in JOBS["dashboard_refresh"](spark, str(tmp_path)).collect()
+
+
+def test_scores_may_be_delivered_as_ml_vectors(spark, tmp_path, configure):
+    rows = [(1, 3, 1, month(1), None, None, [0.25, 0.75]), (1, 3, 2, month(1))]
+    vector = F.when(F.col("score_vector").isNotNull(), array_to_vector("score_vector"))
+    delivered = frame(spark, "scored_data", rows).withColumn("score_vector", vector)
+    delivered.write.parquet(str(tmp_path / "scores"))
+    configure(scored_data_location=tmp_path / "scores")
+    found = JOBS["churn_data_from_vectors"](spark, None)
+    assert_rows(found, [(1, month(1), 3, 0.75), (2, month(1), 3, None)])
+
+
 def test_a_stream_may_start_on_an_empty_folder_but_not_on_a_missing_one(spark, tmp_path):
     (tmp_path / "trigger_data.parquet").mkdir()
     inputs = Inputs(spark, str(tmp_path))

@@ -75,10 +75,14 @@ def test_secrets_are_not_printed():
     assert "made-up-secret" not in repr(Settings.parse(secrets.get))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(SettingError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_the_shared_folder_is_the_named_one_or_lies_under_the_output_or_the_warehouse():
+    conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(getCheckpointDir=lambda: "set"), conf=conf)
+    assert shared_folder(cluster) == "hdfs:///warehouse/clientlens-work"
+    conf["spark.clientlens.output"] = "hdfs:///dashboard/"
+    assert shared_folder(cluster) == "hdfs:///dashboard/clientlens-work"
+    conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_folder(cluster) == "hdfs:///shared"
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):
