@@ -1,69 +1,115 @@
-"""Finding the revenue rows that a stored table does not hold yet.
+"""Finding the input rows that a stored table does not hold yet.
 
-Each change is named after how far it takes the table: the latest ``loaded_at`` in microseconds, and
-the number of input rows up to then. Later rows are still to be merged. Rows lie in order of
-arrival, so looking for them skips the older files, and counting all rows reads no column.
+Each change is named after how far it takes the table: the latest arrival in microseconds, and a
+signature of the files that held rows up to then. Later rows are still to be merged. If the signature
+no longer fits, a row was sent again under its old time, corrected or withdrawn. The whole input is
+then handed over as a correction, to be compared with the table. Finding that out reads one column.
 """
 
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.errors import LoadError
 from clientlens.functions.dates import last_instant_before, utc_month
-from clientlens.sinks.stored_table import StoredTable
+from clientlens.functions.numbers import sum_or_zero, wide
+from clientlens.operators.joins import stack
+from clientlens.sources.schemas import CLIENT_DAY
+
+_NAME = re.compile(r"(\d+)-until-(-?\d+)-files-(-?\d+)")
 
 
 @dataclass(frozen=True, order=True)
 class Progress:
-    rows: int = 0
-    until: int | None = None
+    number: int
+    until: int
+    files: int
 
     @classmethod
-    def of(cls, table: StoredTable) -> "Progress":
-        reached = (cls(*map(int, name.split("-rows-until-"))) for name in table.applied_changes())
-        return max(reached, default=cls())
+    def after(cls, changes: Iterable[str]) -> "Progress | None":
+        named = filter(None, map(_NAME.fullmatch, changes))
+        return max((cls(*map(int, match.groups())) for match in named), default=None)
 
     @property
     def name(self) -> str:
-        return f"{self.rows}-rows-until-{self.until}"
+        return f"{self.number}-until-{self.until}-files-{self.files}"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Rows to merge under a name. The stock is what was loaded before the cutoff."""
+    """Rows to add under a name or, as a correction, all rows that the table must rest on."""
 
     name: str
     rows: DataFrame
-    is_stock: bool
-
-
-def _loaded_by(until: int | None) -> Column:
-    return F.lit(False) if until is None else F.col("loaded_at") <= F.timestamp_micros(F.lit(until))
+    is_correction: bool = False
 
 
-def pending(table: StoredTable, revenue: DataFrame, cutoff: date, monthly: bool) -> list[Delivery]:
-    """What is not merged yet, in order: any stock, then the rest as a whole or by UTC month.
+def pending(applied: Sequence[str], rows: DataFrame, arrival: Column, lot: Column) -> list[Delivery]:
+    """What is not merged yet, as one delivery per ``lot`` in order of the timestamp ``arrival``.
 
-    Fails if the input has gained or lost rows in the part that is merged already.
+    The rows must come straight from files. Those without an arrival count as the earliest.
     """
-    done, is_stock = Progress.of(table), _loaded_by(last_instant_before(cutoff))
-    month = F.when(~is_stock & F.lit(monthly), utc_month("loaded_at"))
-    loads = (
-        revenue.where(~_loaded_by(done.until))
-        .groupBy(is_stock.alias("is_stock"), month)
-        .agg(F.unix_micros(F.max("loaded_at")).alias("until"), F.count("*").alias("rows"))
+    done = Progress.after(applied)
+
+    def arrived_by(progress: Progress | None) -> Column:
+        if progress is None:
+            return F.lit(False)
+        return arrival.isNull() | (arrival <= F.timestamp_micros(F.lit(progress.until)))
+
+    identity = (f"_metadata.file_{part}" for part in ("name", "size", "modification_time"))
+    parts = rows.groupBy(
+        F.xxhash64(*identity).alias("file"), F.when(~arrived_by(done), F.struct(lot)).alias("lot")
+    ).agg(F.coalesce(F.unix_micros(F.max(arrival)), F.lit(0)).alias("until"))
+    in_order = F.sort_array(F.collect_list(F.struct("until", "lot"))).alias("lots")
+    lots = (
+        parts.groupBy("file")
+        .agg(in_order)
+        .select("file", F.posexplode("lots"))
+        .groupBy("col.lot")
+        .agg(
+            F.max("col.until").alias("until"),
+            F.bit_xor(F.when(F.col("pos") == 0, F.col("file")).otherwise(0)).alias("files"),
+        )
         .collect()
     )
-    older = revenue.count() - sum(load.rows for load in loads)
-    if older != done.rows:
-        raise LoadError(f"{table.path} rests on {done.rows} revenue rows, which are now {older}")
-
-    deliveries = []
-    for load in sorted(loads, key=lambda load: load.until):
-        rows = revenue.where(_loaded_by(load.until) & ~_loaded_by(done.until))
-        done = Progress(done.rows + load.rows, load.until)
-        deliveries.append(Delivery(done.name, rows, load.is_stock))
-    return deliveries
+
+    merged_files = sum(found.files for found in lots if found.lot is None)
+    reached, deliveries = done and Progress(done.number, done.until, merged_files), []
+    for found in sorted((found for found in lots if found.lot), key=lambda found: found.until):
+        before, last = reached, reached or Progress(0, 0, 0)
+        reached = Progress(last.number + 1, found.until, last.files ^ found.files)
+        deliveries.append(Delivery(reached.name, rows.where(arrived_by(reached) & ~arrived_by(before))))
+    if not applied or (done and done.files == merged_files):
+        return deliveries
+    last = reached or Progress(0, 0, 0)
+    return [Delivery(Progress(last.number + 1, last.until, last.files).name, rows, is_correction=True)]
+
+
+def is_stock(cutoff: date) -> Column:
+    """The revenue row was loaded before the cutoff, or nobody knows when."""
+    return F.coalesce(F.unix_micros("loaded_at") <= last_instant_before(cutoff), F.lit(True))
+
+
+def pending_revenue(
+    applied: Sequence[str], revenue: DataFrame, cutoff: date, monthly: bool
+) -> list[Delivery]:
+    """Any stock, and then the rest as a whole or by the UTC month in which it was loaded."""
+    loaded_at = F.col("loaded_at")
+    lot = F.when(~is_stock(cutoff), utc_month(loaded_at) if monthly else F.lit(cutoff))
+    return pending(applied, revenue, loaded_at, lot)
+
+
+def differing_months(stored: DataFrame, given: DataFrame, measures: Sequence[str]) -> dict[date, bool]:
+    """The months in which the given rows do not add up to the stored ones, and if they have any.
+
+    The measures are summed with a weight per client and date, so that an amount which merely moved
+    shows too. Only the sums of each month are shuffled.
+    """
+    weight = F.shiftrightunsigned(F.xxhash64(*CLIENT_DAY), 32) + 1
+    signed = stack([stored.withColumn("sign", F.lit(-1)), given.withColumn("sign", F.lit(1))])
+    balances = (sum_or_zero(wide(name) * (weight * F.col("sign"))) for name in measures)
+    months = signed.groupBy(F.last_day("reporting_date")).agg(F.max("sign") > 0, *balances)
+    return {month: is_given for month, is_given, *off in months.collect() if any(off)}

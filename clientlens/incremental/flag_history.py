@@ -4,16 +4,17 @@ Rows keep their exact total, so a restatement needs the late rows but none of th
 recomputed row also keeps the flags it had before, and the name of the restatement.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientlens.incremental.deliveries import Progress, pending
+from clientlens.incremental.deliveries import Delivery, Progress, differing_months, pending_revenue
+from clientlens.incremental.revenue_totals import measured, summed
 from clientlens.operators.growth import HORIZONS, flag_name, growth_flags
 from clientlens.operators.joins import stack
 from clientlens.operators.periods import earliest_date
-from clientlens.operators.revenue import attributable, daily_totals
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.sources.schemas import CLIENT_DAY
@@ -21,8 +22,10 @@ from clientlens.workspace import checkpointed
 
 FLAGS = [flag_name(horizon) for horizon in HORIZONS]
 OLD_FLAGS = [f"old_{flag}" for flag in FLAGS]
+MEASURES = ("cents", "amount_count", "row_count")
 SCHEMA = (
-    "client_id bigint, reporting_date date, sum_revenue double, cents bigint, "
+    "client_id bigint, reporting_date date, sum_revenue double, "
+    + "".join(f"{measure} bigint, " for measure in MEASURES)
     + "".join(f"{flag} int, " for flag in FLAGS + OLD_FLAGS)
     + "restatement string"
 )
@@ -34,26 +37,25 @@ def history_table(spark: SparkSession, folder: Folder) -> StoredTable:
     return StoredTable(spark, folder.path("growth_flag_history"), SCHEMA, layout)
 
 
-def store_history(table: StoredTable, name: str, revenue: DataFrame) -> None:
-    """Start the table afresh with the flags of these rows."""
+def store_history(table: StoredTable, name: str, totals: DataFrame) -> None:
+    """Start the table afresh with the flags of these totals."""
     never_restated = {flag: F.lit(None).cast("int") for flag in OLD_FLAGS}
     never_restated["restatement"] = F.lit(None).cast("string")
-    flags = growth_flags(daily_totals(revenue), carried=["cents"])
-    table.create(flags.withColumns(never_restated), name)
+    table.create(growth_flags(totals, carried=MEASURES).withColumns(never_restated), name)
 
 
-def restate(table: StoredTable, name: str, late: DataFrame) -> None:
-    """Recompute the clients that have late rows, once per ``name``.
+def restate(table: StoredTable, name: str, changes: DataFrame, emptied: Sequence[date] = ()) -> None:
+    """Add ``changes`` to the ``MEASURES`` and recompute their clients, once per ``name``.
 
-    No flag depends on later dates, so the months before the earliest late row are not rewritten.
+    No flag depends on later dates, so the months before the earliest change are not rewritten.
     """
 
     def contents() -> DataFrame:
-        added = checkpointed(daily_totals(attributable(late)))
+        added = checkpointed(changes)
         clients, stored = added.select("client_id").distinct(), table.read()
         before = stored.join(clients, "client_id", "left_semi").select(
             *CLIENT_DAY,
-            "cents",
+            *MEASURES,
             *(F.col(flag).alias(old) for flag, old in zip(FLAGS, OLD_FLAGS)),
             F.lit(True).alias("was_stored"),
         )
@@ -63,23 +65,44 @@ def restate(table: StoredTable, name: str, late: DataFrame) -> None:
             .repartition("client_id")
             .groupBy(*CLIENT_DAY)
             .agg(
-                F.sum("cents").alias("cents"),
+                *(F.sum(measure).alias(measure) for measure in MEASURES),
                 *(F.max(old).alias(old) for old in OLD_FLAGS),
                 F.when(F.max("was_stored"), name).alias("restatement"),
             )
+            .where(F.col("row_count") > 0)
+            .withColumn("cents", F.when(F.col("amount_count") > 0, F.col("cents")))
         )
-        recomputed = growth_flags(totals, carried=["cents", *OLD_FLAGS, "restatement"])
+        recomputed = growth_flags(totals, carried=[*MEASURES, *OLD_FLAGS, "restatement"])
         everyone = stored.join(clients, "client_id", "left_anti").unionByName(recomputed)
         return everyone.where(F.col("reporting_date") >= F.trunc(earliest_date(added), "month"))
 
-    table.merge(name, contents)
+    table.merge(name, contents, emptied)
+
+
+def _correct(table: StoredTable, name: str, rows: DataFrame) -> None:
+    """Restate by whatever sets the stored totals apart from those of all ``measured`` rows."""
+    stored = table.read()
+    months = differing_months(stored, rows, MEASURES)
+    undone = stored.select(*CLIENT_DAY, *((-F.col(measure)).alias(measure) for measure in MEASURES))
+    balance = summed(stack([rows, undone]).where(table.layout.value.isin(list(months))))
+    changes = balance.where(F.greatest(*map(F.abs, MEASURES)) > 0)
+    restate(table, name, changes, [month for month, has_rows in months.items() if not has_rows])
+
+
+def take_delivery(table: StoredTable, delivery: Delivery, cutoff: date) -> None:
+    rows = measured(delivery.rows, cutoff)
+    if delivery.is_correction:
+        _correct(table, delivery.name, rows)
+    elif table.exists():
+        restate(table, delivery.name, summed(rows))
+    else:
+        store_history(table, delivery.name, summed(rows))
 
 
 def catch_up(table: StoredTable, revenue: DataFrame, cutoff: date) -> None:
-    """Restate the history by all rows loaded since it was stored; a new one ends at the cutoff."""
-    for delivery in pending(table, revenue, cutoff, monthly=False):
-        take = restate if table.exists() else store_history
-        take(table, delivery.name, delivery.rows)
+    """Restate the history by all that changed since it was stored; a new one ends at the cutoff."""
+    for delivery in pending_revenue(table.applied_changes(), revenue, cutoff, monthly=False):
+        take_delivery(table, delivery, cutoff)
 
 
 def changed_flags(table: StoredTable) -> DataFrame:
@@ -92,9 +115,10 @@ def changed_flags(table: StoredTable) -> DataFrame:
         )
         for horizon, old, flag in zip(HORIZONS, OLD_FLAGS, FLAGS)
     ]
+    latest = Progress.after(table.applied_changes())
     return (
         table.read()
-        .where(F.col("restatement") == Progress.of(table).name)
+        .where(F.col("restatement") == (latest and latest.name))
         .select(*CLIENT_DAY, F.inline(F.array(*comparisons)))
         .where(~F.col("old_flag").eqNullSafe(F.col("new_flag")))
     )

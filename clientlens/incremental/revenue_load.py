@@ -4,6 +4,9 @@ The folders are ``outcome=.../reporting_month=...``. Those of the outcome ``acce
 usable revenue; the others are the quarantine and name the reason. One pass fills them all.
 """
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,25 +19,30 @@ from clientlens.sources.schemas import ddl
 TABLE = "revenue"
 PARTITIONS = ["outcome", "reporting_month"]
 
-# The folder name that Spark gives to a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+def _write(revenue: DataFrame, path: str, scope: str) -> DataFrame:
+    rows = with_outcome(revenue).withColumn("reporting_month", F.last_day("reporting_date"))
+    writer = rows.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS)
+    writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
+    return rows
 
 
 def load_revenue(revenue: DataFrame, folder: Folder) -> None:
-    """Replace the months that occur in ``revenue``, quarantine included; leave the others be."""
+    """Replace all that is stored, quarantine included."""
+    with folder.replacing(revenue.sparkSession, TABLE) as staging:
+        _write(revenue, staging, "static")
+
+
+def reload_month(revenue: DataFrame, folder: Folder, first_day: date) -> None:
+    """Replace one month, its quarantine included, and leave the others be."""
     spark, path = revenue.sparkSession, folder.path(TABLE)
-    rows = with_outcome(revenue).withColumn("reporting_month", F.last_day("reporting_date"))
-    is_reload = files.exists(spark, path)
-    writer = rows.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    if is_reload:
-        # The write passes by a folder for which a reloaded month has no rows any more.
-        filled = {tuple(row) for row in rows.select(*PARTITIONS).distinct().collect()}
-        reloaded = {(outcome, month) for _, month in filled for outcome in OUTCOMES}
-        for outcome, month in reloaded - filled:
-            partition = f"{path}/outcome={outcome}/reporting_month={month or NULL_PARTITION}"
-            if files.exists(spark, partition):
-                revenue.limit(0).write.mode("overwrite").parquet(partition)
+    month = first_day.replace(day=monthrange(first_day.year, first_day.month)[1])
+    rows = _write(revenue.where(F.col("reporting_date").between(first_day, month)), path, "dynamic")
+    # The write passes by a folder for which the month has no rows any more.
+    for outcome in set(OUTCOMES) - {row.outcome for row in rows.select("outcome").distinct().collect()}:
+        partition = f"{path}/outcome={outcome}/reporting_month={month}"
+        if files.exists(spark, partition):
+            revenue.limit(0).write.mode("overwrite").parquet(partition)
 
 
 def stored_revenue(spark: SparkSession, folder: Folder) -> DataFrame:

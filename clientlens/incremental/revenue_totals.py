@@ -1,7 +1,7 @@
 """Stored revenue totals per client and date, kept current by monthly deliveries.
 
 The table has one folder per reporting month. A delivery rewrites only the months that it has rows
-for, and never reads the revenue rows of earlier deliveries.
+for, and a correction only those that no longer agree with the input.
 """
 
 from datetime import date
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens.functions.numbers import from_cents, to_cents
-from clientlens.incremental.deliveries import Delivery, pending
+from clientlens.incremental.deliveries import Delivery, differing_months, is_stock, pending_revenue
 from clientlens.operators.revenue import attributable
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.sources.schemas import CLIENT_DAY
 
-SCHEMA = "client_id bigint, reporting_date date, cents bigint, row_count bigint, delivered bigint"
+MEASURES = ("cents", "amount_count", "row_count", "delivered")
+SCHEMA = "client_id bigint, reporting_date date, " + ", ".join(f"{m} bigint" for m in MEASURES)
 
 
 def totals_table(spark: SparkSession, folder: Folder) -> StoredTable:
@@ -25,21 +26,31 @@ def totals_table(spark: SparkSession, folder: Folder) -> StoredTable:
     return StoredTable(spark, folder.path("revenue_totals"), SCHEMA, layout)
 
 
-def add_delivery(table: StoredTable, delivery: Delivery) -> None:
-    """Add a delivery to the totals, unless one of its name is in them already."""
-    rows = attributable(delivery.rows).select(
+def measured(revenue: DataFrame, cutoff: date) -> DataFrame:
+    """What each attributable row adds to the ``MEASURES`` of its client and date."""
+    return attributable(revenue).select(
         *CLIENT_DAY,
         to_cents("revenue").alias("cents"),
+        F.col("revenue").isNotNull().cast("int").alias("amount_count"),
         F.lit(1).alias("row_count"),
-        F.lit(0 if delivery.is_stock else 1).alias("delivered"),
+        (~is_stock(cutoff)).cast("int").alias("delivered"),
     )
 
-    def contents() -> DataFrame:
-        both = table.read(partitions_of=rows).unionByName(rows)
-        sums = (F.sum(column).alias(column) for column in ("cents", "row_count", "delivered"))
-        return both.groupBy(*CLIENT_DAY).agg(*sums)
 
-    table.merge(delivery.name, contents)
+def summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*CLIENT_DAY).agg(*(F.sum(name).alias(name) for name in MEASURES))
+
+
+def add_delivery(table: StoredTable, delivery: Delivery, cutoff: date) -> None:
+    """Add a delivery to the totals or correct them by it, unless its name is in them already."""
+    rows = measured(delivery.rows, cutoff)
+    if delivery.is_correction:
+        months = differing_months(table.read(), rows, MEASURES)
+        emptied = [month for month, has_rows in months.items() if not has_rows]
+        corrected = rows.where(table.layout.value.isin(list(months)))
+        table.merge(delivery.name, lambda: summed(corrected), emptied)
+    else:
+        table.merge(delivery.name, lambda: summed(table.read(partitions_of=rows).unionByName(rows)))
 
 
 def catch_up(table: StoredTable, revenue: DataFrame, cutoff: date) -> None:
@@ -47,8 +58,8 @@ def catch_up(table: StoredTable, revenue: DataFrame, cutoff: date) -> None:
 
     What is merged already is skipped, so this can run at any time and any number of times.
     """
-    for delivery in pending(table, revenue, cutoff, monthly=True):
-        add_delivery(table, delivery)
+    for delivery in pending_revenue(table.applied_changes(), revenue, cutoff, monthly=True):
+        add_delivery(table, delivery, cutoff)
 
 
 def current_totals(table: StoredTable) -> DataFrame:

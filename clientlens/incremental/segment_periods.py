@@ -4,16 +4,19 @@ A period unites consecutive dates with the same segment, also across missing mon
 until the next one starts; a client's last period is open.
 """
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientlens.operators.joins import stack
-from clientlens.operators.periods import date_constant
+from clientlens.incremental.deliveries import pending
+from clientlens.operators.joins import broadcast_if_small, stack
+from clientlens.operators.periods import latest_date
 from clientlens.operators.segments import daily_business_segment
 from clientlens.sinks.destinations import Folder
-from clientlens.sinks.stored_table import Layout, StoredTable
+from clientlens.sinks.keyed_table import KeyedTable
+from clientlens.sinks.stored_table import Layout
+from clientlens.workspace import checkpointed
 
 SEGMENT = "business_segment_id"
 SCHEMA = (
@@ -22,10 +25,10 @@ SCHEMA = (
 )
 
 
-def periods_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTable:
+def periods_table(spark: SparkSession, folder: Folder, buckets: int) -> KeyedTable:
     """One row per client and period; ``last_seen`` is the period's newest recorded date."""
     path = folder.path("business_segment_periods")
-    return StoredTable(spark, path, SCHEMA, Layout.by_client(buckets))
+    return KeyedTable(spark, path, SCHEMA, ["client_id", "valid_from"], Layout.by_client(buckets))
 
 
 def _one_day_periods(business: DataFrame) -> DataFrame:
@@ -65,32 +68,43 @@ def extend_periods(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     return _united(both.where(was_stored | is_newer))
 
 
-def merge_snapshot(table: StoredTable, name: str, snapshot: DataFrame) -> None:
-    """``extend_periods`` in the stored table, once per ``name``."""
-    table.merge(name, lambda: extend_periods(table.read(partitions_of=snapshot), snapshot))
+def _extensions(table: KeyedTable, snapshot: DataFrame) -> DataFrame:
+    stored = checkpointed(table.read(snapshot.select("client_id")))
+    return table.replacing(stored, extend_periods(stored, snapshot))
 
 
-def _snapshot_names(business: DataFrame) -> dict[str, date]:
-    """A name for the input up to each of its dates, which changes if a row arrives late."""
-    names, rows_so_far = {}, 0
-    for day, rows in sorted(business.groupBy("reporting_date").count().collect()):
-        rows_so_far += rows
-        names[f"until-{day}-rows-{rows_so_far}"] = day
-    return names
+def merge_snapshot(table: KeyedTable, name: str, snapshot: DataFrame) -> None:
+    """``extend_periods`` in the stored table, once per ``name``. Closed periods are not rewritten."""
+    table.change(name, lambda: _extensions(table, snapshot))
 
 
-def catch_up(table: StoredTable, business: DataFrame) -> None:
-    """Merge the dates that are newer than the stored periods.
+def _changes(table: KeyedTable, arrived: DataFrame, business: DataFrame) -> DataFrame:
+    """Periods cannot be split, so a client with a late row is rebuilt from its own history."""
+    stored = table.read(arrived.select("client_id"))
+    late = broadcast_if_small(
+        stack([stored, arrived])
+        .groupBy("client_id")
+        .agg((F.min("reporting_date") <= F.max("last_seen")).alias("is_late"))
+        .where("is_late")
+        .select("client_id")
+    )
+    rebuilt = build_periods(business.join(late, "client_id", "left_semi"))
+    in_time = arrived.join(late, "client_id", "left_anti")
+    return _extensions(table, in_time).unionByName(table.replacing(table.read(late), rebuilt))
+
+
+def catch_up(table: KeyedTable, business: DataFrame) -> None:
+    """Merge the files that are new. If merged ones changed, all periods are checked against them.
 
-    Periods cannot be split afterwards. So if a merged date has gained rows, or nothing is stored
-    yet, the table is first built from all but the newest date.
+    A new table is first built from all but the newest date, which is then merged in.
     """
-    day, snapshots = F.col("reporting_date"), _snapshot_names(business)
-    merged_until = snapshots.get(max(table.applied_changes(), default=None))
-    if merged_until:
-        is_new = day > merged_until
-    else:
-        is_new = day == date_constant(max(snapshots.values(), default=None))
-        table.create(build_periods(business.where(~is_new)))
-    if snapshots:
-        merge_snapshot(table, max(snapshots), business.where(is_new))
+    applied, written_at = table.applied_changes(), F.col("_metadata.file_modification_time")
+    for delivery in pending(applied, business, written_at, lot=F.lit("all")):
+        if not applied:
+            is_newest = F.col("reporting_date") == latest_date(business)
+            table.change("start", partial(build_periods, business.where(~is_newest)))
+            merge_snapshot(table, delivery.name, business.where(is_newest))
+        elif delivery.is_correction:
+            table.change(delivery.name, lambda: table.replacing(table.read(), build_periods(business)))
+        else:
+            table.change(delivery.name, partial(_changes, table, delivery.rows, business))

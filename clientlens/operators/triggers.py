@@ -6,7 +6,7 @@ The feed re-sends rows, so triggers are always counted by distinct id. Days and
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientlens.functions.dates import MICROS_PER_HOUR, month_number, time_slot, utc_day
+from clientlens.functions.dates import MICROS_PER_HOUR, month_number, utc_day
 from clientlens.functions.numbers import ratio, sum_or_zero
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import as_of, look_up
@@ -149,32 +149,3 @@ def daily_counts(triggers: DataFrame) -> DataFrame:
             (F.count_distinct("trigger_id") - F.count_distinct(in_time)).alias("late_count"),
         )
     )
-
-
-def episodes(triggers: DataFrame) -> DataFrame:
-    """Each client's bursts of triggers; a pause of over ``EPISODE_GAP_HOURS`` ends one.
-
-    No episode can end inside a time slot as long as that pause. So the window runs over a client's
-    slots, which the calendar bounds, and not over its rows.
-    """
-    gap = EPISODE_GAP_HOURS * MICROS_PER_HOUR
-    rows = triggers.where(present("client_id", "triggered_at")).withColumn(
-        "slot", time_slot(F.unix_micros("triggered_at"), gap)
-    )
-    history = Window.partitionBy("client_id").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(history))
-    starts = (
-        rows.groupBy("client_id", "slot")
-        .agg(F.min("triggered_at").alias("first"), F.max("triggered_at").alias("last"))
-        .withColumn("opens", F.when(pause.isNull() | (pause > gap), F.col("first")))
-        .select("client_id", "slot", F.max("opens").over(history).alias("started_at"))
-    )
-    return (
-        look_up(rows, starts, ["client_id", "slot"], "inner")
-        .groupBy("client_id", "started_at")
-        .agg(
-            F.max("triggered_at").alias("ended_at"),
-            F.count_distinct("trigger_id").alias("trigger_count"),
-            F.count_distinct("trigger_type").alias("type_count"),
-        )
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clientlens.plans.context import Job
-from clientlens.streaming import revenue, scores, triggers
+from clientlens.streaming import episodes, revenue, scores, triggers
 from clientlens.streaming.runner import drain
 
 
@@ -42,9 +42,9 @@ def stream_trigger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trigger_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update each client's bursts of triggers, so that an adviser calls once per burst."""
     job = Job(spark, data_dir)
-    table = triggers.episodes_table(spark, job.folder, job.settings.table_buckets)
-    drain(triggers.maintain_episodes(job.stream("trigger_data"), table))
-    return table.read()
+    store = episodes.EpisodeStore.at(spark, job.folder, job.settings.table_buckets)
+    drain(episodes.maintain_episodes(job.stream("trigger_data"), store))
+    return store.episodes.read()
 
 
 def stream_trigger_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,12 +45,15 @@ class Layout:
     def partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self.value).distinct().collect()]
 
-    def write(self, rows: DataFrame, path: str, replace_all: bool = False) -> None:
+    def write(
+        self, rows: DataFrame, path: str, replace_all: bool = False, sort_by: Sequence[str] = ()
+    ) -> None:
         """Overwrite the partitions that the rows fall in, or else the whole folder.
 
         Rebalancing gives a small partition one file and shares a large one among many tasks.
         """
         placed = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+        placed = placed.sortWithinPartitions(self.name, *sort_by)
         scope = "static" if replace_all else "dynamic"
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", scope)
         writer.partitionBy(self.name).parquet(path)
@@ -94,11 +97,11 @@ class StoredTable:
         self._note(change)
         self._note(CREATED)
 
-    def merge(self, change: str, contents: Callable[[], DataFrame]) -> None:
+    def merge(self, change: str, contents: Callable[[], DataFrame], emptied: Sequence = ()) -> None:
         """Unless the change is already applied, replace the partitions that ``contents`` fall in.
 
         ``contents`` is called once the table is whole, may read it, and must return all rows that
-        those partitions are to hold.
+        those partitions are to hold. The partitions ``emptied`` are to hold none.
         """
         if not self.exists():
             self.create(contents(), change)
@@ -106,31 +109,21 @@ class StoredTable:
         self._publish_staged()
         if not self._has(change):
             contents().write.mode("overwrite").parquet(self._staged)
+            for value in emptied:
+                files.touch(self.spark, f"{self._staged}/_emptied/{value}")
             files.touch(self.spark, f"{self._staged}/_change/{change}")
             self._publish_staged()
 
-    def upsert(
-        self,
-        change: str,
-        arrivals: Callable[[], DataFrame],
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, arrived: arrived,
-    ) -> None:
-        """``merge`` by key, nulls counting as equal. The key must decide the partition.
-
-        ``combine`` makes the new rows of the keys that have arrivals from their stored rows and
-        those arrivals; by default the arrivals simply replace them. Other keys stay as they are.
-        """
+    def upsert(self, change: str, arrivals: Callable[[], DataFrame], keys: Sequence[str]) -> None:
+        """``merge`` by key, nulls counting as equal. The key must decide the partition."""
 
         def contents() -> DataFrame:
             if not self.exists():
-                return combine(self.read(), arrivals())
+                return arrivals()
             arrived = checkpointed(arrivals())
-            stored = self.read(partitions_of=arrived)
-            touched = arrived.select(F.struct(*keys).alias("_key")).distinct()
-            same_key = F.struct(*keys) == F.col("_key")
-            updated = combine(stored.join(touched, same_key, "left_semi"), arrived)
-            return stored.join(touched, same_key, "left_anti").unionByName(updated)
+            touched = arrived.select(F.struct(*keys).alias("_key"))
+            stored, same_key = self.read(partitions_of=arrived), F.struct(*keys) == F.col("_key")
+            return stored.join(touched, same_key, "left_anti").unionByName(arrived)
 
         self.merge(change, contents)
 
@@ -153,4 +146,7 @@ class StoredTable:
             if not self._has(change):
                 staged = self.spark.read.schema(self.schema).parquet(self._staged)
                 self.layout.write(staged, self.path)
+                for value in files.names_in(self.spark, f"{self._staged}/_emptied"):
+                    partition = f"{self.path}/{self.layout.name}={value}"
+                    staged.limit(0).write.mode("overwrite").parquet(partition)
                 self._note(change)

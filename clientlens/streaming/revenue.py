@@ -17,7 +17,8 @@ from clientlens.operators.revenue import (
     with_product_name,
 )
 from clientlens.sinks.destinations import Folder
-from clientlens.sinks.stored_table import Layout, StoredTable
+from clientlens.sinks.keyed_table import KeyedTable
+from clientlens.sinks.stored_table import Layout
 from clientlens.sources.schemas import CLIENT_DAY
 from clientlens.streaming.runner import each_batch, resumable
 
@@ -61,10 +62,10 @@ def quarantined_revenue(spark: SparkSession, folder: Folder) -> DataFrame:
     return _appended(spark, folder).where(F.col("outcome") != ACCEPTED)
 
 
-def flags_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTable:
+def flags_table(spark: SparkSession, folder: Folder, buckets: int) -> KeyedTable:
     """One row per client: its newest flags, and the ``periods`` needed to update them."""
     path = folder.path("live_growth_flags")
-    return StoredTable(spark, path, FLAGS_SCHEMA, Layout.by_client(buckets))
+    return KeyedTable(spark, path, FLAGS_SCHEMA, ["client_id"], Layout.by_client(buckets))
 
 
 def _updated_flags(stored: DataFrame, totals: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _updated_flags(stored: DataFrame, totals: DataFrame) -> DataFrame:
     return newest_growth_flags(rows.groupBy(*CLIENT_DAY).agg(F.sum("cents").alias("cents")))
 
 
-def maintain_growth_flags(revenue: DataFrame, table: StoredTable) -> DataStreamWriter:
+def maintain_growth_flags(revenue: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep one row per client with the flags at its newest date.
 
     The row holds the 24 newest totals. Dates are only ever added, so an older one can never count
@@ -81,6 +82,6 @@ def maintain_growth_flags(revenue: DataFrame, table: StoredTable) -> DataStreamW
     """
 
     def merge(batch: DataFrame, name: str) -> None:
-        table.upsert(name, lambda: daily_totals(batch), ["client_id"], _updated_flags)
+        table.upsert(name, daily_totals(batch), _updated_flags)
 
-    return each_batch(attributable(revenue).select(*CLIENT_DAY, "revenue"), table, merge)
+    return each_batch(attributable(revenue).select(*CLIENT_DAY, "revenue"), table.path, merge)

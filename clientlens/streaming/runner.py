@@ -24,10 +24,10 @@ def resumable(stream: DataFrame, table_path: str) -> DataStreamWriter:
 
 
 def each_batch(
-    stream: DataFrame, table: StoredTable, merge: Callable[[DataFrame, str], None]
+    stream: DataFrame, table_path: str, merge: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """Call ``merge`` with each micro-batch and its name, which is the same on a replay."""
-    writer = resumable(stream, table.path)
+    writer = resumable(stream, table_path)
     return writer.foreachBatch(lambda batch, number: merge(batch, f"batch-{number}"))
 
 
@@ -50,7 +50,7 @@ def each_journaled_batch(
                 journal.record(rows, name)
                 merge(rows, name, journal)
 
-    return each_batch(stream.where(happened_at.isNotNull()), table, record_and_merge)
+    return each_batch(stream.where(happened_at.isNotNull()), table.path, record_and_merge)
 
 
 def drain(writer: DataStreamWriter) -> None:

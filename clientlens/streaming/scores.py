@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from clientlens.functions.predicates import present
 from clientlens.operators.churn import has_valid_score
 from clientlens.sinks.destinations import Folder
-from clientlens.sinks.stored_table import Layout, StoredTable
+from clientlens.sinks.keyed_table import KeyedTable
+from clientlens.sinks.stored_table import Layout
 from clientlens.streaming.runner import each_batch
 
 KEY = ["sample_id", "model_id", "client_id"]
@@ -17,9 +18,10 @@ SCHEMA = (
 )
 
 
-def scores_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTable:
+def scores_table(spark: SparkSession, folder: Folder, buckets: int) -> KeyedTable:
     """One row per sample, model and client, with the scores of its two newest dates."""
-    return StoredTable(spark, folder.path("live_churn_scores"), SCHEMA, Layout.by_client(buckets))
+    path = folder.path("live_churn_scores")
+    return KeyedTable(spark, path, SCHEMA, KEY, Layout.by_client(buckets))
 
 
 def _daily(scores: DataFrame) -> DataFrame:
@@ -45,18 +47,18 @@ def _two_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def maintain_scores(scored: DataFrame, table: StoredTable) -> DataStreamWriter:
+def maintain_scores(scored: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep the greatest valid score of the two newest dates per sample, model and client."""
 
     def merge(batch: DataFrame, name: str) -> None:
-        table.upsert(name, lambda: _daily(batch), KEY, _two_newest)
+        table.upsert(name, _daily(batch), _two_newest)
 
     score = F.col("scores").alias("score")
     valid = scored.where(has_valid_score()).select(*KEY, "reporting_date", score)
-    return each_batch(valid, table, merge)
+    return each_batch(valid, table.path, merge)
 
 
-def current_scores(table: StoredTable) -> DataFrame:
+def current_scores(table: KeyedTable) -> DataFrame:
     """The stored scores and their exact change since the previous date."""
     return table.read().select(
         *KEY,

@@ -1,4 +1,4 @@
-"""The trigger feed as it arrives: daily counts, episodes and responses."""
+"""The trigger feed as it arrives: daily counts and responses."""
 
 from datetime import date, timedelta
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clientlens.functions.dates import MICROS_PER_HOUR, utc_day, utc_month
-from clientlens.functions.predicates import present
 from clientlens.operators import triggers
 from clientlens.operators.joins import look_up, stack
 from clientlens.operators.responses import RESPONSE_HOURS, responses
@@ -15,16 +14,11 @@ from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.streaming.journal import Journal
 from clientlens.streaming.runner import each_journaled_batch
-from clientlens.workspace import checkpointed
 
 COUNTS_SCHEMA = (
     "trigger_day date, trigger_type string, trigger_count bigint, client_count bigint, "
     "late_count bigint"
 )
-EPISODES_SCHEMA = (
-    "client_id bigint, started_at timestamp, ended_at timestamp, trigger_count bigint, "
-    "type_count bigint"
-)
 RESPONSES_SCHEMA = (
     "trigger_id bigint, triggered_at timestamp, response_count bigint, first_response_at timestamp"
 )
@@ -36,12 +30,6 @@ def counts_table(spark: SparkSession, folder: Folder) -> StoredTable:
     return StoredTable(spark, folder.path("live_trigger_counts"), COUNTS_SCHEMA, layout)
 
 
-def episodes_table(spark: SparkSession, folder: Folder, buckets: int) -> StoredTable:
-    """One row per client and episode."""
-    layout = Layout.by_client(buckets)
-    return StoredTable(spark, folder.path("live_trigger_episodes"), EPISODES_SCHEMA, layout)
-
-
 def responses_table(spark: SparkSession, folder: Folder) -> StoredTable:
     """One row per trigger and firing time."""
     layout = Layout.by_month("trigger_month", utc_day("triggered_at"))
@@ -73,38 +61,6 @@ def maintain_counts(feed: DataFrame, table: StoredTable) -> DataStreamWriter:
     return each_journaled_batch(feed, F.col("triggered_at"), table, merge)
 
 
-def maintain_episodes(feed: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Redo each touched client's episodes, from the first one that its new rows can reach.
-
-    All stored episodes from there on are replaced, so two that a late row unites both disappear.
-    """
-
-    def merge(batch: DataFrame, name: str, journal: Journal) -> None:
-        def contents() -> DataFrame:
-            stored = table.read(partitions_of=batch)
-            redo = checkpointed(_redo_since(batch, stored))
-            first_month = redo.agg(utc_month(F.min("since"))).first()[0]
-            recent = journal.read(lambda month: month >= first_month)
-            rows = look_up(recent, redo, ["client_id"], "inner")
-            redone = triggers.episodes(rows.where(F.col("triggered_at") >= F.col("since")))
-            untouched = F.col("since").isNull() | (F.col("started_at") < F.col("since"))
-            kept = stored.join(redo, "client_id", "left").where(untouched).drop("since")
-            return kept.unionByName(redone)
-
-        table.merge(name, contents)
-
-    usable = feed.where(present("client_id")).drop("published_at")
-    return each_journaled_batch(usable, F.col("triggered_at"), table, merge)
-
-
-def _redo_since(batch: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Per client of the batch, ``since``: its earliest new row or the episode which that joins."""
-    earliest = batch.groupBy("client_id").agg(F.min("triggered_at").alias("earliest"))
-    in_reach = _hours_from("ended_at", triggers.EPISODE_GAP_HOURS) >= F.col("earliest")
-    since = F.min(F.least("earliest", F.when(in_reach, F.col("started_at")))).alias("since")
-    return earliest.join(episodes, "client_id", "left").groupBy("client_id").agg(since)
-
-
 def maintain_responses(feed: DataFrame, details: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Match the two feeds, whichever arrives first; a trigger is listed as soon as it is known.
 

@@ -5,7 +5,8 @@ Everything here is made up for the tests.
 
 import calendar
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -73,6 +74,15 @@ def write_inputs(folder: Path, rows: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def rows_written(folder: Path) -> Iterator[list[dict]]:
+    """A list that gets the rows of all table files which the block writes under the folder."""
+    before, rows = set(folder.rglob("*.parquet")), []
+    yield rows
+    for file in set(folder.rglob("*.parquet")) - before:
+        rows.extend(pq.ParquetFile(file).read().to_pylist())
+
+
 def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     """All inputs, drawn from so few values that nulls, ties, repeats and boundaries abound.
 

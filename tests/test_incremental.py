@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from clientlens import files
-from clientlens.errors import LoadError, SettingError
+from clientlens.errors import SettingError
 from clientlens.incremental import flag_history, revenue_load, segment_periods
 from clientlens.plans import loads
 from clientlens.plans.statements import stated_sql
@@ -14,7 +14,7 @@ from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.stops import stop_at
-from tests.support.tables import deliver, frame, hour, month, write_inputs
+from tests.support.tables import deliver, frame, hour, month, rows_written, write_inputs
 
 SCHEMA = "day date, amount bigint"
 
@@ -31,11 +31,13 @@ def table(spark, tmp_path):
 
 
 def add_five_to_february_and_march(table):
-    def added(stored, arrived):
-        return stored.union(arrived).groupBy("day").sum("amount").toDF("day", "amount")
-
     arrivals = table.spark.createDataFrame([(month(2), 5), (month(3), 5)], SCHEMA)
-    table.upsert("delivery", lambda: arrivals, ["day"], added)
+
+    def added():
+        both = table.read(partitions_of=arrivals).union(arrivals)
+        return both.groupBy("day").sum("amount").toDF("day", "amount")
+
+    table.merge("delivery", added)
 
 
 @pytest.mark.parametrize(
@@ -85,12 +87,42 @@ def test_totals_catch_up_in_mid_month_and_after_a_stop(spark, awkward, tmp_path,
     assert data_files(output) == written
 
 
-def test_a_backdated_load_is_noticed(spark, tmp_path, output):
-    data_dir = write_inputs(tmp_path, {"client_revenue": [(1, month(1), "A", 5, hour(2))]})
-    loads.revenue_totals_upsert(spark, data_dir)
-    deliver(tmp_path, "client_revenue", [(1, month(1), "A", 5, hour(1))])
-    with pytest.raises(LoadError, match="rests on 1 revenue rows, which are now 2"):
+def assert_loads_equal_a_recomputation(spark, data_dir, output):
+    for job in (loads.revenue_totals_upsert, loads.revenue_validated_load):
+        assert_matches_sql(job(spark, data_dir), stated_sql(job.__name__), data_dir)
+    changes = loads.growth_flags_restatement(spark, data_dir)
+    stored = flag_history.history_table(spark, Folder(str(output))).read()
+    history = stored.select("client_id", "reporting_date", "sum_revenue", *flag_history.FLAGS)
+    assert_matches_sql(history, stated_sql("growth_flags_history"), data_dir)
+    return changes
+
+
+def test_a_row_sent_again_under_its_old_time_is_merged_with_the_new_month(spark, tmp_path, output):
+    rows = [(1, month(n), "A", 20 if n == 2 else 10, hour(-n)) for n in range(2, 6)]
+    data_dir = write_inputs(tmp_path, {"client_revenue": [*rows, (2, month(1), "A", 1, hour(2))]})
+    assert_loads_equal_a_recomputation(spark, data_dir, output)
+    untouched = data_files(output / "revenue_totals" / f"reporting_month={month(3)}")
+
+    deliver(tmp_path, "client_revenue", [rows[0], (1, month(6), "A", 7, hour(800))])
+    with stop_at(Layout, "write"):
         loads.revenue_totals_upsert(spark, data_dir)
+    assert_rows(assert_loads_equal_a_recomputation(spark, data_dir, output), [(1, month(5), 3, 1, 0)])
+    assert untouched and untouched.items() <= data_files(output).items()
+
+    deliver(tmp_path, "client_revenue", [(1, month(7), "A", 7, hour(1600))])
+    with rows_written(output) as written:
+        loads.revenue_totals_upsert(spark, data_dir)
+    assert {row["reporting_date"] for row in written} == {month(7)}
+
+
+def test_corrected_and_withdrawn_rows_leave_no_trace(spark, tmp_path, output):
+    first = [(1, None, 7), (1, month(1), 5), (1, month(2), 0), (2, month(3), 4), (1, month(4), 1)]
+    # As many rows: one gets its date, one loses its amount, one its client, and one changes months.
+    second = [(1, month(1), 7), (1, month(1), 5), (1, month(2), None), (3, month(3), 4), (1, month(5), 1)]
+    for number, rows in enumerate([first, second, [], first]):
+        revenue = [(client, day, "A", amount, hour(1)) for client, day, amount in rows]
+        data_dir = write_inputs(tmp_path / str(number), {"client_revenue": revenue})
+        assert_loads_equal_a_recomputation(spark, data_dir, output)
 
 
 def test_every_revenue_row_is_stored_once_and_unchanged(spark, awkward_dir, output):
@@ -139,18 +171,24 @@ def test_each_restatement_builds_on_the_last(spark, awkward, tmp_path, output):
     assert_matches_sql(history, stated_sql("growth_flags_history"), data_dir)
 
 
-def test_periods_are_rebuilt_only_for_late_rows(spark, tmp_path, output, monkeypatch):
+def test_only_the_periods_that_change_are_written(spark, tmp_path, output):
     feed, statement = "client_business_segment", stated_sql("business_segment_periods")
-    data_dir = write_inputs(tmp_path, {feed: [(1, month(1), "A"), (1, month(3), "A")]})
+    history = [(client, month(n), "A" if n else "C") for client in range(50) for n in (0, 1, 3)]
+    data_dir = write_inputs(tmp_path, {feed: history})
     loads.business_segment_periods(spark, data_dir)
 
-    deliver(tmp_path, feed, [(1, month(4), "A"), (1, month(5), "B"), (2, month(5), "A")])
-    with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "create", lambda *_: pytest.fail("rebuilt without late rows"))
-        assert_matches_sql(loads.business_segment_periods(spark, data_dir), statement, data_dir)
+    def written_for(folder):
+        with rows_written(output) as written:
+            assert_matches_sql(loads.business_segment_periods(spark, folder), statement, folder)
+        return sorted((row["client_id"], row["valid_from"]) for row in written)
 
-    deliver(tmp_path, feed, [(1, month(2), "B")])
-    assert_matches_sql(loads.business_segment_periods(spark, data_dir), statement, data_dir)
+    deliver(tmp_path, feed, [(1, month(4), "A"), (1, month(5), "B"), (99, month(5), "A")])
+    assert written_for(data_dir) == [(1, month(1)), (1, month(5)), (99, month(5))]
+    deliver(tmp_path, feed, [(2, month(2), "B"), (3, month(1), "A"), (4, month(6), "A")])
+    assert written_for(data_dir) == [(2, month(1)), (2, month(2)), (2, month(3)), (4, month(1))]
+    assert written_for(data_dir) == []
+    corrected = write_inputs(tmp_path / "corrected", {feed: history})
+    assert {client for client, _ in written_for(corrected)} == {1, 2, 4, 99}
 
 
 def test_a_snapshot_extends_closes_and_opens_periods_once(spark, tmp_path):
@@ -158,7 +196,8 @@ def test_a_snapshot_extends_closes_and_opens_periods_once(spark, tmp_path):
         return frame(spark, "client_business_segment", rows)
 
     table = segment_periods.periods_table(spark, Folder(str(tmp_path)), buckets=3)
-    table.create(segment_periods.build_periods(segments(*((n, month(1), "A") for n in (1, 2, 3)))))
+    first = segments(*((n, month(1), "A") for n in (1, 2, 3)))
+    table.change("start", lambda: segment_periods.build_periods(first))
     snapshot = segments((1, month(3), "A"), (2, month(3), "B"), (3, month(3)), (4, month(3), "A"))
     for name in ("snapshot", "the same under another name"):
         segment_periods.merge_snapshot(table, name, snapshot)

@@ -15,7 +15,7 @@ from clientlens.sinks.stored_table import Layout
 from clientlens.streaming.revenue import quarantined_revenue
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.stops import stop_at
-from tests.support.tables import deliver, hour, month, write_inputs
+from tests.support.tables import deliver, hour, month, rows_written, write_inputs
 
 FEEDS = ("client_revenue", "scored_data", "trigger_data", "trigger_details")
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -92,6 +92,38 @@ def test_a_late_trigger_unites_two_episodes_across_a_months_end(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize(
+    ("name", "feed", "row"),
+    [
+        ("stream_growth_flags", "client_revenue", lambda client, day: (client, day, "A", 1)),
+        ("stream_latest_churn_score", "scored_data", lambda client, day: (1, 2, client, day, 0.5)),
+    ],
+)
+def test_a_batch_writes_only_the_clients_that_it_changes(spark, tmp_path, output, name, feed, row):
+    data_dir = write_inputs(tmp_path, {feed: [row(client, month(1)) for client in range(2000)]})
+    JOBS[name](spark, data_dir)
+    deliver(tmp_path, feed, [row(client, month(2)) for client in range(40)])
+    with rows_written(output) as written:
+        dates = JOBS[name](spark, data_dir).groupBy("reporting_date").count()
+    assert len(written) == 40
+    assert_rows(dates, [(month(1), 1960), (month(2), 40)])
+
+
+def test_an_endless_episode_grows_by_a_few_rows_and_counts_no_id_twice(spark, tmp_path, output):
+    endless = [(n, 1, "DROP", hour(-10 * n)) for n in range(1, 1001)]
+    apart = [(5, 1, "DROP", hour(80)), (2000, 1, "RISE", hour(80))]
+    data_dir = write_inputs(tmp_path, {"trigger_data": endless + apart})
+    streams.stream_trigger_episodes(spark, data_dir)
+    deliver(tmp_path, "trigger_data", [(3000, 1, "DROP", hour(0))])
+    with rows_written(output) as written:
+        grown = streams.stream_trigger_episodes(spark, data_dir)
+    assert len(written) == 3
+    assert_rows(grown, [(1, hour(-10_000), hour(0), 1001, 1), (1, hour(80), hour(80), 2, 2)])
+    deliver(tmp_path, "trigger_data", [(900, 1, None, hour(40))])
+    united = streams.stream_trigger_episodes(spark, data_dir)
+    assert_rows(united, [(1, hour(-10_000), hour(80), 1002, 2)])
+
+
 def test_a_response_may_arrive_before_its_trigger_or_in_the_next_month(spark, tmp_path, output):
     early = {"trigger_details": [(1, hour(71), "OK")], "trigger_data": [(2, 1, "DROP", hour(-1))]}
     data_dir = write_inputs(tmp_path, early)
