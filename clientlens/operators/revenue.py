@@ -5,15 +5,17 @@ Totals are partly summed before the shuffle, which reduces even the largest clie
 date; whatever looks along a client's history starts from them.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_number
 from clientlens.functions.numbers import from_cents, profit_from_cents, sum_or_zero, to_cents
 from clientlens.functions.predicates import present
 from clientlens.operators.joins import look_up
+from clientlens.operators.periods import date_constant
 from clientlens.sources.schemas import CLIENT_DAY
 
 ACCEPTED, NO_CLIENT, NO_DATE = OUTCOMES = ("accepted", "no_client", "no_date")
@@ -41,9 +43,25 @@ def daily_totals(revenue: DataFrame) -> DataFrame:
     )
 
 
-def count_unattributable(totals: DataFrame) -> int:
-    """How many of the rows behind ``daily_totals`` lack a client or a date."""
-    return totals.where(~present(*CLIENT_DAY)).agg(sum_or_zero("row_count")).first()[0]
+@dataclass(frozen=True)
+class Extent:
+    """The latest date of the revenue, its rows without client or date, and maybe its products."""
+
+    latest: Column
+    unattributable_rows: int
+    products: list[str]
+
+    @classmethod
+    def of(cls, revenue: DataFrame, with_products: bool = False) -> "Extent":
+        """Found in one scan. The products are fetched only for a table with a column for each."""
+        keys = ["product_id"] if with_products else []
+        latest, lacking = F.max("reporting_date"), F.count_if(~present(*CLIENT_DAY))
+        rows = revenue.groupBy(*keys).agg(latest.alias("latest"), lacking.alias("lacking")).collect()
+        return cls(
+            date_constant(max((row.latest for row in rows if row.latest), default=None)),
+            sum(row.lacking for row in rows),
+            [row[key] for key in keys for row in rows if row[key] is not None],
+        )
 
 
 def monthly_totals(revenue: DataFrame) -> DataFrame:

@@ -7,12 +7,10 @@
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Mapping
-from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.errors import InputError
 from clientlens.operators.addresses import STATE, ZIP
 from clientlens.operators.joins import look_up, repeat_rows, stack
 from clientlens.operators.periods import on_date
@@ -31,36 +29,33 @@ CLIENT_COLUMNS = (
     ZIP,
 )
 INDICATOR_PREFIX = "Product_"
-MAX_INDICATORS = 10_000
 
 # With the prefix and a suffix this fits the 63 characters that every common database allows.
-MAX_ID_CHARACTERS = 46
+MAX_ID_CHARACTERS = 38
 
+_PLAIN_ID = re.compile(rf"(?!.*_[0-9A-F]{{16}}$)[A-Z0-9_]{{0,{MAX_ID_CHARACTERS}}}")
 
-def indicator_names(products: Iterable[str]) -> dict[str, str]:
-    """The indicator column of each product, in product order.
 
-    An id that is no valid name, or differs from an earlier one only in case, is tidied and gets a
-    suffix computed from the id, so that its column keeps its name as other products come and go.
+def indicator_name(product: str) -> str:
+    """The product's column, which follows from its id alone and so never changes.
+
+    Databases ignore case, so only an id of capitals, digits and underscores is used as it is. Any
+    other is tidied and gets a suffix computed from it, as does one that looks like that already.
     """
-    names: dict[str, str] = {}
-    taken: set[str] = set()
-    for product in sorted(products):
-        tidy = re.sub(r"\W", "_", product, flags=re.ASCII)[:MAX_ID_CHARACTERS]
-        digests = (hashlib.sha256(f"{n}:{product}".encode()).hexdigest() for n in count())
-        choices = chain([tidy] if tidy == product else [], (f"{tidy}_{d[:8]}" for d in digests))
-        name = next(choice for choice in choices if choice.lower() not in taken)
-        taken.add(name.lower())
-        names[product] = INDICATOR_PREFIX + name
-    return names
-
-
-def product_indicators(revenue: DataFrame, limit: int = MAX_INDICATORS) -> dict[str, str]:
-    """``indicator_names`` of every product ever booked. Fails if no table could be that wide."""
-    found = booked_products(revenue).orderBy("product_id").take(limit + 1)
-    if len(found) > limit:
-        raise InputError(f"more than {limit} products are booked: too many for a column each")
-    return indicator_names(row.product_id for row in found)
+    if _PLAIN_ID.fullmatch(product):
+        return INDICATOR_PREFIX + product
+    tidy = re.sub(r"\W", "_", product, flags=re.ASCII)[:MAX_ID_CHARACTERS]
+    return f"{INDICATOR_PREFIX}{tidy}_{hashlib.sha256(product.encode()).hexdigest()[:16]}"
+
+
+def indicator_names(products: Iterable[str]) -> dict[str, str]:
+    """The indicator column of each product, in product order."""
+    return {product: indicator_name(product) for product in sorted(products)}
+
+
+def product_indicators(revenue: DataFrame) -> dict[str, str]:
+    """``indicator_names`` of every product ever booked: the snapshot's schema."""
+    return indicator_names(row.product_id for row in booked_products(revenue).collect())
 
 
 def client_snapshot(
@@ -81,19 +76,22 @@ def client_snapshot(
     def tallied(rows: DataFrame, name: str) -> DataFrame:
         return on_date(rows, zero).groupBy(*rows.columns).agg(F.count("*").alias(name))
 
-    records = {
-        "behavioral_rows": behavioral,
-        "business_rows": business,
-        "revenue_rows": revenue.select(*CLIENT_DAY, "product_id"),
-    }
-    profiles, copies = on_date(clv, zero).select("client_id").distinct(), F.col("valuation_rows")
-    for name, rows in records.items():
-        profiles = profiles.join(tallied(rows, name).drop("reporting_date"), "client_id", "left")
-        copies *= F.coalesce(name, F.lit(1))
+    sources = {"behavioral_segment": behavioral, "business_segment_id": business, "product_id": revenue}
+    records = stack(
+        rows.select(*CLIENT_DAY, name, F.lit(name).alias("source")) for name, rows in sources.items()
+    )
+    lists = (F.collect_list(F.when(F.col("source") == n, F.struct(n, "rows"))).alias(n) for n in sources)
+    known = stack([records, clv.select(*CLIENT_DAY)])
+    profiles = add_address(tallied(known, "rows").groupBy("client_id").agg(*lists))
     # Only the valuations can stay many for one client once tallied, so they are joined last.
-    valued = tallied(valuations(clv), "valuation_rows")
-    combinations = presented(look_up(valued, add_address(profiles), ["client_id"]))
-    return _widened(repeat_rows(combinations, copies), indicators, F.col("product_id").eqNullSafe)
+    combinations = look_up(tallied(valuations(clv), "copies"), profiles, ["client_id"])
+    for name in sources:
+        record = F.col(name)
+        combinations = combinations.withColumn(name, F.explode_outer(record)).withColumns(
+            {name: record[name], "copies": F.col("copies") * F.coalesce(record.rows, F.lit(1))}
+        )
+    rows = repeat_rows(presented(combinations), F.col("copies"))
+    return _widened(rows, indicators, "product_id <=> {}")
 
 
 def collapsed_snapshot(
@@ -118,32 +116,35 @@ def collapsed_snapshot(
         .where("valued")
     )
     rows = add_address(presented(clients))
-    return _widened(rows, indicators, lambda product: F.array_contains("held", product))
+    return _widened(rows, indicators, "array_contains(held, {})")
 
 
-def _widened(
-    rows: DataFrame, indicators: Mapping[str, str], holds: Callable[[str], Column]
-) -> DataFrame:
-    flags = [holds(product).cast("int").alias(name) for product, name in indicators.items()]
-    return rows.select(*CLIENT_COLUMNS, *flags)
+def _constant(text: str) -> str:
+    """The text in SQL. With thousands of products, parsing is far quicker than building columns."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def _widened(rows: DataFrame, indicators: Mapping[str, str], holds: str) -> DataFrame:
+    flags = (f"int({holds.format(_constant(p))}) AS {name}" for p, name in indicators.items())
+    return rows.selectExpr(*CLIENT_COLUMNS, *flags)
 
 
-def _indicated(indicators: Mapping[str, str]) -> list[Column]:
+def _indicated(indicators: Mapping[str, str]) -> str:
     """Per indicator its product if it is set, else null; never an empty list."""
-    products = [F.when(F.col(name) == 1, product) for product, name in indicators.items()]
-    return [*products, F.lit(None).cast("string")]
+    products = (f"if({name} = 1, {_constant(p)}, NULL)" for p, name in indicators.items())
+    return ", ".join([*products, "string(NULL)"])
 
 
 def with_indicated_product(snapshot: DataFrame, indicators: Mapping[str, str]) -> DataFrame:
     """A ``client_snapshot`` with fixed columns: each row's product and the number of indicators."""
     return snapshot.select(
         *CLIENT_COLUMNS,
-        F.coalesce(*_indicated(indicators)).alias("product"),
+        F.expr(f"coalesce({_indicated(indicators)})").alias("product"),
         F.lit(len(indicators)).alias("indicator_count"),
     )
 
 
 def with_indicated_products(snapshot: DataFrame, indicators: Mapping[str, str]) -> DataFrame:
     """A ``collapsed_snapshot`` with fixed columns: each client's products as a sorted list."""
-    products = F.array_compact(F.array(*_indicated(indicators)))
+    products = F.expr(f"array_compact(array({_indicated(indicators)}))")
     return snapshot.select(*CLIENT_COLUMNS, products.alias("products"))

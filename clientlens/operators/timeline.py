@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clientlens.functions.numbers import exact_mean, from_cents, sum_or_zero, to_cents
 from clientlens.functions.predicates import present
-from clientlens.operators.joins import as_of, stack
+from clientlens.operators.joins import as_of, look_up, stack
 from clientlens.operators.periods import date_constant, earliest_date, latest_date, on_date
 from clientlens.operators.revenue import attributable
 from clientlens.sources.schemas import CLIENT_DAY
@@ -82,19 +82,21 @@ def _with_segments(
     zero, split = date_constant(dates.time_zero), date_constant(dates.split_date)
     day = F.col("reporting_date")
     needed = only | (day == zero)
-    combinations = (
-        business.where(needed)
-        .distinct()
-        .join(behavioral.where(needed).distinct(), CLIENT_DAY, "full")
-        .withColumnRenamed("reporting_date", "recorded_on")
+    sources = {"business_segment_id": business, "behavioral_segment": behavioral}
+    # Inside a struct, a null segment is a member of its set like any other.
+    records = stack(rows.withColumn(name, F.struct(name)) for name, rows in sources.items())
+    segments = (
+        records.where(needed)
+        .groupBy("client_id", day.alias("recorded_on"))
+        .agg(*(F.collect_set(name)[name].alias(name) for name in sources))
     )
-    recorded_on = F.when(day < split, day).otherwise(zero)
-    return (
-        rows.where(only & split.isNotNull())
-        .withColumns({"projected": day >= split, "recorded_on": recorded_on})
-        .join(combinations, ["client_id", "recorded_on"], "left")
-        .drop("recorded_on")
+    dated = rows.where(only & split.isNotNull()).withColumns(
+        {"projected": day >= split, "recorded_on": F.when(day < split, day).otherwise(zero)}
     )
+    combined = look_up(dated, segments, ["client_id", "recorded_on"]).drop("recorded_on")
+    for name in sources:
+        combined = combined.withColumn(name, F.explode_outer(name))
+    return combined
 
 
 def clv_timeline(

@@ -1,9 +1,11 @@
 """The tables that the dashboard reads, one at a time or all together."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from clientlens.operators.joins import stack
 from clientlens.operators.periods import latest_date
 from clientlens.operators.transitions import mean_transitions
 from clientlens.plans.context import Job
+from clientlens.settings import DEFAULT_SALT, ENV_PREFIX
+from clientlens.sinks.destinations import Folder
 from clientlens.sinks.table_names import (
     CHURN_FLAGS,
     CHURN_SCORES,
@@ -21,7 +25,9 @@ from clientlens.sinks.table_names import (
     COHORT_REVENUE,
     COLLAPSED_SNAPSHOT,
     GROWTH_FLAGS,
+    INDICATOR_NAMES,
     PRODUCT_REVENUE,
+    REPEATED_PRODUCTS,
     SNAPSHOT,
     TIMELINE,
     TRANSITION_MATRIX,
@@ -31,8 +37,6 @@ from clientlens.workspace import persisted
 
 log = logging.getLogger(__name__)
 
-IDS_PER_WARNING = 100
-
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all inputs, replace the nine dashboard tables, and return the size of each.
@@ -46,37 +50,47 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_tables(job: Job) -> dict[str, DataFrame]:
     """The work of ``dashboard_refresh``; returns the nine tables as stored."""
     job.inputs.open_all()
-    _report_repeated_products(job["product_dict"])
+    extent = revenue.Extent.of(job["client_revenue"], with_products=True)
+    _report_unattributable_revenue(extent)
+    with dashboard_tables(job, extent) as tables:
+        return job.publish_all(
+            tables,
+            partial(_report_repeated_products, job.folder, job["product_dict"]),
+            partial(_report_indicators, job.folder, job.spark, snapshot.indicator_names(extent.products)),
+        )
+
+
+@contextmanager
+def dashboard_tables(job: Job, extent: revenue.Extent) -> Iterator[dict[str, DataFrame]]:
+    """The nine tables as the inputs define them, to be computed within the block."""
     address = _masked_address(job) if job.settings.mask_addresses else _real_address(job)
-    wide_snapshot, _ = _snapshot(job, snapshot.client_snapshot, address)
+    latest, indicators = extent.latest, snapshot.indicator_names(extent.products)
+    booked = job["client_revenue"]
 
     # Each of these three feeds several tables and is computed once.
     totals = job.revenue_totals()
     history = job.churn_history().drop("score_vector")
     valued = timeline.clv_timeline(*job.timeline_inputs())
     with persisted(totals, history, valued):
-        _report_unattributable_revenue(totals)
-        latest = latest_date(totals)
-        tables = {
+        yield {
             GROWTH_FLAGS: growth.growth_flags_on(totals, latest),
             TRANSITION_MATRIX: mean_transitions(job["campaign_transition"]),
             CHURN_SCORES: churn.churn_scores(history),
             CHURN_FLAGS: churn.churn_flags(history),
-            PRODUCT_REVENUE: revenue.product_revenue(job["client_revenue"], job.settings.margin),
+            PRODUCT_REVENUE: revenue.product_revenue(booked, job.settings.margin),
             TIMELINE: timeline.presented(valued),
-            SNAPSHOT: wide_snapshot,
+            SNAPSHOT: snapshot.client_snapshot(*job.timeline_inputs(), booked, address, indicators),
             COHORT_REVENUE: cohorts.average_revenue(valued, totals, latest),
             COHORT_CLV: cohorts.average_clv(valued, latest),
         }
-        return job.publish_all(tables)
 
 
 def growth_flags_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish whether each client active on the latest date grew over 3, 6, 9 and 12 periods."""
     job = Job(spark, data_dir)
-    totals, latest = job.revenue_totals(), latest_date(job["client_revenue"])
-    _report_unattributable_revenue(totals)
-    return job.publish(GROWTH_FLAGS, growth.growth_flags_on(totals, latest))
+    extent = revenue.Extent.of(job["client_revenue"])
+    _report_unattributable_revenue(extent)
+    return job.publish(GROWTH_FLAGS, growth.growth_flags_on(job.revenue_totals(), extent.latest))
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +114,9 @@ def churn_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each revenue row with its product and profit."""
     job = Job(spark, data_dir)
-    _report_repeated_products(job["product_dict"])
+    report = partial(_report_repeated_products, job.folder, job["product_dict"])
     rows = revenue.product_revenue(job["client_revenue"], job.settings.margin)
-    return job.publish(PRODUCT_REVENUE, rows)
+    return job.publish_all({PRODUCT_REVENUE: rows}, report)[PRODUCT_REVENUE]
 
 
 def rev_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,22 +150,23 @@ def avg_clv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clients at time zero with a column per product, one row per revenue row."""
     job = Job(spark, data_dir)
-    rows, indicators = _snapshot(job, snapshot.client_snapshot, _real_address(job))
-    return snapshot.with_indicated_product(job.publish(SNAPSHOT, rows), indicators)
+    stored = _publish_snapshot(job, SNAPSHOT, snapshot.client_snapshot, _real_address(job))
+    return snapshot.with_indicated_product(*stored)
 
 
 def client_snapshot_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the snapshot with stand-ins for state and ZIP; real addresses are not even read."""
     job = Job(spark, data_dir)
-    rows, indicators = _snapshot(job, snapshot.client_snapshot, _masked_address(job))
-    return snapshot.with_indicated_product(job.publish(SNAPSHOT, rows), indicators)
+    stored = _publish_snapshot(job, SNAPSHOT, snapshot.client_snapshot, _masked_address(job))
+    return snapshot.with_indicated_product(*stored)
 
 
 def client_snapshot_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the snapshot with one row per client, marking all the products it held."""
     job = Job(spark, data_dir)
-    rows, indicators = _snapshot(job, snapshot.collapsed_snapshot, _real_address(job))
-    return snapshot.with_indicated_products(job.publish(COLLAPSED_SNAPSHOT, rows), indicators)
+    build, address = snapshot.collapsed_snapshot, _real_address(job)
+    stored = _publish_snapshot(job, COLLAPSED_SNAPSHOT, build, address)
+    return snapshot.with_indicated_products(*stored)
 
 
 def trigger_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,26 +182,34 @@ def _real_address(job: Job) -> Callable[[DataFrame], DataFrame]:
 
 
 def _masked_address(job: Job) -> Callable[[DataFrame], DataFrame]:
+    if job.settings.mask_salt == DEFAULT_SALT:
+        log.warning("addresses are masked with the built-in salt: set %sMASK_SALT", ENV_PREFIX)
     return partial(with_masked_address, salt=job.settings.mask_salt)
 
 
-def _snapshot(
-    job: Job, build: Callable[..., DataFrame], add_address: Callable[[DataFrame], DataFrame]
+def _publish_snapshot(
+    job: Job, table: str, build: Callable[..., DataFrame], address: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, dict[str, str]]:
     booked = job["client_revenue"]
     indicators = snapshot.product_indicators(booked)
-    return build(*job.timeline_inputs(), booked, add_address, indicators), indicators
+    rows = build(*job.timeline_inputs(), booked, address, indicators)
+    report = partial(_report_indicators, job.folder, job.spark, indicators)
+    return job.publish_all({table: rows}, report)[table], indicators
 
 
-def _report_unattributable_revenue(totals: DataFrame) -> None:
-    rows = revenue.count_unattributable(totals)
+def _report_unattributable_revenue(extent: revenue.Extent) -> None:
+    rows = extent.unattributable_rows
     level = logging.WARNING if rows else logging.INFO
     log.log(level, "%d client_revenue rows lack a client or a date and get no growth flags", rows)
 
 
-def _report_repeated_products(dictionary: DataFrame) -> None:
-    repeated = quality.repeated_products(dictionary)
-    ids = [row.product_id for row in repeated.orderBy("product_id").take(IDS_PER_WARNING)]
-    if ids:
-        total = repeated.count() if len(ids) == IDS_PER_WARNING else len(ids)
-        log.warning("product_dict lists %d ids more than once: %s", total, ids)
+def _report_repeated_products(folder: Folder, dictionary: DataFrame) -> None:
+    if total := folder.overwrite(REPEATED_PRODUCTS, quality.repeated_products(dictionary)).count():
+        place = folder.path(REPEATED_PRODUCTS)
+        log.warning("product_dict lists %d ids more than once: see %s", total, place)
+
+
+def _report_indicators(folder: Folder, spark: SparkSession, indicators: Mapping[str, str]) -> None:
+    columns = {"product_id": indicators.keys(), "column_name": indicators.values()}
+    names = pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
+    folder.overwrite(INDICATOR_NAMES, spark.createDataFrame(names).coalesce(1))

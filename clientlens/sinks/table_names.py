@@ -27,3 +27,7 @@ REFRESHED = (
 CLIENT_REVENUE = "Rev_Data"
 COLLAPSED_SNAPSHOT = "Client_Time0_Collapsed"
 TRIGGER_COPIES = {"TriggerData": "trigger_data", "Trigger_Details": "trigger_details"}
+
+# Reports that are written to the output folder beside the tables.
+REPEATED_PRODUCTS = "reports/repeated_products"
+INDICATOR_NAMES = "reports/indicator_names"

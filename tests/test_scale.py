@@ -89,12 +89,14 @@ def test_the_largest_clients_snapshot_rows_are_made_by_many_tasks(spark, skewed_
 
 
 def test_the_dashboard_tables_need_no_python_no_nested_loop_and_no_broadcast(
-    spark, awkward_dir, set_conf, monkeypatch, capsys
+    spark, awkward_dir, set_conf, capsys
 ):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(Job, "publish_all", lambda job, tables: tables)
-    for rows in dashboard.refresh_tables(Job(spark, awkward_dir)).values():
-        rows.explain()
+    job = Job(spark, awkward_dir)
+    extent = revenue.Extent.of(job["client_revenue"], with_products=True)
+    with dashboard.dashboard_tables(job, extent) as tables:
+        for rows in tables.values():
+            rows.explain()
     plans = capsys.readouterr().out
     assert plans.count("== Physical Plan ==") == 9
     assert not re.search("Python|Pandas|ExistingRDD|Cartesian|Broadcast|SinglePartition", plans)
@@ -106,6 +108,27 @@ def test_all_growth_flags_take_one_sort_and_no_join(spark, awkward_dir, capsys):
     assert plan.rindex("partial_sum") > plan.rindex("Exchange")
 
 
+def test_the_timeline_takes_four_shuffles(spark, skewed_dir, as_if_large, capsys):
+    plan = plan_of(HOT_JOINS["timeline"](Job(spark, skewed_dir)), capsys)
+    assert (plan.count("Exchange"), plan.count("Join")) == (4, 1)
+
+
+def test_the_latest_flags_scan_the_revenue_twice(spark, skewed_dir):
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def scans_since(first):
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = history.executionsList(max(0, history.executionsCount() - 9), 9)
+        runs = [runs.apply(n) for n in range(runs.size())]
+        plans = (run.physicalPlanDescription() for run in runs if run.executionId() >= first)
+        scans = sum(plan.split("== Initial Plan ==")[0].count("FileScan") for plan in plans)
+        return scans, max((run.executionId() + 1 for run in runs), default=0)
+
+    _, first = scans_since(0)
+    dashboard.growth_flags_latest(spark, skewed_dir)
+    assert scans_since(first)[0] == 2
+
+
 def test_the_profit_cube_shuffles_no_subtotals_of_clients(spark, awkward_dir, capsys):
     plan = plan_of(JOBS["profit_by_year_product_segment"](spark, awkward_dir), capsys)
     after_subtotals = plan[: plan.index("Generate")]

@@ -3,18 +3,18 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clientlens.errors import InputError
 from clientlens.operators.addresses import HIGHEST_IDS, STATE, ZIP, with_masked_address
-from clientlens.operators.snapshot import CLIENT_COLUMNS, indicator_names, product_indicators
+from clientlens.operators.snapshot import CLIENT_COLUMNS, indicator_names
 from clientlens.plans import dashboard
 from clientlens.plans.statements import stated_sql
 from clientlens.sinks import table_names
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
-from tests.support.tables import frame, month, write_inputs
+from tests.support.tables import month, write_inputs
 
 
 @settings(derandomize=True, database=None, deadline=None)
@@ -30,12 +30,18 @@ def test_an_indicator_keeps_its_name_as_odd_ids_come_and_go():
     few, many = indicator_names(["A_1", "A-1"]), indicator_names(["A_1", "A-1", "A 1", "a_1"])
     assert few["A_1"] == "Product_A_1"
     assert few.items() <= many.items()
-
-
-def test_too_many_products_fail_the_job_rather_than_lose_columns(spark):
-    booked = frame(spark, "client_revenue", [(1, month(1), product) for product in "ABC"])
-    with pytest.raises(InputError, match="more than 2 products"):
-        product_indicators(booked, limit=2)
+    assert indicator_names(["loan"]).items() <= indicator_names(["loan", "LOAN"]).items()
+    lookalike = few["A-1"].removeprefix("Product_").upper()
+    assert indicator_names([lookalike])[lookalike].lower() != few["A-1"].lower()
+
+
+def test_any_number_of_products_get_a_column(spark, tmp_path, output):
+    booked = [(1, month(1 if n else 2), f"P{n}") for n in range(10_001)]
+    rows = {"clv_projection": [(1, month(2), 1, 5, "Historical")], "client_revenue": booked}
+    found = dashboard.client_snapshot(spark, write_inputs(tmp_path, rows))
+    assert_rows(found.select("product", "indicator_count"), [("P0", 10_001)])
+    file = next((output / table_names.SNAPSHOT).glob("*.parquet"))
+    assert len(pq.read_schema(file)) == len(CLIENT_COLUMNS) + 10_001
 
 
 def test_the_written_tables_have_an_indicator_for_every_product(spark, tmp_path, output):
