@@ -1,4 +1,4 @@
-"""Whether the published dashboard tables agree with each other and with the revenue input.
+"""Whether the published dashboard tables agree with each other and with the inputs.
 
 The tables are replaced one by one. After a stop between two writes, or after single tables were
 published from newer inputs, each may look sound and yet contradict the others. Every check gives
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.functions.numbers import sum_or_zero, to_cents
+from clientlens.functions.numbers import sum_or_zero, to_cents, wide
 from clientlens.operators.joins import stack
 from clientlens.operators.periods import latest_date, on_date
 from clientlens.operators.revenue import attributable, client_revenue
@@ -41,6 +41,27 @@ def _balance(rule: str, left: DataFrame, right: DataFrame, keys: Sequence[str])
     return _verdict(rule, differences, (F.col("rows") != 0) | (F.col("cents") != 0))
 
 
+def matches_inputs(table: str, published: DataFrame, expected: DataFrame) -> DataFrame:
+    """The table has the control totals of what a refresh would write now.
+
+    They are its number of rows and the sum of a hash of each row's column names and values, so
+    neither table is shuffled. The expected rows count as checked, and the table as one violation.
+    """
+
+    def totals(rows: DataFrame, sign: int) -> DataFrame:
+        # A hash skips nulls, so it is told where they are.
+        values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+        digest = F.xxhash64(F.lit(",".join(rows.columns).lower()), F.expr(f"xxhash64({values})"))
+        return rows.select(F.lit(sign).alias("sign"), (wide(digest) * sign).alias("digest"))
+
+    differs = (sum_or_zero("sign") != 0) | (sum_or_zero("digest") != 0)
+    return stack([totals(expected, 1), totals(published, -1)]).agg(
+        F.lit(f"{table}_matches_inputs").alias("rule"),
+        F.count_if(F.col("sign") > 0).alias("checked"),
+        differs.cast("bigint").alias("violations"),
+    )
+
+
 def product_revenue_equals_input(product_revenue: DataFrame, revenue: DataFrame) -> DataFrame:
     """Every date and product has as many rows and as much revenue as in the input."""
     booked = revenue.withColumnRenamed("product_id", "product")

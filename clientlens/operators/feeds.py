@@ -1,8 +1,9 @@
 """How the upstream feeds behave: their volume, their delays and their spelling of codes."""
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import month_end, month_number, utc_day
@@ -21,6 +22,9 @@ MONTHLY_FEEDS = (
     "scored_data",
 )
 
+# The feed that runs into the future, and so says nothing about how far the others should be.
+PROJECTED_FEED = "clv_projection"
+
 # The text column of each input that holds a code.
 CODE_COLUMNS = {
     "client_revenue": "product_id",
@@ -31,13 +35,15 @@ CODE_COLUMNS = {
 }
 
 
-def monthly_volumes(tables: Mapping[str, DataFrame]) -> DataFrame:
+def monthly_volumes(tables: Mapping[str, DataFrame], expected: date | None = None) -> DataFrame:
     """Rows and clients per feed and month, and the relative ``change`` in rows since the last.
 
     A month that a feed skipped is listed with zeros, so a missed delivery shows as a change of -1.
+    Every feed is listed up to the ``expected`` month, by default the newest that any feed without
+    projections has reached. A feed without any rows is listed for that month alone.
     """
     month = month_number("reporting_date").alias("month")
-    volumes = (
+    volumes = checkpointed(
         stack(
             tables[name].select(F.lit(name).alias("table_name"), month, "client_id")
             for name in MONTHLY_FEEDS
@@ -46,8 +52,15 @@ def monthly_volumes(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("table_name", "month")
         .agg(F.count("*").alias("row_count"), F.count_distinct("client_id").alias("client_count"))
     )
+    newest = volumes.where(F.col("table_name") != PROJECTED_FEED).agg(F.max("month"))
+    due = month_number(F.lit(expected)) if expected else F.lit(newest.first()[0]).cast("int")
+    figures = ["row_count", "client_count"]
+    names = F.explode(F.lit(list(MONTHLY_FEEDS))).alias("table_name")
+    awaited = volumes.sparkSession.range(1).select(names, due.alias("month")).where(present("month"))
+    sums = (sum_or_zero(name).alias(name) for name in figures)
+    volumes = stack([volumes, awaited]).groupBy("table_name", "month").agg(*sums)
     before = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("month"))
-    return with_empty_months(volumes, "table_name", ["row_count", "client_count"]).select(
+    return with_empty_months(volumes, "table_name", figures).select(
         "table_name",
         month_end("month").alias("reporting_month"),
         "row_count",
@@ -59,23 +72,30 @@ def monthly_volumes(tables: Mapping[str, DataFrame]) -> DataFrame:
 def arrival_lag(revenue: DataFrame) -> DataFrame:
     """Per reporting month, the revenue loaded each number of UTC calendar months later.
 
-    ``known_share`` is the part of the month's rows that had arrived by then. It tells how long
-    growth flags stay open to restatement.
+    ``known_share`` is the part of the month's revenue that had arrived by then, null if that adds up
+    to 0, and ``known_row_share`` the part of its rows. They tell how long growth flags stay open.
     """
     months_later = month_number(utc_day("loaded_at")) - month_number("reporting_date")
     month = Window.partitionBy("reporting_month")
-    known = F.sum("row_count").over(month.orderBy("months_later"))
+
+    def known(name: str) -> Column:
+        return ratio(F.sum(name).over(month.orderBy("months_later")), F.sum(name).over(month))
+
     return (
         attributable(revenue)
         .groupBy(
             F.last_day("reporting_date").alias("reporting_month"),
             months_later.alias("months_later"),
         )
-        .agg(
-            F.count("*").alias("row_count"),
-            from_cents(sum_or_zero(to_cents("revenue"))).alias("revenue"),
+        .agg(F.count("*").alias("row_count"), sum_or_zero(to_cents("revenue")).alias("cents"))
+        .select(
+            "reporting_month",
+            "months_later",
+            "row_count",
+            from_cents("cents").alias("revenue"),
+            known("cents").alias("known_share"),
+            known("row_count").alias("known_row_share"),
         )
-        .withColumn("known_share", ratio(known, F.sum("row_count").over(month)))
     )
 
 

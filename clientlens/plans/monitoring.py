@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clientlens.errors import LoadError
-from clientlens.operators import addresses, audit, feeds, quality
+from clientlens.operators import addresses, audit, feeds, quality, revenue
 from clientlens.operators.joins import stack
 from clientlens.plans import dashboard
 from clientlens.plans.context import Job
@@ -18,6 +18,7 @@ from clientlens.sinks.table_names import (
     SNAPSHOT,
     TIMELINE,
 )
+from clientlens.workspace import checkpointed
 
 
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and clients of each monthly feed, to spot a missed, partial or doubled delivery."""
-    return feeds.monthly_volumes(Job(spark, data_dir).inputs)
+    job = Job(spark, data_dir)
+    return feeds.monthly_volumes(job.inputs, job.settings.expected_month)
 
 
 def input_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def snapshot_anonymity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the published dashboard tables against each other and against the revenue input.
+    """Check the published dashboard tables against each other and against the inputs.
 
     Fails if one of them cannot be read at all. Without a configured destination, a trial refresh is
     written to the shared folder and checked.
@@ -58,22 +60,24 @@ def dashboard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     has_destination = job.settings.output or job.database
     tables = _published_tables(job) if has_destination else dashboard.refresh_tables(job)
-    return stack(
-        [
-            audit.product_revenue_equals_input(tables[PRODUCT_REVENUE], job["client_revenue"]),
-            audit.growth_flags_cover_latest_revenue(tables[GROWTH_FLAGS], tables[PRODUCT_REVENUE]),
-            audit.churn_flags_pair_with_scores(tables[CHURN_FLAGS], tables[CHURN_SCORES]),
-            audit.snapshot_agrees_with_timeline(tables[SNAPSHOT], tables[TIMELINE]),
-            audit.snapshot_marks_one_product(tables[SNAPSHOT]),
-        ]
-    )
+    agreement = [
+        audit.product_revenue_equals_input(tables[PRODUCT_REVENUE], job["client_revenue"]),
+        audit.growth_flags_cover_latest_revenue(tables[GROWTH_FLAGS], tables[PRODUCT_REVENUE]),
+        audit.churn_flags_pair_with_scores(tables[CHURN_FLAGS], tables[CHURN_SCORES]),
+        audit.snapshot_agrees_with_timeline(tables[SNAPSHOT], tables[TIMELINE]),
+        audit.snapshot_marks_one_product(tables[SNAPSHOT]),
+    ]
+    extent = revenue.Extent.of(job["client_revenue"], with_products=True)
+    with dashboard.dashboard_tables(job, extent) as expected:
+        freshness = [audit.matches_inputs(name, tables[name], expected[name]) for name in REFRESHED]
+        return checkpointed(stack([*freshness, *agreement]))
 
 
 def _published_tables(job: Job) -> dict[str, DataFrame]:
     tables = {}
     for name in REFRESHED:
         try:
-            tables[name] = job.destination.read(job.spark, name)
+            tables[name] = job.published(name)
         except (AnalysisException, Py4JJavaError) as error:
             raise LoadError(f"cannot read {name} in {job.destination}") from error
     return tables

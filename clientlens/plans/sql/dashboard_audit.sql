@@ -16,4 +16,6 @@ FROM (
     FROM client_snapshot
 )
 UNION ALL
+SELECT target || '_matches_inputs', row_count, 0 FROM dashboard_refresh
+UNION ALL
 SELECT 'snapshot_marks_one_product', count(*), 0 FROM client_snapshot

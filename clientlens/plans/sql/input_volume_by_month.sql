@@ -12,9 +12,19 @@ WITH delivered (table_name, client_id, reporting_date) AS (
 numbered AS (
     SELECT *, year(reporting_date) * 12 + month(reporting_date) - 1 AS month_no FROM delivered
 ),
+awaited AS (
+    SELECT
+        unnest([
+            'client_revenue', 'client_business_segment', 'segmentation_score', 'clv_projection',
+            'scored_data'
+        ]) AS table_name,
+        max(month_no) AS month_no
+    FROM numbered
+    WHERE numbered.table_name <> 'clv_projection'
+),
 calendar AS (
     SELECT table_name, unnest(range(min(month_no), max(month_no) + 1)) AS month_no
-    FROM numbered
+    FROM (SELECT table_name, month_no FROM numbered UNION ALL FROM awaited)
     GROUP BY table_name
 )
 SELECT

@@ -4,7 +4,9 @@ WITH arrivals AS (
         date_diff('month', reporting_date, make_timestamp(epoch_us(loaded_at))::DATE)::INTEGER
             AS months_later,
         revenue,
-        cume_dist() OVER (PARTITION BY reporting_month ORDER BY months_later) AS known_share
+        cume_dist() OVER (PARTITION BY reporting_month ORDER BY months_later) AS known_row_share,
+        coalesce(sum(revenue) OVER (PARTITION BY reporting_month ORDER BY months_later), 0)::DOUBLE
+            / nullif(sum(revenue) OVER (PARTITION BY reporting_month), 0)::DOUBLE AS known_share
     FROM dated_revenue
 )
 SELECT
@@ -12,6 +14,7 @@ SELECT
     months_later,
     count(*) AS row_count,
     coalesce(sum(revenue), 0)::DOUBLE AS revenue,
-    known_share
+    known_share,
+    known_row_share
 FROM arrivals
-GROUP BY reporting_month, months_later, known_share
+GROUP BY reporting_month, months_later, known_share, known_row_share

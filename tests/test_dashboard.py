@@ -15,7 +15,7 @@ from clientlens.sinks import table_names
 from clientlens.sinks.destinations import LOAD_ATTEMPTS, Database, Folder, embedded_database
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.stops import stop_at
-from tests.support.tables import month
+from tests.support.tables import month, write_inputs
 
 STATEMENTS = {
     table_names.GROWTH_FLAGS: "growth_flags_latest",
@@ -62,6 +62,7 @@ def test_a_rerun_repairs_a_refresh_that_stopped(spark, small_dir, awkward_dir, o
         "growth_flags_cover_latest_revenue",
         "churn_flags_pair_with_scores",
         "snapshot_agrees_with_timeline",
+        *(f"{table}_matches_inputs" for table in stale),
     }
 
     dashboard.dashboard_refresh(spark, awkward_dir)
@@ -70,6 +71,46 @@ def test_a_rerun_repairs_a_refresh_that_stopped(spark, small_dir, awkward_dir, o
         assert_matches_sql(spark.read.parquet(str(output / table)), stated_sql(job), awkward_dir)
 
 
+def test_the_audit_finds_every_table_that_is_empty_or_stale(spark, small_dir, awkward_dir, output):
+    every_table = {f"{table}_matches_inputs" for table in table_names.REFRESHED}
+    stored = dashboard.refresh_tables(Job(spark, awkward_dir))
+    assert broken_rules(spark, small_dir) >= every_table
+    for table, rows in stored.items():
+        Folder(str(output)).overwrite(table, rows.limit(0))
+    assert broken_rules(spark, awkward_dir) >= every_table
+
+
+def test_every_repeated_product_is_reported(spark, tmp_path, output, caplog):
+    listed = [(f"P{n}", "Loan") for n in (*range(160), *range(150))]
+    dashboard.product_revenue(spark, write_inputs(tmp_path, {"product_dict": listed}))
+    report = output / table_names.REPEATED_PRODUCTS
+    assert_rows(spark.read.parquet(str(report)), [(f"P{n}", 2) for n in range(150)])
+    assert f"150 ids more than once: see {report}" in caplog.text
+
+
+@pytest.mark.parametrize("place", ["folder", "database", "database that keeps its tables"])
+def test_a_write_that_fails_leaves_the_old_table(spark, tmp_path, place):
+    options = {"truncate": "true"} if "keeps" in place else {}
+    database = Database(f"jdbc:derby:{tmp_path}/db;create=true", connections=2, options=options)
+    destination = Folder(str(tmp_path)) if place == "folder" else database
+    destination.overwrite("numbers", spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        destination.overwrite("numbers", spark.range(9).selectExpr("9 div (8 - id) AS id"))
+    assert_rows(destination.read(spark, "numbers"), [(0,), (1,)])
+    assert_rows(destination.overwrite("numbers", spark.range(5, 6)), [(5,)])
+
+
+def test_tables_are_published_and_audited_under_other_column_names(
+    spark, awkward_dir, output, configure
+):
+    configure(output_columns="client_id=ClientID;Churn_Data.churn_score=ChurnScore")
+    sizes = dashboard.dashboard_refresh(spark, awkward_dir)
+    assert_matches_sql(sizes, stated_sql("dashboard_refresh"), awkward_dir)
+    published = spark.read.parquet(str(output / table_names.CHURN_SCORES))
+    assert published.columns == ["ClientID", "reporting_date", "model_id", "ChurnScore"]
+    assert broken_rules(spark, awkward_dir) == set()
+
+
 def test_the_refresh_fills_a_database_and_reports_without_secrets(
     spark, awkward, awkward_dir, tmp_path, configure, caplog
 ):
@@ -93,7 +134,7 @@ def test_the_refresh_fills_a_database_and_reports_without_secrets(
 
     lacking = sum(None in row[:2] for row in awkward["client_revenue"])
     assert f"{lacking} client_revenue rows lack a client or a date" in caplog.text
-    assert "ids more than once" in caplog.text
+    assert "ids more than once" in caplog.text and "built-in salt" in caplog.text
     assert not any(word in caplog.text for word in ("hidden-place", "made_up", "made-up"))
 
 
