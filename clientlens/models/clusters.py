@@ -1,5 +1,7 @@
 """A behavioral segmentation by k-means on each client's mix of revenue over products."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +15,9 @@ from clientlens.operators.products import holdings
 from clientlens.operators.ranking import numbered
 from clientlens.workspace import checkpointed
 
-MAX_ITERATIONS = 60
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 300
 
 
 def product_mixes(revenue: DataFrame, months: int) -> DataFrame:
@@ -93,5 +97,8 @@ def behavioral_clusters(
     if mixes.isEmpty():
         return _with_distances(mixes.withColumn("cluster_id", F.lit(0)))
     kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
-    assigned = kmeans.fit(mixes).transform(mixes).select("client_id", "mix", "cluster_id")
+    model = kmeans.fit(mixes)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the clusters were still moving after %d passes", MAX_ITERATIONS)
+    assigned = model.transform(mixes).select("client_id", "mix", "cluster_id")
     return _with_distances(_fill_empty_clusters(checkpointed(assigned), clusters))

@@ -5,6 +5,8 @@ minimise the absolute error relative to the client's size, over all earlier mont
 quarter is known, so that neither the largest client nor an outsized amount dominates them.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +17,15 @@ from clientlens.operators.periods import latest_month
 from clientlens.operators.revenue import attributable, monthly_totals
 from clientlens.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 QUARTER = 3
 LEVELS = ("last", "median_3", "mean_3", "mean_6", "mean_12")
 STARTING_WEIGHTS = (0.0, float(QUARTER), 0.0, 0.0, 0.0)
-REWEIGHTINGS = 5
+
+# The fit has converged once a pass lowers the error by less than this share.
+TOLERANCE = 1e-3
+MAX_REWEIGHTINGS = 100
 
 # Relative errors below this weigh alike, so that flat fees, which fit exactly, do not take over.
 ERROR_FLOOR = 0.05
@@ -63,12 +70,17 @@ def _fit(examples: DataFrame) -> np.ndarray:
     relative = examples.select(*(ratio(name, "size").alias(name) for name in columns))
     moments = [F.expr(f"sum(trust * {row} * {column})") for row in LEVELS for column in columns]
     weights = start = np.array(STARTING_WEIGHTS)
-    for _ in range(REWEIGHTINGS):
-        error = F.abs(F.col("quarter") - _weighted(weights))
-        trusted = relative.withColumn("trust", 1 / F.greatest(error, F.lit(ERROR_FLOOR)))
-        sums = [value or 0.0 for value in trusted.agg(*moments).first()]
+    previous = np.inf
+    for _ in range(MAX_REWEIGHTINGS):
+        error = F.greatest(F.abs(F.col("quarter") - _weighted(weights)), F.lit(ERROR_FLOOR))
+        trusted = relative.withColumn("trust", 1 / error)
+        total, *sums = (value or 0.0 for value in trusted.agg(F.sum(error), *moments).first())
         system = np.reshape(sums, (len(LEVELS), len(columns)))
         weights = np.linalg.solve(system[:, :-1] + np.eye(len(LEVELS)), system[:, -1] + start)
+        if total >= previous * (1 - TOLERANCE):
+            return weights
+        previous = total
+    log.warning("the forecast's weights were still improving after %d passes", MAX_REWEIGHTINGS)
     return weights
 
 

@@ -11,7 +11,8 @@ Retail Banking Context" (2007):
 The chain's state is the cohort in a month with revenue. In a silent month it is minus the last
 cohort, so that a small client cannot come back from a pause as an average one. After
 ``LAPSE_MONTHS`` of silence the client is ``LOST`` and worth nothing; a later return starts anew.
-Nothing dated after time zero is used.
+Nothing dated after time zero is learned from. A client who joined since then is placed by its first
+month, and projected from there.
 """
 
 from decimal import Decimal
@@ -30,6 +31,7 @@ from clientlens.operators.periods import date_constant, latest_date, on_date
 from clientlens.operators.retention import LAPSE_MONTHS
 from clientlens.operators.revenue import attributable
 from clientlens.operators.timeline import FUTURE, HISTORICAL, split_dates
+from clientlens.operators.transitions import FROM, TO
 from clientlens.sources.schemas import CLIENT_DAY
 from clientlens.workspace import checkpointed
 
@@ -43,14 +45,17 @@ SEGMENTS = ("business_segment_id", "behavioral_segment")
 def _active_months(
     revenue: DataFrame, business: DataFrame, behavioral: DataFrame, today: Column
 ) -> DataFrame:
-    """What is known of each client in each month with revenue; ``age`` counts back from today."""
+    """What is known of each client in each month with revenue; ``age`` counts back from today.
+
+    Of the months after today there is only the first of each newcomer.
+    """
     cents = F.coalesce(to_cents("revenue"), F.lit(0)).alias("cents")
     booked = attributable(revenue).select(*CLIENT_DAY, "product_id", cents)
     age = month_number(today) - month_number("reporting_date")
+    age = F.when(F.col("reporting_date") <= today, age).otherwise(F.least(age, F.lit(-1)))
     history = Window.partitionBy("client_id").orderBy(F.desc("age"))
     return (
         stack([booked, business, behavioral])
-        .where(F.col("reporting_date") <= today)
         .groupBy("client_id", age.alias("age"))
         .agg(
             F.sum("cents").alias("cents"),
@@ -66,6 +71,8 @@ def _active_months(
             }
         )
         .where(present("cents"))
+        .withColumn("is_first", F.row_number().over(history) == 1)
+        .where((F.col("age") >= 0) | F.col("is_first"))
     )
 
 
@@ -124,18 +131,31 @@ def _observed_chain(cohorts: DataFrame) -> DataFrame:
     )
 
 
-def _standing(cohorts: DataFrame, valued: DataFrame) -> DataFrame:
-    """Each client's ``state`` today. One that is valued but never brought revenue is lost."""
+def _standing(cohorts: DataFrame, newcomers: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each client's ``state`` at the ``age`` that it is projected from: 0 unless it is a newcomer.
+
+    One of the ``clients`` that never brought dated revenue is lost.
+    """
     silent, state = F.col("silent"), F.col("state")
     today = F.when(silent == 0, state).when(silent < LAPSE_MONTHS, -state).alias("state")
     last_months = cohorts.where(F.col("next_state").isNull()).select("client_id", today)
     return (
-        stack([last_months, valued.select("client_id")])
+        stack([last_months, newcomers.select("client_id", "state", "age"), clients])
         .groupBy("client_id")
-        .agg(F.coalesce(F.max(state), F.lit(LOST)).alias("state"))
+        .agg(F.max(state).alias("state"), F.min("age").alias("age"))
+        .fillna({"state": LOST, "age": 0})
     )
 
 
+def _as_transitions(chain: DataFrame) -> DataFrame:
+    """The moves between the published cohorts, as one campaign that changes nothing."""
+    pairs = chain.groupBy(F.abs("origin").alias(FROM), F.abs("destination").alias(TO)).sum("weight")
+    moves = F.col("sum(weight)")
+    chance = (moves / F.sum(moves).over(Window.partitionBy(FROM))).cast("decimal(6,4)")
+    chances = (chance.alias(f"probability_{when}") for when in ("before", "after"))
+    return pairs.select(F.lit(0).cast("bigint").alias("campaign_id"), FROM, TO, *chances)
+
+
 def refit_projection(
     revenue: DataFrame,
     business: DataFrame,
@@ -145,17 +165,21 @@ def refit_projection(
     discount: Decimal,
     seed: int,
     months: int = 12,
-) -> DataFrame:
-    """Cohort and value for each client's active months, for time zero, and for ``months`` beyond.
+) -> tuple[DataFrame, DataFrame]:
+    """A new ``clv_projection``, and the ``campaign_transition`` between its cohorts.
 
-    Time zero is that of ``clv``, or else the latest revenue date. Every client valued on it or with
-    revenue up to it is projected: it keeps its cohort, and its value is the one expected by then.
+    Cohort and value are given for each client's active months, for time zero, and for ``months``
+    beyond. Time zero is that of ``clv``, or else the latest revenue date. Every client valued on it or
+    with any revenue is projected: it keeps its cohort, and its value is the one expected by then.
     """
     zero = split_dates(clv).first().time_zero
     today = date_constant(zero) if zero else latest_date(attributable(revenue))
     active = checkpointed(_active_months(revenue, business, behavioral, today))
-    cohorts = checkpointed(_with_sequels(_learn_cohorts(active, seed)))
-    standing = checkpointed(_standing(cohorts, on_date(clv, today)))
+    placed = _learn_cohorts(active, seed)
+    cohorts = checkpointed(_with_sequels(placed.where(F.col("age") >= 0)))
+    clients = stack([on_date(clv, today), revenue]).select("client_id")
+    clients = clients.where(present("client_id") & today.isNotNull())
+    standing = checkpointed(_standing(cohorts, placed.where(F.col("age") < 0), clients))
     is_silent = F.col("state") <= LOST
 
     chain = checkpointed(_observed_chain(cohorts))
@@ -171,13 +195,15 @@ def refit_projection(
     past = look_up(cohorts, futures, ["state"]).withColumn("amount", own_profit + F.col("future"))
     ahead = (
         look_up(standing, outlook, ["state"])
-        .where((F.col("step") > 0) | is_silent)
-        .withColumn("age", -F.col("step"))
+        .withColumn("age", F.col("age") - F.col("step"))
+        .where((F.col("age") < 0) | is_silent)
+        .where((F.col("age") >= -months) | (F.col("step") == 0))
     )
-    return stack([past, ahead]).select(
+    projection = stack([past, ahead]).select(
         "client_id",
         month_end(month_number(today) - F.col("age")).alias("reporting_date"),
         F.abs("state").alias("micro_segment_id"),
         F.col("amount").cast("decimal(18,2)").alias("current_clv"),
         F.when(F.col("age") < 0, FUTURE).otherwise(HISTORICAL).alias("type_of_observation"),
     )
+    return projection, _as_transitions(chain)

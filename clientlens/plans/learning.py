@@ -70,11 +70,14 @@ def next_product_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_projection_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish freshly learned cohorts and lifetime values that can replace ``clv_projection``."""
+    """Publish freshly learned cohorts, lifetime values and moves between the cohorts.
+
+    The two tables can replace ``clv_projection`` and ``campaign_transition``, but only together.
+    """
     job = Job(spark, data_dir)
     settings = job.settings
     clv, business, behavioral = job.timeline_inputs()
-    projection = lifetime_value.refit_projection(
+    projection, transitions = lifetime_value.refit_projection(
         job["client_revenue"],
         business,
         behavioral,
@@ -83,7 +86,8 @@ def clv_projection_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         settings.discount,
         settings.seed,
     )
-    return job.publish("CLV_Projection_Refit", projection)
+    tables = {"CLV_Projection_Refit": projection, "Campaign_Transition_Refit": transitions}
+    return job.publish_all(tables)["CLV_Projection_Refit"]
 
 
 def _report(job: Job, name: str, figures: DataFrame) -> None:

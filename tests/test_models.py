@@ -11,6 +11,7 @@ import pytest
 
 from clientlens.models import clusters
 from clientlens.plans import dashboard, learning
+from clientlens.plans.value import cohort_forecast
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql, sql_rows
 from tests.support.tables import frame, month, write_inputs
 
@@ -229,5 +230,19 @@ def test_refitted_values_foresee_later_revenue_and_feed_the_dashboard(
     pairs = pd.DataFrame([(float(clv), float(brought.get(client) or 0)) for client, clv in now])
     assert pairs.rank().corr().iloc[0, 1] > 0.8
 
-    configure(clv_projection_location=output / "CLV_Projection_Refit")
+    booked = "SELECT DISTINCT client_id FROM client_revenue WHERE client_id IS NOT NULL"
+    at_the_end = rows_of(projection.where("reporting_date = '2024-12-31'"), "client_id")
+    assert set(sql_rows(booked, medium_dir)) <= set(at_the_end)
+    assert projection.groupBy("client_id", "reporting_date").count().where("count > 1").isEmpty()
+
+    configure(
+        clv_projection_location=output / "CLV_Projection_Refit",
+        campaign_transition_location=output / "Campaign_Transition_Refit",
+    )
     assert dashboard.avg_clv_by_cohort(spark, medium_dir).count() > 10
+    cohorts = set(rows_of(projection.select("micro_segment_id").distinct()))
+    origins = set(rows_of(dashboard.transition_matrix(spark, medium_dir), "clv_cohort_from"))
+    assert origins == cohorts - {(0,)}
+    expected = cohort_forecast(spark, medium_dir)
+    assert set(rows_of(expected, "clv_cohort")) == cohorts
+    assert_rows(expected.groupBy("step").sum("expected_clients"), enumerate([float(len(now))] * 13))
