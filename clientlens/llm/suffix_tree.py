@@ -104,6 +104,13 @@ def _tally(words: np.ndarray, states: np.ndarray, counts: np.ndarray | None = No
     return examples, np.bincount(numbers, counts).astype(np.int64)
 
 
+def _added_up(parts: list[tuple]) -> tuple:
+    """Several tallies of words, states and counts as one."""
+    words, states, counts = map(np.concatenate, zip(*parts))
+    at, counts = _tally(words, states, counts)
+    return words[at], states[at], counts
+
+
 def _packets(
     tree: ContextTree, shards: np.ndarray, words: np.ndarray, states: np.ndarray
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
@@ -188,16 +195,15 @@ def _count_pairs(texts: DataFrame, shared: Broadcast, max_depth: int, n_shards:
 
     def merge(batches: Batches) -> Batches:
         tree, parts = shared.value, []
-        for packets in batches:
+        for packets in blocks(batches, "states", _PACKET_BLOCK_BYTES):
             parts.append((*_unpacked(tree, packets), unpack(packets["counts"])[0]))
-        words, states, counts = map(np.concatenate, zip(*parts))
-        parts.clear()
-        at, counts = _tally(words, states, counts)
-        order = np.argsort(words[at])
-        shards = np.full(len(at), packets["shard"][0].as_py())
-        columns, bounds = _packets(tree, shards, words[at[order]], states[at[order]])
-        n_rare = len(columns["rare"].flatten().unique())
-        yield pa.record_batch({**columns, "counts": pack(counts[order], bounds), "n_rare": [n_rare]})
+            if sum(len(words) for words, _, _ in parts[1:]) > TOKENS_PER_SHARD:
+                parts = [_added_up(parts)]
+        words, states, counts = _added_up(parts)
+        order, shards = np.argsort(words), np.full(len(words), packets["shard"][0].as_py())
+        columns, bounds = _packets(tree, shards, words[order], states[order])
+        columns["counts"] = pack(counts[order], bounds)
+        yield pa.record_batch({**columns, "n_rare": [len(columns["rare"].flatten().unique())]})
 
     dealt = map_batches(texts, deal, f"{_PAIRS}, counts binary")
     return map_groups(dealt, ["shard"], merge, f"{_PAIRS}, counts binary, n_rare bigint")
@@ -288,7 +294,7 @@ def _answers(shard: _Shard, packets: pa.RecordBatch, weights: np.ndarray, total:
     return answers
 
 
-def _add_up(answers: Iterable[pa.RecordBatch]) -> Batches:
+def _block_scores(answers: Iterable[pa.RecordBatch]) -> Batches:
     """The scores of one block of texts from the answers of all shards."""
     answers = pa.concat_batches(list(answers))
     doc_ids, n_tokens = answers["doc_ids"].flatten(), answers["n_tokens"].flatten().to_numpy()
@@ -343,6 +349,6 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     asked = stack([model.shards, questions])
     answers = map_groups(asked, ["shard"], answer, f"{sender}, {sums}", "block")
     counts = f"doc_id {id_type}, n_tokens bigint, n_known bigint"
-    scores = map_groups(answers, ["block"], _add_up, f"{counts}, base_score double, score double")
+    scores = map_groups(answers, ["block"], _block_scores, f"{counts}, base_score double, score double")
     train_tokens = F.lit(int(shared.value.counts[ROOT])).cast("bigint").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
