@@ -49,7 +49,7 @@ class Disclosure:
     """
 
     max_share: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     stem_length: int = 3
 
     def generalised(self, term: Column) -> Column:
@@ -78,8 +78,8 @@ def _terms(rule: Disclosure) -> Column:
 
 def _entity(span: Column) -> Column:
     """A key that is the same for all spellings of an entity."""
-    is_number = span.kind.isin("card", "phone")
-    return F.xxhash64(span.kind, F.when(is_number, digits_of(span.value)).otherwise(F.lower(span.value)))
+    number = F.when(span.kind.isin("card", "phone"), digits_of(span.value))
+    return F.xxhash64(span.kind, number.otherwise(F.lower(span.value)))
 
 
 def _mentions(holders: DataFrame, rule: Disclosure) -> DataFrame:
@@ -96,7 +96,7 @@ def _mentions(holders: DataFrame, rule: Disclosure) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
-    """Each ``term`` that gives away an entity of the text with that ``digest``, and the ``share``."""
+    """Each ``term`` that gives away a ``share`` of an entity in the text with that ``digest``."""
     rows = _with_identifiers(docs.select("text"))
     entities = F.array_distinct(F.transform("identifiers", _entity)).alias("entities")
     holders = checkpointed(
@@ -113,22 +113,27 @@ def revealing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFra
         .where(F.col("n_term") >= rule.min_texts)
     )
     mentions = checkpointed(_mentions(holders, rule))
-    pairs = mentions.join(holders.select("digest", "text", "identifiers"), "digest").select(
-        *mentions.columns, term
-    )
-    together = (
-        pairs.groupBy("entity", "n_entity", "term")
-        .agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
-        .where(F.col("n_texts") >= rule.min_texts)
-    )
     information = F.log(docs.count() / F.col("n_entity"))
-    share = F.try_divide(information + F.log(F.col("n_both") / F.col("n_term")), information)
+
+    def share(n_both: Column) -> Column:
+        return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
+
+    def is_too_much(n_both: Column) -> Column:
+        return share(n_both) >= rule.max_share - 1e-12
+
+    # A term is paired with a text's entities only if it is rare enough to give any of them away.
+    at_best = is_too_much(F.col("n_entity"))
+    commonest = mentions.where(information > 0).groupBy("digest").agg(F.max("n_entity").alias("n_entity"))
+    used = holders.join(commonest, "digest").select("digest", "n_entity", term)
+    rare = checkpointed(look_up(used, frequencies, ["term"], "inner").where(at_best).drop("n_entity"))
+    pairs = rare.join(mentions, "digest").where(is_too_much(F.least("n_entity", "n_term")))
     revealing = (
-        look_up(together, frequencies, ["term"], "inner")
-        .select("entity", "term", share.alias("share"))
-        .where(F.col("share") >= rule.max_share - 1e-12)
+        pairs.groupBy("entity", "n_entity", "term", "n_term")
+        .agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
+        .where((F.col("n_texts") >= rule.min_texts) & is_too_much(F.col("n_both")))
+        .select("entity", "term", share(F.col("n_both")).alias("share"))
     )
-    found = look_up(pairs.select("digest", "entity", "term"), revealing, ["entity", "term"], "inner")
+    found = look_up(pairs, revealing, ["entity", "term"], "inner")
     return found.groupBy("digest", "term").agg(F.max("share").alias("share"))
 
 
