@@ -18,14 +18,16 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.llm.columns import boxed, unboxed
+from clientlens.llm.columns import boxed, text_digest, unboxed
 from clientlens.llm.spans import merged, replaced
 from clientlens.llm.tasks import per_text
 from clientlens.llm.vectors import GOLDEN, arrow_lists, bounds_of, places, run_bounds
 from clientlens.llm.words import ALPHANUMERIC, Words
+from clientlens.operators.joins import look_up, stack
 from clientlens.operators.ranking import running_totals
 from clientlens.workspace import checkpointed
 
@@ -150,26 +152,43 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     return [placed.where(F.col("part") == n).select("item_id", "text") for n in range(last + 1)]
 
 
-def _hits_of(part: DataFrame, window_words: int) -> Column:
+def _shared_windows(part: DataFrame, window_words: int) -> Broadcast:
     item_ids, texts = (column.combine_chunks() for column in part.toArrow().columns)
-    shared = part.sparkSession.sparkContext.broadcast(WindowSet(item_ids, texts, window_words))
-    ids = f"array<{part.schema['item_id'].dataType.simpleString()}>"
+    return part.sparkSession.sparkContext.broadcast(WindowSet(item_ids, texts, window_words))
+
+
+def _with_hits(docs: DataFrame, parts: list[DataFrame], window_words: int) -> DataFrame:
+    """Each ``row`` with its ``hits``. Of every part but the last, only the hits are stored."""
+    ids = f"array<{parts[0].schema['item_id'].dataType.simpleString()}>"
     result = f"struct<n_words: bigint, word_runs: {_RUNS}, spans: {_RUNS}, item_ids: {ids}>"
-    return per_text(lambda block: shared.value.scan(block), result, "row.text")
+
+    def hits(windows: Broadcast) -> Column:
+        return per_text(lambda block: windows.value.scan(block), result, "text").alias("hits")
+
+    def stored_hits(part: DataFrame) -> DataFrame:
+        windows = _shared_windows(part, window_words)
+        found = docs.select("text").select(text_digest().alias("digest"), hits(windows))
+        stored = checkpointed(found.where(F.size("hits.spans") > 0).dropDuplicates(["digest"]))
+        windows.unpersist()
+        return stored
+
+    last = hits(_shared_windows(parts[-1], window_words))
+    rows = boxed(docs, text_digest().alias("digest"), last)
+    if len(parts) == 1:
+        return rows
+    earlier = stack(map(stored_hits, parts[:-1])).groupBy("digest")
+    both = F.col("hits")
+    for name in ("word_runs", "spans", "item_ids"):
+        more = F.coalesce(F.flatten(f"more.{name}"), F.array())
+        both = both.withField(name, F.concat(f"hits.{name}", more))
+    rows = look_up(rows, earlier.agg(F.collect_list("hits").alias("more")), ["digest"])
+    return rows.withColumn("hits", both)
 
 
 def _scanned(
     docs: DataFrame, benchmark: DataFrame, window_words: int, min_share: Fraction, part_bytes: int
 ) -> DataFrame:
-    first, *others = _parts(benchmark, part_bytes)
-    rows = boxed(docs).withColumn("hits", _hits_of(first, window_words))
-    for part in others:
-        both = F.col("hits")
-        for name in ("word_runs", "spans", "item_ids"):
-            both = both.withField(name, F.concat(f"hits.{name}", f"more.{name}"))
-        rows = checkpointed(rows).withColumn("more", _hits_of(part, window_words))
-        rows = rows.select("row", both.alias("hits"))
-
+    rows = _with_hits(docs, _parts(benchmark, part_bytes), window_words)
     zero, n_hit = F.lit(0).cast("bigint"), F.col("n_hit")
     hit_words = F.aggregate(merged(F.col("hits.word_runs")), zero, lambda n, r: n + r.end - r.start)
     enough = n_hit * min_share.denominator >= F.col("n_words") * min_share.numerator
