@@ -89,11 +89,17 @@ class _Template:
         self.license = licence
         self.words = [_normalised(word) for word in _WORD.findall(text)]
         named = {_normalised(word) for word in _WORD.findall(licence)}
-        self.required = DECISIVE_WORDS | named | {word for word in self.words if word[0].isdigit()}
+        telling = DECISIVE_WORDS | named
+        self.required = {word for word in self.words if word in telling or word[0].isdigit()}
         content = f" {' '.join(self.words)} ".encode()
         self.compressor = _compressor(content.center(len(content) + 16))
         self.best_saving = len(plain.compress(content)) - len(self.compressor.compress(content))
 
+    def may_be_among(self, present: set[str]) -> bool:
+        """Whether a block with these words could be confirmed at all."""
+        enough = MIN_SIMILARITY * len(self.words)
+        return self.required <= present and sum(word in present for word in self.words) >= enough
+
     def confirm(self, words: Sequence[str], saved: int) -> Notice | None:
         """The place where the words best follow this template, if they differ only harmlessly."""
         size = len(self.words)
@@ -165,14 +171,11 @@ class LicenseScanner:
 
     def _in_block(self, words: tuple[str, ...]) -> list[Notice]:
         """The best notice in the block, and then those before and after it."""
-        if not self._cues(words):
-            return []
         present = set(words)
-        confirmed = (
-            template.confirm(words, saved)
-            for saved, template in self.ranked(words)
-            if present >= template.required.intersection(template.words)
-        )
+        possible = {template for template in self.templates if template.may_be_among(present)}
+        if not possible:
+            return []
+        confirmed = (t.confirm(words, saved) for saved, t in self.ranked(words) if t in possible)
         best = max(filter(None, confirmed), key=lambda notice: notice.merit, default=None)
         if best is None:
             return []
