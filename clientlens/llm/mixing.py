@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientlens.llm.columns import boxed, text_or_empty, unboxed
-from clientlens.operators.joins import broadcast_if_small
+from clientlens.operators.joins import broadcast_if_small, shuffle_partitions
 from clientlens.operators.ranking import numbered, running_totals
 from clientlens.workspace import checkpointed
 
@@ -65,9 +65,9 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
 
 def _cuts(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     """The key at which each source's partial epoch ends, and the words that its rows give."""
-    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_bits = (shuffle_partitions(sizes) * RANGES_PER_PARTITION).bit_length()
     # Keys are uniform, so their leading bits cut any source into even ranges without sampling.
-    key_range = F.shiftright("key", 64 - (partitions * RANGES_PER_PARTITION).bit_length())
+    key_range = F.shiftright("key", 64 - range_bits)
     summed = running_totals(sizes, {"words": F.col("words")}, ["key"], key_range, ["origin"])
     left = F.col("remainder") - F.col("words_before")
     return (
