@@ -32,7 +32,7 @@ from clientlens.llm.columns import (
 )
 from clientlens.llm.identifiers import digits_of, identifier_spans
 from clientlens.llm.spans import matches, merged, replaced
-from clientlens.operators.joins import look_up
+from clientlens.operators.joins import MAX_BROADCAST_ROWS, look_up, spread_out
 from clientlens.workspace import checkpointed
 
 TERM = r"[\p{L}\p{N}\p{M}]+"
@@ -45,11 +45,12 @@ class Disclosure:
     """When a term gives an entity away, and how it is generalised.
 
     It must disclose ``max_share`` of the entity's information, and occur with it in ``min_texts``
-    distinct texts: a word that is merely rare discloses everything about whatever stands beside it.
+    distinct texts. By default one is enough, since whoever can search the corpus finds the entity by
+    a word that occurs nowhere else. Ask for more to keep words that are merely rare.
     """
 
     max_share: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     stem_length: int = 3
 
     def generalised(self, term: Column) -> Column:
@@ -82,59 +83,79 @@ def _entity(span: Column) -> Column:
     return F.xxhash64(span.kind, number.otherwise(F.lower(span.value)))
 
 
+def _holders(docs: DataFrame) -> DataFrame:
+    """Each distinct text that has identifiers, with a number as ``holder`` and its ``copies``."""
+    return checkpointed(
+        _with_identifiers(docs.select("text"))
+        .where(F.size("identifiers") > 0)
+        .groupBy("text", "identifiers")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("holder", F.monotonically_increasing_id())
+    )
+
+
 def _mentions(holders: DataFrame, rule: Disclosure) -> DataFrame:
-    """The texts of each entity with enough support; entities with the same texts are one."""
-    mentions = holders.select("digest", "copies", F.explode("entities").alias("entity"))
+    """The holders of each entity with enough support; entities with the same holders are one."""
+    entity = F.explode(F.array_distinct(F.transform("identifiers", _entity))).alias("entity")
+    mentions = holders.select("holder", "copies", entity)
     spread = mentions.groupBy("entity").agg(
         F.count("*").alias("n_texts"),
         F.sum("copies").alias("n_entity"),
-        F.bit_xor(F.xxhash64("digest")).alias("texts"),
+        F.bit_xor(F.xxhash64("holder")).alias("texts"),
     )
     supported = spread.where(F.col("n_texts") >= rule.min_texts)
     alike = supported.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity"))
     return look_up(mentions, alike.drop("texts"), ["entity"], "inner")
 
 
+def _rare_terms(used: DataFrame, docs: DataFrame, rule: Disclosure, is_rare: Column) -> DataFrame:
+    """Add ``n_term``, the documents that have each ``term``, and keep the rows where ``is_rare``.
+
+    The commonest terms are looked up first and by broadcast, so most rows are never shuffled.
+    """
+    key = F.xxhash64("term").alias("key")
+    terms = _with_identifiers(docs.select("text")).select(F.explode(_terms(rule)).alias("term"))
+    counts = checkpointed(terms.groupBy(key).agg(F.count("*").alias("n_term")))
+    total = counts.agg(F.sum("n_term")).first()[0] or 0
+    common = F.broadcast(counts.where(F.col("n_term") >= total / MAX_BROADCAST_ROWS))
+    open_rows = used.select("*", key).join(common, "key", "left")
+    open_rows = open_rows.where(F.col("n_term").isNull() | is_rare).drop("n_term")
+    return look_up(open_rows, counts, ["key"], "inner").where(is_rare).drop("key")
+
+
 def revealing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """Each ``term`` that gives away a ``share`` of an entity in the text with that ``digest``."""
-    rows = _with_identifiers(docs.select("text"))
-    entities = F.array_distinct(F.transform("identifiers", _entity)).alias("entities")
-    holders = checkpointed(
-        rows.where(F.size("identifiers") > 0)
-        .groupBy("text", "identifiers")
-        .agg(F.count("*").alias("copies"))
-        .select("text", "identifiers", "copies", text_digest().alias("digest"), entities)
-    )
-    term = F.explode(_terms(rule)).alias("term")
-    frequencies = (
-        rows.select(term)
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-        .where(F.col("n_term") >= rule.min_texts)
-    )
-    mentions = checkpointed(_mentions(holders, rule))
-    information = F.log(docs.count() / F.col("n_entity"))
+    n_entity, n_both = F.col("n_entity"), F.col("n_both")
+    information = F.log(docs.count() / n_entity)
 
-    def share(n_both: Column) -> Column:
-        return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
+    def share(together: Column) -> Column:
+        return F.try_divide(information + F.log(together / F.col("n_term")), information)
 
-    def is_too_much(n_both: Column) -> Column:
-        return share(n_both) >= rule.max_share - 1e-12
+    def is_too_much(together: Column) -> Column:
+        return share(together) >= rule.max_share - 1e-12
 
+    holders = _holders(docs)
+    mentions = checkpointed(_mentions(holders, rule).where(information > 0))
     # A term is paired with a text's entities only if it is rare enough to give any of them away.
-    at_best = is_too_much(F.col("n_entity"))
-    commonest = mentions.where(information > 0).groupBy("digest").agg(F.max("n_entity").alias("n_entity"))
-    used = holders.join(commonest, "digest").select("digest", "n_entity", term)
-    rare = checkpointed(look_up(used, frequencies, ["term"], "inner").where(at_best).drop("n_entity"))
-    pairs = rare.join(mentions, "digest").where(is_too_much(F.least("n_entity", "n_term")))
+    commonest = mentions.groupBy("holder").agg(F.max(n_entity).alias("n_entity"))
+    term = F.explode(_terms(rule)).alias("term")
+    used = spread_out(holders, "holder").join(commonest, "holder").select("holder", n_entity, term)
+    rare = checkpointed(_rare_terms(used, docs, rule, is_too_much(n_entity)).drop("n_entity"))
+
+    pairs = rare.join(mentions, "holder").where(is_too_much(F.least(n_entity, "n_term")))
     revealing = (
         pairs.groupBy("entity", "n_entity", "term", "n_term")
         .agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
-        .where((F.col("n_texts") >= rule.min_texts) & is_too_much(F.col("n_both")))
-        .select("entity", "term", share(F.col("n_both")).alias("share"))
+        .where((F.col("n_texts") >= rule.min_texts) & is_too_much(n_both))
+        .select("entity", "term", share(n_both).alias("share"))
+    )
+    return (
+        look_up(pairs, revealing, ["entity", "term"], "inner")
+        .groupBy("holder", "term")
+        .agg(F.max("share").alias("share"))
+        .join(holders.select("holder", text_digest().alias("digest")), "holder")
+        .select("digest", "term", "share")
     )
-    found = look_up(pairs, revealing, ["entity", "term"], "inner")
-    return found.groupBy("digest", "term").agg(F.max("share").alias("share"))
 
 
 def _term_spans(rule: Disclosure) -> Column:

@@ -103,6 +103,33 @@ def test_terms_are_generalised_or_removed_and_clean_rows_stay(spark, monkeypatch
     assert rows_of(safe) == rows_of(documents(spark, expected))
 
 
+def test_disclosures_equal_those_counted_pair_by_pair(spark):
+    draw = random.Random(3)
+
+    def some(pattern, count):
+        return [pattern.format(int(draw.paretovariate(0.6))) for _ in range(count)]
+
+    drawn = [(some("u{}@b.c", draw.randrange(3)), some("Word{}", 6)) for _ in range(80)]
+    drawn += drawn[:10]
+    texts = [" ".join(emails + words) for emails, words in drawn]
+    rows = [(set(emails), {word.lower() for word in words} | {"wor*"}) for emails, words in drawn]
+
+    def share(entity, term):
+        information = math.log(len(rows) / sum(entity in emails for emails, _ in rows))
+        holding = [entity in emails for emails, terms in rows if term in terms]
+        return 1 + math.log(sum(holding) / len(holding)) / information
+
+    expected = {
+        (hashlib.sha256(text.encode()).digest(), term, highest)
+        for text, (emails, terms) in zip(texts, rows)
+        for term in terms
+        if (highest := max((share(entity, term) for entity in emails), default=0)) >= 0.7
+    }
+    found = revealing_terms(documents(spark, numbered(texts)), Disclosure(max_share=0.7))
+    assert_rows(found, expected)
+    assert len({highest for _, _, highest in expected}) > 3
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_no_documents_or_an_entity_in_all_of_them(spark, n_rows):
     docs = documents(spark, numbered(f"a@b.c word {n}" for n in range(n_rows)))
