@@ -1,6 +1,6 @@
 """Column expressions for work inside one row, and for carrying whole documents through a plan."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,10 @@ def unboxed(rows: DataFrame, text: str | None = None, *added: str) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often and in whatever loop ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -47,6 +51,27 @@ def once(*named: Column) -> Column:
     return F.inline(F.array(F.struct(*named)))
 
 
+def repeat_while(
+    going: Callable[[Column], Column],
+    step: Callable[[Column], Column],
+    state: Column,
+    bouts: Sequence[int],
+) -> Column:
+    """Apply ``step`` to the state for as long as it is ``going``, at most ``sum(bouts)`` times.
+
+    Spark cannot leave a loop, and copies the state even in an idle turn. So the turns are taken in
+    bouts, and a bout that is not needed costs one copy.
+    """
+
+    def turn(now: Column, _: Column) -> Column:
+        return F.when(going(now), step(now)).otherwise(now)
+
+    def bout(now: Column, turns: Column) -> Column:
+        return F.when(going(now), F.aggregate(turns, now, turn)).otherwise(now)
+
+    return F.aggregate(F.array(*(F.array_repeat(F.lit(0), n) for n in bouts)), state, bout)
+
+
 def indices(count: Column) -> Column:
     """The integers from 0 to below ``count``."""
     return F.slice(F.sequence(F.lit(0), count), 1, count)

@@ -1,35 +1,44 @@
 """Document fingerprints as invertible Bloom lookup tables (after Goodrich and Mitzenmacher, 2011).
 
-The digest of each paragraph is added to three cells, which keep a count and the XOR of their digests
-and of checksums. Subtracting the tables of two versions cancels all that they share, however long
-they are. A cell left with a single digest gives it away, taking that digest out frees other cells,
-and so the whole difference is peeled off. If peeling gets stuck, wider tables are tried.
+The digest of each paragraph is added to three cells, which keep a count and the XOR of their
+digests and of checksums. Subtracting the tables of two versions cancels all that they share,
+however long they are. A cell left with a single digest gives it away, taking that digest out frees
+other cells, and so the whole difference is peeled off. If that gets stuck, wider tables are tried.
 
-Everything here is a column expression: there is no Python on executors and no shuffle. A table is an
-array of its cells that are not empty, in order.
+Everything here is a column expression: there is no Python on executors and no shuffle. A table is
+an array of its cells that are not empty, in order.
 
 Paragraphs are the distinct lines that are not blank, so neither their order nor their repetition
-shows. Null, empty and blank texts have none and are fully alike. Texts of any length are read whole.
-Each row is handled alone, whether its id is null or repeated, and other columns are never read.
+shows. Null, empty and blank texts have none and are fully alike. Texts of any length are read
+whole. Each row is handled alone, whether its id is null or repeated, and no documents give no rows.
+Other columns are never read, whatever their names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.llm.columns import indices, let, once
+from clientlens.llm.columns import let, once, record, repeat_while
 
 PROBES = 3
 # Cells per probe in a stored fingerprint, which then tells apart up to about twice as many digests.
 WIDTH = 16
 
 _PARAGRAPH = r"[^\x20\x09-\x0D][^\n\r]*"
-_DOUBLINGS = 32
-_CELLS = "array<struct<at: bigint, n: int, digest: bigint, check: int>>"
+# A table that is not peeled after these passes counts as stuck. The retries reach any size.
+_PASSES = (3, 3, 10)
+_RETRIES = (1, 3, 28)
 _DIGESTS = "array<struct<n: int, digest: bigint>>"
+_CELLS = "array<struct<at: bigint, n: int, digest: bigint, check: int>>"
 
 
 def _cell(at: Column, n: Column, digest: Column, check: Column) -> Column:
-    return F.struct(at.alias("at"), n.alias("n"), digest.alias("digest"), check.alias("check"))
+    return record(at=at, n=n, digest=digest, check=check)
+
+
+def _checksum(digest: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(digest), 1)
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -41,7 +50,7 @@ def paragraph_digests(text: Column) -> Column:
 def _entries(digest: Column, n: Column, width: Column) -> Column:
     """What adding a digest ``n`` times, 1 or -1, adds to each of its cells."""
     places = (F.pmod(F.xxhash64(digest, F.lit(p)), width) + p * width for p in range(PROBES))
-    return F.array(*(_cell(at, n, digest, F.hash(digest)) for at in places))
+    return F.array(*(_cell(at, n, digest, _checksum(digest)) for at in places))
 
 
 def _summed(entries: Column) -> Column:
@@ -54,17 +63,20 @@ def _summed(entries: Column) -> Column:
         def is_edge(i: Column) -> Column:
             return ~F.get(ordered, i).at.eqNullSafe(F.get(ordered, i - 1).at)
 
-        def totals(edges: Column) -> Column:
-            return F.transform(
-                F.slice(edges, 2, F.size(edges)),
-                lambda end, i: F.aggregate(
-                    F.slice(ordered, edges[i] + 2, end - edges[i] - 1), ordered[edges[i]], add
-                ),
+        def total(start: Column, size: Column) -> Column:
+            return (
+                F.when(size == 1, ordered[start])
+                .when(size == 2, add(ordered[start], ordered[start + 1]))
+                .otherwise(F.aggregate(F.slice(ordered, start + 2, size - 1), ordered[start], add))
             )
 
+        def totals(edges: Column) -> Column:
+            ends = F.slice(edges, 2, F.size(edges))
+            return F.transform(ends, lambda end, i: total(edges[i], end - edges[i]))
+
         return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), totals)
 
-    cells = let(F.sort_array(entries.cast(_CELLS)), by_cell)
+    cells = let(F.sort_array(entries), by_cell)
     return F.filter(cells, lambda cell: (cell.n != 0) | (cell.digest != 0) | (cell.check != 0))
 
 
@@ -73,136 +85,116 @@ def sketch(digests: Column, width: Column | int = WIDTH) -> Column:
     return _summed(F.flatten(F.transform(digests, lambda d: _entries(d, F.lit(1), F.lit(width)))))
 
 
-def _peeled(old: Column, new: Column, width: Column) -> Column:
-    """The digests in only one table, with ``n`` 1 for the old and -1 for the new; null if stuck."""
-
-    def state(cells: Column, found: Column, going: Column) -> Column:
-        return F.struct(cells.alias("cells"), found.alias("found"), going.alias("going"))
-
-    def peel(now: Column) -> Column:
-        def take_out(pure: Column) -> Column:
-            undone = F.flatten(F.transform(pure, lambda p: _entries(p.digest, -p.n, width)))
-            rest = F.when(F.size(pure) > 0, _summed(F.concat(now.cells, undone)))
-            return state(rest.otherwise(now.cells), F.concat(now.found, pure), F.size(pure) > 0)
-
-        alone = F.filter(now.cells, lambda c: (F.abs(c.n) == 1) & (F.hash(c.digest) == c.check))
-        return let(alone, lambda cells: let(_signed(cells), take_out))
-
-    negated = F.transform(new, lambda cell: _cell(cell.at, -cell.n, cell.digest, cell.check))
-    # Every pass that finds a digest empties a cell for good, which bounds the number of passes.
-    return let(
-        _summed(F.concat(old, negated)),
-        lambda cells: F.aggregate(
-            indices(F.size(cells)),
-            state(cells, F.array().cast(_DIGESTS), F.lit(True)),
-            lambda now, _: F.when(now.going, peel(now)).otherwise(now),
-            lambda end: F.when(F.size(end.cells) == 0, end.found),
-        ),
-    )
-
-
 def _with_sign(signed: Column, n: int) -> Column:
     return F.filter(signed, lambda element: element.n == n).digest
 
 
-def _signed(cells: Column) -> Column:
-    """The distinct digests of cells that hold a single one, each with its cell's count."""
+def _given_away(cells: Column) -> Column:
+    """The distinct digests that are alone in a cell, each with that cell's count."""
 
-    def marked(n: int) -> Column:
-        digests = F.array_distinct(_with_sign(cells, n))
-        return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest")))
+    def marked(alone: Column, n: int) -> Column:
+        digests = F.array_distinct(_with_sign(alone, n))
+        return F.transform(digests, lambda digest: record(n=F.lit(n), digest=digest))
 
-    return F.concat(marked(1), marked(-1))
+    pure = F.filter(cells, lambda cell: _checksum(cell.digest) == cell.check)
+    return let(pure, lambda alone: F.concat(marked(alone, 1), marked(alone, -1)))
 
 
-def _difference(found: Column, n_old: Column, width: Column) -> Column:
-    removed, added = (F.sort_array(_with_sign(found, n)) for n in (1, -1))
-    likeness = F.coalesce(F.try_divide(n_old - F.size(removed), n_old + F.size(added)), F.lit(1.0))
-    fields = {"removed": removed, "added": added, "likeness": likeness, "cells": width * PROBES}
-    return F.when(found.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+def _attempt(old: Column, new: Column, width: Column) -> Column:
+    """The ``width`` and what was ``found`` in one table only, or null for that if peeling is stuck.
 
+    ``n`` is 1 for a digest of the old table and -1 for one of the new.
+    """
 
-def version(text: Column) -> Column:
-    """A text as its ``digests`` and its ``table``, ready for ``fingerprint`` and ``difference``."""
-    return let(
-        paragraph_digests(text),
-        lambda digests: F.struct(digests.alias("digests"), sketch(digests).alias("table")),
-    )
+    def peel(now: Column) -> Column:
+        def take_out(pure: Column) -> Column:
+            undone = F.flatten(F.transform(pure, lambda p: _entries(p.digest, -p.n, width)))
+            rest = F.when(F.size(pure) > 0, _summed(F.concat(now.cells, undone)))
+            return record(cells=rest, found=F.concat(now.found, pure))
 
+        return let(_given_away(now.cells), take_out)
 
-def difference(old: Column, new: Column) -> Column:
-    """The digests ``removed`` and ``added`` from one ``version`` to another, and their ``likeness``.
+    def result(end: Column) -> Column:
+        return record(width=width, found=F.when(F.array_size(end.cells) == 0, end.found))
 
-    Likeness is the share of all their paragraphs that both have. The tables are built again, at least
-    twice as wide, until peeling succeeds; ``cells`` is the size at which it did.
-    """
+    negated = F.transform(new, lambda cell: _cell(cell.at, -cell.n, cell.digest, cell.check))
+    start = record(cells=_summed(F.concat(old, negated)), found=F.array())
+    start = start.cast(f"struct<cells: {_CELLS}, found: {_DIGESTS}>")
+    return let(repeat_while(lambda now: F.array_size(now.cells) > 0, peel, start, _PASSES), result)
 
-    def attempt(width: Column, found: Column) -> Column:
-        return F.struct(width.alias("width"), found.alias("found"))
 
-    def compare(old: Column, new: Column) -> Column:
-        def again(last: Column) -> Column:
-            # The difference in length is a part of the difference, and may rule out some widths.
-            width = F.greatest(2 * last.width, F.abs(F.size(old.digests) - F.size(new.digests)))
-            return let(
-                width,
-                lambda w: attempt(w, _peeled(sketch(old.digests, w), sketch(new.digests, w), w)),
-            )
+def _retried(first: Column, old: Column, new: Column) -> Column:
+    """Build wider tables of the old and new digests until an attempt succeeds."""
 
-        stored = F.lit(WIDTH).cast("bigint")
-        return F.aggregate(
-            F.sequence(F.lit(1), F.lit(_DOUBLINGS)),
-            attempt(stored, _peeled(old.table, new.table, stored)),
-            lambda last, _: F.when(last.found.isNull(), again(last)).otherwise(last),
-            lambda last: _difference(last.found, F.size(old.digests), last.width),
-        )
+    def again(last: Column) -> Column:
+        # The difference is at least that of the lengths, and at most their sum.
+        ample = F.least(8 * last.width, F.size(old) + F.size(new))
+        wider = F.greatest(2 * last.width, ample, F.abs(F.size(old) - F.size(new)))
+        return let(wider, lambda width: _attempt(sketch(old, width), sketch(new, width), width))
 
-    return let(old, lambda first: let(new, lambda second: compare(first, second)))
+    return repeat_while(lambda last: last.found.isNull(), again, first, _RETRIES)
 
 
-def fingerprint(of_version: Column) -> Column:
-    """The version's table as text: place, count, digest and checksum of each cell, in hexadecimal."""
+def _difference(attempt: Column, n_old: Column) -> Column:
+    removed, added = (F.sort_array(_with_sign(attempt.found, n)) for n in (1, -1))
+    likeness = F.coalesce(F.try_divide(n_old - F.size(removed), n_old + F.size(added)), F.lit(1.0))
+    found = record(removed=removed, added=added, likeness=likeness, cells=attempt.width * PROBES)
+    return F.when(attempt.found.isNotNull(), found)
+
+
+def _written(table: Column) -> Column:
+    """The place, count, digest and checksum of each cell, in hexadecimal."""
 
     def written(cell: Column) -> Column:
         return F.concat_ws(":", *(F.hex(cell[name]) for name in ("at", "n", "digest", "check")))
 
-    return F.concat(F.lit("["), F.array_join(F.transform(of_version.table, written), ","), F.lit("]"))
+    return F.concat(F.lit("["), F.array_join(F.transform(table, written), ","), F.lit("]"))
 
 
-def fingerprint_difference(old: Column, new: Column) -> Column:
-    """``difference`` from two stored fingerprints alone; null where it is too large for them."""
-
+def _read(fingerprint: Column) -> Column:
     def read(cell: Column) -> Column:
-        at, n, digest, check = (F.conv(F.split(cell, ":")[i], 16, -10).cast("bigint") for i in range(4))
-        return _cell(at, n.cast("int"), digest, F.shiftright(F.shiftleft(check, 32), 32).cast("int"))
+        parts = (F.conv(F.split(cell, ":")[i], 16, -10) for i in range(4))
+        return _cell(*(part.cast(kind) for part, kind in zip(parts, ("bigint", "int") * 2)))
 
-    first, second = (
-        F.transform(F.regexp_extract_all(text, F.lit("[0-9A-F:]+"), 0), read) for text in (old, new)
-    )
-    n_old, width = F.aggregate(first.n, F.lit(0), lambda a, b: a + b) / PROBES, F.lit(WIDTH)
-    return let(_peeled(first, second, width), lambda found: _difference(found, n_old, width))
+    return F.transform(F.regexp_extract_all(fingerprint, F.lit("[0-9A-F:]+"), 0), read)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Per document: its ``fingerprint``."""
-    return docs.select("doc_id", fingerprint(version(F.col("text"))).alias("fingerprint"))
+    """Per document: its ``fingerprint``, which is its table as text."""
+    table = sketch(paragraph_digests(F.col("text")))
+    return docs.select("doc_id", _written(table).alias("fingerprint"))
+
 
+def fingerprint_difference(old: Column, new: Column) -> Column:
+    """What ``compare_versions`` finds, from two stored fingerprints; null if it is too much."""
+    n_old = F.aggregate(_read(old).n, F.lit(0), lambda a, b: a + b) / PROBES
+    return let(_attempt(_read(old), _read(new), F.lit(WIDTH)), lambda a: _difference(a, n_old))
 
-def compare_versions(docs: DataFrame, others: list[str], keep: list[str]) -> DataFrame:
+
+def compare_versions(docs: DataFrame, others: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Compare each row's ``text`` with the texts in its columns ``others``.
 
-    Gives the columns ``keep``, the text's ``fingerprint``, and under the name of each other column
-    its ``difference`` from the text, with its own ``fingerprint`` as one more field.
+    Gives the columns ``keep``, the text's ``fingerprint``, and under the name of each other column a
+    struct: that text's ``fingerprint``, the digests ``removed`` and ``added`` on the way to it, their
+    ``likeness`` (the share of all their paragraphs that both have) and the ``cells`` that it took.
     """
-    names = ["text", *others]
-    versions = docs.select(F.struct(*keep).alias("kept"), *names).select(
-        "kept", once(*(version(F.col(name)).alias(name) for name in names))
-    )
+    numbers = range(1, len(others) + 1)
+    digests, tables, attempts = F.col("digests"), F.col("tables"), F.col("attempts")
+    first = (_attempt(tables[0], tables[n], F.lit(WIDTH).cast("bigint")) for n in numbers)
+    final = (_retried(attempts[n - 1], digests[0], digests[n]) for n in numbers)
+    steps = {
+        "digests": F.transform("texts", paragraph_digests),
+        "tables": F.transform(digests, lambda of_text: sketch(of_text)),
+        "attempts": F.array(*first),
+        "final": F.array(*final),
+    }
+    rows = docs.select(F.struct(*keep).alias("kept"), F.array("text", *others).alias("texts"))
+    for name, value in steps.items():
+        rows = rows.select("*", once(value.alias(name)))
     compared = (
-        difference(F.col("text"), F.col(name))
-        .withField("fingerprint", fingerprint(F.col(name)))
+        _difference(F.col("final")[n - 1], F.size(digests[0]))
+        .withField("fingerprint", _written(tables[n]))
         .alias(name)
-        for name in others
+        for n, name in zip(numbers, others)
     )
-    own = fingerprint(F.col("text")).alias("fingerprint")
-    return versions.select("kept.*", once(own, *compared))
+    return rows.select("kept.*", _written(tables[0]).alias("fingerprint"), *compared)

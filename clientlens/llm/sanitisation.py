@@ -26,6 +26,7 @@ from clientlens.llm.columns import (
     count_below,
     let,
     once,
+    record,
     text_digest,
     text_or_empty,
     unboxed,
@@ -176,8 +177,7 @@ def _term_spans(rule: Disclosure) -> Column:
 
 
 def _span(at: Column, kind: Column, stand_in: Column) -> Column:
-    fields = {"start": at.start, "end": at.end, "kind": kind, "stand_in": stand_in}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return record(start=at.start, end=at.end, kind=kind, stand_in=stand_in)
 
 
 def _with_spans(docs: DataFrame, rule: Disclosure) -> DataFrame:

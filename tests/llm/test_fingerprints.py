@@ -24,7 +24,7 @@ def test_peeling_recovers_every_difference_and_retries_where_it_must(spark):
         *((lines(0, 3 * n), lines(n, 4 * n + 1)) for n in range(30)),
         *((text, "x") for text in ODD_TEXTS),
         (lines(0, 20_000), lines(2, 20_001)),
-        (lines(0, 2000), lines(1000, 3000)),
+        (lines(0, 30_000), lines(15_000, 45_000)),
     ]
     docs = documents(spark, [(None, *pair) for pair in pairs * 2], "later").withColumns(
         {"old": paragraph_digests(F.col("text")), "new": paragraph_digests(F.col("later"))}
@@ -38,7 +38,7 @@ def test_peeling_recovers_every_difference_and_retries_where_it_must(spark):
         assert (row.later.removed, row.later.added) == (sorted(old - new), sorted(new - old))
         assert row.later.likeness == len(old & new) / len(old | new)
         cells[len(old)] = row.later.cells
-    assert cells[20_000] == PROBES * WIDTH and cells[2000] > 2000
+    assert cells[20_000] == PROBES * WIDTH and cells[30_000] > 30_000
 
 
 def test_likeness_by_hand(spark):
