@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientlens.operators import addresses, overview, segments, timeline, triggers
+from clientlens.operators import addresses, overview, run_quality, segments, timeline, triggers
 from clientlens.plans.context import Job
 
 
@@ -53,6 +53,12 @@ def behavioral_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_profile(*tables)
 
 
+def segmentation_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each segmentation run separates client value and how stable it is, per date."""
+    job = Job(spark, data_dir)
+    return run_quality.run_quality(job["segmentation_score"], job["clv_projection"])
+
+
 def trigger_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advisers' list of triggers, with follow-up status and the churn score at the time."""
     job = Job(spark, data_dir)

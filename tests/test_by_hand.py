@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
@@ -24,10 +25,14 @@ def test_client_overview(run):
         "client_overview",
         client_revenue=[(1, month(n), "A", 10) for n in (*range(13), 12)]
         + [(2, month(12), "A"), (3, month(11), "A", 5), (None, month(12), "A", 5)],
-        scored_data=[(1, 2, 1, month(n), score) for n, score in [(10, 0.2), (10, 1), (11, -1), (13, 0)]]
+        scored_data=[
+            (1, 2, 1, month(n), score) for n, score in [(10, 0.2), (10, 1), (11, -1), (13, 0)]
+        ]
         + [(1, 1, 1, month(12), 0.5), (2, 2, 1, month(12), 0.5)],
         clv_projection=[(1, month(11), 1, 7, "Future"), (1, month(11), 1, 6), (1, month(12), 1)],
-        client_business_segment=[(1, month(12), "SME"), (1, month(12), "retail"), (2, month(13), "SME")],
+        client_business_segment=[
+            (1, month(12), "SME"), (1, month(12), "retail"), (2, month(13), "SME")
+        ],
         trigger_data=[(n, 1, "DROP", at) for n, at in enumerate(fired)] * 2,
     )
     assert_rows(found, [(1, 20.0, 1, 1.0, 7.0, "retail", 2), (2, None, None, None, None, None, 0)])
@@ -40,7 +45,9 @@ def test_trigger_worklist(run):
         trigger_data=[(1, 7, "DROP", hour(0), hour(n)) for n in (1, 2)]
         + [(2, 7, None, hour(0) - TICK), (3, None, "DROP", hour(0)), (4, 7, "DROP", None)],
         trigger_details=[(1, *entry) for entry in entries] * 2 + [(9, hour(1), "OK")],
-        scored_data=[(1, 2, 7, month(n), s) for n, s in [(11, 0.1), (12, 0.3), (12, 0.4), (12, 1.5)]],
+        scored_data=[
+            (1, 2, 7, month(n), s) for n, s in [(11, 0.1), (12, 0.3), (12, 0.4), (12, 1.5)]
+        ],
     )
     assert_rows(
         found,
@@ -69,7 +76,11 @@ def test_input_validation_report(run):
     )
     expected = {
         ("client_revenue", 4): {
-            "null_client": 1, "null_date": 2, "null_amount": 1, "unknown_product": 1, "unknown_client": 2
+            "null_client": 1,
+            "null_date": 2,
+            "null_amount": 1,
+            "unknown_product": 1,
+            "unknown_client": 2,
         },
         ("clv_projection", 5): {"unknown_type": 2, "history_after_split": 1, "repeated_key": 1},
         ("scored_data", 5): {"score_range": 2, "repeated_key": 4},
@@ -79,14 +90,21 @@ def test_input_validation_report(run):
         ("client_business_segment", 0): {"repeated_key": 0},
         ("segmentation_score", 2): {"repeated_key": 0},
     }
-    assert_rows(found, [(t, rule, n, bad) for (t, n), of in expected.items() for rule, bad in of.items()])
+    assert_rows(
+        found, [(t, rule, n, bad) for (t, n), of in expected.items() for rule, bad in of.items()]
+    )
 
 
 def test_revenue_bridge(run):
     amounts = {1: {1: 10, 2: 15, 4: 3}, 2: {1: 20, 2: None}, 3: {1: 5}, 4: {2: -2}, None: {5: 99}}
-    rows = [(c, month(n), "A", amount) for c, months in amounts.items() for n, amount in months.items()]
+    rows = [
+        (c, month(n), "A", amount) for c, months in amounts.items() for n, amount in months.items()
+    ]
     assert_rows(
-        run("revenue_bridge", client_revenue=[*rows, (3, date(2023, 1, 1), "A", 5), (1, None, "A", 9)]),
+        run(
+            "revenue_bridge",
+            client_revenue=[*rows, (3, date(2023, 1, 1), "A", 5), (1, None, "A", 9)],
+        ),
         [
             (month(1), 0.0, 40.0, 0.0, 0.0, 0.0, 0.0, 40.0),
             (month(2), 40.0, -2.0, 0.0, 5.0, 20.0, 10.0, 13.0),
@@ -120,20 +138,26 @@ def test_profit_by_year_product_segment(run):
     )
     known, unknown = (20.0, 6.0, 1), (None, None, 0)
     cells = [
-        (0, 2023, "A", "retail"), (1, 2023, "A", None), (2, 2023, None, "retail"), (3, 2023, None, None),
-        (4, None, "A", "retail"), (5, None, "A", None), (6, None, None, "retail"), (7, None, None, None),
+        (n, *cell) for n, cell in enumerate(product([2023, None], ["A", None], ["retail", None]))
     ]
     blanks = [(0, "A"), (1, "A"), (2, None), (3, None), (4, "A"), (6, None)]
-    of_nulls = [(level, None, product, None, *unknown) for level, product in blanks]
+    of_nulls = [(level, None, held, None, *unknown) for level, held in blanks]
     assert_rows(found, [(*cell, *known) for cell in cells] + of_nulls)
 
 
 def test_churn_gains_by_decile(run):
-    cases = [(1, 1, 0), (1, 0.2, 1), (2, 0.5, 0), (3, 0.5, 1), (4, 0, 0), (5, -1, 1), (6, 0.9, None)]
+    cases = [
+        (1, 1, 0), (1, 0.2, 1), (2, 0.5, 0), (3, 0.5, 1), (4, 0, 0), (5, -1, 1), (6, 0.9, None)
+    ]
     rows = [(1, 2, client, month(1), score, flag) for client, score, flag in cases]
     assert_rows(
         run("churn_gains_by_decile", scored_data=[*rows, (1, 1, 7, month(1), 1, 1)]),
-        [(1, 1, 1, 1.0, 0.5, 2.0), (3, 1, 0, 0.5, 0.5, 0.0), (6, 1, 1, 0.5, 1.0, 2.0), (8, 1, 0, 0.0, 1.0, 0.0)],
+        [
+            (1, 1, 1, 1.0, 0.5, 2.0),
+            (3, 1, 0, 0.5, 0.5, 0.0),
+            (6, 1, 1, 0.5, 1.0, 2.0),
+            (8, 1, 0, 0.0, 1.0, 0.0),
+        ],
     )
 
 
@@ -155,24 +179,32 @@ def test_client_survival_by_segment(run):
         client_business_segment=[(client, month(2), "b") for client in range(1, 6)]
         + [(1, month(1), None), (1, month(2), "Z"), (1, month(3), "c")],
     )
-    expected = [("b", 2, 5, 2, 0.6), ("b", 5, 2, 1, 0.3), ("b", 10, 1, 0, 0.3), (None, 1, 1, 1, 0.0)]
+    expected = [
+        ("b", 2, 5, 2, 0.6), ("b", 5, 2, 1, 0.3), ("b", 10, 1, 0, 0.3), (None, 1, 1, 1, 0.0)
+    ]
     assert_rows(found, expected)
 
 
 def test_state_value_map(run):
-    values = [(1, 1), (1, 10), (2, "20.01"), (2, "20.01"), (3, None), (4, None), (5, -4), (6, 1), (7, 9)]
+    values = [
+        (1, 1), (1, 10), (2, "20.01"), (2, "20.01"), (3, None), (4, None), (5, -4), (6, 1), (7, 9)
+    ]
     found = run(
         "state_value_map",
         clv_projection=[(client, month(2), 1, value) for client, value in values]
         + [(1, month(2), 1, 0, "Historical"), (8, month(3), 1, 99, "historical")],
-        client_master=[(c, None, state) for c, state in [(1, 2), (1, 5), (2, 5), (3, 5), (4, 2), (5, None)]],
+        client_master=[
+            (c, None, state) for c, state in [(1, 2), (1, 5), (2, 5), (3, 5), (4, 2), (5, None)]
+        ],
     )
     assert_rows(found, [(5, 3, 30.01, 15.005), (2, 1, None, None), (None, 3, 6.0, 1.0)])
 
 
 def test_clv_outlook(run):
     values = {1: [5, 9, 9, 5, None], 2: ["0.1", "0.3"], 3: [5, None], 4: [None, 7], 5: [0, -1]}
-    rows = [(c, month(n), 1, value) for c, path in values.items() for n, value in enumerate(path, 1)]
+    rows = [
+        (c, month(n), 1, value) for c, path in values.items() for n, value in enumerate(path, 1)
+    ]
     assert_rows(
         run("clv_outlook", clv_projection=[*rows, (1, month(1), 1, 4, "Historical")]),
         [
@@ -204,6 +236,28 @@ def test_product_bundles(run, baskets):
     assert_rows(run("product_bundles", client_revenue=rows), expected)
 
 
+def test_segmentation_run_quality(run):
+    clusters = {1: [0, 0, 1, 1], 2: [None] * 4, 5: [7, 8, 7, 8], 6: [1, 2, 1, 2], 7: [0]}
+    rows = [(1, c, month(n), cluster) for n, of in clusters.items() for c, cluster in enumerate(of)]
+    values = {1: [1, 5, 5, 9], 5: [3, 3, 3, None]}
+    found = run(
+        "segmentation_run_quality",
+        segmentation_score=[*rows, *rows, (1, 3, month(1), 0), (2, 0, month(4), 0)],
+        clv_projection=[(c, month(n), 1, v) for n, of in values.items() for c, v in enumerate(of)],
+    )
+    # The ranks 1, 2.5, 2.5 and 4 have variance 9/8, and their clusters' means 9/16.
+    assert_rows(
+        found,
+        [
+            (1, month(1), 4, 2, 0.5, None),
+            (1, month(5), 4, 2, None, -0.5),
+            (1, month(6), 4, 2, None, 1.0),
+            (1, month(7), 1, 1, None, None),
+            (2, month(4), 1, 1, None, None),
+        ],
+    )
+
+
 def test_stream_trigger_counts(run):
     rows = [
         (1, 7, "DROP", hour(0), hour(24)),
@@ -220,7 +274,9 @@ def test_stream_trigger_counts(run):
 def test_the_known_share_is_one_of_revenue_and_not_of_rows(run):
     rows = [(1, month(12), "A", 1, hour(1))] * 9 + [(1, month(12), "A", 991, hour(744))]
     assert_rows(
-        run("revenue_arrival_lag", client_revenue=[*rows, (1, month(11), "A", None, hour(0) - TICK)]),
+        run(
+            "revenue_arrival_lag", client_revenue=[*rows, (1, month(11), "A", None, hour(0) - TICK)]
+        ),
         [
             (month(12), 1, 9, 9.0, 0.009, 0.9),
             (month(12), 2, 1, 991.0, 1.0, 1.0),
@@ -247,5 +303,7 @@ def test_a_feed_that_missed_the_newest_month_shows(run, configure, expected_mont
         ("segmentation_score", month(3 if expected_month else 2), 0, 0, None),
     ]
     if expected_month:
-        expected += [("client_revenue", month(3), 0, 0, -1.0), ("scored_data", month(3), 0, 0, None)]
+        expected += [
+            ("client_revenue", month(3), 0, 0, -1.0), ("scored_data", month(3), 0, 0, None)
+        ]
     assert_rows(found.where(found.table_name.isin([row[0] for row in expected])), expected)
