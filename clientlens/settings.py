@@ -113,8 +113,9 @@ class Settings:
     score_from: date = _setting(
         date(2023, 8, 31), date.fromisoformat, "first date that the churn model scores"
     )
+    retention_months: int = _setting(12, positive_int, "silent months until a client is erased")
     expected_month: date | None = _setting(
-        None, year_and_month, "month (YYYY-MM) that all feeds should have reached, if not the newest"
+        None, year_and_month, "month (YYYY-MM) that all feeds should have reached"
     )
     input_columns: tuple[tuple[str, str], ...] = _setting(
         (), option_list, "names in the inputs, as column=Name;table.column=Name; - if there is none"

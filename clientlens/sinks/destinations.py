@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from typing import Protocol
 from urllib.parse import urlparse
 
@@ -57,21 +58,28 @@ class Folder:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def staging(self, table: str) -> str:
+        return self.path(f"_staging/{table}")
+
+    def former_versions(self, spark: SparkSession, table: str) -> list[str]:
+        kept = self.path(f"_replaced/{table}")
+        return [f"{kept}/{name}" for name in files.names_in(spark, kept)]
+
     @contextmanager
     def replacing(self, spark: SparkSession, table: str) -> Iterator[str]:
-        """A new path to write the table to, which takes its place once the block has succeeded.
+        """A path to overwrite with the table, which takes its place once the block has succeeded.
 
-        The former table is kept under ``_replaced``, to go back to.
+        The former table is kept, to go back to, under the UTC time at which it was replaced.
         """
-        run = uuid.uuid4().hex
-        yield self.path(f"_staging/{run}")
+        yield self.staging(table)
         if files.exists(spark, self.path(table)):
-            files.rename(spark, self.path(table), self.path(f"_replaced/{table}/{run}"))
-        files.rename(spark, self.path(f"_staging/{run}"), self.path(table))
+            version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+            files.rename(spark, self.path(table), self.path(f"_replaced/{table}/{version}"))
+        files.rename(spark, self.staging(table), self.path(table))
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         with self.replacing(rows.sparkSession, table) as staging:
-            rows.write.parquet(staging)
+            rows.write.mode("overwrite").parquet(staging)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -96,7 +104,8 @@ class Database:
         """Load a staging table, and put it in the table's place if it holds all rows just once.
 
         Each task commits on its own, so one whose executor is lost just after its commit runs again
-        and inserts its rows twice. Counting finds that, and the staging table is then loaded afresh.
+        and inserts its rows twice. Counting finds that, and the staging table is then loaded
+        afresh.
         """
         spark, staging = rows.sparkSession, table + STAGING_SUFFIX
         # Cached, the result of a shuffle is computed by all executors, not by the few that write.
@@ -107,17 +116,21 @@ class Database:
                 self._write(staging, rows)
                 (found,) = self._ask(spark, staging, "COUNT(*) AS row_total")
                 if found == sent:
-                    self._swap(spark, staging, table)
+                    self._swap(spark, staging, table, rows.columns)
                     return self.read(spark, table)
                 log.warning("%s holds %d rows after %d were sent", staging, found, sent)
-        raise LoadError(f"{staging} holds {found} rows instead of {sent} after {LOAD_ATTEMPTS} loads")
+        raise LoadError(
+            f"{staging} holds {found} rows instead of {sent} after {LOAD_ATTEMPTS} loads"
+        )
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self._options(), dbtable=self._name(table))
         whole = reader.load()
         for column in (name for best in SPLIT_TYPES for name, kind in whole.dtypes if kind == best):
             quoted = self._quoted(column)
-            low, high = self._ask(spark, table, f"MIN({quoted}) AS lowest, MAX({quoted}) AS highest")
+            low, high = self._ask(
+                spark, table, f"MIN({quoted}) AS lowest, MAX({quoted}) AS highest"
+            )
             if low != high:
                 reader.options(lowerBound=str(low), upperBound=str(high))
                 return reader.load(partitionColumn=column)
@@ -131,7 +144,7 @@ class Database:
         query = f"SELECT {aggregates} FROM {self._name(table)}"
         return spark.read.format("jdbc").options(**self._options()).load(query=query).first()
 
-    def _swap(self, spark: SparkSession, staging: str, table: str) -> None:
+    def _swap(self, spark: SparkSession, staging: str, table: str, columns: list[str]) -> None:
         """Replace the table in one transaction, where the database allows that for such statements.
 
         With the option ``truncate`` its rows are replaced instead, which keeps indexes and grants.
@@ -139,14 +152,18 @@ class Database:
         old, new, options = self._name(staging), self._name(table), self._options()
         sql = spark._jvm.org.apache.spark.sql
         source = sql.execution.datasources.jdbc
-        target = source.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap({**options, "dbtable": new}))
+        target = source.JdbcOptionsInWrite(
+            spark._jvm.PythonUtils.toScalaMap({**options, "dbtable": new})
+        )
         connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(target).apply(-1)
-        rename = RENAMES.get(self.url.split(":")[1], USUAL_RENAME).format(old=old, new=new, bare=table)
+        rename = RENAMES.get(self.url.split(":")[1], USUAL_RENAME)
+        rename = rename.format(old=old, new=new, bare=table)
         try:
             if not source.JdbcUtils.tableExists(connection, target):
                 statements = [rename]
             elif target.isTruncate():
-                copy = f"INSERT INTO {new} SELECT * FROM {old}"
+                listed = ", ".join(map(self._quoted, columns))
+                copy = f"INSERT INTO {new} ({listed}) SELECT {listed} FROM {old}"
                 statements = [f"DELETE FROM {new}", copy, f"DROP TABLE {old}"]
             else:
                 statements = [f"DROP TABLE {new}", rename]

@@ -23,6 +23,9 @@ REFRESHED = (
     COHORT_CLV,
 )
 
+# Those of them that have a row for each client, or several.
+BY_CLIENT = (GROWTH_FLAGS, CHURN_SCORES, CHURN_FLAGS, PRODUCT_REVENUE, TIMELINE, SNAPSHOT)
+
 # Tables that are published on request; the trigger tables with the inputs that they copy.
 CLIENT_REVENUE = "Rev_Data"
 COLLAPSED_SNAPSHOT = "Client_Time0_Collapsed"
@@ -31,3 +34,5 @@ TRIGGER_COPIES = {"TriggerData": "trigger_data", "Trigger_Details": "trigger_det
 # Reports that are written to the output folder beside the tables.
 REPEATED_PRODUCTS = "reports/repeated_products"
 INDICATOR_NAMES = "reports/indicator_names"
+NAN_COUNTS = "reports/nan_counts"
+ERASURE_REPORT = "reports/erasure"
