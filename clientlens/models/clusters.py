@@ -40,7 +40,7 @@ def product_mixes(revenue: DataFrame, months: int) -> DataFrame:
     )
 
 
-def _sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
     """An ML vector made without leaving the JVM: Spark parses one from its fields as JSON."""
     parts = {"type": F.lit(0), "size": size, "indices": indices, "values": values}
     vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
@@ -92,7 +92,7 @@ def behavioral_clusters(
     revenue: DataFrame, seed: int, clusters: int = 6, months: int = 12
 ) -> DataFrame:
     """Each client with positive revenue in the last months, its cluster and how well it fits."""
-    features = _sparse_vector(F.col("axes"), F.col("mix.axis"), F.col("mix.share"))
+    features = sparse_vector(F.col("axes"), F.col("mix.axis"), F.col("mix.share"))
     mixes = checkpointed(product_mixes(revenue, months).withColumn("features", features))
     if mixes.isEmpty():
         return _with_distances(mixes.withColumn("cluster_id", F.lit(0)))

@@ -41,6 +41,30 @@ def _balance(rule: str, left: DataFrame, right: DataFrame, keys: Sequence[str])
     return _verdict(rule, differences, (F.col("rows") != 0) | (F.col("cents") != 0))
 
 
+def column_totals(target: str, rows: DataFrame, has_indicators: bool) -> DataFrame:
+    """Per column: its ``position`` from 1, and the count and the sum of its non-null values.
+
+    A date counts as its days since 1970 and a text as its length. All indicators count as one last
+    column.
+    """
+    as_number = {"date": F.unix_date, "string": F.length, "double": F.col}
+    indicators = [n for n in rows.columns if has_indicators and n.startswith(INDICATOR_PREFIX)]
+    sums = {
+        name: (F.count(f"`{name}`"), sum_or_zero(as_number.get(kind, wide)(f"`{name}`")))
+        for name, kind in rows.dtypes[: len(rows.columns) - len(indicators)]
+    }
+    if has_indicators:
+        marks = F.array_compact(F.expr(f"array({', '.join(['int(NULL)', *indicators])})"))
+        counted = (sum_or_zero(F.size(these)) for these in (marks, F.array_remove(marks, 0)))
+        sums[f"{INDICATOR_PREFIX}*"] = tuple(counted)
+    totals = [
+        F.struct(F.lit(target), F.lit(name), F.lit(position), count, total.cast("double"))
+        for position, (name, (count, total)) in enumerate(sums.items(), 1)
+    ]
+    listed = rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return listed.toDF("target", "column_name", "position", "value_count", "total")
+
+
 def matches_inputs(table: str, published: DataFrame, expected: DataFrame) -> DataFrame:
     """The table has the control totals of what a refresh would write now.
 

@@ -25,12 +25,20 @@ def location_setting(table: str) -> str:
 
 
 class Job:
-    """One run of a job. ``job["client_revenue"]`` reads an input and checks its schema."""
+    """One run of a job. ``job["client_revenue"]`` reads an input and checks its schema.
+
+    ``overrides`` are settings for this run alone, as text, and come before the session's.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str | None, overrides: Mapping[str, str] | None = None
+    ) -> None:
+        def text_of(name: str) -> str | None:
+            return (overrides or {}).get(name) or configured(spark, name)
 
-    def __init__(self, spark: SparkSession, data_dir: str | None) -> None:
         self.spark = spark
-        self.settings = Settings.of(spark)
-        locations = {table: configured(spark, location_setting(table)) for table in SCHEMAS}
+        self.settings = Settings.parse(text_of)
+        locations = {table: text_of(location_setting(table)) for table in SCHEMAS}
         self.inputs = Inputs(
             spark,
             data_dir,

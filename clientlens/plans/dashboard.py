@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clientlens.operators import churn, cohorts, growth, quality, revenue, snapshot, timeline
 from clientlens.operators.addresses import with_address, with_masked_address
+from clientlens.operators.audit import column_totals
 from clientlens.operators.joins import stack
 from clientlens.operators.periods import latest_date
 from clientlens.operators.transitions import mean_transitions
@@ -26,6 +27,7 @@ from clientlens.sinks.table_names import (
     COLLAPSED_SNAPSHOT,
     GROWTH_FLAGS,
     INDICATOR_NAMES,
+    NAN_COUNTS,
     PRODUCT_REVENUE,
     REPEATED_PRODUCTS,
     SNAPSHOT,
@@ -52,14 +54,25 @@ def refresh_tables(job: Job) -> dict[str, DataFrame]:
     job.inputs.open_all()
     extent = revenue.Extent.of(job["client_revenue"], with_products=True)
     _report_unattributable_revenue(extent)
+    if job.settings.cast_inputs:
+        for row in job.folder.overwrite(NAN_COUNTS, job.inputs.nan_counts()).collect():
+            log.info("%s.%s has %d NaN values, which are read as null", *row)
     with dashboard_tables(job, extent) as tables:
         return job.publish_all(
             tables,
             partial(_report_repeated_products, job.folder, job["product_dict"]),
-            partial(_report_indicators, job.folder, job.spark, snapshot.indicator_names(extent.products)),
+            partial(
+                _report_indicators, job.folder, job.spark, snapshot.indicator_names(extent.products)
+            ),
         )
 
 
+def refresh_with_column_totals(job: Job) -> DataFrame:
+    """Refresh, and total every column under its published name, to compare with another system."""
+    published = {name: job.destination.read(job.spark, name) for name in refresh_tables(job)}
+    return stack(column_totals(name, rows, name == SNAPSHOT) for name, rows in published.items())
+
+
 @contextmanager
 def dashboard_tables(job: Job, extent: revenue.Extent) -> Iterator[dict[str, DataFrame]]:
     """The nine tables as the inputs define them, to be computed within the block."""

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -25,12 +26,20 @@ ANY_FILE_AGE = "36500d"
 
 # In place of a column's name: the input has no such column, and it is read as nulls.
 ABSENT = "-"
+FLOATING = ("float", "double")
 
 
 def _converted(value: Column, delivered: str, declared: str) -> Column:
-    """The value in its declared type. One that does not fit fails the job; NaN becomes null."""
+    """The value in its declared type. One that does not fit fails the job; NaN becomes null.
+
+    A vector holds the chances of staying and of leaving, so as a single score it is the second.
+    """
     if delivered == "vector":
-        return F.when(value.isNotNull(), vector_to_array(value))
+        chances = F.when(value.isNotNull(), vector_to_array(value))
+        is_array = declared == "array<double>"
+        return chances if is_array else _converted(F.get(chances, 1), "double", declared)
+    if delivered in FLOATING:
+        return F.when(~F.isnan(value), value).cast(declared)
     if (delivered, declared) == ("timestamp", "date"):
         return utc_day(value)
     return value if delivered == declared else value.cast(declared)
@@ -44,7 +53,8 @@ class Inputs:
     against its declared schema before it is handed out. Extra columns are allowed.
 
     ``columns`` gives the names that declared columns have in the files; see ``mapped_name``. Other
-    types than the declared ones are refused unless ``cast`` is set, but an ML vector does for an array.
+    types than the declared ones are refused unless ``cast`` is set, but an ML vector does for an
+    array.
     """
 
     def __init__(
@@ -114,6 +124,23 @@ class Inputs:
         reader = self.spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path).select(*declared)
 
+    def nan_counts(self) -> DataFrame:
+        """For each column delivered as floating-point numbers, the NaNs that are read as null."""
+        counts = [
+            self.spark.createDataFrame([], "table_name string, column_name string, nans long")
+        ]
+        for table, columns in SCHEMAS.items():
+            rows = self.as_delivered(table, every_file=False)
+            used = {mapped_name(self.columns, table, column).lower() for column in columns}
+            tallies = [
+                F.struct(F.lit(table), F.lit(name), F.count_if(F.isnan(f"`{name}`")))
+                for name, kind in rows.dtypes
+                if kind in FLOATING and name.lower() in used
+            ]
+            if tallies:
+                counts.append(rows.agg(F.array(*tallies).alias("all")).select(F.inline("all")))
+        return reduce(lambda top, more: top.union(more), counts)
+
     def create_views(self) -> None:
         """Make every input available to ``spark.sql`` under its name."""
         self.open_all()
@@ -127,7 +154,9 @@ class Inputs:
 
     def _check_schema(self, table: str, every_file: bool) -> tuple[StructType, list[Column | str]]:
         """The columns to read from the files, and the declared columns in terms of those."""
-        fields = {field.name.lower(): field for field in self.as_delivered(table, every_file).schema}
+        fields = {
+            field.name.lower(): field for field in self.as_delivered(table, every_file).schema
+        }
         read, declared, problems = {}, [], []
         for column, kind in SCHEMAS[table].items():
             name = mapped_name(self.columns, table, column)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from clientlens.errors import InputError
 from clientlens.plans.catalog import JOBS
 from clientlens.plans.context import Job
+from clientlens.plans.dashboard import refresh_with_column_totals
 from clientlens.plans.statements import stated_sql
+from clientlens.sinks.table_names import NAN_COUNTS
 from clientlens.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import deliver, frame, hour, month, write_inputs
@@ -60,13 +62,26 @@ def test_inputs_may_have_other_names_and_types_if_the_settings_say_so(spark, tmp
         input_columns="client_revenue.client_id=ClientID;client_revenue.product_id=ProductID;"
         "client_revenue.reporting_date=ReportingDate;loaded_at=-",
     )
-    with pytest.raises(InputError, match="client_revenue.ReportingDate: expected date, found timestamp"):
+    with pytest.raises(
+        InputError, match="client_revenue.ReportingDate: expected date, found timestamp"
+    ):
         JOBS["rev_data"](spark, str(tmp_path))
     configure(cast_inputs=True)
     for name in ("rev_data", "stream_growth_flags", "revenue_totals_upsert"):
         found = JOBS[name](spark, str(tmp_path))
         assert_rows(found.select(found.columns[:3]), [(1, month(12), 0.3)])
-    assert ("Prod_Rev", 3, 1) in JOBS["dashboard_refresh"](spark, str(tmp_path)).collect()
+    job = Job(spark, str(tmp_path), {"output_columns": "revenue=Amount"})
+    assert_rows(
+        refresh_with_column_totals(job).where("target = 'Prod_Rev'").drop("target"),
+        [
+            ("client_id", 1, 3, 3.0),
+            ("reporting_date", 2, 3, 3 * 19_722.0),
+            ("product", 3, 3, 3.0),
+            ("Amount", 4, 2, 0.3),
+            ("profit", 5, 2, 0.09),
+        ],
+    )
+    assert_rows(job.folder.read(spark, NAN_COUNTS), [("client_revenue", "Revenue", 1)])
 
 
 def test_scores_may_be_delivered_as_ml_vectors(spark, tmp_path, configure):
@@ -77,6 +92,8 @@ def test_scores_may_be_delivered_as_ml_vectors(spark, tmp_path, configure):
     configure(scored_data_location=tmp_path / "scores")
     found = JOBS["churn_data_from_vectors"](spark, None)
     assert_rows(found, [(1, month(1), 3, 0.75), (2, month(1), 3, None)])
+    configure(input_columns="scores=score_vector", cast_inputs=True, model_id=3)
+    assert_rows(JOBS["churn_data"](spark, None), found.collect())
 
 
 def test_a_stream_may_start_on_an_empty_folder_but_not_on_a_missing_one(spark, tmp_path):
