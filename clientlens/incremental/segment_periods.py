@@ -74,7 +74,7 @@ def _extensions(table: KeyedTable, snapshot: DataFrame) -> DataFrame:
 
 
 def merge_snapshot(table: KeyedTable, name: str, snapshot: DataFrame) -> None:
-    """``extend_periods`` in the stored table, once per ``name``. Closed periods are not rewritten."""
+    """``extend_periods`` in the stored table, once per ``name``. Only changes are written."""
     table.change(name, lambda: _extensions(table, snapshot))
 
 
@@ -98,13 +98,16 @@ def catch_up(table: KeyedTable, business: DataFrame) -> None:
 
     A new table is first built from all but the newest date, which is then merged in.
     """
-    applied, written_at = table.applied_changes(), F.col("_metadata.file_modification_time")
+    applied = list(table.recent_changes().values())
+    written_at = F.col("_metadata.file_modification_time")
     for delivery in pending(applied, business, written_at, lot=F.lit("all")):
         if not applied:
             is_newest = F.col("reporting_date") == latest_date(business)
             table.change("start", partial(build_periods, business.where(~is_newest)))
             merge_snapshot(table, delivery.name, business.where(is_newest))
         elif delivery.is_correction:
-            table.change(delivery.name, lambda: table.replacing(table.read(), build_periods(business)))
+            table.change(
+                delivery.name, lambda: table.replacing(table.read(), build_periods(business))
+            )
         else:
             table.change(delivery.name, partial(_changes, table, delivery.rows, business))

@@ -1,13 +1,13 @@
 """Tables of one row per key, where a change writes only the rows that it changes.
 
-Each change is a new folder of rows and of marks for removed keys; a reader takes the newest version of
-each key. Folders are compacted like the digits of a counter: every 16th change takes in the 15 before
-it, every 256th the 255 before it, and so on. A row is thus rewritten once per digit, and a reader opens
-at most 15 folders per digit.
+Each change is a new folder of rows and of marks for removed keys; a reader takes the newest version
+of each key. Folders are compacted like the digits of a counter: every 16th change takes in the 15
+before it, every 256th the 255 before it, and so on. A row is thus rewritten once per digit, and a
+reader opens at most 15 folders per digit.
 
 A change counts from the moment that its name is noted, after its folder is complete, and it never
-writes to a folder that is in use. So the table is whole at all times and a stop loses nothing. There
-must be one writer at a time.
+writes to a folder that is in use. So the table is whole at all times and a stop loses nothing.
+There must be one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,6 +22,9 @@ from clientlens.operators.joins import broadcast_if_small, stack
 from clientlens.sinks.stored_table import Layout
 from clientlens.workspace import checkpointed
 
+# Names are noted in folders of this many, so that a batch does not get slower as they add up.
+NOTES_PER_PAGE = 16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -34,18 +37,19 @@ class KeyedTable:
     layout: Layout
     compact_every: int = 16
 
-    def applied_changes(self) -> list[str]:
-        """The names of the changes in the table, oldest first."""
+    def recent_changes(self) -> dict[int, str]:
+        """The numbers and names of the latest changes: at least the last ``NOTES_PER_PAGE``."""
         for layout in files.names_in(self.spark, f"{self.path}/_applied"):
             if layout != self._format:
                 raise SettingError(f"{self.path} is laid out by {layout}, not {self._format}")
-        noted = sorted(files.names_in(self.spark, f"{self.path}/_applied/{self._format}"))
-        return [name.partition("-")[2] for name in noted]
+        pages = sorted(files.names_in(self.spark, self._applied), key=int)[-2:]
+        notes = (n for page in pages for n in files.names_in(self.spark, f"{self._applied}/{page}"))
+        return {int(number): name for number, _, name in (note.partition("-") for note in notes)}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its key columns."""
         rows = self.versions(matching)
-        if len(self._folders(len(self.applied_changes()))) > 1:
+        if len(self._folders(max(self.recent_changes(), default=0))) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col("_removed")).drop("_version", "_removed")
 
@@ -53,7 +57,7 @@ class KeyedTable:
         """Like ``read``, but with every stored version. The condition ``only`` narrows the scan."""
         schema, partition = f"{self.schema}, _version int, _removed boolean", self.layout.name
         reader = self.spark.read.schema(f"{schema}, {partition} {self.layout.kind}")
-        folders = self._folders(len(self.applied_changes()))
+        folders = self._folders(max(self.recent_changes(), default=0))
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         rows = stack(map(reader.parquet, folders))
@@ -66,14 +70,14 @@ class KeyedTable:
         return rows.drop(partition)
 
     def change(self, name: str, rows: Callable[[], DataFrame]) -> None:
-        """Unless a change of that name is applied, store the rows, which may read the table.
+        """Unless a recent change has that name, store the rows, which may read the table.
 
         They replace the rows with their keys, or remove them where ``_removed`` is true.
         """
-        applied = self.applied_changes()
-        if name in applied:
+        applied = self.recent_changes()
+        if name in applied.values():
             return
-        number, changed = len(applied) + 1, rows()
+        number, changed = max(applied, default=0) + 1, rows()
         removed = F.col("_removed") if "_removed" in changed.columns else F.lit(False)
         changed = changed.withColumns({"_version": F.lit(number), "_removed": removed})
         *staying, folder = self._folders(number)
@@ -83,7 +87,7 @@ class KeyedTable:
         if not staying:
             changed = changed.where(~F.col("_removed"))
         self.layout.write(changed, folder, replace_all=True, sort_by=self.keys)
-        files.touch(self.spark, f"{self.path}/_applied/{self._format}/{number:010}-{name}")
+        files.touch(self.spark, f"{self._applied}/{number // NOTES_PER_PAGE}/{number}-{name}")
 
     def upsert(
         self, name: str, arrivals: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -91,14 +95,16 @@ class KeyedTable:
         """``change`` the keys of the arrivals to what ``combine`` makes of stored and new rows."""
 
         def combined() -> DataFrame:
-            arrived = checkpointed(arrivals) if self.applied_changes() else arrivals
+            arrived = checkpointed(arrivals) if self.recent_changes() else arrivals
             return combine(self.read(arrived.select(*self.keys)), arrived)
 
         self.change(name, combined)
 
     def replacing(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The least ``change`` that puts the new rows in place of some stored ones."""
-        both = stack([old.withColumn("_removed", F.lit(True)), new.withColumn("_removed", F.lit(False))])
+        both = stack(
+            [old.withColumn("_removed", F.lit(True)), new.withColumn("_removed", F.lit(False))]
+        )
         same_key = Window.partitionBy(*self.keys).orderBy("_removed")
         values = F.struct(*old.columns)
         is_change = F.lag(values).over(same_key).isNull() & ~values.eqNullSafe(
@@ -110,6 +116,10 @@ class KeyedTable:
     def _format(self) -> str:
         return f"{self.layout.name}_in_{self.compact_every}_versions"
 
+    @property
+    def _applied(self) -> str:
+        return f"{self.path}/_applied/{self._format}"
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

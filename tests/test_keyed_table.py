@@ -6,6 +6,7 @@ import pytest
 
 from clientlens import files
 from clientlens.errors import SettingError
+from clientlens.sinks import keyed_table
 from clientlens.sinks.keyed_table import KeyedTable
 from clientlens.sinks.stored_table import Layout
 from tests.support.compare import assert_rows
@@ -18,7 +19,10 @@ def keyed(spark, folder, buckets=2):
     return KeyedTable(spark, str(folder), SCHEMA, ["client_id"], Layout.by_client(buckets), 3)
 
 
-def test_the_table_is_whole_through_removals_compactions_stops_and_replays(spark, tmp_path):
+def test_the_table_is_whole_through_removals_compactions_stops_and_replays(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "NOTES_PER_PAGE", 2)
     table, expected, draw = keyed(spark, tmp_path), {}, random.Random(4)
     for number in range(13):
         changed = [(client, number, draw.random() < 0.4) for client in draw.sample(range(8), 3)]
@@ -28,7 +32,7 @@ def test_the_table_is_whole_through_removals_compactions_stops_and_replays(spark
                 table.change(f"change-{number}", lambda: rows)
             assert_rows(table.read(), expected.items())
         table.change(f"change-{number}", lambda: rows)
-        table.change("change-0", lambda: pytest.fail("applied twice"))
+        table.change(f"change-{max(number - 2, 0)}", lambda: pytest.fail("applied twice"))
         for client, amount, is_removed in changed:
             expected[client] = amount
             if is_removed:
