@@ -1,4 +1,4 @@
-"""From raw documents to a training mix: clean, deduplicated, decontaminated and without personal data.
+"""From raw documents to a training mix: no toxicity, copies, benchmark text or personal data.
 
 Each stage takes the documents that the one before it kept. ``run`` writes every stage's result as
 Parquet in the cluster's shared folder and reads it again, so no stage repeats the work of another.
