@@ -31,9 +31,10 @@ def long_run_shares(moves: Iterable[tuple[int, int, float]]) -> dict[int, float]
     """The limit of each state's average share from an even start; moves have a weight of 0 or more.
 
     States are eliminated one by one, the least connected first, and whatever passed through one is
-    sent straight on (Grassmann, Taksar and Heyman, 1985). That leaves one state of each closed class.
-    It is exact for cycles and slow leaks alike, keeps a sparse chain sparse, and never subtracts.
-    Decimals are used for their range: a product of many small chances must not become zero.
+    sent straight on (Grassmann, Taksar and Heyman, 1985). That leaves one state of each closed
+    class. It is exact for cycles and slow leaks alike, keeps a sparse chain sparse, and never
+    subtracts. Decimals are used for their range: a product of many small chances must not become
+    zero.
     """
     onward: dict[int, Counter] = {}
     for origin, destination, weight in moves:
@@ -48,7 +49,9 @@ def long_run_shares(moves: Iterable[tuple[int, int, float]]) -> dict[int, float]
 
     mass = dict.fromkeys(onward, Decimal(1) / max(len(onward), 1))
     inflows = {}
-    for state in sorted(onward, key=lambda state: (len(onward[state]) * len(sources[state]), state)):
+    for state in sorted(
+        onward, key=lambda state: (len(onward[state]) * len(sources[state]), state)
+    ):
         if not (leaving := onward[state].total()):
             continue
         exits = onward.pop(state)
@@ -70,5 +73,7 @@ def long_run_shares(moves: Iterable[tuple[int, int, float]]) -> dict[int, float]
     totals = Counter()
     for state, root in classes.items():
         totals[root] += visited[state]
-    shares = {state: float(mass[root] * visited[state] / totals[root]) for state, root in classes.items()}
+    shares = {
+        state: float(mass[root] * visited[state] / totals[root]) for state, root in classes.items()
+    }
     return dict.fromkeys(mass, 0.0) | shares

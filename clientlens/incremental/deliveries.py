@@ -1,9 +1,10 @@
 """Finding the input rows that a stored table does not hold yet.
 
 Each change is named after how far it takes the table: the latest arrival in microseconds, and a
-signature of the files that held rows up to then. Later rows are still to be merged. If the signature
-no longer fits, a row was sent again under its old time, corrected or withdrawn. The whole input is
-then handed over as a correction, to be compared with the table. Finding that out reads one column.
+signature of the files that held rows up to then. Later rows are still to be merged. If the
+signature no longer fits, a row was sent again under its old time, corrected or withdrawn. The whole
+input is then handed over as a correction, to be compared with the table. Finding that out reads one
+column.
 """
 
 import re
@@ -47,7 +48,9 @@ class Delivery:
     is_correction: bool = False
 
 
-def pending(applied: Sequence[str], rows: DataFrame, arrival: Column, lot: Column) -> list[Delivery]:
+def pending(
+    applied: Sequence[str], rows: DataFrame, arrival: Column, lot: Column
+) -> list[Delivery]:
     """What is not merged yet, as one delivery per ``lot`` in order of the timestamp ``arrival``.
 
     The rows must come straight from files. Those without an arrival count as the earliest.
@@ -81,11 +84,15 @@ def pending(applied: Sequence[str], rows: DataFrame, arrival: Column, lot: Colum
     for found in sorted((found for found in lots if found.lot), key=lambda found: found.until):
         before, last = reached, reached or Progress(0, 0, 0)
         reached = Progress(last.number + 1, found.until, last.files ^ found.files)
-        deliveries.append(Delivery(reached.name, rows.where(arrived_by(reached) & ~arrived_by(before))))
+        deliveries.append(
+            Delivery(reached.name, rows.where(arrived_by(reached) & ~arrived_by(before)))
+        )
     if not applied or (done and done.files == merged_files):
         return deliveries
     last = reached or Progress(0, 0, 0)
-    return [Delivery(Progress(last.number + 1, last.until, last.files).name, rows, is_correction=True)]
+    return [
+        Delivery(Progress(last.number + 1, last.until, last.files).name, rows, is_correction=True)
+    ]
 
 
 def is_stock(cutoff: date) -> Column:
@@ -102,7 +109,9 @@ def pending_revenue(
     return pending(applied, revenue, loaded_at, lot)
 
 
-def differing_months(stored: DataFrame, given: DataFrame, measures: Sequence[str]) -> dict[date, bool]:
+def differing_months(
+    stored: DataFrame, given: DataFrame, measures: Sequence[str]
+) -> dict[date, bool]:
     """The months in which the given rows do not add up to the stored ones, and if they have any.
 
     The measures are summed with a weight per client and date, so that an amount which merely moved

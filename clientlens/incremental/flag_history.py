@@ -44,7 +44,9 @@ def store_history(table: StoredTable, name: str, totals: DataFrame) -> None:
     table.create(growth_flags(totals, carried=MEASURES).withColumns(never_restated), name)
 
 
-def restate(table: StoredTable, name: str, changes: DataFrame, emptied: Sequence[date] = ()) -> None:
+def restate(
+    table: StoredTable, name: str, changes: DataFrame, emptied: Sequence[date] = ()
+) -> None:
     """Add ``changes`` to the ``MEASURES`` and recompute their clients, once per ``name``.
 
     No flag depends on later dates, so the months before the earliest change are not rewritten.

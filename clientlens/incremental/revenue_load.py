@@ -39,7 +39,9 @@ def reload_month(revenue: DataFrame, folder: Folder, first_day: date) -> None:
     month = first_day.replace(day=monthrange(first_day.year, first_day.month)[1])
     rows = _write(revenue.where(F.col("reporting_date").between(first_day, month)), path, "dynamic")
     # The write passes by a folder for which the month has no rows any more.
-    for outcome in set(OUTCOMES) - {row.outcome for row in rows.select("outcome").distinct().collect()}:
+    for outcome in set(OUTCOMES) - {
+        row.outcome for row in rows.select("outcome").distinct().collect()
+    }:
         partition = f"{path}/outcome={outcome}/reporting_month={month}"
         if files.exists(spark, partition):
             revenue.limit(0).write.mode("overwrite").parquet(partition)

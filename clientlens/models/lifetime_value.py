@@ -169,8 +169,9 @@ def refit_projection(
     """A new ``clv_projection``, and the ``campaign_transition`` between its cohorts.
 
     Cohort and value are given for each client's active months, for time zero, and for ``months``
-    beyond. Time zero is that of ``clv``, or else the latest revenue date. Every client valued on it or
-    with any revenue is projected: it keeps its cohort, and its value is the one expected by then.
+    beyond. Time zero is that of ``clv``, or else the latest revenue date. Every client valued on it
+    or with any revenue is projected: it keeps its cohort, and its value is the one expected by
+    then.
     """
     zero = split_dates(clv).first().time_zero
     today = date_constant(zero) if zero else latest_date(attributable(revenue))

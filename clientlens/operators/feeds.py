@@ -56,7 +56,7 @@ def monthly_volumes(tables: Mapping[str, DataFrame], expected: date | None = Non
     due = month_number(F.lit(expected)) if expected else F.lit(newest.first()[0]).cast("int")
     figures = ["row_count", "client_count"]
     names = F.explode(F.lit(list(MONTHLY_FEEDS))).alias("table_name")
-    awaited = volumes.sparkSession.range(1).select(names, due.alias("month")).where(present("month"))
+    awaited = volumes.sparkSession.range(1).select(names, due.alias("month")).dropna()
     sums = (sum_or_zero(name).alias(name) for name in figures)
     volumes = stack([volumes, awaited]).groupBy("table_name", "month").agg(*sums)
     before = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("month"))
@@ -72,8 +72,9 @@ def monthly_volumes(tables: Mapping[str, DataFrame], expected: date | None = Non
 def arrival_lag(revenue: DataFrame) -> DataFrame:
     """Per reporting month, the revenue loaded each number of UTC calendar months later.
 
-    ``known_share`` is the part of the month's revenue that had arrived by then, null if that adds up
-    to 0, and ``known_row_share`` the part of its rows. They tell how long growth flags stay open.
+    ``known_share`` is the part of the month's revenue that had arrived by then, null if that adds
+    up to 0, and ``known_row_share`` the part of its rows. They tell how long growth flags stay
+    open.
     """
     months_later = month_number(utc_day("loaded_at")) - month_number("reporting_date")
     month = Window.partitionBy("reporting_month")

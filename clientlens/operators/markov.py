@@ -76,7 +76,9 @@ def discounted_futures(chain: DataFrame, rewards: DataFrame, discount: float) ->
     step = checkpointed(chances.select(*PAIR, (F.col("chance") * discount).alias("value")))
 
     def followed_by(first: DataFrame, then: DataFrame) -> DataFrame:
-        paths = first.toDF("origin", "via", "there").join(then.toDF("via", "destination", "on"), "via")
+        paths = first.toDF("origin", "via", "there").join(
+            then.toDF("via", "destination", "on"), "via"
+        )
         return paths.select(*PAIR, (F.col("there") * F.col("on")).alias("value"))
 
     # Rows with a destination are discounted chances. The one without is what the origin has earned.
@@ -107,7 +109,9 @@ def long_run_shares(chains: DataFrame, default: DataFrame, by: str) -> DataFrame
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
         weights = rows["weight"].astype(float).fillna(0.0)
         shares = kernels.long_run_shares(zip(rows["origin"], rows["destination"], weights))
-        return pd.DataFrame({by: rows[by].iloc[0], "state": shares.keys(), "share": shares.values()})
+        return pd.DataFrame(
+            {by: rows[by].iloc[0], "state": shares.keys(), "share": shares.values()}
+        )
 
     schema = f"{by} {dict(chains.dtypes)[by]}, state int, share double"
     return spread_out(moves, by).groupBy(by).applyInPandas(solve, schema)

@@ -55,8 +55,9 @@ class Extent:
     def of(cls, revenue: DataFrame, with_products: bool = False) -> "Extent":
         """Found in one scan. The products are fetched only for a table with a column for each."""
         keys = ["product_id"] if with_products else []
-        latest, lacking = F.max("reporting_date"), F.count_if(~present(*CLIENT_DAY))
-        rows = revenue.groupBy(*keys).agg(latest.alias("latest"), lacking.alias("lacking")).collect()
+        lacking = F.count_if(~present(*CLIENT_DAY)).alias("lacking")
+        latest = F.max("reporting_date").alias("latest")
+        rows = revenue.groupBy(*keys).agg(latest, lacking).collect()
         return cls(
             date_constant(max((row.latest for row in rows if row.latest), default=None)),
             sum(row.lacking for row in rows),

@@ -76,13 +76,15 @@ def client_snapshot(
     def tallied(rows: DataFrame, name: str) -> DataFrame:
         return on_date(rows, zero).groupBy(*rows.columns).agg(F.count("*").alias(name))
 
-    sources = {"behavioral_segment": behavioral, "business_segment_id": business, "product_id": revenue}
-    records = stack(
-        rows.select(*CLIENT_DAY, name, F.lit(name).alias("source")) for name, rows in sources.items()
-    )
-    lists = (F.collect_list(F.when(F.col("source") == n, F.struct(n, "rows"))).alias(n) for n in sources)
-    known = stack([records, clv.select(*CLIENT_DAY)])
-    profiles = add_address(tallied(known, "rows").groupBy("client_id").agg(*lists))
+    sources = {
+        "behavioral_segment": behavioral, "business_segment_id": business, "product_id": revenue
+    }
+    records, lists = [clv.select(*CLIENT_DAY)], []
+    for name, rows in sources.items():
+        records.append(rows.select(*CLIENT_DAY, name, F.lit(name).alias("source")))
+        tally = F.when(F.col("source") == name, F.struct(name, "rows"))
+        lists.append(F.collect_list(tally).alias(name))
+    profiles = add_address(tallied(stack(records), "rows").groupBy("client_id").agg(*lists))
     # Only the valuations can stay many for one client once tallied, so they are joined last.
     combinations = look_up(tallied(valuations(clv), "copies"), profiles, ["client_id"])
     for name in sources:

@@ -2,8 +2,8 @@
 
 New rows are merged with the stored episodes next to them, and with no others. An episode's distinct
 ids and types are kept as rows of their own, so counting them again never reads the triggers behind
-it: the largest of the merged episodes keeps its counts, and only what the batch and the smaller ones
-bring is looked up among its members.
+it: the largest of the merged episodes keeps its counts, and only what the batch and the smaller
+ones bring is looked up among its members.
 """
 
 from dataclasses import dataclass
@@ -107,7 +107,7 @@ def _new_members(table: KeyedTable, arrived: DataFrame, slots: DataFrame) -> Dat
 
 
 def merge_triggers(store: EpisodeStore, batch: DataFrame, name: str) -> None:
-    """Take in a batch once. The members are stored last, since the episodes need the earlier ones."""
+    """Take in a batch once. Members are stored last, since the episodes need the earlier ones."""
     spark = batch.sparkSession
     rows = checkpointed(batch.withColumn("slot", _slot("triggered_at")))
 
@@ -147,4 +147,6 @@ def merge_triggers(store: EpisodeStore, batch: DataFrame, name: str) -> None:
 def maintain_episodes(feed: DataFrame, store: EpisodeStore) -> DataStreamWriter:
     """Keep one row per episode; two that a late row unites are replaced by one."""
     usable = feed.where(present("client_id", "triggered_at")).drop("published_at")
-    return each_batch(usable, store.episodes.path, lambda batch, name: merge_triggers(store, batch, name))
+    return each_batch(
+        usable, store.episodes.path, lambda batch, name: merge_triggers(store, batch, name)
+    )

@@ -106,7 +106,9 @@ def test_a_row_sent_again_under_its_old_time_is_merged_with_the_new_month(spark,
     deliver(tmp_path, "client_revenue", [rows[0], (1, month(6), "A", 7, hour(800))])
     with stop_at(Layout, "write"):
         loads.revenue_totals_upsert(spark, data_dir)
-    assert_rows(assert_loads_equal_a_recomputation(spark, data_dir, output), [(1, month(5), 3, 1, 0)])
+    assert_rows(
+        assert_loads_equal_a_recomputation(spark, data_dir, output), [(1, month(5), 3, 1, 0)]
+    )
     assert untouched and untouched.items() <= data_files(output).items()
 
     deliver(tmp_path, "client_revenue", [(1, month(7), "A", 7, hour(1600))])
@@ -118,7 +120,9 @@ def test_a_row_sent_again_under_its_old_time_is_merged_with_the_new_month(spark,
 def test_corrected_and_withdrawn_rows_leave_no_trace(spark, tmp_path, output):
     first = [(1, None, 7), (1, month(1), 5), (1, month(2), 0), (2, month(3), 4), (1, month(4), 1)]
     # As many rows: one gets its date, one loses its amount, one its client, and one changes months.
-    second = [(1, month(1), 7), (1, month(1), 5), (1, month(2), None), (3, month(3), 4), (1, month(5), 1)]
+    second = [
+        (1, month(1), 7), (1, month(1), 5), (1, month(2), None), (3, month(3), 4), (1, month(5), 1)
+    ]
     for number, rows in enumerate([first, second, [], first]):
         revenue = [(client, day, "A", amount, hour(1)) for client, day, amount in rows]
         data_dir = write_inputs(tmp_path / str(number), {"client_revenue": revenue})

@@ -77,7 +77,9 @@ def test_secrets_are_not_printed():
 
 def test_the_shared_folder_is_the_named_one_or_lies_under_the_output_or_the_warehouse():
     conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(getCheckpointDir=lambda: "set"), conf=conf)
+    cluster = SimpleNamespace(
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: "set"), conf=conf
+    )
     assert shared_folder(cluster) == "hdfs:///warehouse/clientlens-work"
     conf["spark.clientlens.output"] = "hdfs:///dashboard/"
     assert shared_folder(cluster) == "hdfs:///dashboard/clientlens-work"
