@@ -12,6 +12,8 @@ from clientlens.operators.joins import look_up
 from clientlens.workspace import checkpointed
 
 ANCHORS = 8
+# Comparing two large sides takes fewer copies of each in tiles of this many blocks a side.
+BLOCKS_PER_SIDE = 8
 
 # Given the payloads of a tile, a function that says which of some members one member is linked to.
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
@@ -69,60 +71,79 @@ def _connect(tiles: DataFrame, compare: Comparison) -> DataFrame:
                     left = left[~found]
             joins_core = len(core) and any(linked(member, core).any() for member in reached)
             roots[reached] = core[0] if joins_core else reached[0]
-        found = tile.select(["group", "blocks", "node"]).append_column("root", tile["node"].take(roots))
-        yield found.filter(~settled)
+        named = tile.select(["group", "blocks", "node"])
+        yield named.append_column("root", tile["node"].take(roots)).filter(~settled)
 
     schema = "group bigint, blocks bigint, node bigint, root bigint"
-    return map_groups(tiles, ["group", "block", "other_block"], search, schema, "draw", "node")
+    drawn = tiles.withColumn("draw", _draw())
+    return map_groups(drawn, ["group", "side", "other_side"], search, schema, "draw", "node")
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+def _draw() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("node"), 1)
 
 
-def links_within(members: DataFrame, compare: Comparison, block_bytes: int) -> DataFrame:
-    """Pairs of ``node`` and ``root`` that connect just what all links within groups would connect.
-
-    ``members`` has ``group``, ``node`` and the ``payload`` that ``compare`` looks at. A group is cut
-    into blocks of about ``block_bytes``, and each block is searched together with a few anchors of
-    the group. That connects a crowd of near copies in linear time. Members that stay outside the
-    group's largest component are then compared with every block, so that no link is lost.
-    """
-    members = checkpointed(members).withColumn("draw", F.shiftrightunsigned(F.xxhash64("node"), 1))
-    draw, blocks = F.col("draw"), F.col("blocks")
-    size = F.sum(F.octet_length("payload") + block_bytes // 1024)
+def _anchored_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """One tile for each block of a group, which also holds all of the group's anchors."""
+    size, count = F.sum(F.octet_length("payload") + block_bytes // 1024), F.count("*")
+    blocks = F.least(F.ceil(size / block_bytes), count)
     sizes = members.groupBy("group").agg(
-        F.least(F.ceil(size / block_bytes), F.count("*")).alias("blocks"),
-        F.greatest(F.min(draw), 2.0**63 * ANCHORS / F.count("*")).alias("last_anchor"),
+        blocks.alias("blocks"),
+        F.least(blocks, F.ceil(count / (2 * ANCHORS))).alias("tiles"),
+        F.greatest(F.min(_draw()), 2.0**63 * ANCHORS / count).alias("last_anchor"),
     )
-    sized = look_up(members, sizes, ["group"], "inner")
-    own = F.array(draw % blocks)
-    visited = F.when(draw <= F.col("last_anchor"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
-    tiles = sized.withColumn("block", F.explode(visited))
-    tiles = tiles.withColumns({"other_block": F.col("block"), "settled": F.lit(False)})
-    first = checkpointed(_connect(tiles, compare))
-
-    split = first.where(blocks > 1)
-    parts = split.groupBy("group", "blocks", "root").agg(F.count_distinct("node").alias("n"))
-    cores = parts.groupBy("group").agg(F.max(F.struct("n", "root")).root.alias("core"))
-    standing = checkpointed(
-        look_up(split, cores, ["group"], "inner")
+    every, own = F.sequence(F.lit(0), F.col("tiles") - 1), F.array(_draw() % F.col("tiles"))
+    visited = F.explode(F.when(_draw() <= F.col("last_anchor"), every).otherwise(own))
+    tiles = look_up(members, sizes, ["group"], "inner").withColumn("side", visited)
+    return tiles.withColumns({"other_side": F.col("side"), "settled": F.lit(False)})
+
+
+def _standing(connected: DataFrame) -> DataFrame:
+    """For the members of groups with several tiles: whether they are in its largest component."""
+    split = connected.where(F.col("blocks") > 1)
+    parts = split.groupBy("group", "root").agg(F.count_distinct("node").alias("n"))
+    cores = parts.groupBy("group").agg(
+        F.max(F.struct("n", "root")).root.alias("core"), F.sum("n").alias("n")
+    )
+    return (
+        look_up(split, cores.where(F.col("n") > 2 * ANCHORS), ["group"], "inner")
         .groupBy("group", "blocks", "node")
         .agg(F.bool_or(F.col("root") == F.col("core")).alias("settled"))
     )
-    outside = standing.groupBy("group").agg(
-        F.ceil(F.max(blocks) * F.count_if(~F.col("settled")) / F.count("*")).alias("outer_blocks")
+
+
+def _outsider_tiles(members: DataFrame, standing: DataFrame) -> DataFrame:
+    """Tiles in which each outsider meets every member of its group.
+
+    The outsiders are dealt into sides 0, 1, ... and the settled members into sides -1, -2, ... of
+    about the same size. There is a tile for every two sides that are not both settled.
+    """
+    settled, outer, inner = F.col("settled"), F.col("outer"), F.col("inner")
+    outer_blocks, inner_blocks = (
+        F.ceil(F.max("blocks") * F.count_if(part) / F.count("*")) for part in (~settled, settled)
     )
-    open_groups = look_up(standing, outside.where(F.col("outer_blocks") > 0), ["group"], "inner")
-    rows = open_groups.join(members, ["group", "node"])
-    # Tile (i, j) holds outsiders' block i with their block j >= i, or with block -j - 1 of the core.
-    mine, other = draw % F.col("outer_blocks"), F.col("other")
-    partners = F.explode(F.sequence(-blocks, F.col("outer_blocks") - 1)).alias("other")
-    outsiders = rows.where(~F.col("settled")).select("*", partners, mine.alias("mine"))
-    insiders = rows.where("settled").select(
-        "*", _each_below("outer_blocks").alias("other"), (-1 - draw % blocks).alias("mine")
+    side = F.greatest(F.least(outer_blocks, F.lit(BLOCKS_PER_SIDE)), F.lit(1))
+    sides = standing.groupBy("group").agg(
+        F.ceil(outer_blocks / side).alias("outer"), F.ceil(inner_blocks / side).alias("inner")
     )
-    tiles = outsiders.unionByName(insiders).withColumns(
-        {"block": F.least("mine", other), "other_block": F.greatest("mine", other)}
+    own = F.when(settled, -1 - _draw() % inner).otherwise(_draw() % outer)
+    return (
+        look_up(standing, sides.where(outer > 0), ["group"], "inner")
+        .join(members, ["group", "node"])
+        .withColumn("met", F.explode(F.sequence(F.when(settled, 0).otherwise(-inner), outer - 1)))
+        .withColumns({"side": F.least(own, "met"), "other_side": F.greatest(own, "met")})
     )
-    return first.unionByName(_connect(tiles, compare)).select("node", "root")
+
+
+def links_within(members: DataFrame, compare: Comparison, block_bytes: int) -> DataFrame:
+    """Pairs of ``node`` and ``root`` that connect just what all links within groups would connect.
+
+    ``members`` has ``group``, ``node`` and the ``payload`` that ``compare`` looks at. A group is
+    cut into blocks of about ``block_bytes``, and each is searched together with a few anchors of
+    the group. That connects a crowd of near copies in linear time. Members that stay outside the
+    group's largest component are then compared with all others, so that no link is lost.
+    """
+    members = checkpointed(members)
+    first = checkpointed(_connect(_anchored_tiles(members, block_bytes), compare))
+    rest = _connect(_outsider_tiles(members, checkpointed(_standing(first))), compare)
+    return first.unionByName(rest).select("node", "root")

@@ -55,8 +55,7 @@ class Matching:
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 56
-    signature_block_bytes: int = 256 << 10
-    text_block_bytes: int = 512 << 10
+    block_bytes: int = 64 << 10
 
     def sign(self, batches: Batches) -> Batches:
         for batch in batches:
@@ -140,7 +139,7 @@ def _neighbourhoods(texts: DataFrame, matching: Matching) -> DataFrame:
 
     labels = F.unhex(F.array_join(F.transform("bands", low_bytes), "")).alias("payload")
     members = _buckets(texts, matching).join(texts, "node").select("group", "node", labels)
-    links = links_within(members, matching.close_signatures, matching.signature_block_bytes)
+    links = links_within(members, matching.close_signatures, matching.block_bytes)
     both_ends = F.explode(F.array("node", "root")).alias("node")
     return components(links).select(both_ends, F.col("root").alias("group")).distinct()
 
@@ -157,7 +156,7 @@ def _text_classes(docs: DataFrame, matching: Matching) -> DataFrame:
         .select("group", "node", "payload")
         .distinct()
     )
-    links = links_within(members, matching.similar_texts, matching.text_block_bytes)
+    links = links_within(members, matching.similar_texts, matching.block_bytes)
     rooted = texts.drop("bands").join(components(links), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))

@@ -88,12 +88,10 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark):
     members = spark.createDataFrame(rows, "group long, node long, payload string")
     pairs = (p for p in combinations(range(len(rows)), 2) if abs(values[p[0]] - values[p[1]]) <= 1)
     expected = [(n, min(g)) for n, g in enumerate(groups_of(len(rows), pairs)) if n != min(g)]
-    assert_rows(components(links_within(members, one_apart, block_bytes=20)), expected)
+    assert_rows(components(links_within(members, one_apart, block_bytes=6)), expected)
 
 
-@pytest.mark.parametrize(
-    "matching", [Matching(), Matching(signature_block_bytes=3000, text_block_bytes=8000)]
-)
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=2000)])
 def test_classes_equal_those_of_all_pairs(spark, matching):
     base, passage, long = prose(1, 150), prose(2, 80), prose(3, 60_000)
     texts = [
