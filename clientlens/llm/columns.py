@@ -47,7 +47,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def once(*named: Column) -> Column:
-    """The named columns, through a generator so that the optimizer copies them into no later use."""
+    """The named columns, by a generator, which the optimizer cannot copy into later uses."""
     return F.inline(F.array(F.struct(*named)))
 
 

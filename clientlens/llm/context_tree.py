@@ -82,8 +82,8 @@ def _candidates(
 ) -> tuple[np.ndarray, int]:
     """A bounded superset of the frequent sequences, and the number of tokens.
 
-    Blocks report only what makes up half of ``min_share`` in them. A frequent sequence thus has less
-    than half of the required count go unreported.
+    Blocks report only what makes up half of ``min_share`` in them. A frequent sequence thus has
+    less than half of the required count go unreported.
     """
 
     def count_blocks(batches: Batches) -> Batches:
@@ -126,7 +126,9 @@ def frequent_sequences(
                 np.add.at(counts, numbers[at], 1)
                 depths[numbers[at]], parents[numbers[at]] = length, shorter[at]
                 shorter = keys.view(np.int64)
-        found = {"key": index.values.view(np.int64), "depth": depths, "parent": parents, "n": counts}
+        found = {
+            "key": index.values.view(np.int64), "depth": depths, "parent": parents, "n": counts
+        }
         yield pa.record_batch(found).filter(counts > 0)
 
     schema = "key bigint, depth bigint, parent bigint, n bigint"

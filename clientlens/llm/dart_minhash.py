@@ -19,7 +19,7 @@ from clientlens.llm.vectors import GOLDEN, extend, list_sums, mix, number_distin
 from clientlens.llm.words import NON_SPACE, Words
 
 # A cell holds as many darts as its hash exceeds of these steps of the Poisson distribution.
-_POISSON_STEPS = np.cumsum([2**64 / math.e / math.factorial(n) for n in range(14)]).astype(np.uint64)
+_POISSON_STEPS = np.cumsum([2**64 / math.e / math.factorial(n) for n in range(14)]).astype("u8")
 _LABEL_BITS, _WEIGHT_BITS, _RANK_BITS = 16, 30, 34
 
 

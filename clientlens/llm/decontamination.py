@@ -8,7 +8,7 @@ and each hit is verified word by word. The documents are never shuffled.
 Null and empty texts have no words, so they neither hit nor are hit. Texts of any length are scanned
 whole. Each document row is judged alone, whether its id is null or repeated. A repeated item id is
 listed once; an item without an id causes hits but is not listed. An empty benchmark hits nothing.
-Other columns are never read, whatever their names.
+No documents give no rows. Other columns are never read, whatever their names.
 """
 
 from collections.abc import Iterator

@@ -174,9 +174,10 @@ def fingerprint_difference(old: Column, new: Column) -> Column:
 def compare_versions(docs: DataFrame, others: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Compare each row's ``text`` with the texts in its columns ``others``.
 
-    Gives the columns ``keep``, the text's ``fingerprint``, and under the name of each other column a
-    struct: that text's ``fingerprint``, the digests ``removed`` and ``added`` on the way to it, their
-    ``likeness`` (the share of all their paragraphs that both have) and the ``cells`` that it took.
+    Gives the columns ``keep``, the text's ``fingerprint``, and under the name of each other column
+    a struct: that text's ``fingerprint``, the digests ``removed`` and ``added`` on the way to it,
+    their ``likeness`` (the share of all their paragraphs that both have) and the ``cells`` that it
+    took.
     """
     numbers = range(1, len(others) + 1)
     digests, tables, attempts = F.col("digests"), F.col("tables"), F.col("attempts")

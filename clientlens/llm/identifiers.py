@@ -1,8 +1,8 @@
 """Finding e-mail addresses, IP addresses, payment cards and phone numbers, as column expressions.
 
-Each kind is matched leftmost and without overlap, independently of the others. A match that fails its
-kind's check is dropped, and no shorter one is tried. The patterns are possessive and do not restart
-inside a run, so time stays linear and the stack flat on any text.
+Each kind is matched leftmost and without overlap, independently of the others. A match that fails
+its kind's check is dropped, and no shorter one is tried. The patterns are possessive and do not
+restart inside a run, so time stays linear and the stack flat on any text.
 """
 
 from pyspark.sql import Column

@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def held_out(folds: int) -> Column:
-    """Whether a document is kept from training. It is null, and nothing is learned, without an id."""
+    """Whether a document is kept from training. Without an id it is null, and not learned from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds == 0).alias("held_out")
 
 
@@ -90,7 +90,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return found.select(
         "doc_id",

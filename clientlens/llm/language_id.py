@@ -7,7 +7,8 @@ filter's false positives explain are taken off, and the language with the most t
 A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
 learned. Rows without a language teach nothing. Ties go to the language with the most training text,
 then to the first by name. Texts of any length are read whole, and each row is judged alone, whether
-its id is null or repeated. Other columns are never read, whatever their names.
+its id is null or repeated. No documents give no rows. Other columns are never read, whatever their
+names.
 """
 
 from dataclasses import dataclass
@@ -134,7 +135,6 @@ def fit_language_filters(
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Per document: ``lang_pred``, and as ``score`` the share of its n-grams in that language."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-    guess = per_text(
-        lambda texts: shared.value.predict(texts), "struct<lang_pred: string, score: double>", "text"
-    )
+    result = "struct<lang_pred: string, score: double>"
+    guess = per_text(lambda texts: shared.value.predict(texts), result, "text")
     return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")

@@ -13,7 +13,9 @@ _GNU_NAMES = {
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
     "AGPL": ("GNU Affero General Public License", ("3.0",)),
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_COMMONS_TERMS = {
+    "BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"
+}
 _COMMONS_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _OTHER_NAMES = {
     "MIT": ("the MIT License",),
@@ -31,8 +33,8 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
 _GRANTS = {
@@ -46,11 +48,11 @@ this permission notice shall be included in all copies or substantial portions o
 this file except in compliance with the License. You may obtain a copy of the License at""",
     "BSD-2-Clause": _BSD_GRANT,
     "BSD-3-Clause": f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies.""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
+or without fee is hereby granted, provided that the above copyright notice and this permission
+notice appear in all copies.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
@@ -70,7 +72,8 @@ def standard_templates() -> list[tuple[str, str]]:
             templates.append((f"{code}-{version}", _GNU_GRANT.format(name=name, version=spoken)))
     for code, version in product(_COMMONS_CODES, ("3.0", "4.0")):
         terms = "-".join(_COMMONS_TERMS[term] for term in code.split("-"))
-        names[f"CC-{code}-{version}"] = f"CC {code} {version}", f"Creative Commons {terms} {version}"
+        spellings = f"CC {code} {version}", f"Creative Commons {terms} {version}"
+        names[f"CC-{code}-{version}"] = spellings
     for licence, spellings in names.items():
         templates.append((licence, f"SPDX-License-Identifier: {licence}"))
         templates.extend((licence, f"{verb} {name}") for verb, name in product(_VERBS, spellings))

@@ -5,10 +5,11 @@ a raw Zstandard dictionary: the more of a template it holds, the more it shrinks
 ranked by that reduction, and the winners are confirmed by their exact differences in wording, since
 compression can hardly tell version 2 from version 3. Documents are not shuffled.
 
-Null and empty texts have no notices, and long ones are scanned whole. Of templates that fit the same
-words, the one with the most words in common less those that differ wins; ties go to the greater
-reduction and then to the first listed. Each row is scanned alone, whether its id is null or repeated.
-Without templates nothing is found. Other columns are never read, whatever their names.
+Null and empty texts have no notices, and long ones are scanned whole. Of templates that fit the
+same words, the one with the most words in common less those that differ wins; ties go to the
+greater reduction and then to the first listed. Each row is scanned alone, whether its id is null or
+repeated. Without templates nothing is found. No documents give no rows. Other columns are never
+read, whatever their names.
 """
 
 import re

@@ -2,14 +2,14 @@
 
 Every document gets a hash-random key. The keys of a source are sorted in ranges, prefix sums of the
 word counts run over them, and the source is cut where its budget ends. A budget beyond the source's
-size first takes whole epochs. Only keys and counts are shuffled: a text learns its fate by comparing
-its key with its source's cut.
-
-A null source is a source of its own, and one without a positive weight gives nothing. Null and empty
-texts have no words and are never taken; long ones are counted whole. A null id is an id like any
-other. Rows that agree in id and text tie: they are taken equally, so if the cut falls on them, the
-source ends short of its budget by fewer words than there are such rows. No documents give no rows.
-Other columns are ignored or carried along, whatever their names.
+size first takes whole epochs. Only keys and counts are shuffled: a text learns its fate by
+comparing its key with its source's cut.
+
+A null source is a source of its own, and one without a positive weight gives nothing. Null and
+empty texts have no words and are never taken; long ones are counted whole. A null id is an id like
+any other. Rows that agree in id and text tie: they are taken equally, so if the cut falls on them,
+the source ends short of its budget by fewer words than there are such rows. No documents give no
+rows. Other columns are ignored or carried along, whatever their names.
 """
 
 from collections.abc import Sequence
@@ -118,8 +118,8 @@ def allot_words(
 ) -> DataFrame:
     """Per document: its ``size``, its source's ``source_size`` and ``target``, and words ``taken``.
 
-    ``weights`` has ``source`` and ``weight``. The sources share ``total_share`` times all words, but
-    none gives more than ``max_epochs`` times its own. Each gives its target, rounded to a word.
+    ``weights`` has ``source`` and ``weight``. The sources share ``total_share`` times all words,
+    but none gives more than ``max_epochs`` times its own. Each gives its target, rounded to a word.
     """
     taken = F.col("epochs") * F.col("size") + F.col("extra")
     return _allotted(docs, weights, total_share, max_epochs, seed).select(
@@ -137,8 +137,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix that ``allot_words`` describes: a row for each time that a document is taken.
 
-    Adds, or replaces, ``epoch`` (from 0) and ``taken`` (the row's words). The document at a source's
-    cut keeps only the words that the budget still holds.
+    Adds, or replaces, ``epoch`` (from 0) and ``taken`` (the row's words). The document at a
+    source's cut keeps only the words that the budget still holds.
     """
     allotted = _allotted(docs, weights, total_share, max_epochs, seed)
     text, taken, size = F.col("row.text"), F.col("taken"), F.col("size")

@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures.
 
-Two texts are linked if the weighted Jaccard similarity of their word shingles reaches the threshold,
-and a class is a connected component of those links.
+Two texts are linked if the weighted Jaccard similarity of their word shingles reaches the
+threshold, and a class is a connected component of those links.
 
 1. Exact copies are reduced to one text, and each text gets a signature.
 2. Texts that agree in a whole band share a bucket. Linked texts share many bands, so each text can
@@ -13,9 +13,9 @@ No link is false. Steps 2 and 3 each miss a pair right at the threshold once in
 times, and closer pairs far less often. No bucket is capped, and its pairs are never listed.
 
 Null, empty and blank texts form one class. A text shorter than a shingle is one shingle, and long
-ones are compared whole. A similarity that ties with the threshold is a link. Every row gets a result,
-whether its id is null or repeated; of repeated rows one is kept. No documents give no rows. Other
-columns are ignored or carried along, whatever their names.
+ones are compared whole. A similarity that ties with the threshold is a link. Every row gets a
+result, whether its id is null or repeated; of repeated rows one is kept. No documents give no rows.
+Other columns are ignored or carried along, whatever their names.
 """
 
 import math

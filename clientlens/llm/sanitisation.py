@@ -1,19 +1,19 @@
 """Hiding personal data and the terms that give it away (after Sánchez and Batet, 2016).
 
-The *protected entities* are the addresses and numbers that ``identifiers`` finds. An entity ``e`` in
-a share ``p(e)`` of the documents carries ``-log p(e)`` of information. A term ``t`` discloses the
-pointwise mutual information ``log p(e | t) - log p(e)`` of that, estimated from how often they occur
-together in the whole corpus. In a document that holds the entity, a term that discloses too much is
-generalised to its first characters, or removed if even those disclose too much. The entity itself is
-generalised to its kind. Documents without an entity stay as they are.
+The *protected entities* are the addresses and numbers that ``identifiers`` finds. An entity ``e``
+in a share ``p(e)`` of the documents carries ``-log p(e)`` of information. A term ``t`` discloses
+the pointwise mutual information ``log p(e | t) - log p(e)`` of that, estimated from how often they
+occur together in the whole corpus. In a document that holds the entity, a term that discloses too
+much is generalised to its first characters, or removed if even those disclose too much. The entity
+itself is generalised to its kind. Documents without an entity stay as they are.
 
 All of it is DataFrame operations. Terms are counted before they are shuffled, copies of a text are
 weighed as one row, and entities that occur in exactly the same texts are measured once.
 
 Null and empty texts have no spans and stay as they are; long ones are searched whole. Repeated rows
-count in the probabilities, but only distinct texts count as support. A disclosure that ties with the
-threshold is too much. Every row gets a result, whether its id is null or repeated, and no documents
-give no rows. Other columns are ignored or carried along, whatever their names.
+count in the probabilities, but only distinct texts count as support. A disclosure that ties with
+the threshold is too much. Every row gets a result, whether its id is null or repeated, and no
+documents give no rows. Other columns are ignored or carried along, whatever their names.
 """
 
 from dataclasses import dataclass
@@ -46,8 +46,8 @@ class Disclosure:
     """When a term gives an entity away, and how it is generalised.
 
     It must disclose ``max_share`` of the entity's information, and occur with it in ``min_texts``
-    distinct texts. By default one is enough, since whoever can search the corpus finds the entity by
-    a word that occurs nowhere else. Ask for more to keep words that are merely rare.
+    distinct texts. By default one is enough, since whoever can search the corpus finds the entity
+    by a word that occurs nowhere else. Ask for more to keep words that are merely rare.
     """
 
     max_share: float = 0.9
@@ -196,7 +196,7 @@ def _with_spans(docs: DataFrame, rule: Disclosure) -> DataFrame:
 
 
 def personal_data_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
-    """Per document: ``spans`` with ``kind`` and ``stand_in``. Identifiers come first, then terms."""
+    """Per document: ``spans`` with ``kind`` and ``stand_in``, identifiers before terms."""
     return _with_spans(docs.select("doc_id", "text"), rule).select("row.doc_id", "spans")
 
 

@@ -1,27 +1,29 @@
-"""DuckDB SQL that states what some of the jobs return. No job runs it; the tests compare with it."""
+"""DuckDB SQL that states what some of the jobs return. Only the tests run it."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS line, *,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
     FROM (
-        SELECT true AS is_document, doc_id AS id, text FROM documents
+        SELECT true AS is_document, doc_id AS id, coalesce(text, '') AS text FROM documents
         UNION ALL SELECT false, item_id, text FROM benchmark
     )
 ),
 windows AS (
     SELECT id AS item_id, least(len(words), 13) AS width,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)])
-            AS wording
+        unnest([
+            array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
+        ]) AS wording
     FROM texts WHERE NOT is_document AND len(words) > 0
 ),
 runs AS (
     SELECT line, width, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)])
-            AS wording
+        unnest([
+            array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
+        ]) AS wording
     FROM texts JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
     WHERE is_document
 ),
@@ -43,8 +45,8 @@ WHERE is_document
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, coalesce(url, 'about:blank') AS url, strlen(coalesce(html, '')) AS payload_bytes,
-        sha256(coalesce(html, '')) AS payload_digest,
+    SELECT page_id, coalesce(url, 'about:blank') AS url,
+        strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
         CASE WHEN payload_bytes >= 100
             THEN nullif(min(page_id) OVER (PARTITION BY coalesce(html, '')), page_id)
         END AS refers_to

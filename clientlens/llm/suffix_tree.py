@@ -1,8 +1,9 @@
 """Scoring texts with a probabilistic suffix tree over words (after Ron, Singer and Tishby, 1996).
 
-*Contexts.* Every frequent sequence of up to ``max_depth`` tokens is a candidate. Level by level, one
-is retained if its next-token distribution diverges enough from that of its longest retained suffix.
-The divergence is measured with each occurrence left out in turn, so chance does not pass the test.
+*Contexts.* Every frequent sequence of up to ``max_depth`` tokens is a candidate. Level by level,
+one is retained if its next-token distribution diverges enough from that of its longest retained
+suffix. The divergence is measured with each occurrence left out in turn, so chance does not pass
+the test.
 
 *Smoothing.* The root adds 0.1 to the count of every token and of one unknown token. A retained
 context mixes its own counts into its suffix's distribution, with the weight that diverges most.
@@ -10,13 +11,14 @@ context mixes its own counts into its suffix's distribution, with the weight tha
 *Scoring.* Each token is predicted from its state: the longest retained suffix of what precedes it.
 
 Only the frequent sequences are broadcast. The counts of all tokens after all contexts grow with the
-corpus, and lie in shards. A token belongs to the shard of the shortest sequence ending in it that is
-not frequent. That shard has every count it needs beyond the broadcast ones, and no word or passage
-can crowd a shard. Blocks of texts send their tokens there and get partial sums back.
+corpus, and lie in shards. A token belongs to the shard of the shortest sequence ending in it that
+is not frequent. That shard has every count it needs beyond the broadcast ones, and no word or
+passage can crowd a shard. Blocks of texts send their tokens there and get partial sums back.
 
 Null and empty texts consist of the end token. Long texts are scored whole. Every row counts in
 training and gets its own result, whether its id is null or repeated. Of weights that tie, the
-smallest is used. Without training text every token has probability 1. Other columns are never read.
+smallest is used. Without training text every token has probability 1. No documents give no rows.
+Other columns are never read.
 """
 
 import math
@@ -162,7 +164,12 @@ class _Shard:
         return counts
 
     def predict(
-        self, words: np.ndarray, states: np.ndarray, weights: np.ndarray, total: float, omit: int = 0
+        self,
+        words: np.ndarray,
+        states: np.ndarray,
+        weights: np.ndarray,
+        total: float,
+        omit: int = 0,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each word's own count and its probability in its state, ``omit`` occurrences left out."""
         own = self.count(0, np.full(len(words), ROOT), words) - omit
@@ -349,6 +356,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     asked = stack([model.shards, questions])
     answers = map_groups(asked, ["shard"], answer, f"{sender}, {sums}", "block")
     counts = f"doc_id {id_type}, n_tokens bigint, n_known bigint"
-    scores = map_groups(answers, ["block"], _block_scores, f"{counts}, base_score double, score double")
+    scores = map_groups(
+        answers, ["block"], _block_scores, f"{counts}, base_score double, score double"
+    )
     train_tokens = F.lit(int(shared.value.counts[ROOT])).cast("bigint").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -5,10 +5,11 @@ embeddings, and a linear softmax on that mean gives its class. Both layers are t
 misspelling that was never seen still shares most n-grams, and so most vectors, with the right word.
 
 The model is fitted on a sample of labelled texts whose bounds are in ``Training``; scoring reads
-every text whole, without a shuffle. A null or wordless text scores 0, as does every text if there is
-no toxic example. Null ids and labels teach nothing. A repeated text is one example, which is toxic
-if at least half of its labels say so. Each row is scored alone, and a score that ties with the
-threshold is toxic. Other columns are never read, whatever their names.
+every text whole, without a shuffle. A null or wordless text scores 0, as does every text if there
+is no toxic example. Null ids and labels teach nothing. A repeated text is one example, which is
+toxic if at least half of its labels say so. Each row is scored alone, and a score that ties with
+the threshold is toxic. No documents give no rows. Other columns are never read, whatever their
+names.
 """
 
 from dataclasses import dataclass
@@ -70,7 +71,9 @@ class _Bags:
 
     def spread(self, per_text_value: np.ndarray) -> np.ndarray:
         """The transpose of ``means``: hand a value of each text back to its features."""
-        shares = np.repeat(per_text_value / np.maximum(self.sizes, 1), np.diff(self.subwords.bounds))
+        shares = np.repeat(
+            per_text_value / np.maximum(self.sizes, 1), np.diff(self.subwords.bounds)
+        )
         return np.bincount(self.subwords.tokens, shares)[self.words]
 
 

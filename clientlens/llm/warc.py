@@ -1,13 +1,15 @@
 """Web archives: writing pages as WARC files, reading records, and assembling them into captures.
 
 A capture is a response, or a revisit that points to an earlier response with the same payload,
-together with the request and metadata records that ``WARC-Concurrent-To`` ties to it. Files go through
-Spark's own writer and reader, so any file system works and a retried task leaves nothing twice.
+together with the request and metadata records that ``WARC-Concurrent-To`` ties to it. Files go
+through Spark's own writer and reader, so any file system works and a retried task leaves nothing
+twice.
 
 A null page is an empty payload, a null URL is ``about:blank``, and a null id is left out of the
 metadata. Payloads of any length are stored whole. Among equal payloads, ties in the id go to the
-least URL and null ids come last. Repeated rows are written again under the same record ids, and come
-back as one capture each. No pages give an archive without records. Other columns are never read.
+least URL and null ids come last. Repeated rows are written again under the same record ids, and
+come back as one capture each. No pages give an archive without records. Other columns are never
+read.
 """
 
 import hashlib
@@ -74,7 +76,9 @@ def _capture(page: dict, date: str) -> bytes:
 
     def record(kind: str, record_id: str, content_type: str, block: bytes, more: dict) -> bytes:
         common = {"WARC-Date": date, "WARC-Target-URI": page["url"], "Content-Type": content_type}
-        return encode_record({"WARC-Type": kind, "WARC-Record-ID": record_id, **common, **more}, block)
+        return encode_record(
+            {"WARC-Type": kind, "WARC-Record-ID": record_id, **common, **more}, block
+        )
 
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
     head = b"HTTP/1.1 200 OK\r\n" + field_lines(http) + LINE_END
@@ -213,13 +217,13 @@ def _companions(records: DataFrame, is_answer: Column) -> DataFrame:
 
     Crawlers point either way between a request and its response, and metadata may name either.
     """
-    kind, other = F.col("record_type"), F.explode("concurrent_to")
+    kind, own, other = F.col("record_type"), F.col("record_id"), F.col("other")
     ties = (
         records.where(kind.isin("request", "metadata") | is_answer)
-        .select("record_id", is_answer.alias("is_answer"), other.alias("other"))
+        .withColumn("other", F.explode("concurrent_to"))
         .select(
-            F.when(F.col("is_answer"), F.col("other")).otherwise(F.col("record_id")).alias("member"),
-            F.when(F.col("is_answer"), F.col("record_id")).otherwise(F.col("other")).alias("owner"),
+            F.when(is_answer, other).otherwise(own).alias("member"),
+            F.when(is_answer, own).otherwise(other).alias("owner"),
         )
     )
     onward = ties.groupBy(F.col("member").alias("owner")).agg(F.min("owner").alias("its_owner"))
@@ -247,10 +251,11 @@ def _companions(records: DataFrame, is_answer: Column) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per response or revisit, wherever in the archives its other records lie.
 
-    Gives ``url``, ``date``, ``response``, ``request``, ``metadata`` and, for a revisit, ``original``:
-    the response that it refers to, with its payload's size and digest and its metadata. What is
-    missing is null. Of several requests or metadata records the one with the least id is shown, and
-    ``n_companions`` counts them all. Records that belong to no response are not captures.
+    Gives ``url``, ``date``, ``response``, ``request``, ``metadata`` and, for a revisit,
+    ``original``: the response that it refers to, with its payload's size and digest and its
+    metadata. What is missing is null. Of several requests or metadata records the one with the
+    least id is shown, and ``n_companions`` counts them all. Records that belong to no response are
+    not captures.
     """
     records = checkpointed(records)
     is_answer = F.col("record_type").isin("response", "revisit")

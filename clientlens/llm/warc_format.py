@@ -20,7 +20,7 @@ class DamagedArchive(ValueError):
 
 @dataclass(frozen=True)
 class Record:
-    """A record's header fields, by lower-cased name with all their values, and its content block."""
+    """The values of each header field, by its lower-cased name, and the content block."""
 
     fields: dict[str, list[str]]
     block: bytes

@@ -41,10 +41,14 @@ def test_overlap_equals_brute_force_however_the_benchmark_is_split(spark, part_b
     draw = random.Random(3)
 
     def text(most):
-        return "".join(draw.choice("abCé") + draw.choice(" ,\n") for _ in range(draw.randint(3, most)))
+        return "".join(
+            draw.choice("abCé") + draw.choice(" ,\n") for _ in range(draw.randint(3, most))
+        )
 
     items = [*numbered(text(9) for _ in range(9)), (3, text(6)), (None, "X"), (20, None), (21, "?")]
-    rows = [*numbered([*ODD_TEXTS, *(text(50) for _ in range(60))]), (None, "x"), (7, "x"), (7, "x")]
+    rows = [
+        *numbered([*ODD_TEXTS, *(text(50) for _ in range(60))]), (None, "x"), (7, "x"), (7, "x")
+    ]
     overlap = benchmark_overlap(
         documents(spark, rows), benchmark(spark, items * 2), window_words=5, part_bytes=part_bytes
     )
@@ -72,7 +76,8 @@ def test_cutting_spans_keeps_all_else_and_updates_the_length(spark):
 def test_hits_are_verified_by_their_words(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.ones(len(words.starts), "u8")))
     windows = WindowSet(pa.array([1, 2]), pa.array(["a b", "c d"]), 13)
-    assert windows.scan(pa.array(["a d c", "d", "b c d"])).field("item_ids").to_pylist() == [[], [], [2]]
+    hits = windows.scan(pa.array(["a d c", "d", "b c d"]))
+    assert hits.field("item_ids").to_pylist() == [[], [], [2]]
 
 
 def test_empty_tables(spark):

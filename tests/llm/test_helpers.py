@@ -87,4 +87,5 @@ def test_spans_are_located_and_replaced_in_code_points(spark):
 def test_overlapping_spans_merge_and_touching_ones_do_not(spark):
     spans = [(8, 9), (0, 6), (1, 2), (5, 7), (7, 8), (8, 9)]
     rows = spark.createDataFrame([(spans,)], "spans array<struct<start: int, end: int>>")
-    assert list(map(tuple, rows.select(merged(F.col("spans"))).first()[0])) == [(0, 7), (7, 8), (8, 9)]
+    (found,) = rows.select(merged(F.col("spans"))).first()
+    assert list(map(tuple, found)) == [(0, 7), (7, 8), (8, 9)]

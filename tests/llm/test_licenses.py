@@ -18,7 +18,9 @@ def licences_in(text):
 
 def test_every_template_is_found_in_prose_and_told_from_all_others():
     for seed, (licence, wording) in enumerate(standard_templates()):
-        before, after = (prose(s, 60).translate({48 + n: 97 + n for n in range(10)}) for s in (seed, 0))
+        before, after = (
+            prose(s, 60).translate({48 + n: 97 + n for n in range(10)}) for s in (seed, 0)
+        )
         assert licences_in(f"{before}\n{wording.upper()}\n{after}") == [licence], wording
         assert licences_in(wording) == [licence], wording
 
@@ -50,7 +52,8 @@ def test_harmless_differences_are_reported_with_the_span():
 
 def test_the_best_compression_ranks_first():
     words = "this source code form is subject to the terms of the mozilla public license".split()
-    assert SCANNER.ranked([*words, *"version 2 if a copy of the mpl".split()])[0][1].license == "MPL-2.0"
+    (_, best), *_ = SCANNER.ranked([*words, *"version 2 if a copy of the mpl".split()])
+    assert best.license == "MPL-2.0"
 
 
 def test_a_long_run_of_notices_is_found_one_by_one():
@@ -60,7 +63,9 @@ def test_a_long_run_of_notices_is_found_one_by_one():
 
 def test_odd_rows_own_templates_and_ties(spark):
     rows = [*numbered(ODD_TEXTS), *[(None, f"{prose(1, 200_000)} Share it with a smile!")] * 2]
-    templates = [("first", "share it with a smile"), ("second", "Share it, with a smile"), ("none", None)]
+    templates = [
+        ("first", "share it with a smile"), ("second", "Share it, with a smile"), ("none", None)
+    ]
     found = scan_licenses(documents(spark, rows), templates).select("doc_id", "licenses")
     assert_rows(found, [(doc_id, ["first"] if doc_id is None else []) for doc_id, _ in rows])
     assert_rows(scan_licenses(documents(spark, [(1, "All rights reserved")]), []), [(1, [], [])])
@@ -82,4 +87,6 @@ def test_the_job_finds_what_a_plain_search_finds_without_a_shuffle(spark, medium
 
     found = jobs.license_notices(spark, medium_dir).select("doc_id", "licenses")
     assert "Exchange" not in plan_of(found)
-    assert_rows(found, [(d["doc_id"], search(d["text"])) for d in table_rows(medium_dir, "documents")])
+    assert_rows(
+        found, [(d["doc_id"], search(d["text"])) for d in table_rows(medium_dir, "documents")]
+    )

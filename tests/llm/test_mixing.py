@@ -32,7 +32,7 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
 
 
 def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
-    # Of 1,950 words, a would get 975 and is full at 200. Then null would get 1,167 and is full at 800.
+    # Of 1,950 words, a would get 975 but holds 200. Then null would get 1,167 but holds 800.
     docs = corpus(spark, {"a": 100, "b": 800, None: 400})
     allotted = allot_words(docs, cyclic_weights(docs, (3, 1, 2)), 1.5, 2)
     assert_runs_no_python(allotted)
@@ -73,6 +73,10 @@ def test_nothing_is_taken_without_words(spark, rows):
 def test_the_job_meets_every_target(spark, medium_dir):
     mix = jobs.source_mix(spark, medium_dir)
     sources = totals(mix).collect()
-    assert all(abs(taken - target) <= 0.5 and target <= 2 * size for _, size, target, taken in sources)
-    assert sum(s.target for s in sources) == pytest.approx(1.5 * sum(s.source_size for s in sources))
+    assert all(
+        abs(taken - target) <= 0.5 and target <= 2 * size for _, size, target, taken in sources
+    )
+    assert sum(s.target for s in sources) == pytest.approx(
+        1.5 * sum(s.source_size for s in sources)
+    )
     assert mix.where("taken > 2 * size").count() == 0

@@ -12,9 +12,13 @@ ITEM = prose(900, 30)
 
 
 def write_tables(spark, folder, rows, toxic):
-    docs = documents(spark, rows, "lang", "source").withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, rows, "lang", "source").withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
     docs.write.parquet(str(folder / "documents.parquet"))
-    labels = {"doc_id": pa.array(list(toxic), pa.int64()), "toxic": pa.array(toxic.values(), "int32")}
+    labels = {
+        "doc_id": pa.array(list(toxic), pa.int64()), "toxic": pa.array(toxic.values(), "int32")
+    }
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
     return str(folder)

@@ -35,7 +35,9 @@ def labels(spark, rows):
 def model(spark):
     texts = [insulting(n, INSULTS[n % 2]) if n < 60 else prose(n, 40) for n in range(300)]
     known = [*((n, int(n < 60)) for n in range(310)), (None, 1), (5, None)]
-    return fit_toxicity(documents(spark, numbered([*texts, *ODD_TEXTS])), labels(spark, known), QUICK)
+    return fit_toxicity(
+        documents(spark, numbered([*texts, *ODD_TEXTS])), labels(spark, known), QUICK
+    )
 
 
 def test_misspellings_that_were_never_seen_are_caught(spark, model):
@@ -59,7 +61,9 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 
 
 def test_the_sample_keeps_its_bounds_and_counts_a_repeated_text_once(spark):
-    rows = [*numbered(f"clean text {n:04}" for n in range(50)), (60, "tie"), (61, "tie"), (61, "tie")]
+    rows = [
+        *numbered(f"clean text {n:04}" for n in range(50)), (60, "tie"), (61, "tie"), (61, "tie")
+    ]
     known = labels(spark, [*((n, 0) for n in range(50)), (60, 1), (60, 1), (61, 0)])
     for bounds, n_clean in [({"max_texts_per_class": 7}, 7), ({"max_bytes_per_class": 50}, 3)]:
         clean, toxic = labelled_sample(documents(spark, rows), known, Training(**bounds))

@@ -29,7 +29,8 @@ def archived(spark, folder, rows, **options):
 
 def record(kind, record_id, *more, block=b""):
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <{record_id}>", *more]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+    header = "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"])
+    return header.encode() + block + b"\r\n\r\n"
 
 
 def test_payloads_come_back_byte_for_byte_one_gzip_member_per_record(spark, tmp_path):
@@ -56,7 +57,9 @@ def test_payloads_come_back_byte_for_byte_one_gzip_member_per_record(spark, tmp_
 
 def test_equal_payloads_of_a_hundred_bytes_revisit_the_least_id(spark, tmp_path):
     large, small = "é" * 50, "x" * 99
-    rows = [(7, large, "u7"), (3, large, "u3"), (3, large, "u3"), (3, large, "v3"), (None, large, "a")]
+    rows = [
+        (7, large, "u7"), (3, large, "u3"), (3, large, "u3"), (3, large, "v3"), (None, large, "a")
+    ]
     captures = archived(spark, tmp_path / "out", [*rows, (1, small, "u1"), (2, small, "u2")])
     digest = hashlib.sha256(large.encode()).hexdigest()
     assert_rows(
@@ -100,7 +103,11 @@ def test_records_are_assembled_across_files_whichever_way_they_point(spark, tmp_
 
 @pytest.mark.parametrize(
     "archive",
-    [b"<html>", record("response", "r", block=b"0123456789")[:-9], gzip.compress(record("a", "b"))[:-9]],
+    [
+        b"<html>",
+        record("response", "r", block=b"0123456789")[:-9],
+        gzip.compress(record("a", "b"))[:-9],
+    ],
 )
 def test_damage_is_an_error(archive):
     with pytest.raises(DamagedArchive):
