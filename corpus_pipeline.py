@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept. ``run`` writes every stage's result as
 Parquet in the cluster's shared folder and reads it again, so no stage repeats the work of another.
+
+Null and empty texts pass the filters, count as copies of each other, and have no words for the mix.
+Long texts are read whole. A null id or source is a value like any other. Of repeated rows one
+stays, and ties are settled as each operator's module says. No documents give an empty mix. Extra
+columns are carried along, but the mix replaces any that are named ``epoch`` or ``taken``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
