@@ -11,8 +11,10 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import xor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clientlens.functions.dates import last_instant_before, utc_month
@@ -48,6 +50,27 @@ class Delivery:
     is_correction: bool = False
 
 
+def _has_arrived(arrival: Column, progress: Progress | None) -> Column:
+    if progress is None:
+        return F.lit(False)
+    return arrival.isNull() | (arrival <= F.timestamp_micros(F.lit(progress.until)))
+
+
+def _lots(rows: DataFrame, arrival: Column, lot: Column) -> list[Row]:
+    """Each ``lot`` in order, ``until`` when it arrived, and a signature of the ``files`` begun."""
+    identity = (f"_metadata.file_{part}" for part in ("name", "size", "modification_time"))
+    until = F.col("until")
+    begins_file = until == F.min(until).over(Window.partitionBy("file"))
+    lots = (
+        rows.groupBy(F.xxhash64(*identity).alias("file"), lot.alias("lot"))
+        .agg(F.coalesce(F.unix_micros(F.max(arrival)), F.lit(0)).alias("until"))
+        .withColumn("begun", F.when(begins_file, F.col("file")).otherwise(0))
+        .groupBy("lot")
+        .agg(F.max(until).alias("until"), F.bit_xor("begun").alias("files"))
+    )
+    return sorted(lots.collect(), key=lambda found: found.until)
+
+
 def pending(
     applied: Sequence[str], rows: DataFrame, arrival: Column, lot: Column
 ) -> list[Delivery]:
@@ -56,43 +79,23 @@ def pending(
     The rows must come straight from files. Those without an arrival count as the earliest.
     """
     done = Progress.after(applied)
-
-    def arrived_by(progress: Progress | None) -> Column:
-        if progress is None:
-            return F.lit(False)
-        return arrival.isNull() | (arrival <= F.timestamp_micros(F.lit(progress.until)))
-
-    identity = (f"_metadata.file_{part}" for part in ("name", "size", "modification_time"))
-    parts = rows.groupBy(
-        F.xxhash64(*identity).alias("file"), F.when(~arrived_by(done), F.struct(lot)).alias("lot")
-    ).agg(F.coalesce(F.unix_micros(F.max(arrival)), F.lit(0)).alias("until"))
-    in_order = F.sort_array(F.collect_list(F.struct("until", "lot"))).alias("lots")
-    lots = (
-        parts.groupBy("file")
-        .agg(in_order)
-        .select("file", F.posexplode("lots"))
-        .groupBy("col.lot")
-        .agg(
-            F.max("col.until").alias("until"),
-            F.bit_xor(F.when(F.col("pos") == 0, F.col("file")).otherwise(0)).alias("files"),
-        )
-        .collect()
-    )
-
-    merged_files = sum(found.files for found in lots if found.lot is None)
-    reached, deliveries = done and Progress(done.number, done.until, merged_files), []
-    for found in sorted((found for found in lots if found.lot), key=lambda found: found.until):
-        before, last = reached, reached or Progress(0, 0, 0)
-        reached = Progress(last.number + 1, found.until, last.files ^ found.files)
-        deliveries.append(
-            Delivery(reached.name, rows.where(arrived_by(reached) & ~arrived_by(before)))
-        )
-    if not applied or (done and done.files == merged_files):
-        return deliveries
-    last = reached or Progress(0, 0, 0)
-    return [
-        Delivery(Progress(last.number + 1, last.until, last.files).name, rows, is_correction=True)
-    ]
+    # The rows that are merged already make up the null lot.
+    lots = _lots(rows, arrival, F.when(~_has_arrived(arrival, done), F.struct(lot)))
+    number, signature = done.number if done else 0, 0
+    merged_files = next((found.files for found in lots if found.lot is None), 0)
+    if applied and (done is None or done.files != merged_files):
+        until = max((found.until for found in lots), default=0)
+        every_file = reduce(xor, (found.files for found in lots), 0)
+        return [Delivery(Progress(number + 1, until, every_file).name, rows, is_correction=True)]
+
+    deliveries = []
+    for found in lots:
+        signature ^= found.files
+        if found.lot is not None:
+            before, done = done, Progress(number + len(deliveries) + 1, found.until, signature)
+            is_new = _has_arrived(arrival, done) & ~_has_arrived(arrival, before)
+            deliveries.append(Delivery(done.name, rows.where(is_new)))
+    return deliveries
 
 
 def is_stock(cutoff: date) -> Column:

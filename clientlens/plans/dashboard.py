@@ -57,13 +57,12 @@ def refresh_tables(job: Job) -> dict[str, DataFrame]:
     if job.settings.cast_inputs:
         for row in job.folder.overwrite(NAN_COUNTS, job.inputs.nan_counts()).collect():
             log.info("%s.%s has %d NaN values, which are read as null", *row)
+    indicators = snapshot.indicator_names(extent.products)
     with dashboard_tables(job, extent) as tables:
         return job.publish_all(
             tables,
             partial(_report_repeated_products, job.folder, job["product_dict"]),
-            partial(
-                _report_indicators, job.folder, job.spark, snapshot.indicator_names(extent.products)
-            ),
+            partial(_report_indicators, job.folder, job.spark, indicators),
         )
 
 

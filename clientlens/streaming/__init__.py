@@ -2,7 +2,8 @@
 
 Rows arrive months late and none may be dropped, which rules out watermarks; without them Spark's
 state store would grow for ever. So state lives in Parquet tables, and each micro-batch is merged
-under its batch number: a batch that is replayed after a stop changes nothing.
+under its batch number: a batch that is replayed after a stop changes nothing. Tables by
+client take only the rows that a batch changes; tables by month rewrite the months that it touches.
 
 Each stream is given as a ``DataStreamWriter``. Start it with a trigger of your choice, or hand it
 to ``runner.drain`` to process what has arrived and stop.
