@@ -12,6 +12,7 @@ the threshold is toxic. No documents give no rows. Other columns are never read,
 names.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +43,8 @@ class Training:
     max_bytes_per_class: int = 16 << 20
     steps: int = 400
     texts_per_class_and_step: int = 16
+    # A step sees a random stretch of a longer text, which estimates its mean well enough.
+    bytes_per_text_and_step: int = 32 << 10
     embedding_rate: float = 10.0
     softmax_rate: float = 0.5
     seed: int = 0
@@ -123,6 +126,13 @@ def _paces(clean: pa.Array, toxic: pa.Array, buckets: int) -> np.ndarray:
     return np.maximum(np.abs(np.log(shares[1] / shares[0])) - 2 * error, 0) + _LEAST_PACE
 
 
+def _drawn(texts: pa.Array, random: np.random.Generator, training: Training) -> Iterator[bytes]:
+    for row in random.integers(len(texts), size=training.texts_per_class_and_step):
+        text, most = texts[row].as_buffer(), training.bytes_per_text_and_step
+        start = random.integers(len(text) - most + 1) if len(text) > most else 0
+        yield text[start : start + most].to_pybytes()
+
+
 def train(clean: pa.Array, toxic: pa.Array, training: Training = Training()) -> ToxicityModel:
     """Minimise cross-entropy by Adagrad, on batches that hold both classes equally."""
     random = np.random.default_rng(training.seed)
@@ -132,14 +142,13 @@ def train(clean: pa.Array, toxic: pa.Array, training: Training = Training()) ->
         certain = [-np.inf, 0.0] if len(toxic) else [0.0, -np.inf]
         return ToxicityModel(embeddings, output, np.array(certain))
 
-    bias, size = np.zeros(2), training.texts_per_class_and_step
-    truth = np.repeat(np.eye(2), size, axis=0)
+    bias, truth = np.zeros(2), np.repeat(np.eye(2), training.texts_per_class_and_step, axis=0)
     squares = np.full(training.buckets, _LEAST_SQUARES, np.float32)
     rates = training.embedding_rate * _paces(clean, toxic, training.buckets)
     output_squares = bias_squares = 1.0
     for _ in range(training.steps):
-        drawn = [texts.take(random.integers(len(texts), size=size)) for texts in (clean, toxic)]
-        bags = _Bags(pa.concat_arrays(drawn), training.buckets)
+        drawn = [text for texts in (clean, toxic) for text in _drawn(texts, random, training)]
+        bags = _Bags(pa.array(drawn), training.buckets)
         numbers, examples = number_distinct(bags.buckets)
         used = bags.buckets[examples]
         vectors = embeddings[used]

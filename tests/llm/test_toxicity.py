@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from clientlens.llm.toxicity import (
     fit_toxicity,
     labelled_sample,
     score_toxicity,
+    train,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 from tests.support.compare import assert_rows, rows_of
@@ -60,6 +62,16 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_long_examples_are_learned_from_beyond_their_start():
+    def endings(seed):
+        return " ".join(insulting(200 * seed + n, INSULTS[0]) for n in range(200))
+
+    clean = pa.array([prose(seed, 16_000) for seed in range(20)])
+    toxic = pa.array([f"{prose(seed, 8000)} {endings(seed)}" for seed in range(20, 40)])
+    scores = train(clean, toxic, QUICK).scorer()(pa.array([endings(99), prose(99, 8000)]))
+    assert scores[0].as_py() > 0.9 and scores[1].as_py() < 0.5
+
+
 def test_the_sample_keeps_its_bounds_and_counts_a_repeated_text_once(spark):
     rows = [
         *numbered(f"clean text {n:04}" for n in range(50)), (60, "tie"), (61, "tie"), (61, "tie")
