@@ -91,7 +91,7 @@ def _holders(docs: DataFrame) -> DataFrame:
         .where(F.size("identifiers") > 0)
         .groupBy("text", "identifiers")
         .agg(F.count("*").alias("copies"))
-        .withColumn("holder", F.monotonically_increasing_id())
+        .withColumns({"holder": F.monotonically_increasing_id(), "digest": text_digest()})
     )
 
 
@@ -154,7 +154,7 @@ def revealing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFra
         look_up(pairs, revealing, ["entity", "term"], "inner")
         .groupBy("holder", "term")
         .agg(F.max("share").alias("share"))
-        .join(holders.select("holder", text_digest().alias("digest")), "holder")
+        .join(holders.select("holder", "digest"), "holder")
         .select("digest", "term", "share")
     )
 

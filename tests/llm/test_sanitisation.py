@@ -130,6 +130,14 @@ def test_disclosures_equal_those_counted_pair_by_pair(spark):
     assert len({highest for _, _, highest in expected}) > 3
 
 
+def test_every_revealing_term_of_a_long_text_is_hidden(spark):
+    long = " ".join(f"café{n}" for n in range(30_000))
+    docs = documents(spark, numbered([f"{long} a@b.c", *["café"] * 9]))
+    assert_rows(
+        sanitise(docs).where("doc_id = 0").select("text"), [("caf* " * 30_000 + "[EMAIL]",)]
+    )
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_no_documents_or_an_entity_in_all_of_them(spark, n_rows):
     docs = documents(spark, numbered(f"a@b.c word {n}" for n in range(n_rows)))
