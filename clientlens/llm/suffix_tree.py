@@ -213,7 +213,8 @@ def _count_pairs(texts: DataFrame, shared: Broadcast, max_depth: int, n_shards:
         yield pa.record_batch({**columns, "n_rare": [len(columns["rare"].flatten().unique())]})
 
     dealt = map_batches(texts, deal, f"{_PAIRS}, counts binary")
-    return map_groups(dealt, ["shard"], merge, f"{_PAIRS}, counts binary, n_rare bigint")
+    schema = f"{_PAIRS}, counts binary, n_rare bigint"
+    return map_groups(dealt, ["shard"], merge, schema, n_groups=n_shards)
 
 
 def _divergences(
@@ -354,7 +355,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     questions = map_batches(ordered, ask, f"{_PAIRS}, texts binary, {sender}")
     sums = ", ".join(f"{name} binary" for name in ("texts", *_SUMS))
     asked = stack([model.shards, questions])
-    answers = map_groups(asked, ["shard"], answer, f"{sender}, {sums}", "block")
+    answers = map_groups(asked, ["shard"], answer, f"{sender}, {sums}", "block", n_groups=n_shards)
     counts = f"doc_id {id_type}, n_tokens bigint, n_known bigint"
     scores = map_groups(
         answers, ["block"], _block_scores, f"{counts}, base_score double, score double"

@@ -64,9 +64,17 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def map_groups(
-    rows: DataFrame, keys: list[str], work: Callable[[Batches], Batches], schema: str, *order: str
+    rows: DataFrame,
+    keys: list[str],
+    work: Callable[[Batches], Batches],
+    schema: str,
+    *order: str,
+    n_groups: int | None = None,
 ) -> DataFrame:
-    """Stream the rows of each group through ``work``. The keys are integers and never null."""
+    """Stream the rows of each group through ``work``. The keys are integers and never null.
+
+    If the first key numbers ``n_groups`` groups from 0, each gets a task of its own.
+    """
 
     def pieces(batches: Batches) -> Iterator[tuple[list, pa.RecordBatch]]:
         for batch in batches:
@@ -78,7 +86,9 @@ def map_groups(
         for _, group in groupby(pieces(batches), itemgetter(0)):
             yield from work(map(itemgetter(1), group))
 
-    together = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    number = F.col(keys[0]).cast("int")
+    dealt = rows.repartitionById(n_groups, number) if n_groups else rows.repartition(*keys)
+    together = dealt.sortWithinPartitions(*keys, *order)
     return map_batches(together, lambda batches: _gathered(each_group(batches)), schema)
 
 
