@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientlens.llm.columns import indices
 from clientlens.llm.tasks import Batches, map_groups
 from clientlens.operators.joins import look_up
 from clientlens.workspace import checkpointed
@@ -14,6 +15,8 @@ from clientlens.workspace import checkpointed
 ANCHORS = 8
 # Comparing two large sides takes fewer copies of each in tiles of this many blocks a side.
 BLOCKS_PER_SIDE = 8
+# A member's kind has one bit for being settled and one for being aloof.
+KINDS = 4
 
 # Given the payloads of a tile, a function that says which of some members one member is linked to.
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
@@ -58,7 +61,15 @@ def _connect(tiles: DataFrame, compare: Comparison) -> DataFrame:
 
     def search(batches: Batches) -> Batches:
         tile = pa.concat_batches(list(batches))
-        linked, settled = compare(tile["payload"]), tile["settled"].to_numpy(zero_copy_only=False)
+        alike = compare(tile["payload"])
+        settled, aloof = (tile[n].to_numpy(zero_copy_only=False) for n in ("settled", "aloof"))
+
+        def linked(member: int, others: np.ndarray) -> np.ndarray:
+            found = ~(aloof[others] & aloof[member])
+            if len(possible := np.flatnonzero(found)):
+                found[possible] = alike(member, others[possible])
+            return found
+
         roots, left = np.arange(len(tile)), np.flatnonzero(~settled)
         core = np.flatnonzero(settled)
         roots[core] = core[:1]
@@ -71,10 +82,10 @@ def _connect(tiles: DataFrame, compare: Comparison) -> DataFrame:
                     left = left[~found]
             joins_core = len(core) and any(linked(member, core).any() for member in reached)
             roots[reached] = core[0] if joins_core else reached[0]
-        named = tile.select(["group", "blocks", "node"])
+        named = tile.select(["group", "blocks", "node", "aloof"])
         yield named.append_column("root", tile["node"].take(roots)).filter(~settled)
 
-    schema = "group bigint, blocks bigint, node bigint, root bigint"
+    schema = "group bigint, blocks bigint, node bigint, aloof boolean, root bigint"
     drawn = tiles.withColumn("draw", _draw())
     return map_groups(drawn, ["group", "side", "other_side"], search, schema, "draw", "node")
 
@@ -107,30 +118,39 @@ def _standing(connected: DataFrame) -> DataFrame:
     )
     return (
         look_up(split, cores.where(F.col("n") > 2 * ANCHORS), ["group"], "inner")
-        .groupBy("group", "blocks", "node")
+        .groupBy("group", "blocks", "node", "aloof")
         .agg(F.bool_or(F.col("root") == F.col("core")).alias("settled"))
     )
 
 
 def _outsider_tiles(members: DataFrame, standing: DataFrame) -> DataFrame:
-    """Tiles in which each outsider meets every member of its group.
+    """Tiles in which every two members of a group meet, unless both are settled or both aloof.
 
-    The outsiders are dealt into sides 0, 1, ... and the settled members into sides -1, -2, ... of
-    about the same size. There is a tile for every two sides that are not both settled.
+    The members of each kind are dealt into sides of about the same size. There is a tile for every
+    two sides whose kinds have no bit in common.
     """
-    settled, outer, inner = F.col("settled"), F.col("outer"), F.col("inner")
-    outer_blocks, inner_blocks = (
-        F.ceil(F.max("blocks") * F.count_if(part) / F.count("*")) for part in (~settled, settled)
+    settled, sides = F.col("settled"), F.col("sides")
+    kind = settled.cast("int") + 2 * F.col("aloof").cast("int")
+
+    def blocks_of(part: Column) -> Column:
+        return F.ceil(F.max("blocks") * F.count_if(part) / F.count("*"))
+
+    def sides_to_meet(count: Column, other_kind: Column) -> Column:
+        wanted = F.when(kind.bitwiseAND(other_kind) == 0, count).otherwise(0)
+        return F.transform(indices(wanted), lambda number: KINDS * number + other_kind)
+
+    side = F.greatest(F.least(blocks_of(~settled), F.lit(BLOCKS_PER_SIDE)), F.lit(1))
+    counts = (F.ceil(blocks_of(kind == k) / side).cast("int") for k in range(KINDS))
+    unfinished = (
+        standing.groupBy("group")
+        .agg(F.array(*counts).alias("sides"), F.bool_and(settled).alias("connected"))
+        .where(~F.col("connected"))
     )
-    side = F.greatest(F.least(outer_blocks, F.lit(BLOCKS_PER_SIDE)), F.lit(1))
-    sides = standing.groupBy("group").agg(
-        F.ceil(outer_blocks / side).alias("outer"), F.ceil(inner_blocks / side).alias("inner")
-    )
-    own = F.when(settled, -1 - _draw() % inner).otherwise(_draw() % outer)
+    own = KINDS * (_draw() % sides[kind]) + kind
     return (
-        look_up(standing, sides.where(outer > 0), ["group"], "inner")
-        .join(members, ["group", "node"])
-        .withColumn("met", F.explode(F.sequence(F.when(settled, 0).otherwise(-inner), outer - 1)))
+        look_up(standing, unfinished, ["group"], "inner")
+        .join(members.drop("aloof"), ["group", "node"])
+        .withColumn("met", F.explode(F.flatten(F.transform(sides, sides_to_meet))))
         .withColumns({"side": F.least(own, "met"), "other_side": F.greatest(own, "met")})
     )
 
@@ -142,7 +162,11 @@ def links_within(members: DataFrame, compare: Comparison, block_bytes: int) -> D
     cut into blocks of about ``block_bytes``, and each is searched together with a few anchors of
     the group. That connects a crowd of near copies in linear time. Members that stay outside the
     group's largest component are then compared with all others, so that no link is lost.
+
+    An optional column ``aloof`` marks members of which no two are linked. Those never meet.
     """
+    if "aloof" not in members.columns:
+        members = members.withColumn("aloof", F.lit(False))
     members = checkpointed(members)
     first = checkpointed(_connect(_anchored_tiles(members, block_bytes), compare))
     rest = _connect(_outsider_tiles(members, checkpointed(_standing(first))), compare)

@@ -6,10 +6,12 @@ threshold, and a class is a connected component of those links.
 1. Exact copies are reduced to one text, and each text gets a signature.
 2. Texts that agree in a whole band share a bucket. Linked texts share many bands, so each text can
    leave its most crowded buckets, which keeps common passages from making large ones.
-3. Texts in a bucket whose signatures are close are connected into neighbourhoods.
-4. Only the texts of neighbourhoods are shuffled, and there the links are verified exactly.
+3. Form letters still crowd buckets without being linked. Counting the shingles of crowded texts
+   proves which have too much of their own, and two such *aloof* texts are never compared.
+4. Texts in a bucket whose signatures are close are connected into neighbourhoods.
+5. Only the texts of neighbourhoods are shuffled, and there the links are verified exactly.
 
-No link is false. Steps 2 and 3 each miss a pair right at the threshold once in ``1 / MISS_RATE``
+No link is false. Steps 2 and 4 each miss a pair right at the threshold once in ``1 / MISS_RATE``
 times, and closer pairs far less often. No bucket is capped, and its pairs are never listed.
 
 Null, empty and blank texts form one class. A text shorter than a shingle is one shingle, and long
@@ -32,8 +34,8 @@ from pyspark.sql import functions as F
 from clientlens.llm.columns import boxed, text_digest, text_or_empty, unboxed
 from clientlens.llm.dart_minhash import Shingles, signatures
 from clientlens.llm.linking import components, links_within
-from clientlens.llm.tasks import Batches, block_slices, map_batches
-from clientlens.llm.vectors import arrow_lists, list_sums
+from clientlens.llm.tasks import Batches, block_slices, blocks, map_batches
+from clientlens.llm.vectors import arrow_lists, list_sums, owners
 from clientlens.operators.joins import broadcast_if_small, look_up
 from clientlens.workspace import checkpointed
 
@@ -56,6 +58,8 @@ class Matching:
     threshold: float = 0.8
     bands: int = 56
     block_bytes: int = 64 << 10
+    # Above this many texts in a bucket, counting shingles is cheaper than comparing the texts.
+    crowd: int = 512
 
     def sign(self, batches: Batches) -> Batches:
         for batch in batches:
@@ -66,6 +70,18 @@ class Matching:
                 lists = arrow_lists(bands, np.arange(len(block) + 1) * self.bands)
                 yield block.drop_columns("text").append_column("bands", lists)
 
+    def list_shingles(self, batches: Batches) -> Batches:
+        for block in blocks(batches, "payload"):
+            shingles = Shingles.of(block["payload"], self.shingle_words)
+            text = owners(np.diff(shingles.bounds))
+            yield pa.record_batch(
+                {
+                    "node": block["node"].take(text),
+                    "shingle": shingles.keys.view(np.int64),
+                    "share": shingles.weights / list_sums(shingles.weights, shingles.bounds)[text],
+                }
+            )
+
     def close_signatures(self, payloads: pa.Array):
         labels = np.frombuffer(b"".join(payloads.to_pylist()), np.uint8).reshape(len(payloads), -1)
         required = self.required_agreements
@@ -109,7 +125,7 @@ def _distinct_texts(docs: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _buckets(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The ``node`` and ``group`` of the buckets in which every linked pair meets at least once.
+    """Each ``node`` with the ``group`` and ``size`` of buckets in which all linked pairs meet.
 
     All texts rank buckets alike, by size and then key. Of the buckets that two linked texts share,
     the first in that order cannot be among the last ``spare_bands`` of either.
@@ -124,13 +140,54 @@ def _buckets(texts: DataFrame, matching: Matching) -> DataFrame:
     ranked = (
         look_up(banded, sizes.where(F.col("size") > 1), ["group"], "inner")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "roster"))).roster.alias("rosters"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "roster"))).alias("buckets"))
+    )
+    kept = F.slice("buckets", 1, F.greatest(F.size("buckets") - matching.spare_bands, F.lit(0)))
+    return ranked.select("node", F.inline(F.array_distinct(kept)).alias("size", "group"))
+
+
+def _with_payloads(texts: DataFrame, docs: DataFrame, *kept: str) -> DataFrame:
+    """Some columns of the texts, and their wording as ``payload``. Repeated rows repeat it."""
+    key = F.struct("doc_id", "digest").alias("key")
+    return (
+        docs.select("doc_id", text_digest().alias("digest"), text_or_empty().alias("payload"))
+        .select(key, "payload")
+        .join(broadcast_if_small(texts.select(key, *kept)), "key")
+        .select(*kept, "payload")
     )
-    kept = F.slice("rosters", 1, F.greatest(F.size("rosters") - matching.spare_bands, F.lit(0)))
-    return ranked.select("node", F.explode(F.array_distinct(kept)).alias("group"))
 
 
-def _neighbourhoods(texts: DataFrame, matching: Matching) -> DataFrame:
+def aloof_nodes(members: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Each ``node`` whose ``payload`` has too much of its own to be linked to another such.
+
+    At a threshold t, two linked texts share at least 2t / (1 + t) of their mean weight. That cannot
+    be if in each of them, shingles that no other member has weigh more than the remainder.
+    """
+    schema = "node bigint, shingle bigint, share double"
+    remainder = (1 - matching.threshold) / (1 + matching.threshold)
+    return (
+        map_batches(members, matching.list_shingles, schema)
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"), F.max("share").alias("own"))
+        .where(F.col("node") == F.col("last"))
+        .groupBy("node")
+        .agg(F.sum("own").alias("own"))
+        .where(F.col("own") > remainder + 1e-9)
+        .select("node")
+    )
+
+
+def _with_aloof(
+    texts: DataFrame, buckets: DataFrame, docs: DataFrame, matching: Matching
+) -> DataFrame:
+    """Mark the texts that are ``aloof`` among all those of crowded buckets."""
+    crowded = texts.join(buckets.where(F.col("size") > matching.crowd), "node", "left_semi")
+    aloof = checkpointed(aloof_nodes(_with_payloads(crowded, docs, "node"), matching))
+    marks = broadcast_if_small(aloof.withColumn("aloof", F.lit(True)))
+    return texts.join(marks, "node", "left").fillna({"aloof": False})
+
+
+def _neighbourhoods(texts: DataFrame, buckets: DataFrame, matching: Matching) -> DataFrame:
     """The ``node`` and ``group`` of texts that chains of close signatures connect."""
 
     def low_bytes(band):
@@ -138,7 +195,7 @@ def _neighbourhoods(texts: DataFrame, matching: Matching) -> DataFrame:
         return F.lpad(F.hex(interleaved), 2 * BAND_ROWS, "0")
 
     labels = F.unhex(F.array_join(F.transform("bands", low_bytes), "")).alias("payload")
-    members = _buckets(texts, matching).join(texts, "node").select("group", "node", labels)
+    members = buckets.join(texts, "node").select("group", "node", "aloof", labels)
     links = links_within(members, matching.close_signatures, matching.block_bytes)
     both_ends = F.explode(F.array("node", "root")).alias("node")
     return components(links).select(both_ends, F.col("root").alias("group")).distinct()
@@ -147,15 +204,10 @@ def _neighbourhoods(texts: DataFrame, matching: Matching) -> DataFrame:
 def _text_classes(docs: DataFrame, matching: Matching) -> DataFrame:
     """Per distinct text: its class, and whether it is the text that the class keeps."""
     texts = _distinct_texts(docs, matching)
-    key = F.struct("doc_id", "digest").alias("key")
-    wanted = _neighbourhoods(texts, matching).join(texts, "node").select(key, "group", "node")
-    members = (
-        docs.select("doc_id", text_digest().alias("digest"), text_or_empty().alias("payload"))
-        .select(key, "payload")
-        .join(broadcast_if_small(wanted), "key")
-        .select("group", "node", "payload")
-        .distinct()
-    )
+    buckets = checkpointed(_buckets(texts, matching))
+    marked = _with_aloof(texts, buckets, docs, matching)
+    wanted = _neighbourhoods(marked, buckets, matching).join(marked, "node")
+    members = _with_payloads(wanted, docs, "group", "node", "aloof").distinct()
     links = links_within(members, matching.similar_texts, matching.block_bytes)
     rooted = texts.drop("bands").join(components(links), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))

@@ -12,7 +12,12 @@ import pytest
 from clientlens.llm import jobs
 from clientlens.llm.dart_minhash import Shingles, signatures
 from clientlens.llm.linking import components, links_within
-from clientlens.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
+from clientlens.llm.near_duplicates import (
+    Matching,
+    aloof_nodes,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, table_rows
 from tests.support.compare import assert_rows, rows_of
 
@@ -91,7 +96,47 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark):
     assert_rows(components(links_within(members, one_apart, block_bytes=6)), expected)
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=2000)])
+def test_aloof_members_only_meet_the_others(spark):
+    # Every third member is linked to the hub, which alone is not aloof.
+    rows = [(7, node, str(node), node > 0) for node in range(600)]
+    compared, copied = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def through_hub(payloads):
+        numbers = np.array(payloads.to_pylist(), int)
+        copied.add(len(numbers))
+
+        def linked(one, others):
+            compared.add(len(others))
+            ends = numbers[one], numbers[others]
+            return (np.minimum(*ends) == 0) & (np.maximum(*ends) % 3 == 0)
+
+        return linked
+
+    members = spark.createDataFrame(rows, "group long, node long, payload string, aloof boolean")
+    found = components(links_within(members, through_hub, block_bytes=6))
+    assert_rows(found, [(node, 0) for node in range(3, 600, 3)])
+    assert compared.value < 3 * len(rows) and copied.value < 4 * len(rows)
+
+
+def test_a_text_is_aloof_with_more_than_a_ninth_of_its_own(spark):
+    # The form has 80 shingles. Two letters that add 10 each are exactly at the threshold.
+    form = prose(1, 84)
+    rows = numbered(f"{form} {prose(10 + n, size)}" for n, size in enumerate([0, 10, 10, 11, 30]))
+    members = spark.createDataFrame([*rows, rows[3], (9, "")], "node long, payload string")
+    assert_rows(aloof_nodes(members), [(3,), (4,), (9,)])
+
+
+def test_form_letters_keep_all_their_links(spark):
+    form = prose(1, 84)
+    letters = [f"{form} {prose(seed, 9 + seed % 20)}" for seed in range(10, 210)]
+    rows = numbered([*letters, *(f"{letter} again" for letter in letters[::25])])
+    found = near_duplicate_classes(documents(spark, rows), Matching(block_bytes=2000, crowd=10))
+    assert_rows(found, brute_force(rows))
+
+
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(block_bytes=2000), Matching(block_bytes=2000, crowd=2)]
+)
 def test_classes_equal_those_of_all_pairs(spark, matching):
     base, passage, long = prose(1, 150), prose(2, 80), prose(3, 60_000)
     texts = [
