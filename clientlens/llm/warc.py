@@ -15,6 +15,8 @@ read.
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +28,7 @@ from clientlens import files
 from clientlens.llm.tasks import BLOCK_BYTES, Batches, blocks, map_batches
 from clientlens.llm.warc_format import (
     LINE_END,
+    RECORD_START,
     DamagedArchive,
     encode_record,
     field_lines,
@@ -154,7 +157,27 @@ def write_archives(
     concurrently(spark, lambda p: files.rename(spark, p, p.removesuffix("txt") + "warc.gz"), parts)
 
 
-def _record_rows(path: str, archive: bytes, response_payloads: bool) -> Iterator[tuple]:
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each archive and its ``content``, in consecutive rows of one partition.
+
+    The text reader inflates a gzipped file as a stream, and cuts it wherever a record may start.
+    It would deal a plain file out to several tasks, which cannot tell such a place from a payload
+    that quotes one, so a plain file is a single piece.
+    """
+    gzipped = spark.read.text(folder, lineSep=RECORD_START.decode(), pathGlobFilter="*.warc.gz")
+    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc")
+    path = F.col("_metadata.file_path").alias("path")
+    return plain.select(path, "content").union(gzipped.select(path, F.col("value").cast("binary")))
+
+
+def _archives(batches: Batches) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each path among the pieces, and its bytes with what the reader cut out put back."""
+    rows = (row for block in blocks(batches, "content") for row in zip(*block.to_pydict().values()))
+    for path, own in groupby(rows, itemgetter(0)):
+        yield path, (RECORD_START + piece if n else piece for n, (_, piece) in enumerate(own))
+
+
+def _record_rows(path: str, archive: Iterator[bytes], response_payloads: bool) -> Iterator[tuple]:
     try:
         for record in parse_records(archive):
             head, payload = record.http_parts()
@@ -180,7 +203,8 @@ def read_records(spark: SparkSession, folder: str, response_payloads: bool = Tru
     """One row of ``RECORDS`` per record of the folder's ``.warc`` and ``.warc.gz`` files.
 
     The size and SHA-256 of a response's payload are computed from its bytes, which are only kept if
-    ``response_payloads`` asks for them. A task holds whole files, compressed. A damaged file fails.
+    ``response_payloads`` asks for them. Gzipped files of any size are streamed; a plain file is
+    held whole and cannot exceed 2 GB. A damaged file fails the job, and the error names it.
     """
 
     def parse(batches: Batches) -> Batches:
@@ -188,19 +212,17 @@ def read_records(spark: SparkSession, folder: str, response_payloads: bool = Tru
             return pa.record_batch(list(map(list, zip(*rows))), RECORDS)
 
         rows, size = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for row in _record_rows(path.as_py(), content.as_py(), response_payloads):
-                    rows.append(row)
-                    size += row[-2] + 512
-                    if size >= 4 * BLOCK_BYTES:
-                        yield batch_of(rows)
-                        rows, size = [], 0
+        for path, archive in _archives(batches):
+            for row in _record_rows(path, archive, response_payloads):
+                rows.append(row)
+                size += row[-2] + 512
+                if size >= 4 * BLOCK_BYTES:
+                    yield batch_of(rows)
+                    rows, size = [], 0
         if rows:
             yield batch_of(rows)
 
-    archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return map_batches(archives.select("path", "content"), parse, from_arrow_schema(RECORDS))
+    return map_batches(_pieces(spark, folder), parse, from_arrow_schema(RECORDS))
 
 
 def _named_values(block: Column) -> Column:

@@ -3,11 +3,12 @@
 import gzip
 import io
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import BinaryIO
 
 LINE_END = b"\r\n"
+RECORD_START = b"WARC/"
 
 _GZIP_MAGIC = b"\x1f\x8b"
 # Line breaks and other control characters would end a header field.
@@ -69,16 +70,32 @@ def _read_fields(stream: BinaryIO) -> dict[str, list[str]]:
     return fields
 
 
-def parse_records(archive: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped archive, inflated one at a time."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+class _Chained(io.RawIOBase):
+    """Consecutive pieces as one stream, which takes a piece only when it gets there."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(piece))
+        buffer[:size], self._rest = piece[:size], piece[size:]
+        return size
+
+
+def parse_records(archive: bytes | Iterable[bytes]) -> Iterator[Record]:
+    """The records of a plain or gzipped archive, whole or in pieces, one at a time."""
+    stream = io.BufferedReader(_Chained([archive] if isinstance(archive, bytes) else archive))
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     try:
         for line in stream:
             if line.isspace():
                 continue
-            if not line.startswith(b"WARC/"):
+            if not line.startswith(RECORD_START):
                 raise DamagedArchive(f"expected a record, found {line[:40]!r}")
             fields = _read_fields(stream)
             length = fields.get("content-length", [""])[0]

@@ -5,11 +5,13 @@ All pages and records here are made up, and some are damaged on purpose.
 
 import gzip
 import hashlib
+import random
 import zlib
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from clientlens.llm import jobs, statements
@@ -114,6 +116,40 @@ def test_damage_is_an_error(archive):
         list(parse_records(archive))
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        gzip.compress(record("response", "r", block=b"0123456789"))[:-12],
+        gzip.compress(record("response", "r", block=b"0123456789")[:-9]),
+        gzip.compress(b"<html>"),
+    ],
+    ids=["cut file", "cut record", "other format"],
+)
+def test_a_damaged_file_is_named(spark, tmp_path, content):
+    (tmp_path / "broken.warc.gz").write_bytes(content)
+    with pytest.raises((PySparkException, Py4JJavaError), match="broken.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+
+
+def test_files_larger_than_a_batch_or_a_partition_are_read_exactly(spark, tmp_path, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    set_conf("spark.sql.files.maxPartitionBytes", 4096)
+    quoted, noise = record("response", "quoted"), random.Random(1).randbytes(200_000)
+    blocks = [b"WARC/WARC/", b"WWARWARC/", quoted * 3, b"", bytes(range(256)), noise] * 5
+    records = [record("resource", n, block=block) for n, block in enumerate(blocks)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "b c.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "d.warc").write_bytes(b"".join(records))
+    found = read_records(spark, str(tmp_path)).select("record_id", "payload")
+    assert_rows(found, [(f"<{n}>", block) for n, block in enumerate(blocks)] * 3)
+
+
+def test_a_record_is_given_before_later_pieces_are_taken():
+    pieces = iter([record("request", n) for n in range(100)])
+    assert next(parse_records(pieces)).get("warc-record-id") == "<0>"
+    assert len(list(pieces)) >= 98
+
+
 def test_no_pages_give_no_captures_and_no_folder_is_overwritten(spark, tmp_path):
     assert archived(spark, tmp_path / "out", []).count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
