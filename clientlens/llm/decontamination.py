@@ -3,7 +3,10 @@
 Texts are compared as words: runs of digits, letters and characters beyond ASCII, with A to Z
 lower-cased. A *window* is 13 consecutive words of a benchmark item, or all the words of a shorter
 item. The hashed windows are broadcast, every run of words in a document is looked up among them,
-and each hit is verified word by word. The documents are never shuffled.
+and each hit is verified word by word, in one scan without a shuffle.
+
+A large benchmark is broadcast in parts. One more scan then sets aside the texts that a Bloom filter
+of the windows cannot clear, and all parts but the last are only held against those.
 
 Null and empty texts have no words, so they neither hit nor are hit. Texts of any length are scanned
 whole. Each document row is judged alone, whether its id is null or repeated. A repeated item id is
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from clientlens.llm.columns import boxed, text_digest, unboxed
 from clientlens.llm.spans import merged, replaced
 from clientlens.llm.tasks import per_text
-from clientlens.llm.vectors import GOLDEN, arrow_lists, bounds_of, places, run_bounds
+from clientlens.llm.vectors import GOLDEN, arrow_lists, bounds_of, mix, places, run_bounds
 from clientlens.llm.words import ALPHANUMERIC, Words
 from clientlens.operators.joins import look_up, stack
 from clientlens.operators.ranking import running_totals
@@ -33,10 +36,13 @@ from clientlens.workspace import checkpointed
 
 WINDOW_WORDS = 13
 MIN_HIT_SHARE = Fraction(1, 20)
-# Benchmark text per broadcast. A larger benchmark takes one scan of the documents per such part.
+# Benchmark text per broadcast.
 PART_BYTES = 8 << 20
+# The Bloom filter has a byte per byte of benchmark text, up to this. Beyond, it clears fewer texts.
+MAX_SCREEN_BYTES = 128 << 20
 
 _FILTER_BITS = 24
+_SCREEN_PROBES = 8
 _RUNS = "array<struct<start: int, end: int>>"
 
 
@@ -53,6 +59,10 @@ def _filter_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
 
+def _are_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The distinct windows of one length, by hash. ``item_bounds`` gives each its ``items``."""
@@ -90,8 +100,8 @@ class WindowSet:
     def _occurrences(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each window length, the words at which a window occurs, and which window it is."""
         for length, hashes in _window_hashes(words, list(self.windows)):
-            windows, slots = self.windows[length], _filter_slots(hashes)
-            at = np.flatnonzero(self.filter[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
+            windows = self.windows[length]
+            at = np.flatnonzero(_are_set(self.filter, _filter_slots(hashes)))
             at = at[at + length <= words.bounds[np.searchsorted(words.bounds, at, "right")]]
             first = np.searchsorted(windows.hashes, hashes[at])
             hit, nth = places(np.searchsorted(windows.hashes, hashes[at], "right") - first)
@@ -141,6 +151,33 @@ class WindowSet:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+class WindowScreen:
+    """A Bloom filter of the windows of many sets. It passes every text that has one of them."""
+
+    def __init__(self, n_bytes: int) -> None:
+        self.bits = np.zeros(n_bytes, np.uint8)
+        self.lengths: set[int] = set()
+
+    def _slots(self, hashes: np.ndarray, probe: int) -> np.ndarray:
+        return (mix(hashes + np.uint64(probe)) % np.uint64(8 * len(self.bits))).view(np.int64)
+
+    def add(self, known: WindowSet) -> None:
+        self.lengths.update(known.windows)
+        for windows in known.windows.values():
+            for probe in range(_SCREEN_PROBES):
+                slots = self._slots(windows.hashes, probe)
+                np.bitwise_or.at(self.bits, slots >> 3, (1 << (slots & 7)).astype(np.uint8))
+
+    def may_be_hit(self, texts: pa.Array) -> pa.BooleanArray:
+        words, suspect = Words.of(texts, ALPHANUMERIC), np.zeros(len(texts), bool)
+        for _, hashes in _window_hashes(words, list(self.lengths)):
+            at = np.arange(len(hashes))
+            for probe in range(_SCREEN_PROBES):
+                at = at[_are_set(self.bits, self._slots(hashes[at], probe))]
+            suspect[np.searchsorted(words.bounds, at, "right") - 1] = True
+        return pa.array(suspect)
+
+
 def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The items in parts that exceed ``part_bytes`` of text by less than one item."""
     items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
@@ -152,13 +189,34 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     return [placed.where(F.col("part") == n).select("item_id", "text") for n in range(last + 1)]
 
 
-def _shared_windows(part: DataFrame, window_words: int) -> Broadcast:
+def _window_set(part: DataFrame, window_words: int) -> WindowSet:
     item_ids, texts = (column.combine_chunks() for column in part.toArrow().columns)
-    return part.sparkSession.sparkContext.broadcast(WindowSet(item_ids, texts, window_words))
+    return WindowSet(item_ids, texts, window_words)
 
 
-def _with_hits(docs: DataFrame, parts: list[DataFrame], window_words: int) -> DataFrame:
+def _shared_windows(part: DataFrame, window_words: int) -> Broadcast:
+    return part.sparkSession.sparkContext.broadcast(_window_set(part, window_words))
+
+
+def _suspects(
+    docs: DataFrame, parts: list[DataFrame], window_words: int, part_bytes: int
+) -> DataFrame:
+    """The stored ``text`` of the documents that may have a window of any of the parts."""
+    screen = WindowScreen(min(len(parts) * part_bytes, MAX_SCREEN_BYTES))
+    for part in parts:
+        screen.add(_window_set(part, window_words))
+    shared = docs.sparkSession.sparkContext.broadcast(screen)
+    is_suspect = per_text(lambda block: shared.value.may_be_hit(block), "boolean", "text")
+    stored = checkpointed(docs.select("text").where(is_suspect))
+    shared.unpersist()
+    return stored
+
+
+def _with_hits(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, part_bytes: int
+) -> DataFrame:
     """Each ``row`` with its ``hits``. Of every part but the last, only the hits are stored."""
+    parts = _parts(benchmark, part_bytes)
     ids = f"array<{parts[0].schema['item_id'].dataType.simpleString()}>"
     result = f"struct<n_words: bigint, word_runs: {_RUNS}, spans: {_RUNS}, item_ids: {ids}>"
 
@@ -167,7 +225,7 @@ def _with_hits(docs: DataFrame, parts: list[DataFrame], window_words: int) -> Da
 
     def stored_hits(part: DataFrame) -> DataFrame:
         windows = _shared_windows(part, window_words)
-        found = docs.select("text").select(text_digest().alias("digest"), hits(windows))
+        found = suspects.select(text_digest().alias("digest"), hits(windows))
         stored = checkpointed(found.where(F.size("hits.spans") > 0).dropDuplicates(["digest"]))
         windows.unpersist()
         return stored
@@ -176,6 +234,7 @@ def _with_hits(docs: DataFrame, parts: list[DataFrame], window_words: int) -> Da
     rows = boxed(docs, text_digest().alias("digest"), last)
     if len(parts) == 1:
         return rows
+    suspects = _suspects(docs, parts[:-1], window_words, part_bytes)
     earlier = stack(map(stored_hits, parts[:-1])).groupBy("digest")
     both = F.col("hits")
     for name in ("word_runs", "spans", "item_ids"):
@@ -188,7 +247,7 @@ def _with_hits(docs: DataFrame, parts: list[DataFrame], window_words: int) -> Da
 def _scanned(
     docs: DataFrame, benchmark: DataFrame, window_words: int, min_share: Fraction, part_bytes: int
 ) -> DataFrame:
-    rows = _with_hits(docs, _parts(benchmark, part_bytes), window_words)
+    rows = _with_hits(docs, benchmark, window_words, part_bytes)
     zero, n_hit = F.lit(0).cast("bigint"), F.col("n_hit")
     hit_words = F.aggregate(merged(F.col("hits.word_runs")), zero, lambda n, r: n + r.end - r.start)
     enough = n_hit * min_share.denominator >= F.col("n_words") * min_share.numerator

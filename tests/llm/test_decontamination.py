@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientlens.llm import jobs, statements
-from clientlens.llm.decontamination import PART_BYTES, WindowSet, benchmark_overlap, decontaminate
+from clientlens.llm.decontamination import (
+    PART_BYTES,
+    WindowScreen,
+    WindowSet,
+    benchmark_overlap,
+    decontaminate,
+)
 from clientlens.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, plan_of, prose, run_sql
 from tests.support.compare import assert_rows, assert_same_table, rows_of
@@ -90,3 +96,14 @@ def test_the_job_matches_its_statement_without_a_shuffle(spark, medium_dir):
     assert "Exchange" not in plan_of(found)
     assert_same_table(found.toArrow(), run_sql(statements.BENCHMARK_CONTAMINATION, medium_dir))
     assert found.where("contaminated").count() > 0
+
+
+@pytest.mark.parametrize(("n_bytes", "most_false"), [(120_000, 2), (8, 500)])
+def test_the_screen_passes_every_hit_and_clears_the_rest_unless_it_is_full(n_bytes, most_false):
+    items, screen = [*(prose(seed, 100) for seed in range(200)), "Two words"], WindowScreen(n_bytes)
+    for part in (items[:90], items[90:]):
+        screen.add(WindowSet(pa.array(range(len(part))), pa.array(part), 13))
+    quoting = [f"x {' '.join(item.upper().split()[-13:])}!" for item in items]
+    clean = [None, "", *(prose(seed, 300) for seed in range(1000, 1500))]
+    assert all(screen.may_be_hit(pa.array(quoting)).to_pylist())
+    assert sum(screen.may_be_hit(pa.array(clean)).to_pylist()) <= most_false
