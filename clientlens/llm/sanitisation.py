@@ -33,7 +33,7 @@ from clientlens.llm.columns import (
 )
 from clientlens.llm.identifiers import digits_of, identifier_spans
 from clientlens.llm.spans import matches, merged, replaced
-from clientlens.operators.joins import MAX_BROADCAST_ROWS, look_up, spread_out
+from clientlens.operators.joins import MAX_BROADCAST_ROWS, look_up, spread_out, stack
 from clientlens.workspace import checkpointed
 
 TERM = r"[\p{L}\p{N}\p{M}]+"
@@ -180,19 +180,27 @@ def _span(at: Column, kind: Column, stand_in: Column) -> Column:
     return record(start=at.start, end=at.end, kind=kind, stand_in=stand_in)
 
 
-def _with_spans(docs: DataFrame, rule: Disclosure) -> DataFrame:
+def _with_revealing(docs: DataFrame, rule: Disclosure) -> DataFrame:
+    """Each document with its identifiers, and its ``revealing`` terms if it has any.
+
+    If those lists are too large to broadcast, only the documents with identifiers are shuffled.
+    """
+    rows = _with_identifiers(docs).withColumn("digest", text_digest())
     listed = F.sort_array(F.collect_list("term")).alias("revealing")
     per_text = checkpointed(revealing_terms(docs, rule).groupBy("digest").agg(listed))
     size = F.octet_length(F.array_join("revealing", "")) + 16 * F.size("revealing") + 64
     if (per_text.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        per_text = F.broadcast(per_text)
+        return rows.join(F.broadcast(per_text), "digest", "left")
+    is_holder = F.size("identifiers") > 0
+    return stack([rows.where(is_holder).join(per_text, "digest", "left"), rows.where(~is_holder)])
 
+
+def _with_spans(docs: DataFrame, rule: Disclosure) -> DataFrame:
     def named(span: Column) -> Column:
         return _span(span, span.kind, F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
 
-    rows = _with_identifiers(docs).withColumn("digest", text_digest())
     spans = F.concat(F.transform("identifiers", named), _term_spans(rule))
-    return rows.join(per_text, "digest", "left").select("row", spans.alias("spans"))
+    return _with_revealing(docs, rule).select("row", spans.alias("spans"))
 
 
 def personal_data_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
