@@ -182,7 +182,7 @@ def _with_aloof(
 ) -> DataFrame:
     """Mark the texts that are ``aloof`` among all those of crowded buckets."""
     crowded = texts.join(buckets.where(F.col("size") > matching.crowd), "node", "left_semi")
-    aloof = checkpointed(aloof_nodes(_with_payloads(crowded, docs, "node"), matching))
+    aloof = aloof_nodes(_with_payloads(crowded, docs, "node"), matching)
     marks = broadcast_if_small(aloof.withColumn("aloof", F.lit(True)))
     return texts.join(marks, "node", "left").fillna({"aloof": False})
 
