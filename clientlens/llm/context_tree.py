@@ -1,4 +1,4 @@
-"""The frequent word sequences of a corpus, which are the candidate contexts of a suffix tree.
+"""The frequent word sequences of a corpus, which are the part of a suffix tree that is broadcast.
 
 A text's tokens are its words, split at ASCII white space with A to Z lower-cased, and then one end
 token. A start mark before them serves as context only. Tokens are told apart by 64-bit hashes.
@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientlens.llm.packing import pack, unpack
 from clientlens.llm.tasks import Batches, blocks, map_batches
-from clientlens.llm.vectors import extend, mix, places
+from clientlens.llm.vectors import arrow_lists, extend, mix, places
 from clientlens.llm.words import NON_SPACE, Words
 from clientlens.workspace import checkpointed
 
 TEXT_BLOCK_BYTES = 3 << 20
 ROOT = 0
 
-_START, _END = mix(np.array([1, 2], np.uint64))
+START, _END = mix(np.array([1, 2], np.uint64))
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,15 @@ class Tokens:
     def of(cls, texts: pa.Array) -> "Tokens":
         words = Words.of(texts, NON_SPACE)
         text, position = places(words.counts + 2)
-        hashes = np.where(position == 0, _START, _END)
+        hashes = np.where(position == 0, START, _END)
         hashes[(position > 0) & (position <= words.counts[text])] = words.hashes
         return cls(hashes, text, position)
 
+    @cached_property
+    def followed(self) -> np.ndarray:
+        """Whether each symbol has another after it in its text."""
+        return np.roll(self.position > 0, -1)
+
     def sequences(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1: the hash of the sequence that ends at each symbol, if it fits."""
         keys = self.hashes
@@ -66,9 +72,23 @@ class ContextTree:
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.uint64]:
+        """The nodes by the leading bits of their keys, -1 where several meet; and the bits left."""
+        bits = len(self.keys).bit_length() + 4
+        shift, nodes = np.uint64(64 - bits), np.zeros(1 << bits, np.int32)
+        slots = (self.keys >> shift).view(np.int64)
+        nodes[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(slots)))
+        return nodes, shift
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The node of each hashed sequence, or -1 if it is not frequent."""
-        return self._index.get_indexer(keys)
+        slots, shift = self._slots
+        nodes = slots.take((keys >> shift).view(np.int64)).astype(np.int64)
+        shared = np.flatnonzero(nodes < 0)
+        nodes = (nodes + 1) * (self.keys.take(nodes) == keys) - 1
+        nodes[shared] = self._index.get_indexer(keys[shared])
+        return nodes
 
     def suffixes(self, nodes: np.ndarray, depth: int) -> np.ndarray:
         """The ancestor at that depth of nodes that are at least so deep."""
@@ -76,6 +96,23 @@ class ContextTree:
             nodes = np.where(self.depths[nodes] == level, self.parents[nodes], nodes)
         return nodes
 
+    def pack_words(self, words: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+        """Lists of words as two columns. Frequent words travel as nodes, the others as hashes."""
+        nodes = np.maximum(self.find(words), ROOT)
+        return word_columns(nodes, words.compress(nodes == ROOT), bounds)
+
+    def unpack_words(self, rows: pa.RecordBatch) -> np.ndarray:
+        nodes, _ = unpack(rows["nodes"])
+        words, rare = self.keys[nodes], np.flatnonzero(nodes == ROOT)
+        words[rare] = rows["rare"].flatten().to_numpy().view(np.uint64)
+        return words
+
+
+def word_columns(nodes: np.ndarray, rare: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Packed lists of nodes, in which the root stands for the next of the ``rare`` words."""
+    rare_bounds = np.searchsorted(np.flatnonzero(nodes == ROOT), bounds)
+    return {"nodes": pack(nodes, bounds), "rare": arrow_lists(rare.view(np.int64), rare_bounds)}
+
 
 def _candidates(
     texts: DataFrame, longest: int, min_share: float, min_count: int

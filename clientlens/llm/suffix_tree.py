@@ -1,9 +1,9 @@
 """Scoring texts with a probabilistic suffix tree over words (after Ron, Singer and Tishby, 1996).
 
-*Contexts.* Every frequent sequence of up to ``max_depth`` tokens is a candidate. Level by level,
-one is retained if its next-token distribution diverges enough from that of its longest retained
-suffix. The divergence is measured with each occurrence left out in turn, so chance does not pass
-the test.
+*Contexts.* Every sequence of up to ``max_depth`` tokens that occurs ``min_count`` times is a
+candidate, however large the corpus. Level by level, one is retained if its next-token distribution
+diverges enough from that of its longest retained suffix. The divergence is measured with each
+occurrence left out in turn, so chance does not pass the test.
 
 *Smoothing.* The root adds 0.1 to the count of every token and of one unknown token. A retained
 context mixes its own counts into its suffix's distribution, with the weight that diverges most.
@@ -15,6 +15,10 @@ corpus, and lie in shards. A token belongs to the shard of the shortest sequence
 is not frequent. That shard has every count it needs beyond the broadcast ones, and no word or
 passage can crowd a shard. Blocks of texts send their tokens there and get partial sums back.
 
+The other contexts grow with the corpus too. They are counted, tested and looked up in shards of
+their own (see ``rare_contexts``). A token that may have one gets its probability back by itself,
+and its block mixes in what those shards know.
+
 Null and empty texts consist of the end token. Long texts are scored whole. Every row counts in
 training and gets its own result, whether its id is null or repeated. Of weights that tie, the
 smallest is used. Without training text every token has probability 1. No documents give no rows.
@@ -24,6 +28,8 @@ Other columns are never read.
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,36 +37,58 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from clientlens.llm import rare_contexts
 from clientlens.llm.context_tree import (
     ROOT,
     TEXT_BLOCK_BYTES,
     ContextTree,
     Tokens,
     frequent_sequences,
+    word_columns,
 )
 from clientlens.llm.packing import pack, unpack
+from clientlens.llm.rare_contexts import RareContexts
 from clientlens.llm.tasks import Batches, blocks, map_batches, map_groups
-from clientlens.llm.vectors import arrow_lists, extend, mix, number_distinct, owners, run_bounds
+from clientlens.llm.vectors import (
+    arrow_lists,
+    bounds_of,
+    extend,
+    mix,
+    number_distinct,
+    owners,
+    run_bounds,
+)
 from clientlens.operators.joins import stack
-from clientlens.workspace import checkpointed
+from clientlens.workspace import checkpointed_alone
 
 ADDED_COUNT = 0.1
 MIXING_WEIGHTS = (0.01, 0.05, 0.2, 0.5, 0.8, 0.95, 0.995)
 TOKENS_PER_SHARD = 1_500_000
+# Bloom filters spare most look-ups of rare contexts. Full ones spare fewer, but change no result.
+FILTER_BYTES_PER_SHARD = 1 << 17
+MAX_FILTER_BYTES = 1 << 25
+# The largest shuffles are made in so many parts, one after another, to need less disk at a time.
+COUNTING_PASSES = 2
+SCORING_PASSES = 3
 
 _PACKET_BLOCK_BYTES = 1 << 18
 # Logarithms are summed as multiples of this, so that the order of summing does not matter.
 _LOG_UNIT = 2.0**-32
 _PAIRS = "shard bigint, nodes binary, rare array<bigint>, states binary"
 _SUMS = ("n_unknown", "base_cost", "cost")
+_LOOKED_UP = ("choices", "counts", "totals")
+_WEIGHT_OF_CHOICE = np.array([0, *MIXING_WEIGHTS])
 
 
 @dataclass(frozen=True)
 class Growth:
     """Which contexts are candidates, and the divergence per occurrence that retains one, in nats.
 
-    Its likelihood ratio must also exceed ``1 / min_share``, since that many are tested on a level.
+    Its likelihood ratio must also exceed ``1 / min_share``. Sequences with that share of the tokens
+    are frequent, which decides where they are counted but not whether they are candidates.
     """
 
     max_depth: int = 3
@@ -71,33 +99,42 @@ class Growth:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The candidate tree, each node's mixing weight (0 unless retained), and the sharded counts."""
+    """The frequent tree, each node's mixing weight (0 unless retained), and the sharded counts.
+
+    ``rare`` has the other retained contexts by shard, and ``filters`` a Bloom filter of each shard.
+    """
 
     tree: Broadcast
     weights: np.ndarray
     shards: DataFrame
+    rare: DataFrame
+    filters: Broadcast
     n_shards: int
     max_depth: int
     n_distinct_tokens: int
 
 
 def _events(tree: ContextTree, tokens: Tokens, usable: np.ndarray, max_depth: int) -> tuple:
-    """For each token: its text, its hash, its state, and its shortest infrequent sequence.
+    """For each token: its text, hash, state, shortest infrequent sequence, anchor and anchor depth.
 
     The state is its longest usable context. The sequence is 0 if it is frequent even in that state.
+    The anchor is its shortest infrequent context, and is deeper than ``max_depth`` if it has none.
     """
     states = np.full(len(tokens.hashes), ROOT)
-    routes, route_lengths = np.zeros_like(tokens.hashes), np.zeros_like(states)
+    routes, route_lengths = np.zeros_like(tokens.hashes), np.full_like(states, max_depth + 1)
     at = np.arange(len(states))
     for length, (keys, fits) in enumerate(tokens.sequences(max_depth + 1), 1):
         at = at[fits[at]]
         nodes = tree.find(keys[at])
-        ended, at, nodes = at[nodes < 0], at[nodes >= 0], nodes[nodes >= 0]
+        ended, found = at.compress(nodes < 0), np.flatnonzero(nodes >= 0)
         routes[ended], route_lengths[ended] = keys[ended], length
-        states[(at[usable[nodes]] + 1) % len(states)] = nodes[usable[nodes]]
-    routes[route_lengths > tree.depths[states] + 1] = 0
-    predicted = tokens.position > 0
-    return tuple(column[predicted] for column in (tokens.text, tokens.hashes, states, routes))
+        at, nodes = at[found], nodes[found]
+        chosen = np.flatnonzero(usable[nodes] & tokens.followed[at])
+        states[at[chosen] + 1] = nodes[chosen]
+    anchors = routes[tokens.followed], route_lengths[tokens.followed]
+    routes *= route_lengths <= tree.depths[states] + 1
+    predicted, columns = tokens.position > 0, (tokens.text, tokens.hashes, states, routes)
+    return *(column[predicted] for column in columns), *anchors
 
 
 def _tally(words: np.ndarray, states: np.ndarray, counts: np.ndarray | None = None) -> tuple:
@@ -117,12 +154,10 @@ def _packets(
     tree: ContextTree, shards: np.ndarray, words: np.ndarray, states: np.ndarray
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
     """One row per run of equal shards, and the runs' bounds. Frequent words travel as nodes."""
-    bounds, nodes = run_bounds(shards), np.maximum(tree.find(words), ROOT)
-    rare = np.flatnonzero(nodes == ROOT)
+    bounds = run_bounds(shards)
     columns = {
         "shard": pa.array(shards[bounds[:-1]], pa.int64()),
-        "nodes": pack(nodes, bounds),
-        "rare": arrow_lists(words[rare].view(np.int64), np.searchsorted(rare, bounds)),
+        **tree.pack_words(words, bounds),
         "states": pack(states, bounds),
     }
     return columns, bounds
@@ -130,10 +165,21 @@ def _packets(
 
 def _unpacked(tree: ContextTree, packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The words and states in some packets."""
-    nodes, _ = unpack(packets["nodes"])
-    words = tree.keys[nodes]
-    words[nodes == ROOT] = packets["rare"].flatten().to_numpy().view(np.uint64)
-    return words, unpack(packets["states"])[0]
+    return tree.unpack_words(packets), unpack(packets["states"])[0]
+
+
+def _padded(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
+    """Packets with nulls in the columns that only another kind of packet uses."""
+    size = len(columns["shard"])
+    filled = [columns.get(field.name, pa.nulls(size, field.type)) for field in schema]
+    return pa.record_batch(filled, schema=schema)
+
+
+def _stored_first(batches: Batches, sender: str) -> tuple[pa.RecordBatch, Batches]:
+    """A shard's stored row, if any, which has no sender and comes first; and the other rows."""
+    first = next(batches)
+    stored = first[sender].null_count
+    return first[:stored], chain([first[stored:]], batches)
 
 
 def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -191,7 +237,8 @@ def _count_pairs(texts: DataFrame, shared: Broadcast, max_depth: int, n_shards:
         tree = shared.value
         for block in blocks(batches, "text", TEXT_BLOCK_BYTES):
             tokens = Tokens.of(block["text"])
-            _, words, states, routes = _events(tree, tokens, tree.depths <= max_depth, max_depth)
+            usable = tree.depths <= max_depth
+            _, words, states, routes, _, _ = _events(tree, tokens, usable, max_depth)
             at, counts = _tally(words, states)
             words, states, routes = words[at], states[at], routes[at]
             shards = _shard_of(np.where(routes, routes, words + tree.keys[states]), n_shards)
@@ -246,31 +293,144 @@ def _divergences(
     return gains
 
 
+def _count_rare(
+    texts: DataFrame, shared: Broadcast, max_depth: int, min_count: int, wanted: np.ndarray
+) -> DataFrame:
+    """One row per wanted shard, with its rare candidates and the count of each word after each."""
+    n_shards = len(wanted)
+
+    def deal(batches: Batches) -> Batches:
+        tree = shared.value
+        for block in blocks(batches, "text", TEXT_BLOCK_BYTES):
+            tokens = Tokens.of(block["text"])
+            *_, anchors, depths = _events(tree, tokens, np.zeros(len(tree.keys), bool), max_depth)
+            shards = _shard_of(anchors, n_shards)
+            order = np.flatnonzero((depths <= max_depth) & wanted[shards])
+            order = order[np.argsort(shards[order], kind="stable")]
+            at, bounds = np.flatnonzero(tokens.position)[order], run_bounds(shards[order])
+            windows = np.repeat(at, max_depth + 1) - np.tile(np.arange(max_depth + 1), len(at))
+            nodes = np.maximum(tree.find(tokens.hashes), ROOT).take(windows, mode="clip")
+            rare = tokens.hashes.take(windows.compress(nodes == ROOT), mode="clip")
+            columns = word_columns(nodes, rare, bounds * (max_depth + 1))
+            yield pa.record_batch({"shard": shards[order[bounds[:-1]]].astype(np.int64), **columns})
+
+    def count(batches: Batches) -> Batches:
+        tree, parts = shared.value, []
+        for packets in blocks(batches, "nodes", _PACKET_BLOCK_BYTES):
+            parts.append(tree.unpack_words(packets).reshape(-1, max_depth + 1).T.copy())
+        windows, parts = np.hstack(parts), None
+        candidates = RareContexts.counted(tree, windows, min_count)
+        yield pa.record_batch({"shard": packets["shard"][:1], **candidates.packed(tree)})
+
+    dealt = map_batches(texts, deal, "shard bigint, nodes binary, rare array<bigint>")
+    schema = f"shard bigint, {rare_contexts.COLUMNS}"
+    return map_groups(dealt, ["shard"], count, schema, n_groups=int(wanted.sum()))
+
+
+def _questions(tree: ContextTree, candidates: RareContexts, n_shards: int) -> tuple:
+    """The distinct anchored pairs by shard, as shards, words and states; and each pair's place."""
+    words, states = candidates.anchored(tree)
+    numbers, at = number_distinct(extend(tree.keys[states], words))
+    words, states = words[at], states[at]
+    routes = extend(tree.keys[states], words)
+    for depth in range(tree.depths[states].max(initial=0), -1, -1):
+        keys = extend(tree.keys[tree.suffixes(states, depth)], words)
+        routes = np.where(tree.find(keys) < 0, keys, routes)
+    shards = _shard_of(routes, n_shards)
+    order = np.argsort(shards, kind="stable")
+    return shards[order], words[order], states[order], np.argsort(order)[numbers]
+
+
+def _test_rare(
+    candidates: DataFrame,
+    shards: DataFrame,
+    shared: Broadcast,
+    weights: np.ndarray,
+    total: float,
+    growth: Growth,
+    n_shards: int,
+) -> tuple[DataFrame, np.ndarray]:
+    """One row per shard with the rare contexts that are retained, and each shard's Bloom filter."""
+    shared_weights = shards.sparkSession.sparkContext.broadcast(weights)
+    width = max(1, min(FILTER_BYTES_PER_SHARD, MAX_FILTER_BYTES // n_shards) // 8)
+    required = -math.log(growth.min_share), growth.min_divergence
+
+    def ask(batches: Batches) -> Batches:
+        tree = shared.value
+        for row in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
+            *pairs, _ = _questions(tree, RareContexts.unpacked(tree, row), n_shards)
+            columns, bounds = _packets(tree, *pairs)
+            senders = np.full(len(bounds) - 1, row["shard"][0].as_py())
+            yield pa.record_batch({**columns, "sender": senders})
+
+    def answer(batches: Batches) -> Batches:
+        stored, batches = _stored_first(batches, "sender")
+        shard = _Shard(shared.value, stored, growth.max_depth - 1)
+        for packets in blocks(batches, "states", _PACKET_BLOCK_BYTES):
+            words, (states, lengths) = shard.tree.unpack_words(packets), unpack(packets["states"])
+            _, below = shard.predict(words, states, shared_weights.value, total, omit=1)
+            columns = [packets["sender"], packets["shard"], arrow_lists(below, bounds_of(lengths))]
+            yield pa.record_batch(columns, ["shard", "sender", "below"])
+
+    def test(batches: Batches) -> Batches:
+        tree, (stored, batches) = shared.value, _stored_first(batches, "sender")
+        contexts = RareContexts.unpacked(tree, stored)
+        *_, places = _questions(tree, contexts, n_shards)
+        below = np.concatenate([batch["below"].flatten().to_numpy() for batch in batches])[places]
+        kept = contexts.tested(tree, below, _WEIGHT_OF_CHOICE, *required).retained()
+        cells = rare_contexts.bloom_filter(kept.keys, width).tobytes()
+        yield pa.record_batch({"shard": stored["shard"], **kept.packed(tree), "filter": [cells]})
+
+    asked = stack([shards, map_batches(candidates, ask, f"{_PAIRS}, sender bigint")])
+    schema = "shard bigint, sender bigint, below array<double>"
+    answers = map_groups(asked, ["shard"], answer, schema, "sender", n_groups=n_shards)
+    answered = stack([candidates, answers])
+    schema = f"shard bigint, {rare_contexts.COLUMNS}, filter binary"
+    tested = map_groups(answered, ["shard"], test, schema, "sender", n_groups=n_shards)
+    tested, filters = checkpointed_alone(tested), np.zeros((n_shards, width), np.uint64)
+    for number, cells in tested.select("shard", "filter").collect():
+        filters[number] = np.frombuffer(cells, np.uint64)
+    return tested.drop("filter"), filters
+
+
 def _smoothed_total(tree: ContextTree, n_distinct_tokens: int) -> float:
     return int(tree.counts[ROOT]) + ADDED_COUNT * (n_distinct_tokens + 1)
 
 
+def _full_shards(tree: ContextTree) -> int:
+    return max(1, math.ceil(tree.counts[ROOT] / TOKENS_PER_SHARD))
+
+
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeModel:
     """Learn the tree from the ``text`` of all documents."""
     context, texts = docs.sparkSession.sparkContext, docs.select("text")
     min_count = max(2, growth.min_count)
     tree = frequent_sequences(texts, growth.max_depth + 1, growth.min_share, min_count)
     shared = context.broadcast(tree)
-    n_shards = max(context.defaultParallelism, math.ceil(tree.counts[ROOT] / TOKENS_PER_SHARD))
-    shards = checkpointed(_count_pairs(texts, shared, growth.max_depth, n_shards))
+    n_shards = max(context.defaultParallelism, _full_shards(tree))
+    shards = checkpointed_alone(_count_pairs(texts, shared, growth.max_depth, n_shards))
 
     start_mark = Tokens.of(pa.array([""])).hashes[0]
     n_frequent = int(np.count_nonzero((tree.depths == 1) & (tree.keys != start_mark)))
     n_distinct = n_frequent + (shards.agg(F.sum("n_rare")).first()[0] or 0)
+    shards, total = shards.drop("n_rare"), _smoothed_total(tree, n_distinct)
 
     weights = np.zeros(len(tree.keys))
     required = np.maximum(-math.log(growth.min_share), growth.min_divergence * tree.counts)
     for depth in range(1, growth.max_depth + 1):
-        gains = _divergences(shards, shared, weights, depth, _smoothed_total(tree, n_distinct))
+        gains = _divergences(shards, shared, weights, depth, total)
         retained = (tree.depths == depth) & (gains.max(axis=1) > required)
         weights = np.where(retained, np.take(MIXING_WEIGHTS, gains.argmax(axis=1)), weights)
+
+    turns = np.arange(n_shards) * min(COUNTING_PASSES, _full_shards(tree)) // n_shards
+    counted = stack(
+        checkpointed_alone(_count_rare(texts, shared, growth.max_depth, min_count, turns == turn))
+        for turn in np.unique(turns)
+    )
+    rare, filters = _test_rare(counted, shards, shared, weights, total, growth, n_shards)
+    filters = context.broadcast(filters)
     return SuffixTreeModel(
-        shared, weights, shards.drop("n_rare"), n_shards, growth.max_depth, n_distinct
+        shared, weights, shards, rare, filters, n_shards, growth.max_depth, n_distinct
     )
 
 
@@ -288,28 +448,74 @@ def _text_numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, sums - (sums - steps)[np.cumsum(lengths) - lengths][rows]
 
 
+def _costs(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log10(probabilities) / _LOG_UNIT).astype(np.int64)
+
+
+def _look_ups(
+    tokens: Tokens, homes: np.ndarray, anchor_depths: np.ndarray, filters: np.ndarray, longest: int
+) -> np.ndarray:
+    """Per depth from 1 and token: the hash of its context if that is rare and may be retained."""
+    contexts = np.zeros((longest, len(homes)), np.uint64)
+    for level, (keys, fits) in enumerate(tokens.sequences(longest)):
+        keys, is_rare = keys[tokens.followed], fits[tokens.followed] & (anchor_depths <= level + 1)
+        contexts[level] = keys * (is_rare & rare_contexts.may_hold(filters, homes, keys))
+    return contexts
+
+
 def _answers(shard: _Shard, packets: pa.RecordBatch, weights: np.ndarray, total: float) -> dict:
-    """For each packet of tokens, what they add to the sums of their texts."""
-    counts, probabilities = shard.predict(*_unpacked(shard.tree, packets), weights, total)
-    costs = (-np.log10(p) / _LOG_UNIT for p in ((counts + ADDED_COUNT) / total, probabilities))
+    """For each packet of tokens, what they add to the sums of their texts.
+
+    A state's lowest bit marks a token as open to rare contexts. Its cost is listed, not summed.
+    """
+    words, marked = _unpacked(shard.tree, packets)
+    counts, probabilities = shard.predict(words, marked >> 1, weights, total)
+    costs, is_open = _costs(probabilities), marked & 1 > 0
     rows, texts = _text_numbers(packets["texts"])
     firsts = run_bounds(rows, texts)[:-1]
     bounds = run_bounds(rows[firsts])
-    answers = {name: packets[name] for name in ("block", "doc_ids", "n_tokens")}
+    answers = {name: packets[name] for name in ("shard", "block", "doc_ids", "n_tokens")}
     answers["texts"] = _steps(texts[firsts], bounds)
-    for name, values in zip(_SUMS, [counts == 0, *map(np.rint, costs)]):
+    summed = counts == 0, _costs((counts + ADDED_COUNT) / total), costs * ~is_open, is_open
+    for name, values in zip([*_SUMS, "n_open"], summed):
         answers[name] = pack(np.add.reduceat(values.astype(np.int64), firsts), bounds)
-    return answers
+    open_bounds = np.searchsorted(rows[is_open], np.arange(len(packets) + 1))
+    return answers | {"open_costs": pack(costs[is_open], open_bounds)}
+
 
+def _rare_answers(tree: ContextTree, contexts: RareContexts, packets: pa.RecordBatch) -> dict:
+    """For each packet of rare contexts and their next words, the weights and counts."""
+    keys = packets["contexts"].flatten().to_numpy().view(np.uint64)
+    bounds = bounds_of(packets["contexts"].value_lengths().to_numpy())
+    found = contexts.look_up(keys, tree.unpack_words(packets))
+    answers = {name: packets[name] for name in ("shard", "block", "slots")}
+    return answers | {name: pack(values, bounds) for name, values in zip(_LOOKED_UP, found)}
 
-def _block_scores(answers: Iterable[pa.RecordBatch]) -> Batches:
-    """The scores of one block of texts from the answers of all shards."""
+
+def _mixed(costs: np.ndarray, answers: pa.RecordBatch, max_depth: int) -> np.ndarray:
+    """The costs of a block's open tokens with their rare contexts mixed in, shortest first."""
+    probabilities = 10 ** (-costs * _LOG_UNIT)
+    tokens, levels = np.divmod(_text_numbers(answers["slots"])[1], max_depth)
+    choices, counts, totals = (unpack(answers[name])[0] for name in _LOOKED_UP)
+    for level in range(max_depth):
+        at = np.flatnonzero((levels == level) & (choices > 0))
+        weights, shares = _WEIGHT_OF_CHOICE[choices[at]], counts[at] / totals[at]
+        probabilities[tokens[at]] += weights * (shares - probabilities[tokens[at]])
+    return _costs(probabilities)
+
+
+def _block_scores(answers: Iterable[pa.RecordBatch], max_depth: int) -> Batches:
+    """The scores of one block of texts from the answers of all shards, in the shards' order."""
     answers = pa.concat_batches(list(answers))
+    n_summed = answers["slots"].null_count
+    answers, rare = answers[:n_summed], answers[n_summed:]
     doc_ids, n_tokens = answers["doc_ids"].flatten(), answers["n_tokens"].flatten().to_numpy()
     _, texts = _text_numbers(answers["texts"])
     n_unknown, base_cost, cost = sums = np.zeros((len(_SUMS), len(doc_ids)), np.int64)
     for name, total in zip(_SUMS, sums):
         np.add.at(total, texts, unpack(answers[name])[0])
+    open_texts = np.repeat(texts, unpack(answers["n_open"])[0])
+    np.add.at(cost, open_texts, _mixed(unpack(answers["open_costs"])[0], rare, max_depth))
     columns = [doc_ids, n_tokens, n_tokens - n_unknown, -base_cost * _LOG_UNIT, -cost * _LOG_UNIT]
     yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
@@ -321,44 +527,72 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     shared, n_shards, max_depth = model.tree, model.n_shards, model.max_depth
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-    total = _smoothed_total(shared.value, model.n_distinct_tokens)
+    total, filters = _smoothed_total(shared.value, model.n_distinct_tokens), model.filters
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    sender = f"block bigint, doc_ids array<{id_type}>, n_tokens array<bigint>"
+    lists = ("texts", *_SUMS, "n_open", "open_costs", "slots", *_LOOKED_UP)
+    asking = f"{_PAIRS}, texts binary, contexts array<bigint>, slots binary, {sender}"
+    answering = ", ".join(["shard bigint", sender, *(f"{name} binary" for name in lists)])
+    question, reply = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (asking, answering))
 
     def ask(batches: Batches) -> Batches:
         tree, first_block = shared.value, TaskContext.get().partitionId() << 32
         for number, block in enumerate(blocks(batches, "text", TEXT_BLOCK_BYTES), first_block):
-            tokens = Tokens.of(block["text"])
-            texts, words, states, routes = _events(tree, tokens, weights.value > 0, max_depth)
+            tokens, usable = Tokens.of(block["text"]), weights.value > 0
+            texts, words, states, routes, anchors, depths = _events(tree, tokens, usable, max_depth)
+            homes = _shard_of(anchors, n_shards)
+            contexts = _look_ups(tokens, homes, depths, filters.value, max_depth)
+            is_open = contexts.any(axis=0)
             anywhere = extend(texts.view(np.uint64), np.uint64(number))
             shards = _shard_of(np.where(routes, routes, anywhere), n_shards)
-            order = np.argsort(shards, kind="stable")
-            columns, bounds = _packets(tree, shards[order], words[order], states[order])
+            order, marked = np.argsort(shards, kind="stable"), states << 1 | is_open
+            columns, bounds = _packets(tree, shards[order], words[order], marked[order])
             in_first_packet = np.minimum(bounds, 1) * len(block)
             columns["texts"] = _steps(texts[order], bounds)
             columns["block"] = np.full(len(bounds) - 1, number)
             columns["doc_ids"] = arrow_lists(block["doc_id"], in_first_packet)
             columns["n_tokens"] = arrow_lists(np.bincount(texts), in_first_packet)
-            yield pa.record_batch(columns)
+            yield _padded(columns, question)
+
+            # A slot is a depth of an open token, in the order in which their costs come back.
+            opened = order.compress(is_open[order])
+            keys = contexts.take(opened, axis=1).T.ravel()
+            slots = np.flatnonzero(keys > 0)
+            slots = slots[np.argsort(homes[opened[slots // max_depth]], kind="stable")]
+            at = opened[slots // max_depth]
+            bounds = run_bounds(homes[at])
+            columns = tree.pack_words(words[at], bounds)
+            columns["shard"] = homes[at[bounds[:-1]]].astype(np.int64) + n_shards
+            columns["contexts"] = arrow_lists(keys[slots].view(np.int64), bounds)
+            columns["slots"] = _steps(slots, bounds)
+            columns["block"] = np.full(len(bounds) - 1, number)
+            yield _padded(columns, question)
 
     def answer(batches: Batches) -> Batches:
-        shard = None
-        for batch in batches:
-            if shard is None:
-                stored = batch["block"].null_count
-                shard, batch = _Shard(shared.value, batch[:stored], max_depth), batch[stored:]
-            for packets in blocks([batch], "texts", _PACKET_BLOCK_BYTES):
-                yield pa.record_batch(_answers(shard, packets, weights.value, total))
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sender = f"block bigint, doc_ids array<{id_type}>, n_tokens array<bigint>"
-    # Sorted, so that a task that is run again cuts the same blocks.
-    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    questions = map_batches(ordered, ask, f"{_PAIRS}, texts binary, {sender}")
-    sums = ", ".join(f"{name} binary" for name in ("texts", *_SUMS))
-    asked = stack([model.shards, questions])
-    answers = map_groups(asked, ["shard"], answer, f"{sender}, {sums}", "block", n_groups=n_shards)
-    counts = f"doc_id {id_type}, n_tokens bigint, n_known bigint"
-    scores = map_groups(
-        answers, ["block"], _block_scores, f"{counts}, base_score double, score double"
-    )
+        tree, (stored, batches) = shared.value, _stored_first(batches, "block")
+        if stored["contexts"].null_count < len(stored):
+            contexts = RareContexts.unpacked(tree, stored)
+            for packets in blocks(batches, "slots", _PACKET_BLOCK_BYTES):
+                yield _padded(_rare_answers(tree, contexts, packets), reply)
+        else:
+            shard = _Shard(tree, stored, max_depth)
+            for packets in blocks(batches, "texts", _PACKET_BLOCK_BYTES):
+                yield _padded(_answers(shard, packets, weights.value, total), reply)
+
+    # Numbered on from the others, so that each task gets one shard of either kind.
+    rare = model.rare.withColumn("shard", F.col("shard") + n_shards)
+    schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
+
+    def scored(part: DataFrame) -> DataFrame:
+        # Sorted, so that a task that is run again cuts the same blocks.
+        ordered = part.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+        asked = stack([model.shards, rare, map_batches(ordered, ask, asking)])
+        answers = map_groups(asked, ["shard"], answer, answering, "block", n_groups=n_shards)
+        summed = partial(_block_scores, max_depth=max_depth)
+        return checkpointed_alone(map_groups(answers, ["block"], summed, schema, "shard"))
+
+    n_passes = min(SCORING_PASSES, _full_shards(shared.value))
+    turns = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_passes))
+    scores = stack(scored(docs.where(turns == turn)) for turn in range(n_passes))
     train_tokens = F.lit(int(shared.value.counts[ROOT])).cast("bigint").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clientlens.settings import configured
 
 SHARED_FOLDER_CONF = "spark.checkpoint.dir"
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +34,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_alone(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but Spark frees this query's own shuffles as soon as it has ended."""
+    conf = rows.sparkSession.conf
+    earlier = conf.get(FREE_SHUFFLES_CONF)
+    conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        # A query takes the setting when it is made, so it need not hold while the query runs.
+        query = rows.select("*")
+    finally:
+        conf.set(FREE_SHUFFLES_CONF, earlier)
+    return checkpointed(query)
+
+
 @contextmanager
 def persisted(*tables: DataFrame) -> Iterator[None]:
     """Cache tables for the length of a block. Lost parts are recomputed from their lineage."""

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from clientlens.llm import jobs
+from clientlens.llm import jobs, suffix_tree
+from clientlens.llm.packing import unpack
 from clientlens.llm.suffix_tree import MIXING_WEIGHTS, Growth, fit_suffix_tree, score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 from tests.support.compare import assert_rows, rows_of
@@ -22,7 +23,7 @@ class PlainTree:
         self.totals = {context: tokens.total() for context, tokens in self.next.items()}
         for context in sorted(self.next, key=len)[1:]:
             n = self.totals[context]
-            if n >= max(growth.min_count, growth.min_share * self.totals[()]):
+            if n >= growth.min_count:
                 best = max(MIXING_WEIGHTS, key=lambda weight: self.gain(context, weight))
                 required = max(-math.log(growth.min_share), growth.min_divergence * n)
                 if self.gain(context, best) > required:
@@ -68,14 +69,22 @@ def phrases(seed):
     return " ".join(parts)
 
 
-@pytest.mark.parametrize("growth", [Growth(), Growth(max_depth=2, min_share=0.004)])
+def retained_weights(model):
+    choices, _ = unpack(model.rare.toArrow()["choices"].combine_chunks())
+    return sorted([*model.weights[model.weights > 0], *(MIXING_WEIGHTS[n - 1] for n in choices)])
+
+
+@pytest.mark.parametrize(
+    "growth",
+    [Growth(), Growth(max_depth=2, min_share=0.004), Growth(min_share=0.02), Growth(min_share=0.5)],
+)
 def test_scores_equal_those_of_a_plain_tree(spark, growth):
     training = [*map(phrases, range(80)), phrases(0), *ODD_TEXTS]
     scored = [*map(phrases, range(70, 90)), *ODD_TEXTS, " ".join(map(phrases, range(900)))]
     rows = [*numbered(scored), (3, scored[3]), (3, "another text"), (None, "new york")]
     model = fit_suffix_tree(documents(spark, numbered(training)), growth)
     plain = PlainTree(training, growth)
-    assert sorted(model.weights[model.weights > 0]) == sorted(plain.weights.values())
+    assert retained_weights(model) == sorted(plain.weights.values())
     assert max(map(len, plain.weights)) == growth.max_depth
 
     expected = sorted(
@@ -87,9 +96,39 @@ def test_scores_equal_those_of_a_plain_tree(spark, growth):
     assert [row[4:] for row in found] == [pytest.approx(row[4:], rel=1e-9) for row in expected]
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [
+        pytest.param({}, id="one pass"),
+        pytest.param({"MAX_FILTER_BYTES": 8, "TOKENS_PER_SHARD": 1700}, id="passes, full filters"),
+    ],
+)
+def test_rare_passages_are_learnt_amid_much_other_text(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    passages, growth = [prose(seed, 30, vocabulary=300) for seed in range(20)], Growth(3, 0.003)
+    training = [*passages * 4, *(prose(seed, 200, vocabulary=300) for seed in range(20, 80))]
+    model = fit_suffix_tree(documents(spark, numbered(training)), growth)
+    plain = PlainTree(training, growth)
+    assert sum(plain.totals[context] == growth.min_count for context in plain.weights) > 100
+
+    rows = numbered([*passages, *training[-5:], prose(99, 500, vocabulary=400)])
+    found = rows_of(score_texts(documents(spark, rows), model))
+    assert found == [pytest.approx((n, *plain.scores(text)), rel=1e-9) for n, text in rows]
+    assert retained_weights(model) == sorted(plain.weights.values())
+
+
+def test_fitting_leaves_the_shuffles_of_its_input_alone(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(numbered(["a b", "a c"]), 2)
+    shuffled = rows.map(lambda row: n_read.add(1) or row).partitionBy(2)
+    fit_suffix_tree(spark.createDataFrame(shuffled, "doc_id bigint, text string"))
+    assert n_read.value == 2
+
+
 def test_independent_words_leave_only_the_root(spark):
     texts = [prose(seed, 400, vocabulary=30) for seed in range(30)]
-    assert not fit_suffix_tree(documents(spark, numbered(texts))).weights.any()
+    assert not retained_weights(fit_suffix_tree(documents(spark, numbered(texts))))
 
 
 def test_empty_tables(spark):
