@@ -15,6 +15,7 @@ from clientlens.incremental.revenue_totals import measured, summed
 from clientlens.operators.growth import HORIZONS, flag_name, growth_flags
 from clientlens.operators.joins import stack
 from clientlens.operators.periods import earliest_date
+from clientlens.session import tasks_for
 from clientlens.sinks.destinations import Folder
 from clientlens.sinks.stored_table import Layout, StoredTable
 from clientlens.sources.schemas import CLIENT_DAY
@@ -64,7 +65,7 @@ def restate(
         # Both sides are totals already, so one shuffle by client can serve the sum and the flags.
         totals = (
             stack([before, added])
-            .repartition("client_id")
+            .repartition(tasks_for(table.spark, stored.count() + added.count()), "client_id")
             .groupBy(*CLIENT_DAY)
             .agg(
                 *(F.sum(measure).alias(measure) for measure in MEASURES),

@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for, and running several actions on it at once."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -30,6 +31,8 @@ SQL_DEFAULTS = {
     "spark.sql.redaction.options.regex": "(?i)url|user",
 }
 
+ROWS_PER_TASK = 500_000
+
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the settings above, overridden by ``conf``.
@@ -45,6 +48,15 @@ def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSess
     return spark
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks keep all cores busy and get no more than ``ROWS_PER_TASK`` rows on average.
+
+    Adaptive execution sizes tasks by their compressed input. Rows of ids, dates and small numbers
+    take ten to twenty times that in a sort or a hash table.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

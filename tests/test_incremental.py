@@ -2,9 +2,10 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from clientlens import files
+from clientlens import files, session
 from clientlens.errors import SettingError
 from clientlens.incremental import flag_history, revenue_load, segment_periods
 from clientlens.plans import loads
@@ -215,3 +216,14 @@ def test_a_snapshot_extends_closes_and_opens_periods_once(spark, tmp_path):
                 (4, month(3), None, "A", 1),
             ],
         )
+
+
+def test_a_restatement_takes_as_many_tasks_as_its_rows_need(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200, raising=False)
+    stock = [(client, month(n), "A", 10, hour(-1)) for client in range(1000) for n in range(1, 5)]
+    late = [(client, month(1), "A", 50, hour(1)) for client in range(1000)]
+    data_dir = write_inputs(tmp_path, {"client_revenue": stock + late})
+    changes = loads.growth_flags_restatement(spark, data_dir)
+    assert_rows(changes, [(client, month(4), 3, 1, 0) for client in range(1000)])
+    staged = data_files(output / "growth_flag_history" / "_staged")
+    assert max(pq.read_metadata(file).num_rows for file in staged) < 400
