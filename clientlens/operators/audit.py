@@ -17,6 +17,9 @@ from clientlens.operators.revenue import attributable, client_revenue
 from clientlens.operators.snapshot import INDICATOR_PREFIX
 from clientlens.sources.schemas import CLIENT_DAY
 
+# Hashes are summed in pieces, since decimals are slow. Two trillion pieces still fit 64 bits.
+PIECE_BITS = 22
+
 
 def _verdict(rule: str, rows: DataFrame, is_wrong: Column) -> DataFrame:
     return rows.agg(
@@ -76,9 +79,12 @@ def matches_inputs(table: str, published: DataFrame, expected: DataFrame) -> Dat
         # A hash skips nulls, so it is told where they are.
         values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
         digest = F.xxhash64(F.lit(",".join(rows.columns).lower()), F.expr(f"xxhash64({values})"))
-        return rows.select(F.lit(sign).alias("sign"), (wide(digest) * sign).alias("digest"))
+        return rows.select(F.lit(sign).alias("sign"), digest.alias("digest"))
 
-    differs = (sum_or_zero("sign") != 0) | (sum_or_zero("digest") != 0)
+    differs = sum_or_zero("sign") != 0
+    for start in range(0, 64, PIECE_BITS):
+        piece = F.shiftrightunsigned("digest", start).bitwiseAND((1 << PIECE_BITS) - 1)
+        differs |= sum_or_zero(piece * F.col("sign")) != 0
     return stack([totals(expected, 1), totals(published, -1)]).agg(
         F.lit(f"{table}_matches_inputs").alias("rule"),
         F.count_if(F.col("sign") > 0).alias("checked"),

@@ -1,7 +1,7 @@
 """The tables that the dashboard reads, one at a time or all together."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -51,6 +51,18 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_tables(job: Job) -> dict[str, DataFrame]:
     """The work of ``dashboard_refresh``; returns the nine tables as stored."""
+    with refreshed(job) as (stored, _):
+        return stored
+
+
+@contextmanager
+def refreshed(
+    job: Job, cached: Iterable[str] = ()
+) -> Iterator[tuple[dict[str, DataFrame], dict[str, DataFrame]]]:
+    """Refresh, and give the nine tables both as stored and as the inputs define them.
+
+    Within the block, neither the steps that tables share nor the ``cached`` tables run again.
+    """
     job.inputs.open_all()
     extent = revenue.Extent.of(job["client_revenue"], with_products=True)
     _report_unattributable_revenue(extent)
@@ -58,12 +70,13 @@ def refresh_tables(job: Job) -> dict[str, DataFrame]:
         for row in job.folder.overwrite(NAN_COUNTS, job.inputs.nan_counts()).collect():
             log.info("%s.%s has %d NaN values, which are read as null", *row)
     indicators = snapshot.indicator_names(extent.products)
-    with dashboard_tables(job, extent) as tables:
-        return job.publish_all(
+    with dashboard_tables(job, extent) as tables, persisted(*(tables[name] for name in cached)):
+        stored = job.publish_all(
             tables,
             partial(_report_repeated_products, job.folder, job["product_dict"]),
             partial(_report_indicators, job.folder, job.spark, indicators),
         )
+        yield stored, tables
 
 
 def refresh_with_column_totals(job: Job) -> DataFrame:

@@ -12,6 +12,7 @@ from clientlens.plans.context import Job
 from clientlens.sinks.table_names import (
     CHURN_FLAGS,
     CHURN_SCORES,
+    COHORT_REVENUE,
     GROWTH_FLAGS,
     PRODUCT_REVENUE,
     REFRESHED,
@@ -20,6 +21,9 @@ from clientlens.sinks.table_names import (
 )
 from clientlens.workspace import checkpointed
 
+# Small beside the inputs that they are worked out from, and so worth keeping for a second use.
+COSTLY_TABLES = (GROWTH_FLAGS, SNAPSHOT, COHORT_REVENUE)
+
 
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the inputs' schemas, and publish how many of their rows break each data rule."""
@@ -58,8 +62,16 @@ def dashboard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     written to the shared folder and checked.
     """
     job = Job(spark, data_dir)
-    has_destination = job.settings.output or job.database
-    tables = _published_tables(job) if has_destination else dashboard.refresh_tables(job)
+    if not (job.settings.output or job.database):
+        with dashboard.refreshed(job, cached=COSTLY_TABLES) as (tables, expected):
+            return _audited(job, tables, expected)
+    tables = _published_tables(job)
+    extent = revenue.Extent.of(job["client_revenue"], with_products=True)
+    with dashboard.dashboard_tables(job, extent) as expected:
+        return _audited(job, tables, expected)
+
+
+def _audited(job: Job, tables: dict[str, DataFrame], expected: dict[str, DataFrame]) -> DataFrame:
     agreement = [
         audit.product_revenue_equals_input(tables[PRODUCT_REVENUE], job["client_revenue"]),
         audit.growth_flags_cover_latest_revenue(tables[GROWTH_FLAGS], tables[PRODUCT_REVENUE]),
@@ -67,10 +79,8 @@ def dashboard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         audit.snapshot_agrees_with_timeline(tables[SNAPSHOT], tables[TIMELINE]),
         audit.snapshot_marks_one_product(tables[SNAPSHOT]),
     ]
-    extent = revenue.Extent.of(job["client_revenue"], with_products=True)
-    with dashboard.dashboard_tables(job, extent) as expected:
-        freshness = [audit.matches_inputs(name, tables[name], expected[name]) for name in REFRESHED]
-        return checkpointed(stack([*freshness, *agreement]))
+    freshness = [audit.matches_inputs(name, tables[name], expected[name]) for name in REFRESHED]
+    return checkpointed(stack([*freshness, *agreement]))
 
 
 def _published_tables(job: Job) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 import logging
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -80,6 +81,17 @@ def test_the_audit_finds_every_table_that_is_empty_or_stale(spark, small_dir, aw
     assert broken_rules(spark, awkward_dir) >= every_table
 
 
+def test_a_trial_audit_derives_the_tables_once_and_checks_as_much(
+    spark, awkward_dir, tmp_path, configure
+):
+    with patch.object(dashboard, "dashboard_tables", wraps=dashboard.dashboard_tables) as derive:
+        trial = rows_of(monitoring.dashboard_audit(spark, awkward_dir))
+    assert derive.call_count == 1
+    configure(output=tmp_path)
+    dashboard.dashboard_refresh(spark, awkward_dir)
+    assert_rows(monitoring.dashboard_audit(spark, awkward_dir), trial)
+
+
 def test_every_repeated_product_is_reported(spark, tmp_path, output, caplog):
     listed = [(f"P{n}", "Loan") for n in (*range(160), *range(150))]
     dashboard.product_revenue(spark, write_inputs(tmp_path, {"product_dict": listed}))
