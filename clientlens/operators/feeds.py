@@ -25,6 +25,9 @@ MONTHLY_FEEDS = (
 # The feed that runs into the future, and so says nothing about how far the others should be.
 PROJECTED_FEED = "clv_projection"
 
+# The months in which a client occurs are noted as the bits of 64-bit integers.
+MONTHS_PER_MASK = 64
+
 # The text column of each input that holds a code.
 CODE_COLUMNS = {
     "client_revenue": "product_id",
@@ -35,6 +38,23 @@ CODE_COLUMNS = {
 }
 
 
+def _client_months(rows: DataFrame) -> DataFrame:
+    """A ``table_name`` and ``month`` for each distinct client that the rows have there.
+
+    Tasks hold and shuffle one mask for many months of a client, instead of a row for each month.
+    """
+    place = F.pmod("month", F.lit(MONTHS_PER_MASK))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return (
+        rows.where(present("client_id"))
+        .groupBy("table_name", "client_id", (F.col("month") - place).alias("first_month"))
+        .agg(F.bit_or(bit).alias("mask"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(MONTHS_PER_MASK - 1))))
+        .where(F.bit_get("mask", "place") == 1)
+        .select("table_name", (F.col("first_month") + F.col("place")).alias("month"))
+    )
+
+
 def monthly_volumes(tables: Mapping[str, DataFrame], expected: date | None = None) -> DataFrame:
     """Rows and clients per feed and month, and the relative ``change`` in rows since the last.
 
@@ -43,18 +63,19 @@ def monthly_volumes(tables: Mapping[str, DataFrame], expected: date | None = Non
     projections has reached. A feed without any rows is listed for that month alone.
     """
     month = month_number("reporting_date").alias("month")
+    dated = stack(
+        tables[name].select(F.lit(name).alias("table_name"), month, "client_id")
+        for name in MONTHLY_FEEDS
+    ).where(present("month"))
+    counted = {"row_count": dated.drop("client_id"), "client_count": _client_months(dated)}
+    figures = list(counted)
     volumes = checkpointed(
-        stack(
-            tables[name].select(F.lit(name).alias("table_name"), month, "client_id")
-            for name in MONTHLY_FEEDS
-        )
-        .where(present("month"))
+        stack(rows.withColumn(name, F.lit(1)) for name, rows in counted.items())
         .groupBy("table_name", "month")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("client_id").alias("client_count"))
+        .agg(*(F.count(name).alias(name) for name in figures))
     )
     newest = volumes.where(F.col("table_name") != PROJECTED_FEED).agg(F.max("month"))
     due = month_number(F.lit(expected)) if expected else F.lit(newest.first()[0]).cast("int")
-    figures = ["row_count", "client_count"]
     names = F.explode(F.lit(list(MONTHLY_FEEDS))).alias("table_name")
     awaited = volumes.sparkSession.range(1).select(names, due.alias("month")).dropna()
     sums = (sum_or_zero(name).alias(name) for name in figures)

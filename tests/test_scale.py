@@ -6,12 +6,13 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from clientlens.operators import churn, joins, revenue, snapshot, timeline
+from clientlens.operators import churn, feeds, joins, revenue, snapshot, timeline
 from clientlens.operators.addresses import with_masked_address
 from clientlens.plans import dashboard
 from clientlens.plans.catalog import JOBS
 from clientlens.plans.context import Job
-from tests.support.tables import deliver, month, write_inputs
+from tests.support.compare import assert_rows
+from tests.support.tables import deliver, frame, month, write_inputs
 
 HOT_CLIENT = 0
 
@@ -154,3 +155,33 @@ def test_a_summary_is_broadcast_only_if_its_count_allows(
 ):
     joined = spark.range(100).join(joins.broadcast_if_small(spark.range(5), max_rows), "id")
     assert ("Broadcast" in plan_of(joined, capsys)) == is_broadcast
+
+
+def test_monthly_volumes_shuffle_no_row_for_each_month_of_a_client(spark, tmp_path):
+    def bytes_shuffled():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def cost(months):
+        rows = [(client, month(n)) for client in range(4_000) for n in range(months)]
+        data_dir = write_inputs(tmp_path / str(months), {"client_revenue": rows})
+        before = bytes_shuffled()
+        volumes = JOBS["input_volume_by_month"](spark, data_dir).collect()
+        assert sum(row.client_count for row in volumes) == len(rows)
+        return bytes_shuffled() - before
+
+    assert cost(months=24) < 4 * cost(months=1)
+
+
+def test_monthly_volumes_count_clients_exactly_across_the_ends_of_masks(spark):
+    january_1970 = 1 - 53 * 12
+    days = [month(january_1970 + n) for n in (-65, -64, -1, 0, 63, 64)]
+    rows = [(client, day) for n, day in enumerate(days) for client in (*range(n), None)]
+    tables = {name: frame(spark, name) for name in feeds.MONTHLY_FEEDS}
+    tables["client_revenue"] = frame(spark, "client_revenue", [*rows, *rows, (1, None)])
+    volumes = feeds.monthly_volumes(tables).where("row_count > 0")
+    assert_rows(
+        volumes.select("reporting_month", "row_count", "client_count"),
+        [(day, 2 * (n + 1), n) for n, day in enumerate(days)],
+    )
