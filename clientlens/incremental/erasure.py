@@ -2,16 +2,16 @@
 
 Who is due can no longer be told once erasing has begun. So an erasure first stores its plan: the
 due clients, their triggers, and what each table is to lose. Each table, and each former version of
-it, is then copied aside without those rows and written back. Every step is noted when it is
-complete, and a run after a stop goes on from there. At the end the plan and the copies hold no
-rows.
+it, is then copied aside without those rows and emptied, and the copy's files are moved in. Every
+step is noted when it is complete, and a run after a stop goes on from there. At the end the plan
+and the copies hold no rows.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens import files
@@ -26,6 +26,9 @@ from clientlens.sinks.table_names import ERASURE_REPORT
 # The one table that is tied to clients only through its triggers.
 DETAILS = "trigger_details"
 
+# How many of the 64 bits in one word of a Bloom filter stand for a key.
+BITS_PER_KEY = 4
+
 
 def due_clients(revenue: DataFrame, months: int) -> DataFrame:
     """The clients with dated revenue rows, but none in the table's last calendar ``months``."""
@@ -33,6 +36,26 @@ def due_clients(revenue: DataFrame, months: int) -> DataFrame:
     return last_seen.where(F.col("day") < start_of_last_months(revenue, months)).select("client_id")
 
 
+def _screened(rows: DataFrame, key: str, due: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``_due`` and those whose key is not, without shuffling them.
+
+    They are told apart by a Bloom filter, which is small enough to broadcast however many are due.
+    """
+
+    def word(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(MAX_BROADCAST_ROWS))
+
+    def bits(name: str) -> Column:
+        places = (F.pmod(F.hash(name, F.lit(n)), F.lit(64)) for n in range(BITS_PER_KEY))
+        each = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return reduce(lambda some, more: some.bitwiseOR(more), each)
+
+    words = due.groupBy(word("_due").alias("_word")).agg(F.bit_or(bits("_due")).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word(key) == F.col("_word"), "left")
+    may_be_due = F.col("_bits").bitwiseAND(bits(key)).eqNullSafe(bits(key))
+    return tuple(tested.where(part).drop(*words.columns) for part in (may_be_due, ~may_be_due))
+
+
 @dataclass(frozen=True)
 class Erasure:
     """``client_columns`` names the column with the client in each table but ``DETAILS``."""
@@ -75,9 +98,15 @@ class Erasure:
         rows = self.spark.read.parquet(path or self.store.path(table))
         listed, key = ("triggers", "trigger_id") if table == DETAILS else ("clients", "client_id")
         due = self.spark.read.parquet(f"{self._work}/{listed}").toDF("_due")
-        due = F.broadcast(due) if due.count() <= MAX_BROADCAST_ROWS else due
         column = key if key in rows.columns else self.client_columns[table]
-        return rows.join(due, F.col(column) == F.col("_due"), "left")
+        is_due = F.col(column) == F.col("_due")
+        if due.count() <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(due), is_due, "left")
+        # Equal keys of different types have different hashes, so they cannot be screened.
+        if rows.select(column).schema[0].dataType != due.schema[0].dataType:
+            return rows.join(due, is_due, "left")
+        suspects, others = _screened(rows, column, due)
+        return stack([suspects.join(due, is_due, "left"), others])
 
     def _counted(self, tables: list[str]) -> DataFrame:
         def counts(table: str) -> DataFrame:
@@ -111,8 +140,17 @@ class Erasure:
         def copy_aside() -> None:
             self._write(self._marked(table, path).where(F.col("_due").isNull()).drop("_due"), aside)
 
+        def empty() -> None:
+            self._write(self.spark.read.parquet(aside).limit(0), path)
+
+        def move_in() -> None:
+            self._once(f"emptied-{name}", empty)
+            for file in files.names_in(self.spark, aside):
+                if not file.startswith(("_", ".")):
+                    files.rename(self.spark, f"{aside}/{file}", f"{path}/{file}")
+
         self._once(f"copied-{name}", copy_aside)
-        self._once(f"written-{name}", lambda: self._write(self.spark.read.parquet(aside), path))
+        self._once(f"written-{name}", move_in)
         self._write(self.spark.range(0), aside)
 
     def _verified(self, tables: list[str]) -> DataFrame:

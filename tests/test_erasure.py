@@ -7,13 +7,15 @@ import pytest
 
 from clientlens import files
 from clientlens.errors import LoadError, SettingError
+from clientlens.incremental import erasure
 from clientlens.incremental.erasure import Erasure
 from clientlens.plans import dashboard
 from clientlens.plans.loads import former_client_erasure
 from clientlens.plans.statements import stated_sql
+from clientlens.sinks.destinations import Folder
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.stops import stop_at
-from tests.support.tables import month, write_inputs
+from tests.support.tables import frame, month, write_inputs
 
 DUE, SHARED_TRIGGER = 1, 10
 
@@ -65,3 +67,51 @@ def test_a_database_is_not_silently_left_as_it_is(spark, empty_dir, configure):
     configure(database_url="jdbc:derby:memory:unused")
     with pytest.raises(SettingError, match="folders only"):
         former_client_erasure(spark, empty_dir)
+
+
+def with_odd_clients_due(spark, folder):
+    """An erasure over 200 clients and a null one, each with a trigger, in several files."""
+    clients = [*range(200), None]
+    rows = {
+        "client_revenue": [(c, month(0 if n % 2 else 12)) for n, c in enumerate(clients)],
+        "trigger_data": list(enumerate(clients)),
+        "trigger_details": [(n,) for n in range(len(clients))],
+    }
+    store = Folder(str(folder))
+    for table, listed in rows.items():
+        store.overwrite(table, frame(spark, table, listed).repartition(3))
+    return Erasure(spark, store, dict.fromkeys(["client_revenue", "trigger_data"], "client_id"))
+
+
+def assert_even_clients_are_left(job):
+    counts = {"client_revenue": 100, "trigger_data": 100, "trigger_details": None}
+    assert_rows(job.run(12), [(table, 100, 101, clients) for table, clients in counts.items()])
+    left = [(client, month(12), None, None, None) for client in (*range(0, 200, 2), None)]
+    assert_rows(job.store.read(job.spark, "client_revenue"), left)
+
+
+def test_kept_rows_are_written_once_and_survive_a_stop_between_two_files(spark, tmp_path):
+    job = with_odd_clients_due(spark, tmp_path)
+    table, aside = tmp_path / "client_revenue", tmp_path / "_erasures/1/kept/client_revenue"
+
+    def is_second_file(_, path, __):
+        return path.startswith(str(aside)) and len(list(aside.glob("part-*"))) == 2
+
+    with stop_at(files, "rename", is_second_file):
+        job.run(12)
+    waiting = {file.name for file in aside.glob("part-*")}
+    assert_even_clients_are_left(job)
+    assert len(waiting) == 2 and waiting < {file.name for file in table.iterdir()}
+
+
+def test_too_many_due_clients_to_broadcast_are_still_erased_exactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "MAX_BROADCAST_ROWS", 5)
+    assert_even_clients_are_left(with_odd_clients_due(spark, tmp_path))
+
+
+def test_few_rows_but_the_due_ones_are_set_aside_for_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(erasure, "MAX_BROADCAST_ROWS", 50)
+    due = spark.range(0, 10_000, 100).toDF("_due")
+    suspects, others = erasure._screened(spark.range(10_000), "id", due)
+    assert others.where("id % 100 = 0").isEmpty()
+    assert suspects.count() == 10_000 - others.count() < 200
