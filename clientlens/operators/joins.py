@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clientlens import session
 from clientlens.functions.predicates import present
 from clientlens.sources.schemas import CLIENT_DAY
 from clientlens.workspace import checkpointed
@@ -15,6 +16,9 @@ MAX_BROADCAST_ROWS = 200_000
 # Copies of a row are dealt out in ever smaller lots; a task makes only lots of the last size.
 COPY_LOTS = (1_000_000, 1_000)
 
+# Rows are counted in this many slots of clients, which shows a large client without listing all.
+CLIENT_SLOTS = 4096
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
@@ -84,6 +88,24 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     return spread.withColumn("_copy", one_per_copy).select(*rows.columns)
 
 
+def _daily_greatest(rows: DataFrame) -> DataFrame:
+    """Each column's greatest value per client and date, dealt by client to tasks of bounded size.
+
+    That takes one shuffle. Only where a client has too many rows for one task are they reduced in a
+    shuffle of their own first.
+    """
+    greatest = [F.max(name).alias(name) for name in rows.columns if name not in CLIENT_DAY]
+    slot = F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    most = total / CLIENT_SLOTS + session.ROWS_PER_TASK
+    if crowded := [number for number, size in sizes.items() if size > most]:
+        reduced = rows.where(slot.isin(crowded)).groupBy(*CLIENT_DAY).agg(*greatest)
+        rows = stack([rows.where(~slot.isin(crowded)), reduced])
+    dealt = rows.repartition(session.tasks_for(rows.sparkSession, total), "client_id")
+    return dealt.groupBy(*CLIENT_DAY).agg(*greatest)
+
+
 def as_of(wanted: DataFrame, *histories: DataFrame) -> DataFrame:
     """What was last recorded for a client on or before a date.
 
@@ -93,11 +115,8 @@ def as_of(wanted: DataFrame, *histories: DataFrame) -> DataFrame:
     Records are first reduced to one per day, so the calendar bounds a client's window.
     """
     values = [name for history in histories for name in history.columns if name not in CLIENT_DAY]
-    days = (
-        stack([wanted.select(*CLIENT_DAY, F.lit(True).alias("_wanted")), *histories])
-        .groupBy(*CLIENT_DAY)
-        .agg(*(F.max(name).alias(name) for name in ["_wanted", *values]))
-    )
+    asked = wanted.select(*CLIENT_DAY, F.lit(True).alias("_wanted"))
+    days = _daily_greatest(stack([asked, *histories]))
     by_date = Window.partitionBy("client_id").orderBy("reporting_date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
     carried = {}

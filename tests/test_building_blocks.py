@@ -1,10 +1,12 @@
 """The joins, running totals and calendars that the operators are made of."""
 
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clientlens import session
 from clientlens.operators import joins, periods, ranking
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame, month
@@ -44,6 +46,19 @@ def test_as_of_takes_the_greatest_value_of_the_newest_date_so_far(spark):
     )
 
 
+def test_as_of_bounds_its_tasks_and_reduces_a_large_client_first(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
+    small = [(client, month(1), "A") for client in (*range(1, 1000), None)]
+    large = [(0, month(1), f"{n:03}") for n in range(500)]
+    history = frame(spark, "client_business_segment", small + large)
+    wanted = frame(spark, "clv_projection", [(client, month(2)) for client in (*range(1000), None)])
+    found = joins.as_of(wanted, history)
+    assert_rows(found, [(c, month(2), segment, day) for c, day, segment in [*small, large[-1]]])
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) <= 100
+    found.explain()
+    assert re.search(r"hashpartitioning\(client_id#\w+, reporting_date", capsys.readouterr().out)
+
+
 def test_running_totals_in_blocks_equal_those_of_a_plain_window(spark):
     draw = random.Random(3)
     amounts = draw.sample(range(-2000, 2000), 300)
