@@ -1,6 +1,8 @@
 """Running NumPy code in Spark tasks, on blocks of rows whose size in bytes is bounded."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -40,6 +42,13 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(files.qualified(spark, path))
 
 
+def release_free_memory() -> None:
+    """Give back to the system what Arrow and the C library keep in reserve from freed arrays."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def block_slices(values: pa.Array, block_bytes: int = BLOCK_BYTES, row_bytes: int = 16) -> list:
     """Cut strings into runs of about ``block_bytes``; each costs ``row_bytes`` beyond its length.
 

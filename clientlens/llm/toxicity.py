@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.llm.tasks import block_slices, per_text
+from clientlens.llm.tasks import block_slices, per_text, release_free_memory
 from clientlens.llm.vectors import list_sums, number_distinct, owners
 from clientlens.llm.words import Subwords
 from clientlens.operators.joins import look_up
@@ -31,6 +31,9 @@ THRESHOLD = 0.5
 
 _LEAST_PACE = 0.01
 _LEAST_SQUARES = 1e-8
+# Texts take some fifty times their size as subwords, so the sample is counted in small blocks.
+_COUNTED_BYTES = 128 << 10
+_PACED_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -118,12 +121,15 @@ def _paces(clean: pa.Array, toxic: pa.Array, buckets: int) -> np.ndarray:
     """
     users = np.zeros((2, buckets), np.float32)
     for counts, texts in zip(users, (clean, toxic)):
-        for rows in block_slices(texts):
+        for rows in block_slices(texts, _COUNTED_BYTES):
             bags = _Bags(texts[rows], buckets)
             np.add.at(counts, bags.buckets, bags.texts_using())
-    shares = (users + 0.5) / np.maximum(users.sum(axis=1, keepdims=True), 1)
-    error = np.sqrt((1 / (users + 0.5)).sum(axis=0))
-    return np.maximum(np.abs(np.log(shares[1] / shares[0])) - 2 * error, 0) + _LEAST_PACE
+    totals, paces = np.maximum(users.sum(axis=1, keepdims=True), 1), []
+    for start in range(0, buckets, _PACED_BUCKETS):
+        smoothed = users[:, start : start + _PACED_BUCKETS] + 0.5
+        shares, error = smoothed / totals, np.sqrt((1 / smoothed).sum(axis=0))
+        paces.append(np.maximum(np.abs(np.log(shares[1] / shares[0])) - 2 * error, 0) + _LEAST_PACE)
+    return np.concatenate(paces)
 
 
 def _drawn(texts: pa.Array, random: np.random.Generator, training: Training) -> Iterator[bytes]:
@@ -208,11 +214,18 @@ def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) covers."""
-    return train(*labelled_sample(docs, labels, training), training)
+    sample = labelled_sample(docs, labels, training)
+    release_free_memory()
+    model = train(*sample, training)
+    del sample
+    # Whatever the job does next would otherwise run beside all the memory that fitting took.
+    release_free_memory()
+    return model
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model.scorer())
+    release_free_memory()
     return per_text(lambda texts: shared.value(texts), "double", "text")
 
 

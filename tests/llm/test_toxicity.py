@@ -1,12 +1,14 @@
 """The toxicity model: held-out accuracy, unseen misspellings and odd rows."""
 
 import random
+import tracemalloc
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clientlens.llm import jobs
+from clientlens.llm import jobs, toxicity
 from clientlens.llm.toxicity import (
     Training,
     drop_toxic,
@@ -72,6 +74,30 @@ def test_long_examples_are_learned_from_beyond_their_start():
     assert scores[0].as_py() > 0.9 and scores[1].as_py() < 0.5
 
 
+def test_training_on_many_distinct_words_takes_little_memory():
+    # These random words are made up for the test.
+    texts = pa.array([random.Random(seed).randbytes(2000).hex(" ", 4) for seed in range(500)])
+    tracemalloc.start()
+    try:
+        train(texts[:250], texts[250:], Training(dimensions=1, steps=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20
+
+
+def test_fitting_gives_back_its_memory_once_the_sample_is_freed(spark):
+    docs = documents(spark, numbered(prose(n, 2000) for n in range(2)))
+    held = []
+
+    def note_what_is_held():
+        held.append(pa.total_allocated_bytes())
+
+    with patch.object(toxicity, "release_free_memory", note_what_is_held):
+        fit_toxicity(docs, labels(spark, [(0, 0), (1, 1)]), Training(buckets=1 << 10, steps=1))
+    assert held[-1] < held[0]
+
+
 def test_the_sample_keeps_its_bounds_and_counts_a_repeated_text_once(spark):
     rows = [
         *numbered(f"clean text {n:04}" for n in range(50)), (60, "tie"), (61, "tie"), (61, "tie")
